@@ -38,7 +38,9 @@ def parse_money(text: Column) -> Column:
 
 def parse_count(text: Column) -> Column:
     """A number cut toward zero; null if it is too large for an int."""
-    truncated = _parse_decimal(text, "decimal(38,28)").try_cast("int")
+    number = _parse_decimal(text, "decimal(38,28)")
+    # A plain cast to int goes through a double, which turns 0.99999999999999999999 into 1.
+    truncated = F.call_function("div", number, F.lit(1)).try_cast("int")
     return F.when(text.rlike(_SMALL_INTEGER), text.try_cast("int")).otherwise(truncated)
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from stallbook.jobs import bronze, gold_customers, silver
+from stallbook.jobs import bronze, gold_customers, gold_daily, silver
 from stallbook.operators.kpis import kpis_by_month
+from stallbook.operators.reconciliation import latest_versions
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import CUSTOMERS, KPI_MONTHLY, ORDERS, SELLERS
 from stallbook.sources.warehouse import Warehouse
@@ -29,3 +30,14 @@ def build_history(warehouse: Warehouse, feed: Entities, start: date, end: date,
     warehouse.prepare(KPI_MONTHLY)
     warehouse.replace(KPI_MONTHLY, kpis_by_month(warehouse.read(ORDERS), run_date))
     return report
+
+
+def apply_corrections(warehouse: Warehouse, feed: Entities, run_date: date) -> None:
+    """Upsert the feed's orders, and revise the stored revenue drops that they affect.
+
+    Gold goes first. Once Silver is merged, a restart could no longer tell which sellers were affected.
+    """
+    warehouse.prepare(ORDERS)
+    batches = silver.accepted_orders(feed, run_date)
+    gold_daily.refresh_revenue_drops(warehouse, warehouse.read(ORDERS), latest_versions(batches))
+    silver.upsert_orders(warehouse, batches)

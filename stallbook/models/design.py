@@ -59,6 +59,7 @@ class CellSums:
 class Terms:
     """The terms of one fit. `levels` is None if the factor is left out; otherwise its first is the base.
 
+    A fit without a usable row has no levels and so no cells, and predicts nothing.
     Fits work on predictors centred on `centre`, which keeps the sums of products accurate.
     """
 
@@ -121,12 +122,13 @@ class Design:
         self.spec = spec
         self.by = by
         self._fit_type = rows.schema[by].dataType.simpleString() if by else "int"
+        self._level = F.expr(f"string({spec.factor or 'NULL'})")
         self._width = 1 + len(spec.numeric)
 
         columns = [*spec.numeric, spec.target]
         complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
         totals = ", ".join(f"sum(if({complete}, double({name}), 0))" for name in columns)
-        levels = rows.groupBy(F.expr(f"{by or 0} AS fit"), F.expr(f"string({spec.factor or 'NULL'}) AS level"))
+        levels = rows.groupBy(F.expr(f"{by or 0} AS fit"), self._level.alias("level"))
         found = defaultdict(list, {} if by else {0: []})
         for level in fetch(levels.agg(F.expr(f"count_if({complete}) AS n"), F.expr(f"array({totals}) AS totals"))):
             found[level.fit].append(level)
@@ -163,7 +165,7 @@ class Design:
         fit = F.expr(self.by or "0")
         factorless = [key for key, terms in self.fits.items() if terms.levels is None]
         if len(factorless) < len(self.fits):
-            level = F.when(fit.isin(factorless), "").otherwise(F.col(self.spec.factor))
+            level = F.when(fit.isin(factorless), "").otherwise(self._level)
             same_cell = fit.eqNullSafe(F.col("_fit")) & (level == F.col("_level"))
             placed = rows.join(F.broadcast(numbered), same_cell, "left")
         elif self.by:
@@ -281,7 +283,8 @@ def _choose_terms(spec: ModelSpec, found: list[Row]) -> Terms:
         used = [level for level in named if level.n > 0]
         levels = tuple(sorted(level.level for level in used))
     else:
-        used, levels = found, None
+        used = [level for level in found if level.n > 0]
+        levels = None if used else ()
         if spec.factor:
             warnings.warn(f"{spec.name}: {spec.factor} is left out, as it has fewer than two values", ModelWarning)
     totals = sum((np.array(level.totals) for level in used), np.zeros(len(spec.numeric) + 1))

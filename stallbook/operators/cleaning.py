@@ -6,7 +6,7 @@ record that names an unknown seller does. Raw frames carry `seq`, a unique and s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,10 +21,10 @@ BATCH_KEY = ("batch_date", "order_id")
 BATCH_COLUMNS = ("batch_date", *ORDERS.names)
 
 
-def type_orders(raw: DataFrame, run_date: date | None) -> DataFrame:
-    """Type order records, and name in `flaw` the first rule that each one fails.
+def type_orders(raw: DataFrame, run_date: date | None, waived: Collection[str] = ()) -> DataFrame:
+    """Type order records, and name in `flaw` the first rule that each one fails, apart from `waived` ones.
 
-    Without a `run_date`, null statuses and future dates pass: a strict load refuses their whole batch instead.
+    An order may not be dated after `run_date`. None means today, which for a stream moves on with the clock.
     """
     amount = F.col("total_amount")
     typed = evaluate_once(
@@ -39,16 +39,17 @@ def type_orders(raw: DataFrame, run_date: date | None) -> DataFrame:
     )
     rules = {
         "missing_field": " OR ".join(f"{name} IS NULL" for name in ORDERS.names if name != "status"),
-        "missing_status": "status IS NULL" if run_date else "false",
+        "missing_status": "status IS NULL",
         "out_of_range": "quantity < 1 OR _negative",
-        "future_date": f"order_date > DATE'{run_date}'" if run_date else "false",
+        "future_date": f"order_date > DATE'{run_date}'" if run_date else "order_date > current_date()",
     }
-    return typed.select("seq", *BATCH_COLUMNS, first_match(rules).alias("flaw"))
+    flaw = first_match({name: broken for name, broken in rules.items() if name not in waived})
+    return typed.select("seq", *BATCH_COLUMNS, flaw.alias("flaw"))
 
 
-def clean_orders(raw: DataFrame, run_date: date | None) -> DataFrame:
+def clean_orders(raw: DataFrame, run_date: date | None, waived: Collection[str] = ()) -> DataFrame:
     """The first sound record of each order in each batch."""
-    return keep_first(type_orders(raw, run_date).where("flaw IS NULL"), BATCH_KEY, BATCH_COLUMNS)
+    return keep_first(type_orders(raw, run_date, waived).where("flaw IS NULL"), BATCH_KEY, BATCH_COLUMNS)
 
 
 def type_members(raw: DataFrame, dimension: Table) -> DataFrame:

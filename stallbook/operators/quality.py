@@ -67,7 +67,8 @@ def record_outcomes(feed: Entities, run_date: date) -> DataFrame:
 
 def batch_verdicts(raw_orders: DataFrame, dimensions: Entities, run_date: date) -> DataFrame:
     """For each date from the first batch to the last: would a strict load accept it, and if not, why not."""
-    marked = mark_unknown_members(clean_orders(raw_orders, run_date=None), dimensions)
+    # An ordinary load drops these records one by one. A strict load lets them through, to refuse their batch.
+    cleaned = clean_orders(raw_orders, run_date, waived=("missing_status", "future_date"))
     counts = {
         "n_clean": "true",
         "n_future": f"order_date > DATE'{run_date}'",
@@ -84,13 +85,13 @@ def batch_verdicts(raw_orders: DataFrame, dimensions: Entities, run_date: date)
         "ok": "true",
     }
     received = raw_orders.groupBy("batch_date").agg(F.count("*").alias("n_raw"))
-    cleaned = marked.groupBy("batch_date").agg(
+    counted = mark_unknown_members(cleaned, dimensions).groupBy("batch_date").agg(
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
     )
     return (
         calendar_of(raw_orders, "batch_date")
         .join(received, "batch_date", "left")
-        .join(cleaned, "batch_date", "left")
+        .join(counted, "batch_date", "left")
         .fillna(0)
         .withColumn("verdict", first_match(guards))
     )

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per day or per category and month; the default of 128 groups would force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A Gold run compiles more than the default of 100 stages, and would evict those that its loops reuse.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -33,8 +35,11 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     # Listing local folders is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # Without its native library Hadoop starts a chmod process for every file and folder it writes.
-    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+    # Every sort and aggregate takes at least one page, and the default of 64 MB dwarfs a local partition.
+    "spark.buffer.pageSize": "2m",
+    # One user needs no class loader per session, and generated code compiles faster without.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn600m -XX:MetaspaceSize=256m",
 }
 
 

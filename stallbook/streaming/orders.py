@@ -2,6 +2,8 @@
 
 The state holds each order's current version and the dates that any of its versions had. So a micro-batch
 knows which date folders to rewrite without searching the stored table for the old version.
+
+Orders dated after `run_date` are rejected. A stream that keeps running passes None, to follow the clock.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ DAILY_REVENUE = Table("live", "daily_revenue", REVENUE_ANALYSIS.columns, key=("o
 
 
 def start_document_orders(
-    warehouse: Warehouse, documents: DataFrame, dimensions: Entities, run_date: date, interval: str | None = None
+    warehouse: Warehouse, documents: DataFrame, dimensions: Entities, run_date: date | None, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep one row per order current from a stream of Bronze documents, and set unreadable documents aside.
 
@@ -63,7 +65,7 @@ def start_document_orders(
 
 
 def start_daily_revenue(
-    warehouse: Warehouse, raw_orders: DataFrame, run_date: date, interval: str | None = None
+    warehouse: Warehouse, raw_orders: DataFrame, run_date: date | None, interval: str | None = None
 ) -> list[StreamingQuery]:
     """Keep daily revenue current from the order feed, taking back what a correction cancels or moves."""
     warehouse.prepare(FEED_ORDERS, DAILY_REVENUE)
@@ -76,7 +78,7 @@ def start_daily_revenue(
     return [start_sink(_current_versions(raw_orders, run_date), warehouse, DAILY_REVENUE.name, store, interval)]
 
 
-def _current_versions(raw: DataFrame, run_date: date) -> DataFrame:
+def _current_versions(raw: DataFrame, run_date: date | None) -> DataFrame:
     """Each order's first sound record in its latest batch. Neither depends on the order of arrival."""
     precedence = F.struct(-F.unix_date("batch_date"), "seq")
     return (
