@@ -8,7 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.errors import StallbookError
 from stallbook.jobs import bronze, chains, dashboard, gold_customers, gold_daily, setup, silver
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 Command = Callable[[Namespace], None]
 
 _STREAMS = ("document-orders", "daily-revenue", "revenue-alerts", "customer-metrics", "invoice-months")
+_LISTINGS = {table.name: table for table in dashboard.LISTINGS}
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
@@ -45,6 +46,8 @@ _OPTIONS = {
     "--seller": {},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a micro-batch e.g. every '5 minutes'"},
     "--as-of": {**_DATE, "help": "reject orders dated after this day (default: the day of each micro-batch)"},
+    "query": {"help": "a query over views such as silver_orders and gold_kpi_monthly"},
+    "listing": {"choices": list(_LISTINGS)},
     "stream": {"choices": _STREAMS},
     "dataset": {"choices": sorted(DATASETS), "metavar": "DATASET", "help": "one of: %(choices)s"},
 }
@@ -220,11 +223,27 @@ def _stream(args: Namespace) -> None:
     await_all(queries)
 
 
+@_command("listing", "--warehouse", "--output")
+def _listing(args: Namespace) -> None:
+    """Read a Gold table in the order in which the dashboard shows it."""
+    _deliver(dashboard.read_listing(args.warehouse, _LISTINGS[args.listing]), args.output)
+
+
+@_command("query", "--warehouse", "--output")
+def _sql(args: Namespace) -> None:
+    """Run a Spark SQL query over the stored tables."""
+    setup.register_views(args.warehouse)
+    _deliver(args.spark.sql(args.query), args.output)
+
+
 @_command("dataset", "--input", "--output")
 def _dataset(args: Namespace) -> None:
     """Compute one of the named datasets from a folder of input tables."""
-    rows = DATASETS[args.dataset](args.spark, args.input.root)
-    if args.output:
-        rows.write.parquet(args.output)
+    _deliver(DATASETS[args.dataset](args.spark, args.input.root), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(truncate=False)

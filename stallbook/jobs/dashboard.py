@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.errors import NoData
 from stallbook.operators import dashboard
-from stallbook.operators.revenue import with_category
+from stallbook.sources import schemas
 from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
 
@@ -64,6 +64,21 @@ ANOMALIES = Table(
 )
 TABLES = (BREAKDOWNS, LATEST_TRANSACTIONS, ANOMALIES)
 
+# The Gold tables that the dashboard lists as they are, and the order of their rows. A minus means descending.
+LISTINGS = {
+    schemas.KPI_COUNTRY: ("-total_revenue", "country"),
+    schemas.KPI_MONTHLY: ("year_month",),
+    schemas.CUSTOMER_ANOMALIES: ("-detected_at", "customer_id", "anomaly_type"),
+    schemas.MODEL_COEFFICIENTS: ("-run_date", "model_name", "term"),
+    schemas.MODEL_METRICS: ("-run_date", "model_name", "metric_name"),
+}
+
+
+def read_listing(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One of the `LISTINGS` in display order. The dashboard's filters don't apply to these."""
+    order = (F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in LISTINGS[table])
+    return warehouse.read(table).orderBy(*order)
+
 
 def refresh(
     warehouse: Warehouse,
@@ -82,15 +97,15 @@ def refresh(
         raise NoData("Silver has no orders")
     warehouse.prepare(*TABLES)
 
-    selected = selection.apply(with_category(orders, products))
+    selected = selection.apply(orders, products)
 
     def named(rows: DataFrame) -> DataFrame:
         return rows.withColumn("selection", F.lit(name))
 
     return warehouse.replace_each(
         {
-            BREAKDOWNS: lambda: named(dashboard.breakdowns(selected)),
-            LATEST_TRANSACTIONS: lambda: named(dashboard.as_transactions(dashboard.latest_orders(selected), "position")),
+            BREAKDOWNS: lambda: named(dashboard.breakdowns(selected, products)),
+            LATEST_TRANSACTIONS: lambda: named(dashboard.latest_transactions(selected, products)),
             ANOMALIES: lambda: named(dashboard.anomalies_of_buyers(customer_anomalies, selected)),
         },
         [name],

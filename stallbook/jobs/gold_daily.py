@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from stallbook.errors import NoData
 from stallbook.functions.dates import dates_between
 from stallbook.operators import drops, order_statistics, reconciliation, revenue
-from stallbook.operators.frames import calendar_between
 from stallbook.runtime import concurrently, distinct_values, materialize
 from stallbook.sources import schemas
 from stallbook.sources.schemas import Table
@@ -58,19 +57,21 @@ def run_range(
         raise NoData("Silver has no orders")
     warehouse.prepare(*schemas.DAILY_GOLD_TABLES)
 
-    calendar = calendar_between(warehouse.spark, "order_date", start, end)
     history = orders.where(F.col("order_date") <= end)
     in_range = F.col("order_date") >= start
-    sale_days = revenue.seller_days(history)
+    current = history.where(in_range)
+
+    def regressions() -> DataFrame:
+        lines = order_statistics.fit_lines_to_date(history, including=(start, end))
+        return order_statistics.line_terms(lines.where(F.col("analysis_date") >= start))
+
     return warehouse.replace_each(
         {
-            schemas.REVENUE_ANALYSIS: lambda: revenue.revenue_by_day(history.where(in_range), calendar),
-            schemas.SELLER_ANALYSIS: lambda: revenue.rank_sellers(sale_days.where(in_range), sellers),
-            schemas.CATEGORY_ANALYSIS: lambda: revenue.revenue_by_category(history.where(in_range), products),
-            schemas.ANOMALY_RESULTS: lambda: drops.revenue_drops(sale_days).where(in_range),
-            schemas.REGRESSION_RESULTS: lambda: order_statistics.line_terms(
-                order_statistics.fit_lines_to_date(history, calendar)
-            ),
+            schemas.REVENUE_ANALYSIS: lambda: revenue.revenue_on_every_day(current, including=(start, end)),
+            schemas.SELLER_ANALYSIS: lambda: revenue.rank_sellers(revenue.seller_days(current), sellers),
+            schemas.CATEGORY_ANALYSIS: lambda: revenue.revenue_by_category(current, products),
+            schemas.ANOMALY_RESULTS: lambda: drops.revenue_drops(revenue.seller_days(history)).where(in_range),
+            schemas.REGRESSION_RESULTS: regressions,
         },
         dates,
     )
@@ -83,10 +84,9 @@ def refresh_revenue_drops(warehouse: Warehouse, stored_orders: DataFrame, change
     this before `changes` are merged into Silver: an order that moves to another seller affects its old one too.
     """
     warehouse.prepare(schemas.ANOMALY_RESULTS)
-    compared = reconciliation.compare_with_stored(changes, stored_orders)
-    effective = materialize(compared.where("action != 'unchanged'"))
+    effective = reconciliation.compare_with_stored(changes, stored_orders).where("action != 'unchanged'")
     sellers = effective.selectExpr("explode(array(seller_id, stored.seller_id)) AS seller_id").distinct()
-    sale_days = revenue.seller_days(reconciliation.apply_changes(stored_orders, effective))
+    sale_days = revenue.corrected_seller_days(stored_orders, withdrawn=effective.select("stored.*"), added=effective)
     results = drops.revenue_drops(sale_days.join(sellers, "seller_id", "left_semi"))
     return revise_sellers(warehouse, schemas.ANOMALY_RESULTS, sellers, results)
 

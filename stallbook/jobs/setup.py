@@ -31,6 +31,13 @@ def import_silver(warehouse: Warehouse, silver: Entities) -> None:
     concurrently(warehouse.spark, *(partial(warehouse.import_rows, table, silver[table.name]) for table in tables))
 
 
+def register_views(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> None:
+    """Offer the tables, as they are now, to this session's SQL under names such as `gold_kpi_monthly`."""
+    for table in tables:
+        if warehouse.exists(table):
+            warehouse.read(table).createOrReplaceTempView(f"{table.layer}_{table.name}")
+
+
 def describe_tables(warehouse: Warehouse, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:
     """One row per table, with its declaration and its number of rows."""
     declared = local_frame(

@@ -106,19 +106,14 @@ def upsert_orders(warehouse: Warehouse, batches: DataFrame, cleared: Sequence[da
     the orders that were stored, or that came in a batch before its own.
     """
     warehouse.prepare(ORDERS)
-    changes = materialize(reconciliation.latest_versions(batches))
-    stored = warehouse.read(ORDERS)
-    # Only the ids of the whole history are searched. Whole rows are read from the dates that hold a match.
-    holding = distinct_values(stored.join(changes, "order_id", "left_semi"), "order_date")
-    compared = materialize(reconciliation.compare_with_stored(changes, stored.where(on_dates("order_date", holding))))
-
-    moves = compared.where("action != 'unchanged'").selectExpr("explode(array(order_date, stored.order_date)) AS day")
+    changes = reconciliation.compare_with_stored(reconciliation.latest_versions(batches), warehouse.read(ORDERS))
+    moves = changes.where("action != 'unchanged'").selectExpr("explode(array(order_date, stored.order_date)) AS day")
     affected = {*distinct_values(moves, "day"), *cleared}
     swept_away = on_dates("order_date", cleared) & F.expr("batch_date < order_date")
     added = changes.where(on_dates("order_date", affected) & ~swept_away)
     warehouse.merge(ORDERS, added, affected, outdated=changes, cleared=cleared)
     log.info("rewrote %d date(s) of %s", len(affected), ORDERS)
-    return compared
+    return changes
 
 
 def refresh_dimensions(warehouse: Warehouse, feed: Entities) -> DataFrame:

@@ -201,7 +201,7 @@ class Design:
         """Add `_eta`, the row's terms times the coefficients of its fit."""
         weights = self.per_cell({fit: terms.cell_weights(coefficients[fit]) for fit, terms in self.fits.items()})
         product = " + ".join(f"_weights[{i}] * _x{i}" for i in range(self._width))
-        return encoded.withColumn("_weights", weights).selectExpr("*", f"{product} AS _eta")
+        return encoded.withColumn("_weights", weights).selectExpr(*encoded.columns, f"{product} AS _eta")
 
     def with_quadratic_form(self, encoded: DataFrame, name: str, matrices: Mapping[Hashable, np.ndarray]) -> DataFrame:
         """Add the column `name`: z'Mz for the row's terms z and the matrix M of its fit."""

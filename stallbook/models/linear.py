@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.distributions import f_p_value, normal_quantile, t_p_value
 from stallbook.models.design import CellSums, Design, ModelSpec, Terms, independent_terms, invert
-from stallbook.operators.frames import attach, to_long, union_all
+from stallbook.models.splits import split_customers
+from stallbook.operators.frames import attach, evaluate_once, to_long, union_all
 from stallbook.operators.ordering import number_rows
 from stallbook.operators.quantiles import OUTER_QUARTILES, ranked_quantile
 from stallbook.runtime import materialize
@@ -122,15 +123,18 @@ class LinearModel:
             fit: np.full((terms.n_cells, 1), np.nan_to_num(solutions[fit].variance) ** 0.5)
             for fit, terms in design.fits.items()
         }
-        return (
-            design.with_quadratic_form(predicted, "leverage", inverses)
-            .withColumn("_spread", design.per_cell(spreads)[0])
-            .selectExpr(*rows.columns, "fitted", f"{design.spec.target} - fitted AS residual", "leverage", "_spread")
-            .selectExpr(
-                "* EXCEPT (_spread)",
-                f"if(leverage <= {MAX_LEVERAGE}D AND _spread >= {MIN_SPREAD}D,"
-                " residual / (_spread * sqrt(1 - leverage)), NULL) AS std_residual",
-            )
+        measured = evaluate_once(
+            design.with_quadratic_form(predicted, "leverage", inverses),
+            rows.columns,
+            {"fitted": F.col("fitted"), "leverage": F.col("leverage"), "_spread": design.per_cell(spreads)[0]},
+        )
+        return measured.selectExpr(
+            *rows.columns,
+            "fitted",
+            f"{design.spec.target} - fitted AS residual",
+            "leverage",
+            f"if(leverage <= {MAX_LEVERAGE}D AND _spread >= {MIN_SPREAD}D,"
+            " residual / (_spread * sqrt(1 - leverage)), NULL) AS std_residual",
         )
 
     def _with_fitted(self, encoded: DataFrame) -> DataFrame:
@@ -162,6 +166,13 @@ def prediction_errors(rows: DataFrame, actual: str, predicted: str, by: Sequence
     )
 
 
+def holdout_errors(profiles: DataFrame, spec: ModelSpec = SPEND_MODEL) -> DataFrame:
+    """`prediction_errors` in each `subset`, under a fit that has seen only the training customers."""
+    split = split_customers(profiles)
+    predicted = LinearModel.fit(split.where("subset = 'train'"), spec).predict(split)
+    return prediction_errors(predicted, spec.target, "fitted", by=["subset"])
+
+
 def qq_points(diagnosed: DataFrame, key: str = "customer_id") -> DataFrame:
     """The normal QQ plot of all standardised residuals, and the line through its two quartile points."""
     residuals = diagnosed.selectExpr(key, "std_residual AS sample_quantile").dropna(subset="sample_quantile")

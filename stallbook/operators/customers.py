@@ -3,8 +3,8 @@
 Unlike the daily tables, these count orders of every status. Orders are reduced to one row per customer before
 they meet the customer list, so a walk-in account with a third of all orders is just one more row.
 
-Where a function takes `by`, those columns tell several snapshots of the same customers apart, such as one per
-run date, and each snapshot is profiled on its own.
+`recency` and `tenure` count the days from the customer's last order, and from their signup, to the latest order
+of anyone. A customer without orders has 0 in every metric but `tenure`, which is null without a signup date.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, year_month
@@ -31,44 +31,25 @@ PROFILE_METRICS = (
     "tenure",
     "total_quantity",
 )
+SPEND_METRICS = ("total_spend", "avg_order_value")
 
+_PROFILE_COLUMNS = (
+    "total_spend",
+    "purchase_frequency",
+    "avg_order_value",
+    "unique_products",
+    "recency",
+    "total_quantity",
+    "avg_quantity_per_order",
+    "country",
+    "tenure",
+)
 
-def customer_spend(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """`total_spend` and `avg_order_value` of every customer, both 0 without orders."""
-    spent = orders.groupBy("customer_id").agg(
-        total("total_amount").alias("total_spend"),
-        unrounded_mean(F.sum("total_amount"), F.count("*")).alias("avg_order_value"),
-    )
-    return customers.select("customer_id").join(spent, "customer_id", "left").fillna(0)
-
-
-def customer_metrics(orders: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The customers' own columns, and the metrics of their orders.
 
-    `recency` and `tenure` count days up to the latest order of anyone. A customer without orders has 0 in
-    every order metric, `recency` included; `tenure` is null without a signup date.
-    """
-    key = [*by, "customer_id"]
-    bought = orders.groupBy(*key).agg(
-        total("total_amount").alias("total_spend"),
-        F.count("*").alias("purchase_frequency"),
-        unrounded_mean(F.sum("total_amount"), F.count("*")).alias("avg_order_value"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.max("order_date").alias("last_order"),
-        F.sum("quantity").alias("total_quantity"),
-    )
-    latest = orders.groupBy(*by).agg(F.max("order_date").alias("as_of"))
-    return attach(customers.join(bought, key, "left"), latest, by).selectExpr(
-        *customers.columns,
-        "nvl(total_spend, 0) AS total_spend",
-        "nvl(purchase_frequency, 0) AS purchase_frequency",
-        "nvl(avg_order_value, 0) AS avg_order_value",
-        "nvl(unique_products, 0) AS unique_products",
-        "nvl(datediff(as_of, last_order), 0) AS recency",
-        "nvl(total_quantity, 0) AS total_quantity",
-        "nvl(total_quantity / purchase_frequency, 0) AS avg_quantity_per_order",
-        "datediff(as_of, signup_date) AS tenure",
-    )
+def customer_metrics(orders: DataFrame, customers: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """`customer_id` and the named metrics of every customer, checkpointed. Only those metrics are computed."""
+    totals = materialize(_order_totals(orders, without_contact_details(customers), metrics, by=()))
+    return _listed_customers(totals, metrics, by=()).select("customer_id", *metrics)
 
 
 def most_frequent_country(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -78,44 +59,45 @@ def most_frequent_country(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return best.selectExpr(*key, "best.country", "-best.rarity AS n_orders")
 
 
-def customer_countries(orders: DataFrame, sellers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def customer_countries(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Customers have no country of their own, so each gets that of the sellers they order from most often."""
-    located = orders.join(sellers.select("seller_id", "country"), "seller_id")
-    return most_frequent_country(located, [*by, "customer_id"])
+    return most_frequent_country(with_seller_country(orders, sellers), ["customer_id"])
+
+
+def with_seller_country(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The orders whose seller is known and has a `country`, with that column."""
+    return orders.join(sellers.select("seller_id", "country").dropna(), "seller_id")
 
 
 def flag_high_value(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `high_value_customer`: 1 if `total_spend` is strictly above the exact median, else 0.
 
-    The profiles are checkpointed on the way, so the result is cheap to read any number of times.
+    Finding the median scans `profiles` twice, so pass checkpointed ones.
     """
-    profiles = materialize(profiles)
     with_median = attach(profiles, exact_quantiles(profiles, "total_spend", MEDIAN, by), by)
     return with_median.selectExpr(*profiles.columns, "int(total_spend > median) AS high_value_customer")
 
 
-def customer_profiles(
-    orders: DataFrame, customers: DataFrame, sellers: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """`customer_metrics` with the customer's `country` and the high-value flag."""
-    countries = customer_countries(orders, sellers, by).drop("n_orders")
-    metrics = customer_metrics(orders, customers, by)
-    located = metrics.join(countries, [*by, "customer_id"], "left")
-    return flag_high_value(located.select(*metrics.drop("tenure").columns, "country", "tenure"), by)
+def customer_profiles(orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The customers' own columns, all metrics, `country` and the high-value flag, checkpointed."""
+    return _profiles(orders, with_seller_country(orders, sellers), customers, by=())
 
 
-def without_contact_details(customers: DataFrame) -> DataFrame:
-    """The customers as an analysis needs them. This keeps checkpoints small and free of personal data."""
-    return customers.drop("email", "city")
+def profiles_as_of(orders: DataFrame, customers: DataFrame, sellers: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """`customer_profiles` as they stood on each `run_date`, in the same scans as a single profile."""
 
+    def for_each_run(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("run_date", _each_date(run_dates))
 
-def profiles_as_of(
-    orders: DataFrame, customers: DataFrame, sellers: DataFrame, run_dates: Sequence[date]
-) -> DataFrame:
-    """The profiles of all customers as they stood on each `run_date`, in the same scans as one profile."""
-    each_date = F.explode(F.array(*(F.lit(day) for day in run_dates)))
-    known_orders = orders.withColumn("run_date", each_date).where("order_date <= run_date")
-    return customer_profiles(known_orders, customers.withColumn("run_date", each_date), sellers, ["run_date"])
+    known, located = (
+        for_each_run(rows).where("order_date <= run_date") for rows in (orders, with_seller_country(orders, sellers))
+    )
+    return _profiles(known, located, for_each_run(customers), by=["run_date"])
+
+
+def without_contact_details(customers: DataFrame) -> DataFrame:
+    """The customers as an analysis needs them. This keeps addresses out of its checkpoints."""
+    return customers.drop("email", "city")
 
 
 def value_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -126,8 +108,7 @@ def value_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     month = month_start("order_date")
     closes = [last for _, last in fetch(orders.groupBy(month).agg(F.max("order_date")))]
-    each_close = F.explode(F.array(*(F.lit(day) for day in closes)).cast("array<date>"))
-    closings = customers.select("customer_id", each_close.alias("day"), F.lit(True).alias("is_close"))
+    closings = customers.select("customer_id", _each_date(closes).alias("day"), F.lit(True).alias("is_close"))
     purchases = orders.groupBy("customer_id", month.alias("month")).agg(
         F.max("order_date").alias("day"), F.sum("total_amount").alias("spend"), F.count("*").alias("orders")
     )
@@ -142,3 +123,43 @@ def value_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.zeroifnull(F.datediff("day", last_order)).alias("recency"),
     )
     return flag_high_value(timeline.where("is_close").drop("is_close"), ["year_month"])
+
+
+def _profiles(orders: DataFrame, located_orders: DataFrame, customers: DataFrame, by: Sequence[str]) -> DataFrame:
+    key = [*by, "customer_id"]
+    countries = most_frequent_country(located_orders, key).drop("n_orders")
+    totals = materialize(_order_totals(orders, customers.join(countries, key, "left"), _PROFILE_COLUMNS, by))
+    profiles = _listed_customers(totals, _PROFILE_COLUMNS, by).select(*customers.columns, *_PROFILE_COLUMNS)
+    return flag_high_value(profiles, by)
+
+
+def _order_totals(orders: DataFrame, customers: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per customer who is `listed` or has orders. The others' orders still decide the latest date."""
+    aggregates = {
+        "total_spend": total("total_amount"),
+        "purchase_frequency": F.count("*"),
+        "avg_order_value": unrounded_mean(F.sum("total_amount"), F.count("*")),
+        "unique_products": F.count_distinct("product_id"),
+        "total_quantity": F.sum("quantity"),
+        "avg_quantity_per_order": F.sum("quantity") / F.count("*"),
+    }
+    wanted = [name for name in aggregates if name in metrics]
+    key = [*by, "customer_id"]
+    bought = orders.groupBy(*key).agg(
+        F.max("order_date").alias("last_order"), *(aggregates[name].alias(name) for name in wanted)
+    )
+    return customers.withColumn("listed", F.lit(True)).join(bought, key, "full").fillna(0, subset=wanted)
+
+
+def _listed_customers(totals: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+    listed = totals.where("listed")
+    if {"recency", "tenure"}.isdisjoint(metrics):
+        return listed
+    latest = totals.groupBy(*by).agg(F.max("last_order").alias("as_of"))
+    return attach(listed, latest, by).selectExpr(
+        "*", "nvl(datediff(as_of, last_order), 0) AS recency", "datediff(as_of, signup_date) AS tenure"
+    )
+
+
+def _each_date(dates: Sequence[date]) -> Column:
+    return F.explode(F.array(*map(F.lit, dates)).cast("array<date>"))

@@ -1,7 +1,4 @@
-"""The datasets behind the dashboard. They count orders of every status.
-
-Functions that name a category take orders that have one, as `revenue.with_category` adds it.
-"""
+"""The datasets behind the dashboard. They count orders of every status."""
 
 from __future__ import annotations
 
@@ -52,26 +49,28 @@ class Selection:
     def __post_init__(self) -> None:
         require_ordered(self.start, self.end)
 
-    def apply(self, orders: DataFrame) -> DataFrame:
+    def apply(self, orders: DataFrame, products: DataFrame) -> DataFrame:
+        """The orders that pass. Dates prune partitions, and products are only joined to filter by category."""
         if self.start is not None:
             orders = orders.where(F.col("order_date") >= self.start)
         if self.end is not None:
             orders = orders.where(F.col("order_date") <= self.end)
         if self.category is not None:
-            orders = orders.where(F.col("category") == self.category)
+            orders = orders.join(products.where(F.col("category") == self.category), "product_id", "left_semi")
         if self.seller_id is not None:
             orders = orders.where(F.col("seller_id") == self.seller_id)
         return orders
 
 
-def as_transactions(orders: DataFrame, *leading: str) -> DataFrame:
-    """Orders with a category under the dashboard's column names, after the `leading` columns."""
-    return orders.select(*leading, *_TRANSACTION).withColumnsRenamed(REPORTING_NAMES)
+def transactions(orders: DataFrame, products: DataFrame, *leading: str) -> DataFrame:
+    """The orders and their category under the dashboard's column names, after the `leading` columns."""
+    return with_category(orders, products).select(*leading, *_TRANSACTION).withColumnsRenamed(REPORTING_NAMES)
 
 
-def latest_orders(orders: DataFrame, limit: int = LATEST_TRANSACTIONS) -> DataFrame:
-    """The most recent orders, those of one date by id, numbered from 1 in `position`."""
-    return _top(orders, [F.desc("order_date"), F.asc("order_id")], limit, "position")
+def latest_transactions(orders: DataFrame, products: DataFrame, limit: int = LATEST_TRANSACTIONS) -> DataFrame:
+    """The most recent `transactions`, those of one date by id. Only these are joined to their category."""
+    latest = _top(orders, [F.desc("order_date"), F.asc("order_id")], limit, "position")
+    return transactions(latest, products, "position")
 
 
 def top_sellers(orders: DataFrame, limit: int = TOP_SELLERS) -> DataFrame:
@@ -82,7 +81,7 @@ def top_sellers(orders: DataFrame, limit: int = TOP_SELLERS) -> DataFrame:
     )
 
 
-def breakdowns(orders: DataFrame) -> DataFrame:
+def breakdowns(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, orders and active sellers for the cards, per date, category and status, and of the top sellers."""
     items = {
         "cards": F.lit("all"),
@@ -90,7 +89,7 @@ def breakdowns(orders: DataFrame) -> DataFrame:
         "category": _category_label(),
         "status": status_group(),
     }
-    labelled = orders.select("seller_id", "total_amount", *(item.alias(name) for name, item in items.items()))
+    labelled = with_category(orders, products).withColumns(items)
     per_seller = (
         labelled.unpivot(["seller_id", "total_amount"], list(items), "dataset", "item")
         .groupBy("dataset", "item", "seller_id")
@@ -108,12 +107,12 @@ def breakdowns(orders: DataFrame) -> DataFrame:
     return totals.unionByName(best)
 
 
-def cards_for_every_choice(orders: DataFrame) -> DataFrame:
+def cards_for_every_choice(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The four cards for each choice of category and seller that has orders. Null stands for 'all'.
 
     The orders are reduced to one row per category and seller first, and all other rows are sums of those.
     """
-    pairs = orders.groupBy("category", "seller_id").agg(*_sales())
+    pairs = with_category(orders, products).groupBy("category", "seller_id").agg(*_sales())
     per_seller = (
         pairs.withColumn("category", F.expr("explode(array_distinct(array(category, NULL)))"))
         .groupBy("category", "seller_id")
@@ -173,12 +172,16 @@ def lenient_daily_series(raw_orders: DataFrame) -> DataFrame:
 
 def filter_options(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The sorted choices of each filter: categories and sellers that have orders, and the two date bounds."""
-    ordered_products = products.join(orders.select("product_id").distinct(), "product_id", "left_semi")
-    bounds = orders.selectExpr("string(min(order_date)) AS min_date", "string(max(order_date)) AS max_date")
+    mentions = orders.selectExpr("stack(2, true, seller_id, false, product_id) AS (is_seller, id)", "order_date")
+    members = materialize(
+        mentions.groupBy("is_seller", "id").agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    )
+    ordered = with_category(members.where("NOT is_seller").selectExpr("id AS product_id"), products)
+    bounds = members.selectExpr("string(min(first)) AS min_date", "string(max(last)) AS max_date")
     options = union_all(
         [
-            ordered_products.selectExpr("'category' AS filter_name", "category AS option_value").distinct(),
-            orders.selectExpr("'seller' AS filter_name", "seller_id AS option_value").distinct(),
+            ordered.selectExpr("'category' AS filter_name", "category AS option_value").distinct(),
+            members.where("is_seller").selectExpr("'seller' AS filter_name", "id AS option_value"),
             bounds.unpivot([], bounds.columns, "filter_name", "option_value"),
         ]
     )

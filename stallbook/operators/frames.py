@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.errors import NoData, TooManyGroups
-from stallbook.functions.dates import require_ordered
 from stallbook.runtime import fetch, local_frame, materialize
 
 
@@ -41,20 +40,26 @@ def evaluate_once(rows: DataFrame, keep: Sequence[str], columns: Mapping[str, Co
     return rows.select(*keep, F.inline(F.array(record)))
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each row the columns of its group's row in `summary`, an aggregate that is computed only once.
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Pin down an aggregate for use in joins: broadcast if it proves small, and checkpointed if not.
 
-    A summary that proves small is broadcast. A larger one is checkpointed and shuffled, which lets Spark
-    split the partition of a hot group.
+    A checkpoint is shuffled afresh for each join, which lets Spark split the partition of a hot key.
     """
     try:
-        return attach_fetched(rows, fetch(summary), summary.schema, by)
+        return F.broadcast(local_frame(summary.sparkSession, fetch(summary), summary.schema))
     except TooManyGroups:
-        return join_groups(rows, materialize(summary), by)
+        return materialize(summary)
+
+
+def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each row the columns of its group's row in `summary`. Without `by`, its one row becomes constants."""
+    if by:
+        return join_groups(rows, broadcast_if_small(summary), by)
+    return attach_fetched(rows, fetch(summary), summary.schema, by)
 
 
 def attach_fetched(rows: DataFrame, summary: list[Row], schema: StructType, by: Sequence[str]) -> DataFrame:
-    """`attach` for a summary that has been fetched already. Without `by`, its one row becomes constants."""
+    """`attach` for a summary that has been fetched already."""
     if by:
         return join_groups(rows, F.broadcast(local_frame(rows.sparkSession, summary, schema)), by)
     (values,) = summary
@@ -79,17 +84,18 @@ def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     return local_frame(spark, [(value,) for value in values], f"{name} string")
 
 
-def calendar_of(rows: DataFrame, column: str) -> DataFrame:
-    """One row per date from the first to the last value of a date column, under that column's name."""
-    bounds = rows.agg(F.min(column).alias("first"), F.max(column).alias("last"))
-    return bounds.select(F.explode(F.sequence("first", "last")).alias(column))
-
+def on_every_date(per_date: DataFrame, column: str, including: Sequence[date] = ()) -> DataFrame:
+    """A summary with one row per date, and a row of nulls for each date missing between its first and last.
 
-def calendar_between(spark: SparkSession, column: str, start: date, end: date) -> DataFrame:
-    """One row per date from `start` to `end`."""
-    require_ordered(start, end)
-    offsets = spark.range(0, (end - start).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(column))
+    The dates in `including` widen that range. The summary is checkpointed, so its input is read only once.
+    """
+    per_date = materialize(per_date)
+    limits = "".join(f"DATE'{day}', " for day in including)
+    dates = per_date.selectExpr(f"array({limits}min({column}), max({column})) AS ends").selectExpr(
+        f"explode(sequence(array_min(ends), array_max(ends))) AS {column}"
+    )
+    # Spark would size the summary by the table that it came from, but the calendar bounds it.
+    return dates.join(F.broadcast(per_date), column, "left")
 
 
 def date_bounds(rows: DataFrame, column: str) -> tuple[date, date]:

@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import total, unrounded_mean
+from stallbook.functions.money import AMOUNT, exact_mean, total, unrounded_mean
 from stallbook.operators.customers import flag_high_value, most_frequent_country
+from stallbook.operators.frames import attach
 from stallbook.operators.outliers import customer_outliers
+from stallbook.runtime import materialize
 from stallbook.sources.schemas import INVOICE_CUSTOMERS
 
 DAYS_PER_MONTH = 365.25 / 12
 
 
+def orders_as_lines(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Stored orders as invoices of one line each. The price is the amount per unit, the country the seller's."""
+    return orders.join(sellers.select("seller_id", "country"), "seller_id", "left").select(
+        F.col("order_id").alias("invoice"),
+        F.col("product_id").alias("stock_code"),
+        "quantity",
+        F.col("order_date").alias("invoice_date"),
+        exact_mean("total_amount", "quantity").cast(AMOUNT).alias("price"),
+        "customer_id",
+        "country",
+        F.col("total_amount").alias("transaction_amount"),
+    )
+
+
 def invoice_customers(lines: DataFrame) -> DataFrame:
     """One wide row per customer. `tenure` and `recency` count days up to the latest line of anyone.
 
@@ -26,27 +42,20 @@ def invoice_customers(lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"),
         F.min(day).alias("first_purchase_date"),
         F.max(day).alias("last_purchase_date"),
-        unrounded_mean(F.sum("price"), F.count("*")).alias("avg_product_price"),
+        unrounded_mean(F.sum("price"), F.count("price")).alias("avg_product_price"),
     )
     # A second distinct count in the same aggregate would make Spark triple every line before shuffling it.
     variety = lines.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
     countries = most_frequent_country(lines, ["customer_id"])
-    latest_day = lines.agg(F.max(day)).scalar()
-    wide = (
-        bought.join(variety, "customer_id")
-        .join(countries, "customer_id", "left")
-        .withColumn("as_of", latest_day)
-        .selectExpr(
-            "*",
-            "datediff(as_of, last_purchase_date) AS recency",
-            "datediff(as_of, first_purchase_date) AS tenure",
-            "total_quantity / purchase_frequency AS avg_quantity_per_order",
-        )
-        .selectExpr(
-            "*", f"purchase_frequency / greatest(tenure / {DAYS_PER_MONTH}D, 1) AS purchase_frequency_per_month"
-        )
+    totals = materialize(bought.join(variety, "customer_id").join(countries, "customer_id", "left"))
+    wide = attach(totals, totals.agg(F.max("last_purchase_date").alias("as_of"))).selectExpr(
+        "*",
+        "datediff(as_of, last_purchase_date) AS recency",
+        "datediff(as_of, first_purchase_date) AS tenure",
+        "total_quantity / purchase_frequency AS avg_quantity_per_order",
+        f"purchase_frequency / greatest(tenure / {DAYS_PER_MONTH}D, 1) AS purchase_frequency_per_month",
     )
-    return flag_high_value(wide.select(*(name for name in INVOICE_CUSTOMERS.names if name in wide.columns)))
+    return flag_high_value(wide).select(*INVOICE_CUSTOMERS.names)
 
 
 def invoice_anomalies(lines: DataFrame) -> DataFrame:
@@ -60,7 +69,7 @@ def invoice_anomalies(lines: DataFrame) -> DataFrame:
             F.lit(0.0).alias("threshold_value"),
         )
     )
-    return customer_outliers(lines.groupBy("customer_id").agg(*_spend())).unionByName(returns)
+    return customer_outliers(materialize(lines.groupBy("customer_id").agg(*_spend()))).unionByName(returns)
 
 
 def _spend() -> list[Column]:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, year_month
 from stallbook.functions.money import exact_mean, total
-from stallbook.operators.frames import calendar_of
+from stallbook.operators.customers import with_seller_country
+from stallbook.operators.frames import on_every_date
+from stallbook.runtime import materialize
 
 # 2^14 registers: a standard error of 0.8% in about 8 KB per sketch.
 SKETCH_BITS = 14
@@ -22,7 +24,7 @@ def kpis_by_seller_country(orders: DataFrame, sellers: DataFrame, run_date: date
     A customer counts in every country they order from, so recency and high-value share have no meaning here.
     The stored table keeps both columns at 0; `kpis_by_customer_country` fills them.
     """
-    located = orders.join(sellers.select("seller_id", "country").dropna(), "seller_id")
+    located = with_seller_country(orders, sellers)
     revenue = total("total_amount")
     return located.groupBy("country").agg(
         F.count_distinct("customer_id").alias("n_customers"),
@@ -75,10 +77,10 @@ def rolling_activity(orders: DataFrame, days: int = 30) -> DataFrame:
     Each order is read once, into its date's sketches. Only those are copied to the ranges that hold the date.
     """
     members = {"active_sellers": "seller_id", "active_customers": "customer_id"}
-    daily = orders.groupBy("order_date").agg(*_sketches(members))
-    ranges = daily.withColumn("end_date", F.explode(F.sequence("order_date", F.date_add("order_date", days - 1))))
-    merged = ranges.groupBy("end_date").agg(*_merged_sketches(members))
-    return calendar_of(orders, "order_date").toDF("end_date").join(merged, "end_date", "left").fillna(0)
+    daily = materialize(orders.groupBy("order_date").agg(*_sketches(members)))
+    last_end = F.least(F.date_add("order_date", days - 1), daily.agg(F.max("order_date")).scalar())
+    ranges = daily.withColumn("until", last_end).selectExpr("*", "explode(sequence(order_date, until)) AS end_date")
+    return on_every_date(ranges.groupBy("end_date").agg(*_merged_sketches(members)), "end_date").fillna(0)
 
 
 def _sketches(members: Mapping[str, str]) -> list[Column]:

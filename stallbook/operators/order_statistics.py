@@ -6,13 +6,15 @@ up across tasks and dates in any order, and a variance taken from them is exactl
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.distributions import t_critical_value, t_p_value
 from stallbook.functions.status import is_completed
+from stallbook.operators.frames import on_every_date
 from stallbook.operators.ordering import running_totals
 from stallbook.operators.quantiles import ranked_quantile
 
@@ -22,7 +24,7 @@ INTERCEPT = "(Intercept)"
 PERFECT_FIT = 0.999999999
 
 _SUMS = {
-    "n": "count(*)",
+    "n": "count(quantity)",
     "x": "sum(quantity)",
     "y": "sum(total_amount)",
     "xx": "sum(CAST(bigint(quantity) * quantity AS decimal(19,0)))",
@@ -37,16 +39,24 @@ def fit_lines(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Gives `n_obs`, `intercept`, `slope`, their standard errors and p-values, and `r_squared`. All but `n_obs`
     are null with fewer than three orders or a single quantity.
     """
-    return _line_from_sums(_sums(orders, by, list(_SUMS)), by)
+    return _line_from_sums(_sums(orders, by, _SUMS), by)
 
 
-def fit_lines_to_date(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """`fit_lines` over the orders up to each date of `calendar`, from one pass and running sums per date."""
-    daily = _sums(orders, ["order_date"], list(_SUMS))
-    days = daily.unionByName(calendar.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
-    so_far = Window.orderBy("order_date")
-    running = days.withColumns({name: F.sum(name).over(so_far) for name in _SUMS}).where("wanted")
-    return _line_from_sums(running.withColumnRenamed("order_date", "analysis_date"), ["analysis_date"])
+def fit_lines_to_date(orders: DataFrame, including: Sequence[date] = ()) -> DataFrame:
+    """`fit_lines` over the orders up to each `analysis_date`, from one pass and running sums over the dates.
+
+    The dates run without gaps over those of the orders, of any status, and those in `including`.
+    """
+    dated = _blank_unless_completed(orders).groupBy(F.col("order_date").alias("analysis_date"))
+    days = on_every_date(dated.agg(*_aggregates(_SUMS)), "analysis_date", including)
+    so_far = Window.orderBy("analysis_date")
+    return _line_from_sums(days.withColumns({name: F.sum(name).over(so_far) for name in _SUMS}), ["analysis_date"])
+
+
+def fit_latest_line(orders: DataFrame) -> DataFrame:
+    """The last row of `fit_lines_to_date`: the line over all orders, dated by the latest one."""
+    sums = _blank_unless_completed(orders).agg(F.max("order_date").alias("analysis_date"), *_aggregates(_SUMS))
+    return _line_from_sums(sums, ["analysis_date"])
 
 
 def line_terms(lines: DataFrame) -> DataFrame:
@@ -107,8 +117,17 @@ def compare_quantity_halves(orders: DataFrame, by: Sequence[str] = (), confidenc
     )
 
 
-def _sums(orders: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return orders.where(is_completed()).groupBy(*by).agg(*(F.expr(f"{_SUMS[name]} AS {name}") for name in names))
+def _sums(orders: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
+    return orders.where(is_completed()).groupBy(*by).agg(*_aggregates(names))
+
+
+def _aggregates(names: Iterable[str]) -> list[Column]:
+    return [F.expr(f"{_SUMS[name]} AS {name}") for name in names]
+
+
+def _blank_unless_completed(orders: DataFrame) -> DataFrame:
+    """Other orders keep their date but add nothing to the sums."""
+    return orders.withColumns({name: F.when(is_completed(), F.col(name)) for name in ("quantity", "total_amount")})
 
 
 def _scatter(n: str, products: str, a: str, b: str) -> str:

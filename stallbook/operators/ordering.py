@@ -48,24 +48,16 @@ def running_totals(
 
     Aggregate first, so that a group holds one row per value of `order`.
     """
-    piece = F.struct(*by, F.spark_partition_id().alias("_slice"))
-    sliced = materialize(rows.repartitionByRange(*by, order).withColumn("_piece", piece))
+    sliced = materialize(rows.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id()))
+    piece = [*by, "_slice"]
 
-    group = Window.partitionBy(*(f"_piece.{name}" for name in by))
-    earlier_pieces = group.orderBy("_piece._slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        sliced.groupBy("_piece")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            "_piece",
-            *(F.zeroifnull(F.sum(weight).over(earlier_pieces)).alias(f"_{weight}_start") for weight in weights),
-            *(F.sum(weight).over(group).alias(f"{weight}_total") for weight in weights),
-        )
-    )
-
-    within_piece = Window.partitionBy("_piece").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {
-        f"{weight}_so_far": F.col(f"_{weight}_start") + F.sum(weight).over(within_piece) for weight in weights
-    }
-    totals = [f"{weight}_total" for weight in weights]
-    return sliced.join(starts, "_piece").withColumns(so_far).select(*rows.columns, *so_far, *totals)
+    group = Window.partitionBy(*by)
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = {f"_{weight}_start": F.zeroifnull(F.sum(weight).over(earlier_slices)) for weight in weights}
+    totals = {f"{weight}_total": F.sum(weight).over(group) for weight in weights}
+    per_piece = sliced.groupBy(*piece).agg(*(F.sum(weight).alias(weight) for weight in weights))
+    started = attach(sliced, per_piece.withColumns(starts | totals).drop(*weights), piece)
+
+    within_piece = Window.partitionBy(*piece).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = {f"{weight}_so_far": F.col(f"_{weight}_start") + F.sum(weight).over(within_piece) for weight in weights}
+    return started.withColumns(so_far).select(*rows.columns, *so_far, *totals)

@@ -1,25 +1,33 @@
-"""The quartile rule: a value is an outlier if it is strictly above Q3 + k(Q3 - Q1). Low values never are."""
+"""The quartile rule: a value is an outlier if it is strictly above Q3 + k(Q3 - Q1). Low values never are.
+
+Customer `profiles` are scanned several times, so pass checkpointed ones, as the profile operators return them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.operators.frames import attach, labels, to_long
+from stallbook.operators.customers import SPEND_METRICS
+from stallbook.operators.frames import attach, broadcast_if_small, labels, to_long
+from stallbook.operators.ordering import number_rows
 from stallbook.operators.quantiles import (
     OUTER_QUARTILES,
     QUARTILES,
     approximate_quantiles,
     exact_quantiles,
+    ranked_quantile,
     sorted_quantiles,
 )
-from stallbook.runtime import fetch, local_frame, materialize
+from stallbook.runtime import fetch, local_frame
 
 FENCE_WIDTH = 1.5
-SPEND_METRICS = ("total_spend", "avg_order_value")
+
+# The most rows of one group that a single task takes.
+MAX_WINDOW_ROWS = 100_000
 
 _FINDING = ("customer_id", "concat(metric, '_outlier') AS anomaly_type")
 
@@ -38,8 +46,9 @@ def customer_outliers(
 ) -> DataFrame:
     """One row per customer and metric that lies above the metric's exact fence."""
     values = _metric_values(profiles, metrics)
-    outliers = attach(values, _exact_fences(values, k), ["metric"]).where(f"metric_value > {_CUTOFF}")
-    return outliers.selectExpr(*_FINDING, "metric_value", "threshold_value")
+    quartiles = exact_quantiles(values, "metric_value", OUTER_QUARTILES, ["metric"])
+    fenced = attach(values, quartiles.withColumn("threshold_value", upper_fence(k)), ["metric"])
+    return fenced.where(f"metric_value > {_CUTOFF}").selectExpr(*_FINDING, "metric_value", "threshold_value")
 
 
 def approximate_customer_outliers(
@@ -58,26 +67,32 @@ def repeated_customer_outliers(
 ) -> DataFrame:
     """Apply the rule to the remaining customers until it removes nobody; `round_no` tells who fell when.
 
-    Those who remain are always the ones under the last fence. So each round filters the same checkpoint, and
-    the plan doesn't grow with the number of rounds.
+    Those who remain are always the lowest so many. So the values are ranked once, and a round only looks up
+    positions in that checkpoint: it neither sorts nor shuffles the customers, and its plan doesn't grow.
     """
-    spark = profiles.sparkSession
     values = _metric_values(profiles, metrics)
+    ranked = number_rows(values.dropna(subset="metric_value"), ["metric_value", "customer_id"], by=["metric"])
+    quartiles = [ranked_quantile("metric_value", "position", "size", p).alias(q) for q, p in OUTER_QUARTILES.items()]
     ceilings = dict.fromkeys(metrics, float("inf"))
     bands = []
     for round_no in count(1):
-        remaining = values.where(
-            " OR ".join(f"metric = '{name}' AND metric_value <= double('{top}')" for name, top in ceilings.items())
+        remaining = ranked.where(F.col("metric_value") <= _by_metric(ceilings))
+        sizes = dict(fetch(remaining.groupBy("metric").max("position")))
+        crossed = fetch(
+            remaining.withColumn("size", _by_metric(sizes))
+            .groupBy("metric")
+            .agg(*quartiles, F.max("metric_value").alias("highest"))
+            .withColumn("threshold_value", upper_fence(k))
+            .withColumn("cutoff", F.expr(_CUTOFF))
+            .where("highest > cutoff")
         )
-        fences = _exact_fences(remaining, k, maximum=1.0).selectExpr("*", f"{_CUTOFF} AS cutoff")
-        effective = fetch(fences.where("maximum > cutoff"))
-        if not effective:
+        if not crossed:
             break
-        bands += [(row.metric, round_no, row.threshold_value, row.cutoff, ceilings[row.metric]) for row in effective]
-        ceilings = {row.metric: row.cutoff for row in effective}
+        bands += [(row.metric, round_no, row.threshold_value, row.cutoff, ceilings[row.metric]) for row in crossed]
+        ceilings = {row.metric: row.cutoff for row in crossed}
 
     schema = "metric string, round_no int, threshold_value double, cutoff double, ceiling double"
-    removed = values.join(F.broadcast(local_frame(spark, bands, schema)), "metric")
+    removed = values.join(F.broadcast(local_frame(profiles.sparkSession, bands, schema)), "metric")
     return removed.where("metric_value > cutoff AND metric_value <= ceiling").selectExpr(
         *_FINDING, "round_no", "metric_value", "threshold_value"
     )
@@ -86,27 +101,34 @@ def repeated_customer_outliers(
 def outliers_within(rows: DataFrame, value: str, group: str, k: float = FENCE_WIDTH) -> DataFrame:
     """The rows above the exact fence of their own non-null `group`, with that fence as `threshold_value`.
 
-    There may be as many fences as sellers, so they are checkpointed and Spark sizes and splits the join.
+    Nearly all groups are small, and one window settles them in a single shuffle. The few that a count shows to
+    be too large for a task have their value counts sorted across many tasks, and their rows stay where they are.
     """
-    quartiles = sorted_quantiles(rows, value, OUTER_QUARTILES, [group])
-    fences = quartiles.withColumn("threshold_value", upper_fence(k))
-    cutoffs = materialize(fences.selectExpr(group, "threshold_value", f"{_CUTOFF} AS _cutoff"))
-    return rows.join(cutoffs, group).where(f"{value} > _cutoff").select(*rows.columns, "threshold_value")
+    hot = broadcast_if_small(rows.groupBy(group).count().where(F.col("count") > MAX_WINDOW_ROWS).select(group))
+    quartiles = F.percentile(F.col(value).cast("double"), [0.25, 0.75]).over(Window.partitionBy(group))
+    ordinary = rows.join(hot, group, "left_anti").withColumn("_quartiles", quartiles)
+    judged = ordinary.selectExpr(*rows.columns, "_quartiles[0] AS q1", "_quartiles[1] AS q3")
+    if not hot.isEmpty():
+        crowded = rows.join(hot, group, "left_semi")
+        hot_quartiles = sorted_quantiles(crowded, value, OUTER_QUARTILES, [group]).drop("n_values")
+        judged = judged.unionByName(rows.join(broadcast_if_small(hot_quartiles), group))
+    outliers = judged.withColumn("threshold_value", upper_fence(k)).where(f"{value} > {_CUTOFF}")
+    return outliers.select(*rows.columns, "threshold_value")
 
 
 def quartile_summary(profiles: DataFrame, metrics: Sequence[str], k: float = FENCE_WIDTH) -> DataFrame:
     """For each metric: the number of values, their exact five-number summary and the upper fence."""
-    values = to_long(materialize(profiles.select(*metrics)), [], metrics, "metric", "value")
+    values = to_long(profiles, [], metrics, "metric", "value")
     summary = exact_quantiles(values, "value", {"minimum": 0.0, **QUARTILES, "maximum": 1.0}, ["metric"])
     listed = labels(profiles.sparkSession, "metric", metrics).join(summary, "metric", "left")
     return listed.fillna(0, subset="n_values").withColumn("upper_fence", upper_fence(k))
 
 
 def _metric_values(profiles: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    narrow = materialize(profiles.select("customer_id", *metrics))
-    return to_long(narrow, ["customer_id"], metrics, "metric", "metric_value")
+    return to_long(profiles, ["customer_id"], metrics, "metric", "metric_value")
 
 
-def _exact_fences(values: DataFrame, k: float, **more_quantiles: float) -> DataFrame:
-    quartiles = exact_quantiles(values, "metric_value", OUTER_QUARTILES | more_quantiles, ["metric"])
-    return quartiles.withColumn("threshold_value", upper_fence(k))
+def _by_metric(numbers: Mapping[str, float]) -> Column:
+    """The number for the row's metric; null for a metric that has none."""
+    entries = ", ".join(f"'{metric}', '{number}'" for metric, number in numbers.items())
+    return F.expr(f"CAST(map({entries}) AS map<string, double>)[metric]")

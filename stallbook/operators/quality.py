@@ -16,7 +16,7 @@ from stallbook.operators.cleaning import (
     type_members,
     type_orders,
 )
-from stallbook.operators.frames import calendar_of, first_match, union_all
+from stallbook.operators.frames import first_match, on_every_date, union_all
 from stallbook.sources.documents import parse_documents
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import DIMENSIONS, RECORD_FIELDS, SILVER_TABLES
@@ -27,15 +27,14 @@ _MEMBER_IDS = ("seller_id", "product_id", "customer_id")
 def rejected_orders(feed: Entities, run_date: date) -> DataFrame:
     """Every raw order record that doesn't reach Silver, unchanged, with the first rule it fails as `reason`.
 
-    Verdicts find their records by `seq`, which is unique, so even an order sent very often makes no hot key.
+    Flawed records and the first sound one of each order get a verdict; the rest are duplicates. Verdicts find
+    their records by `seq`, which is unique, so even an order that was sent very often makes no hot key.
     """
-    raw = feed["orders"]
-    typed = type_orders(raw, run_date)
-    firsts = keep_first(typed.where("flaw IS NULL"), BATCH_KEY, ["seq", "batch_date", *_MEMBER_IDS])
-    verdicts = mark_unknown_members(firsts, clean_dimensions(feed)).selectExpr("seq", "nvl(unknown, 'kept') AS reason")
-    flaws = typed.where("flaw IS NOT NULL").selectExpr("seq", "flaw AS reason")
-    judged = raw.join(verdicts.unionByName(flaws), "seq", "left").fillna("duplicate", subset="reason")
-    return judged.where("reason != 'kept'")
+    typed = type_orders(feed["orders"], run_date).selectExpr("*", "if(flaw IS NULL, NULL, seq) AS own_group")
+    contenders = keep_first(typed, [*BATCH_KEY, "own_group"], ["seq", "flaw", "batch_date", *_MEMBER_IDS])
+    marked = mark_unknown_members(contenders, clean_dimensions(feed))
+    verdicts = marked.selectExpr("seq", "coalesce(flaw, unknown, 'kept') AS reason")
+    return feed["orders"].join(verdicts, "seq", "left").fillna("duplicate", subset="reason").where("reason != 'kept'")
 
 
 def record_outcomes(feed: Entities, run_date: date) -> DataFrame:
@@ -88,13 +87,8 @@ def batch_verdicts(raw_orders: DataFrame, dimensions: Entities, run_date: date)
     counted = mark_unknown_members(cleaned, dimensions).groupBy("batch_date").agg(
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
     )
-    return (
-        calendar_of(raw_orders, "batch_date")
-        .join(received, "batch_date", "left")
-        .join(counted, "batch_date", "left")
-        .fillna(0)
-        .withColumn("verdict", first_match(guards))
-    )
+    batches = on_every_date(received.join(counted, "batch_date", "left"), "batch_date")
+    return batches.fillna(0).withColumn("verdict", first_match(guards))
 
 
 def key_violations(feed: Entities) -> DataFrame:
@@ -136,4 +130,4 @@ def audit_documents(documents: DataFrame) -> DataFrame:
         F.expr("count_if(wrong_date) AS n_wrong_date"),
         *(F.sum(name).alias(name) for name in lists),
     )
-    return calendar_of(documents, "dt").join(per_date, "dt", "left").fillna(0)
+    return on_every_date(per_date, "dt").fillna(0)

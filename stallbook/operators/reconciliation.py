@@ -12,6 +12,7 @@ from stallbook.functions.dates import month_start, on_dates, year_month
 from stallbook.functions.money import TOTAL, total
 from stallbook.functions.status import is_cancelled, is_completed
 from stallbook.operators.frames import first_match, union_all
+from stallbook.runtime import distinct_values, materialize
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import DIMENSIONS, ORDERS
 
@@ -23,16 +24,17 @@ def latest_versions(batches: DataFrame) -> DataFrame:
 
 
 def compare_with_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to each change its `stored` version, as a struct, and `action`: 'inserted', 'updated' or 'unchanged'."""
+    """Add to each change its `stored` version, as a struct, and `action`: 'inserted', 'updated' or 'unchanged'.
+
+    Of the whole history only the ids are searched; whole rows are read from the dates that hold a match. The
+    result is checkpointed, so it stays valid when the stored orders are rewritten.
+    """
+    changes = materialize(changes)
+    holding = distinct_values(stored.join(changes, "order_id", "left_semi"), "order_date")
     values = f"struct({', '.join(ORDERS.names[1:])})"
+    versions = stored.where(on_dates("order_date", holding)).selectExpr("order_id", f"{values} AS stored")
     actions = {"inserted": "stored IS NULL", "unchanged": f"stored = {values}", "updated": "true"}
-    matched = changes.join(stored.selectExpr("order_id", f"{values} AS stored"), "order_id", "left")
-    return matched.withColumn("action", first_match(actions))
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The orders after an upsert: each change replaces the stored order with its id, or is added."""
-    return stored.join(changes, "order_id", "left_anti").unionByName(changes.select(*ORDERS.names))
+    return materialize(changes.join(versions, "order_id", "left").withColumn("action", first_match(actions)))
 
 
 def compare_replay(batches: DataFrame, stored: DataFrame, batch_dates: Iterable[date]) -> DataFrame:

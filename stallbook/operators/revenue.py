@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, TOTAL, exact_mean, total
 from stallbook.functions.status import is_completed
+from stallbook.operators.frames import on_every_date, union_all
 from stallbook.operators.ordering import number_rows
 
 COMMISSION_RATE = Decimal("0.10")
@@ -19,17 +22,13 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return rows.join(products.select("product_id", "category"), "product_id", "left")
 
 
-def revenue_by_day(
-    orders: DataFrame, calendar: DataFrame | None = None, commission_rate: Decimal = COMMISSION_RATE
-) -> DataFrame:
-    """Orders, revenue, mean order value and commission per date: those of `calendar`, else those with orders."""
+def revenue_by_day(orders: DataFrame, commission_rate: Decimal = COMMISSION_RATE) -> DataFrame:
+    """Orders of any status, and revenue, mean order value and commission, for each date that has orders."""
     days = orders.groupBy("order_date").agg(
         F.count("*").alias("orders"),
         F.count_if(is_completed()).alias("completed"),
         total(F.when(is_completed(), F.col("total_amount"))).alias("revenue"),
     )
-    if calendar is not None:
-        days = calendar.join(days, "order_date", "left").fillna(0)
     return days.select(
         "order_date",
         F.col("orders").alias("total_orders"),
@@ -39,6 +38,12 @@ def revenue_by_day(
     )
 
 
+def revenue_on_every_day(orders: DataFrame, including: Sequence[date] = ()) -> DataFrame:
+    """`revenue_by_day` with zeros for the quiet dates among those of the orders and those in `including`."""
+    days = on_every_date(revenue_by_day(orders), "order_date", including)
+    return days.fillna(0, subset=["total_orders", "total_revenue", "total_commission"])
+
+
 def seller_days(orders: DataFrame) -> DataFrame:
     """`total_orders` and `revenue` of each sale day: a seller and a date with completed orders.
 
@@ -47,6 +52,23 @@ def seller_days(orders: DataFrame) -> DataFrame:
     return orders.where(is_completed()).groupBy("seller_id", "order_date").agg(*_sales())
 
 
+def corrected_seller_days(orders: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """`seller_days` after some of the orders are withdrawn and others added.
+
+    Withdrawn orders enter the sums with a minus sign, which spares shuffling all orders by id to remove them.
+    """
+    signed = [
+        rows.where(is_completed()).select("seller_id", "order_date", "total_amount", F.lit(sign).alias("sign"))
+        for rows, sign in ((orders, 1), (withdrawn, -1), (added, 1))
+    ]
+    return (
+        union_all(signed)
+        .groupBy("seller_id", "order_date")
+        .agg(F.sum("sign").alias("total_orders"), total(F.expr("sign * total_amount")).alias("revenue"))
+        .where("total_orders > 0")
+    )
+
+
 def rank_sellers(sale_days: DataFrame, sellers: DataFrame) -> DataFrame:
     """Number each date's sellers by falling revenue, equal revenues by id.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.jobs import gold_customers
 from stallbook.operators import customers, exploration, invoices, kpis, outliers
 from stallbook.plans import RUN_DATE
-from stallbook.runtime import materialize
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.warehouse import Warehouse
 
@@ -39,46 +39,44 @@ def kpi_country_customers(spark: SparkSession, data_dir: str, run_date: date = R
 
 def customer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose total spend or average order value is unusually high, by the quartile rule."""
-    return gold_customers.detect_anomalies(_spend(InputFolder(spark, data_dir)))
+    return gold_customers.detect_anomalies(_metrics(spark, data_dir))
 
 
 def customer_anomalies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those outliers against estimated quartiles."""
-    return outliers.approximate_customer_outliers(_spend(InputFolder(spark, data_dir)))
+    return outliers.approximate_customer_outliers(_metrics(spark, data_dir))
 
 
 def customer_anomalies_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those outliers, and the ones they mask, found by repeating the rule on the remaining customers."""
-    return outliers.repeated_customer_outliers(_spend(InputFolder(spark, data_dir)))
+    return outliers.repeated_customer_outliers(_metrics(spark, data_dir))
 
 
 def profile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact five-number summary and the outlier fence of each numeric customer metric."""
-    return outliers.quartile_summary(_metrics(InputFolder(spark, data_dir)), customers.PROFILE_METRICS)
+    return outliers.quartile_summary(_metrics(spark, data_dir, customers.PROFILE_METRICS), customers.PROFILE_METRICS)
 
 
 def eda_histograms_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-bin histograms of the customers' purchase frequency, recency and tenure."""
-    metrics = _metrics(InputFolder(spark, data_dir)).select(*exploration.LINEAR_METRICS)
-    return exploration.linear_histograms(materialize(metrics))
+    return exploration.linear_histograms(_metrics(spark, data_dir, exploration.LINEAR_METRICS))
 
 
 def eda_histograms_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """50-bin histograms of the customers' total spend and average order value, on a logarithmic scale."""
-    metrics = _spend(InputFolder(spark, data_dir)).select(*exploration.LOG_METRICS)
-    return exploration.log_histograms(materialize(metrics))
+    return exploration.log_histograms(_metrics(spark, data_dir, exploration.LOG_METRICS))
 
 
 def eda_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customer countries with the most revenue, and any that tie with the tenth."""
     data = InputFolder(spark, data_dir)
     countries = customers.customer_countries(data.orders, data.sellers)
-    return exploration.top_countries(_spend(data).join(countries, "customer_id", "left"))
+    return exploration.top_countries(_metrics(spark, data_dir, ["total_spend"]).join(countries, "customer_id", "left"))
 
 
 def eda_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of numeric customer metrics. The matrix is also exported as CSV."""
-    metrics = _metrics(InputFolder(spark, data_dir))
+    metrics = _metrics(spark, data_dir, customers.PROFILE_METRICS)
     return gold_customers.export_correlations(metrics, Warehouse.scratch(spark).charts_root)
 
 
@@ -88,6 +86,12 @@ def invoice_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_customers.store_invoice_customers(Warehouse.scratch(spark), lines)
 
 
+def order_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That wide table for the stored orders: it adds purchase dates, unit price and monthly rate to a profile."""
+    data = InputFolder(spark, data_dir)
+    return invoices.invoice_customers(invoices.orders_as_lines(data.orders, data.sellers))
+
+
 def invoice_customer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the invoice lines with outlying spend, an outlying basket or negative quantities."""
     return invoices.invoice_anomalies(InputFolder(spark, data_dir).read("invoice_lines"))
@@ -98,9 +102,6 @@ def anonymous_profiles(data: InputFolder) -> DataFrame:
     return customers.customer_profiles(data.orders, customers.without_contact_details(data.customers), data.sellers)
 
 
-def _spend(data: InputFolder) -> DataFrame:
-    return customers.customer_spend(data.orders, data.customers)
-
-
-def _metrics(data: InputFolder) -> DataFrame:
-    return customers.customer_metrics(data.orders, data.customers)
+def _metrics(spark: SparkSession, data_dir: str, names: Sequence[str] = customers.SPEND_METRICS) -> DataFrame:
+    data = InputFolder(spark, data_dir)
+    return customers.customer_metrics(data.orders, data.customers, names)

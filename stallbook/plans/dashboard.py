@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from stallbook.jobs import dashboard as dashboard_job
 from stallbook.jobs import gold_customers
 from stallbook.operators import dashboard, kpis
-from stallbook.operators.customers import customer_spend
+from stallbook.operators.customers import SPEND_METRICS, customer_metrics
 from stallbook.operators.dashboard import Selection
 from stallbook.operators.outliers import customer_outliers
-from stallbook.operators.revenue import with_category
 from stallbook.plans import RUN_DATE
 from stallbook.plans.gold import with_weekly_model_runs
 from stallbook.runtime import concurrently
@@ -45,13 +44,13 @@ def dashboard_refresh(
 def transactions_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored order under the dashboard's column names, with its product's category."""
     data = InputFolder(spark, data_dir)
-    return dashboard.as_transactions(with_category(data.orders, data.products))
+    return dashboard.transactions(data.orders, data.products)
 
 
 def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, average order value and active sellers for every choice of category and seller."""
     data = InputFolder(spark, data_dir)
-    return dashboard.cards_for_every_choice(with_category(data.orders, data.products))
+    return dashboard.cards_for_every_choice(data.orders, data.products)
 
 
 def dashboard_lenient_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +75,9 @@ def dashboard_status_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 500 most recent transactions. Only these are joined to their category."""
+    """The 500 most recent transactions, with their category."""
     data = InputFolder(spark, data_dir)
-    return dashboard.as_transactions(with_category(dashboard.latest_orders(data.orders), data.products), "position")
+    return dashboard.latest_transactions(data.orders, data.products)
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +114,4 @@ def dashboard_model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _anomalies(data: InputFolder) -> DataFrame:
-    return customer_outliers(customer_spend(data.orders, data.customers))
+    return customer_outliers(customer_metrics(data.orders, data.customers, SPEND_METRICS))

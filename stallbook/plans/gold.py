@@ -90,7 +90,8 @@ def gold_customer_run(spark: SparkSession, data_dir: str, run_date: date = RUN_D
         schemas.MODEL_COEFFICIENTS: ("model_name", "term"),
         schemas.MODEL_METRICS: ("model_name", "metric_name"),
     }
-    return union_all([_measures(warehouse, table, item=item, detail=detail) for table, (item, detail) in labels.items()])
+    tables = [_measures(warehouse, table, item=item, detail=detail) for table, (item, detail) in labels.items()]
+    return union_all(tables)
 
 
 def model_results_history(spark: SparkSession, data_dir: str) -> DataFrame:

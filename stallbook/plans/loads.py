@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import TOTAL, total
+from stallbook.functions.money import total
 from stallbook.functions.status import is_completed
 from stallbook.jobs import bronze, chains, setup, silver
 from stallbook.operators.cleaning import loadable_orders
 from stallbook.operators.frames import date_bounds, union_all
 from stallbook.plans import RUN_DATE
-from stallbook.runtime import local_frame
 from stallbook.sources import landing, schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.warehouse import Warehouse
@@ -96,20 +95,21 @@ def daily_chain(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
     _, day = date_bounds(feed["orders"], "batch_date")
     chains.run_daily(warehouse, feed, day, run_date)
 
-    stored = [("bronze", landing.read_records(spark, warehouse.bronze_root, entity, [day])) for entity in feed]
-    stored += [(f"silver_{table.name}", warehouse.read(table)) for table in schemas.SILVER_TABLES]
-    stored += [(table.name, warehouse.read(table)) for table in schemas.CUSTOMER_GOLD_TABLES]
+    stored = {
+        "bronze": union_all([landing.read_records(spark, warehouse.bronze_root, e, [day]).select("seq") for e in feed]),
+        **{f"silver_{table.name}": warehouse.read(table) for table in schemas.SILVER_TABLES},
+        **{table.name: warehouse.read(table) for table in schemas.CUSTOMER_GOLD_TABLES},
+    }
     amounts = {"silver_orders": "total_amount", "kpi_country": "total_revenue", "kpi_monthly": "total_revenue"}
-    rows = [
-        frame.selectExpr(f"'{name}' AS table_name", "1L AS n", f"CAST({amounts.get(name, 0)} AS {TOTAL}) AS amount")
-        for name, frame in stored
+    totals = [
+        frame.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            (total(amounts[name]) if name in amounts else F.lit(None)).alias("amount"),
+        )
+        for name, frame in stored.items()
     ]
-    no_rows = local_frame(spark, [(name, 0, None) for name, _ in stored], f"table_name string, n bigint, amount {TOTAL}")
-    return (
-        union_all([*rows, no_rows])
-        .groupBy("table_name")
-        .agg(F.sum("n").alias("n_rows"), F.when(F.col("table_name").isin(*amounts), total("amount")).alias("amount"))
-    )
+    return union_all(totals)
 
 
 def history_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -123,5 +123,5 @@ def history_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def _with_stored_orders(data: InputFolder) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
-    warehouse.import_rows(schemas.ORDERS, data.orders)
+    warehouse.import_rows(schemas.ORDERS, data.orders, checked=True)
     return warehouse

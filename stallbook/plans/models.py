@@ -50,6 +50,11 @@ def spend_model_trimmed_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.trimmed_refits(_profiles(spark, data_dir)).select("round_no", "term", "estimate", "n_obs", "rmse")
 
 
+def spend_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend model's errors on the customers it was fitted on and on held-out ones, to show overfitting."""
+    return linear.holdout_errors(_profiles(spark, data_dir))
+
+
 def customer_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 70% of the customers for training and the rest for testing, the same on every run."""
     return splits.split_customers(InputFolder(spark, data_dir).customers.select("customer_id"))
@@ -90,7 +95,7 @@ def predictor_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric predictor alone separates the high-value customers."""
     data = InputFolder(spark, data_dir)
     predictors = HIGH_VALUE_MODEL.numeric
-    flagged = flag_high_value(customer_metrics(data.orders, data.customers).select("total_spend", *predictors))
+    flagged = flag_high_value(customer_metrics(data.orders, data.customers, ["total_spend", *predictors]))
     return evaluation.predictor_auc(flagged, predictors, HIGH_VALUE_MODEL.target)
 
 

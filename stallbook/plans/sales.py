@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import month_start, year_month
 from stallbook.functions.status import is_completed
 from stallbook.operators import drops, kpis, order_statistics, outliers, revenue
-from stallbook.operators.frames import calendar_of
 from stallbook.operators.quantiles import QUARTILES, approximate_quantiles
 from stallbook.plans import RUN_DATE
 from stallbook.sources.inputs import InputFolder
@@ -20,8 +19,7 @@ _CATEGORY_MONTH = ["category", "month"]
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, completed revenue, average order value and commission for every date, quiet ones included."""
-    orders = InputFolder(spark, data_dir).orders
-    return revenue.revenue_by_day(orders, calendar_of(orders, "order_date"))
+    return revenue.revenue_on_every_day(InputFolder(spark, data_dir).orders)
 
 
 def seller_daily_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,15 +76,12 @@ def order_amount_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 def amount_quantity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two terms of the line of amount on quantity over all completed orders, with significance and fit."""
-    orders = InputFolder(spark, data_dir).orders
-    line = order_statistics.fit_lines(orders).withColumn("analysis_date", orders.agg(F.max("order_date")).scalar())
-    return order_statistics.line_terms(line)
+    return order_statistics.line_terms(order_statistics.fit_latest_line(InputFolder(spark, data_dir).orders))
 
 
 def amount_quantity_regression_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """That line as it stood on every date, fitted to the completed orders up to it."""
-    orders = InputFolder(spark, data_dir).orders
-    lines = order_statistics.fit_lines_to_date(orders, calendar_of(orders, "order_date"))
+    lines = order_statistics.fit_lines_to_date(InputFolder(spark, data_dir).orders)
     return lines.select("analysis_date", "n_obs", "intercept", "slope", "slope_std_error", "r_squared")
 
 

@@ -16,4 +16,5 @@ SELECT selection, dataset, item, coalesce(sum(total_amount), 0)::DECIMAL(18, 2)
        count(total_amount) AS orders, count(DISTINCT seller_id) AS active_sellers
 FROM items
 GROUP BY selection, dataset, item
-QUALIFY dataset <> 'top_sellers' OR row_number() OVER (PARTITION BY selection, dataset ORDER BY revenue DESC, item) <= 10
+QUALIFY dataset <> 'top_sellers'
+     OR row_number() OVER (PARTITION BY selection, dataset ORDER BY revenue DESC, item) <= 10

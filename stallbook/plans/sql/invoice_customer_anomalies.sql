@@ -11,4 +11,7 @@ SELECT customer_id, anomaly_type, metric_value, threshold_value
 FROM measured JOIN fences USING (anomaly_type)
 WHERE metric_value > threshold_value
 UNION ALL
-SELECT customer_id, 'negative_quantity', sum(quantity)::DOUBLE, 0 FROM invoice_lines WHERE quantity < 0 GROUP BY customer_id
+SELECT customer_id, 'negative_quantity', sum(quantity)::DOUBLE, 0
+FROM invoice_lines
+WHERE quantity < 0
+GROUP BY customer_id

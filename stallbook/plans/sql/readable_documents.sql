@@ -4,6 +4,8 @@ FROM objects
 WHERE json_type(doc) = 'OBJECT'
   AND doc_id NOT IN (
       SELECT doc_id
-      FROM (SELECT doc_id, unnest(json_extract(doc, ['orders', 'sellers', 'products', 'customers'])) AS list FROM objects)
+      FROM (
+          SELECT doc_id, unnest(json_extract(doc, ['orders', 'sellers', 'products', 'customers'])) AS list FROM objects
+      )
       WHERE json_type(list) NOT IN ('NULL', 'ARRAY') OR NOT list_has_all(['OBJECT'], json_type(list, '$[*]'))
   )

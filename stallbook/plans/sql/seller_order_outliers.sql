@@ -1,5 +1,6 @@
 WITH fences AS (
-    SELECT seller_id, quantile_cont((total_amount * 100)::DOUBLE, [0.25, 0.75]) AS q, q[2] + 1.5 * (q[2] - q[1]) AS cents
+    SELECT seller_id, quantile_cont((total_amount * 100)::DOUBLE, [0.25, 0.75]) AS q,
+           q[2] + 1.5 * (q[2] - q[1]) AS cents
     FROM silver_orders
     GROUP BY seller_id
 )

@@ -22,8 +22,10 @@ from stallbook.runtime import concurrently, fetch, local_frame, materialize, scr
 from stallbook.sources import files
 from stallbook.sources.schemas import Table
 
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 2_000_000
+SMALL_PARTITION_ROWS = 50_000
 
+_DECLARATION = "_table.json"
 _SINGLE_PARTITION = "edition"
 _CURRENT = "current"
 
@@ -53,15 +55,17 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def exists(self, table: Table) -> bool:
+        return files.exists(self.spark, f"{self.path(table)}/{_DECLARATION}")
+
     def prepare(self, *tables: Table) -> list[Table]:
         """Create the tables that are missing and return them. Finish any merge that a stopped run left open."""
         created = []
         for table in tables:
-            declaration = f"{self.path(table)}/_table.json"
-            if files.exists(self.spark, declaration):
+            if self.exists(table):
                 self._finish_merges(table)
             else:
-                files.create_text(self.spark, declaration, json.dumps(asdict(table), indent=2))
+                files.create_text(self.spark, f"{self.path(table)}/{_DECLARATION}", json.dumps(asdict(table), indent=2))
                 created.append(table)
         return created
 
@@ -78,7 +82,7 @@ class Warehouse:
 
         A given partition that gets no rows loses its old ones. Partitions that aren't given stay untouched.
         """
-        return self._publish(table, materialize(conform(rows, table)), partitions)
+        return self._publish(table, materialize(conform(rows, table)), partitions, checked=False)
 
     def replace_each(
         self, queries: Mapping[Table, Callable[[], DataFrame]], partitions: Sequence[object] | None = None
@@ -91,10 +95,13 @@ class Warehouse:
         sizes = concurrently(self.spark, *(partial(build, table) for table in queries))
         return {table.name: size for table, size in zip(queries, sizes)}
 
-    def import_rows(self, table: Table, rows: DataFrame) -> int:
-        """Replace the whole table by rows that come straight from files, and so need no checkpoint."""
+    def import_rows(self, table: Table, rows: DataFrame, checked: bool = False) -> int:
+        """Replace the whole table by rows that come straight from files, and so need no checkpoint.
+
+        Rows that are `checked` already, such as a copy of a stored table, are only counted.
+        """
         self.prepare(table)
-        return self._publish(table, conform(rows, table), None)
+        return self._publish(table, conform(rows, table), None, checked)
 
     def merge(
         self,
@@ -119,7 +126,7 @@ class Warehouse:
         with files.work_folder(self.spark, f"{self.path(table)}/_journal") as entry:
             kept.unionByName(conform(rows, table)).write.parquet(f"{entry}/rows")
             merged = self.spark.read.schema(table.schema).parquet(f"{entry}/rows")
-            sizes = _audit(table, merged, affected)
+            sizes = _sizes_of(table, affected, _audit(table, merged))
             files.create_text(self.spark, f"{entry}/sizes.json", json.dumps(sizes))
             self._overwrite(table, merged, sizes)
 
@@ -135,14 +142,12 @@ class Warehouse:
                 self._overwrite(table, merged, sizes)
             files.create_text(self.spark, f"{entry}/finished", "")
 
-    def _publish(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None) -> int:
+    def _publish(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None, checked: bool) -> int:
+        sizes = _count(table, rows) if checked else _audit(table, rows)
         if partitions is None:
             folders = (name.partition("=") for name in files.list_names(self.spark, self.path(table)))
-            stored = {value: 0 for column, _, value in folders if column == _partition_column(table)}
-            sizes = stored | _audit(table, rows, None)
-        else:
-            sizes = _audit(table, rows, [str(value) for value in partitions])
-        self._overwrite(table, rows, sizes)
+            partitions = [*sizes, *(value for column, _, value in folders if column == _partition_column(table))]
+        self._overwrite(table, rows, _sizes_of(table, partitions, sizes))
         return sum(sizes.values())
 
     def _overwrite(self, table: Table, rows: DataFrame, sizes: dict[str, int]) -> None:
@@ -172,8 +177,14 @@ def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     return rows if table.partition_by else rows.withColumn(_SINGLE_PARTITION, F.lit(_CURRENT))
 
 
-def _audit(table: Table, rows: DataFrame, allowed: list[str] | None) -> dict[str, int]:
-    """Check the table's key and rules in one pass, and count the rows of each partition."""
+def _count(table: Table, rows: DataFrame) -> dict[str, int]:
+    """The number of rows in each partition that has any."""
+    counts = _with_partition(table, rows).groupBy(_partition_column(table)).count()
+    return {str(partition): size for partition, size in fetch(counts)}
+
+
+def _audit(table: Table, rows: DataFrame) -> dict[str, int]:
+    """`_count`, in a pass that also checks the table's key and rules."""
     first_broken = " ".join(f"WHEN NOT ({rule}) THEN {index}" for index, rule in enumerate(table.rules))
     per_key = rows.groupBy(*table.key).agg(
         F.count("*").alias("copies"),
@@ -182,24 +193,30 @@ def _audit(table: Table, rows: DataFrame, allowed: list[str] | None) -> dict[str
     )
     findings = per_key.groupBy("partition").agg(F.sum("copies"), F.max("copies"), F.min("broken"))
 
-    sizes = dict.fromkeys(allowed or (), 0)
+    sizes = {}
     for partition, size, most_copies, broken in fetch(findings):
         if broken is not None:
             raise ConstraintViolation(f"{table}: a row breaks the rule {table.rules[broken]}")
         if most_copies > 1:
             raise ConstraintViolation(f"{table}: {most_copies} rows share one key ({', '.join(table.key)})")
-        if allowed is not None and str(partition) not in sizes:
-            raise ConstraintViolation(f"{table}: there are rows for {partition}, which is not being replaced")
         sizes[str(partition)] = size
     return sizes
 
 
+def _sizes_of(table: Table, partitions: Iterable[object], counted: dict[str, int]) -> dict[str, int]:
+    """The new size of each partition that is being replaced. No other partition may get rows."""
+    sizes = {str(partition): counted.get(str(partition), 0) for partition in partitions}
+    if strays := sorted(counted.keys() - sizes.keys()):
+        raise ConstraintViolation(f"{table}: there are rows for {strays[0]}, which is not being replaced")
+    return sizes
+
+
 def _into_files(table: Table, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Deal the rows evenly to writing tasks: a small partition becomes one file, a hot one many."""
-    filled = sum(1 for size in sizes.values() if size)
-    tasks = math.ceil(sum(sizes.values()) / ROWS_PER_FILE)
-    if filled == 1:
-        return rows.coalesce(tasks)
-    tasks = max(tasks, min(filled, rows.sparkSession.sparkContext.defaultParallelism))
-    layout = list(dict.fromkeys([table.partition_by, *table.key]))
-    return rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
+    """Deal the rows to writing tasks, so that a small partition becomes one file and a large one many."""
+    filled = [size for size in sizes.values() if size]
+    if len(filled) == 1:
+        return rows.coalesce(math.ceil(filled[0] / ROWS_PER_FILE))
+    if max(filled) > SMALL_PARTITION_ROWS:
+        return rows.hint("rebalance", table.partition_by)
+    # Creating many small files takes longer than filling them, and a rebalance would leave that to one task.
+    return rows.repartition(min(len(filled), rows.sparkSession.sparkContext.defaultParallelism), table.partition_by)

@@ -80,12 +80,12 @@ def start_daily_revenue(
 
 def _current_versions(raw: DataFrame, run_date: date | None) -> DataFrame:
     """Each order's first sound record in its latest batch. Neither depends on the order of arrival."""
-    precedence = F.struct(-F.unix_date("batch_date"), "seq")
+    current = F.min_by(F.struct(*BATCH_COLUMNS), F.struct(-F.unix_date("batch_date"), "seq"))
     return (
         type_orders(raw, run_date)
         .where("flaw IS NULL")
         .groupBy("order_id")
-        .agg(F.min_by(F.struct(*BATCH_COLUMNS), precedence).alias("version"), F.collect_set("order_date").alias("dates"))
+        .agg(current.alias("version"), F.collect_set("order_date").alias("dates"))
         .select("version.*", "dates")
     )
 

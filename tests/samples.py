@@ -145,7 +145,7 @@ class _AwkwardShop:
 
     def silver_orders(self):
         return [
-            order(f"O{n}", self.rng.choice(self.DAYS), self.amount(), quantity=self.pick([1, 2, 3, 9]), **self.members())
+            order(f"O{n}", self.rng.choice(self.DAYS), self.amount(), quantity=self.pick([1, 2, 3, 9])) | self.members()
             for n in range(1500)
         ]
 

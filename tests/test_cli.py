@@ -3,8 +3,9 @@
 import pytest
 
 from stallbook import cli
-from stallbook.jobs import dashboard
+from stallbook.jobs import dashboard, gold_customers
 from stallbook.sources import schemas
+from stallbook.sources.inputs import InputFolder
 from stallbook.streaming.metrics import INVOICE_MONTHS
 from tests.samples import RUN_DATE, day, document, master_lists, record, write_awkward_shop
 from tests.support import Tables, assert_rows, values_of
@@ -59,6 +60,17 @@ def test_daily_json_files_are_loaded_and_a_missing_date_fails(run, warehouse, tm
     assert values_of(warehouse.read(schemas.ORDERS), "order_id") == ["a"]
 
 
+def test_stored_tables_can_be_listed_and_queried(spark, run, warehouse, shop, capsys):
+    data = InputFolder(spark, str(shop))
+    gold_customers.store_kpis(warehouse, data.orders, data.sellers, RUN_DATE)
+    assert run("listing kpi_country") == 0
+    revenues = [float(line.split("|")[3]) for line in capsys.readouterr().out.splitlines() if str(RUN_DATE) in line]
+    assert len(revenues) == 4
+    assert revenues == sorted(revenues, reverse=True)
+    assert cli.main(["sql", "SELECT sum(n_orders) FROM gold_kpi_monthly", "--warehouse", warehouse.root], spark) == 0
+    assert f"|{data.orders.count()} " in capsys.readouterr().out
+
+
 def test_a_dataset_is_written_as_parquet(spark, shop, tmp_path):
     output = str(tmp_path / "out")
     assert cli.main(["dataset", "daily_revenue", "--input", str(shop), "--output", output], spark) == 0

@@ -2,6 +2,8 @@
 
 import pytest
 
+from stallbook import runtime
+from stallbook.operators import outliers
 from stallbook.plans import catalogue, customers, dashboard, sales, sql
 from tests.support import assert_rows, rows_of
 
@@ -41,3 +43,12 @@ def test_dashboard_shows_the_anomalies_of_the_latest_weeks_buyers(spark, tables)
     rows = rows_of(dashboard.dashboard_anomalies(spark, tables.folder))
     assert_rows(rows, expected, absolute=0.0050001)
     assert all(row["metric_value"] == round(row["metric_value"], 2) for row in rows)
+
+
+@pytest.mark.parametrize("summary_limit", [runtime.MAX_SUMMARY_ROWS, 2])
+def test_order_outliers_are_the_same_when_some_sellers_are_too_large_for_a_task(
+    spark, tables, many_tasks, monkeypatch, summary_limit
+):
+    monkeypatch.setattr(outliers, "MAX_WINDOW_ROWS", 100)
+    monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", summary_limit)
+    assert_rows(sales.seller_order_outliers(spark, tables.folder), tables.stated("seller_order_outliers"))

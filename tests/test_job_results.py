@@ -107,12 +107,13 @@ def test_daily_run_stores_the_latest_date_of_each_report(spark, tables):
     def of_the_day(name):
         return [row for row in tables.stated(name) if row["order_date"] == day]
 
+    line = rows_of(sales.amount_quantity_regression(spark, tables.folder))
     expected = [
         *measures("revenue_analysis", of_the_day("daily_revenue"), item="all"),
         *measures("seller_analysis", of_the_day("seller_daily_ranking"), item="seller_id"),
         *measures("category_analysis", of_the_day("category_daily_revenue"), item="category"),
         *measures("anomaly_results", of_the_day("judged_sale_days"), item="seller_id"),
-        *measures("regression_results", rows_of(sales.amount_quantity_regression(spark, tables.folder)), item="variable"),
+        *measures("regression_results", line, item="variable"),
     ]
     assert_rows(gold.gold_daily_run(spark, tables.folder), [{"order_date": day, **row} for row in expected])
 

@@ -53,11 +53,11 @@ def test_spend_residuals(spark, tables, spend):
 def test_spend_qq_plot(spark, tables, spend):
     values = sorted(row["std_residual"] for row in spend.diagnostics() if row["std_residual"] is not None)
     normal = NormalDist().inv_cdf
-    line = np.polyfit([normal(0.25), normal(0.75)], np.quantile(values, [0.25, 0.75]), 1)
+    line = np.poly1d(np.polyfit([normal(0.25), normal(0.75)], np.quantile(values, [0.25, 0.75]), 1))
     expected = []
     for rank, value in enumerate(values, start=1):
         z = normal((rank - 0.5) / len(values))
-        expected.append({"rank": rank, "sample_quantile": value, "normal_quantile": z, "line_value": np.polyval(line, z)})
+        expected.append({"rank": rank, "sample_quantile": value, "normal_quantile": z, "line_value": line(z)})
     assert_rows(models.spend_model_qq(spark, tables.folder), expected, absolute=1e-7)
 
 
@@ -84,6 +84,17 @@ def test_trimmed_refits(spark, tables, spend):
     assert_rows(models.spend_model_trimmed_refit(spark, tables.folder), expected, rel=1e-8)
 
 
+def test_spend_errors_on_held_out_customers(spark, tables, holdout):
+    _, train, test = holdout
+    fit, expected = LeastSquares(train), []
+    for subset, rows in (("train", train), ("test", test)):
+        scored = [row for row in rows if row["country"] in fit.countries and row["tenure"] is not None]
+        errors = np.array([fit.encode(row)[fit.kept] @ fit.estimates - float(row["total_spend"]) for row in scored])
+        measured = {"rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean(), "bias": errors.mean()}
+        expected.append({"subset": subset, "n_scored": len(scored), **measured})
+    assert_rows(models.spend_model_holdout(spark, tables.folder), expected)
+
+
 def test_high_value_coefficients(spark, tables, holdout):
     fit, _, _ = holdout
     result = rows_of(models.high_value_model_coefficients(spark, tables.folder))

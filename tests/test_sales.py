@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.operators import dashboard, drops, order_statistics, outliers, revenue
-from stallbook.operators.frames import calendar_of
 from tests.samples import day, frame, order
 from tests.support import rows_of, values_of
 
@@ -17,7 +16,7 @@ def stored(spark, *orders):
 
 def test_quiet_dates_have_a_row_and_cents_round_away_from_zero(spark):
     orders = stored(spark, order(1, 1, "0.02"), order(2, 1, "0.03"), order(3, 3, status="Completed"))
-    days = revenue.revenue_by_day(orders, calendar_of(orders, "order_date"))
+    days = revenue.revenue_on_every_day(orders)
     assert values_of(days, *days.columns) == [
         (day(1), 2, Decimal("0.05"), Decimal("0.03"), Decimal("0.01")),
         (day(2), 0, 0, None, 0),
@@ -52,7 +51,9 @@ def test_a_seller_who_stops_is_flagged_for_a_week(spark):
     assert values_of(found, "expected_value")[0] == 10
 
 
-def test_an_amount_exactly_on_the_fence_is_no_outlier(spark):
+@pytest.mark.parametrize("window_rows", [outliers.MAX_WINDOW_ROWS, 1])
+def test_an_amount_exactly_on_the_fence_is_no_outlier(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(outliers, "MAX_WINDOW_ROWS", window_rows)
     orders = []
     for cents in range(1, 60):
         q1, step = Decimal(cents * 37) / 100, Decimal(cents) / 100
@@ -107,14 +108,14 @@ def test_shares_of_a_total_that_is_not_positive_are_zero(spark):
 
 
 def test_the_cards_show_zeros_without_orders(spark):
-    nothing = revenue.with_category(stored(spark), frame(spark, "silver_products", []))
-    assert dashboard.cards_for_every_choice(nothing).collect() == [(None, None, 0, 0, 0, 0)]
-    assert dashboard.breakdowns(nothing).collect() == [("cards", "all", 0, 0, 0)]
+    nothing = stored(spark), frame(spark, "silver_products", [])
+    assert dashboard.cards_for_every_choice(*nothing).collect() == [(None, None, 0, 0, 0, 0)]
+    assert dashboard.breakdowns(*nothing).collect() == [("cards", "all", 0, 0, 0)]
 
 
 def test_a_selection_includes_both_dates_and_refuses_them_reversed(spark):
-    orders = stored(spark, *(order(n, n) for n in range(1, 6)))
-    assert values_of(dashboard.Selection(day(2), day(4)).apply(orders), "order_id") == ["2", "3", "4"]
-    assert dashboard.Selection(seller_id="").apply(orders).isEmpty()
+    tables = stored(spark, *(order(n, n) for n in range(1, 6))), frame(spark, "silver_products", [])
+    assert values_of(dashboard.Selection(day(2), day(4)).apply(*tables), "order_id") == ["2", "3", "4"]
+    assert dashboard.Selection(seller_id="").apply(*tables).isEmpty()
     with pytest.raises(ValueError, match="after the end"):
         dashboard.Selection(day(4), day(2))

@@ -94,11 +94,13 @@ def test_a_write_whose_tasks_fail_leaves_the_previous_content(filled, rows, tabl
     assert ids(filled, table) == "abcd"
 
 
-def test_a_hot_date_is_written_by_many_tasks(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "ROWS_PER_FILE", 100)
-    warehouse.import_rows(BY_DATE, rows(("lonely", 2), *((str(n), 1) for n in range(1_000))))
+def test_a_hot_date_is_written_by_many_tasks(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    size = 2 * storage.SMALL_PARTITION_ROWS
+    numbers = spark.range(0, size, numPartitions=16)
+    warehouse.import_rows(BY_DATE, numbers.selectExpr("id", f"DATE'{day(1)}' + int(id = 0) AS day", "1 AS amount"))
     assert len(data_files(f"{warehouse.path(BY_DATE)}/day={day(1)}")) >= 10
-    assert warehouse.read(BY_DATE).count() == 1_001
+    assert warehouse.read(BY_DATE).count() == size
 
 
 def test_a_merge_moves_a_row_and_tidies_its_journal(filled, rows):
