@@ -87,8 +87,8 @@ def refresh(
     customer_anomalies: DataFrame,
     name: str = "default",
     selection: dashboard.Selection = dashboard.Selection(),
-) -> dict[str, int]:
-    """Replace the datasets stored under `name`, and return the number of rows in each."""
+) -> None:
+    """Replace what is stored under `name`: the breakdowns, latest transactions and anomalies of the selection."""
     if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
         raise ValueError(f"a selection's name is also a folder's: use letters, digits, '_' and '-', not {name!r}")
     if "order_date" not in orders.columns:
@@ -102,7 +102,7 @@ def refresh(
     def named(rows: DataFrame) -> DataFrame:
         return rows.withColumn("selection", F.lit(name))
 
-    return warehouse.replace_each(
+    warehouse.replace_each(
         {
             BREAKDOWNS: lambda: named(dashboard.breakdowns(selected, products)),
             LATEST_TRANSACTIONS: lambda: named(dashboard.latest_transactions(selected, products)),

@@ -11,15 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.errors import NoData
-from stallbook.models.evaluation import Holdout, confusion_matrix, roc_curve
-from stallbook.models.linear import DIAGNOSTICS, LinearModel, qq_points
-from stallbook.operators import exploration, kpis
-from stallbook.operators.customers import (
-    PROFILE_METRICS,
-    customer_profiles,
-    profiles_as_of,
-    without_contact_details,
-)
+from stallbook.jobs.charts import ChartFolder
+from stallbook.models.evaluation import Holdout
+from stallbook.models.linear import LinearModel
+from stallbook.operators import kpis
+from stallbook.operators.customers import customer_profiles, profiles_as_of, without_contact_details
 from stallbook.operators.invoices import invoice_customers
 from stallbook.operators.outliers import customer_outliers
 from stallbook.runtime import concurrently, materialize
@@ -39,18 +35,24 @@ class ModelResults:
     metrics: DataFrame
 
     @classmethod
-    def of(cls, spend: LinearModel, high_value: Holdout) -> ModelResults:
-        """The results of two models that were fitted by `run_date`, rounded as they are stored."""
+    def of(cls, spend: LinearModel, high_value: Holdout, run_date: date | None = None) -> ModelResults:
+        """The results as they are stored. Without a `run_date`, the models must have been fitted by that column."""
+
+        def as_stored(first: DataFrame, second: DataFrame) -> DataFrame:
+            rows = first.unionByName(second)
+            columns = {name: F.round(name, MODEL_DECIMALS) for name, kind in rows.dtypes if kind == "double"}
+            return rows.withColumns(columns | ({"run_date": F.lit(run_date)} if run_date else {}))
+
         return cls(
-            _rounded(spend.coefficients().unionByName(high_value.model.coefficients())),
-            _rounded(spend.metrics().unionByName(high_value.metrics())),
+            as_stored(spend.coefficients(), high_value.model.coefficients()),
+            as_stored(spend.metrics(), materialize(high_value.metrics())),
         )
 
-    def store(self, warehouse: Warehouse, run_dates: Sequence[date]) -> dict[str, int]:
+    def store(self, warehouse: Warehouse, run_dates: Sequence[date]) -> None:
         """Replace these runs, for both models together, and leave every other run as it is."""
         warehouse.prepare(schemas.MODEL_COEFFICIENTS, schemas.MODEL_METRICS)
         own_rows = F.col("run_date").isin(*run_dates)
-        return warehouse.replace_each(
+        warehouse.replace_each(
             {
                 schemas.MODEL_COEFFICIENTS: lambda: self.coefficients.where(own_rows),
                 schemas.MODEL_METRICS: lambda: self.metrics.where(own_rows),
@@ -60,56 +62,45 @@ class ModelResults:
 
 
 def run(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    customers: DataFrame,
-    sellers: DataFrame,
-    run_date: date,
-    output_root: str,
-) -> dict[str, int]:
-    """Rebuild the five customer tables, and return the number of rows stored in each.
-
-    The KPI and anomaly tables are replaced whole, the model tables only for `run_date`. Each chart's data goes
-    to its own folder in `<output_root>/run_date=<run_date>`. Steps start as soon as their input is ready.
+    warehouse: Warehouse, orders: DataFrame, customers: DataFrame, sellers: DataFrame, run_date: date, output_root: str
+) -> ChartFolder:
+    """Rebuild the five customer tables, write the chart data under `output_root`, and return its folder.
+
+    The KPI and anomaly tables are replaced whole, the model tables only for `run_date`. The profiles are built
+    once, and every step starts as soon as its input is ready.
     """
     if orders.isEmpty():
         raise NoData("Silver has no orders")
     spark = warehouse.spark
     warehouse.prepare(*schemas.CUSTOMER_GOLD_TABLES)
-    charts = _ChartFolder(f"{output_root}/run_date={run_date}")
-    stored: dict[str, int] = {}
+    charts = ChartFolder.new(f"{output_root}/run_date={run_date}")
 
-    def store_anomalies(profiles: DataFrame) -> None:
-        stored.update(warehouse.replace_each({schemas.CUSTOMER_ANOMALIES: lambda: detect_anomalies(profiles)}))
-
-    def store_models(profiles: DataFrame) -> None:
-        spend, high_value = _fit_models(profiles.withColumn("run_date", F.lit(run_date)))
+    def run_models(profiles: DataFrame) -> None:
+        spend, high_value = _fit_models(profiles)
         concurrently(
             spark,
-            lambda: stored.update(ModelResults.of(spend, high_value).store(warehouse, [run_date])),
-            lambda: charts.write_residuals(spend.diagnose(profiles.withColumn("run_date", F.lit(run_date)))),
-            lambda: charts.write("high_value_roc_curve", roc_curve(high_value.tested)),
-            lambda: charts.write("high_value_confusion", confusion_matrix(high_value.tested)),
+            lambda: ModelResults.of(spend, high_value, run_date).store(warehouse, [run_date]),
+            lambda: charts.write_diagnostics(spend.diagnose(profiles), high_value.tested),
         )
 
     def analyse_customers() -> None:
         profiles = customer_profiles(orders, without_contact_details(customers), sellers)
         concurrently(
             spark,
-            lambda: store_models(profiles),
-            lambda: store_anomalies(profiles),
+            lambda: run_models(profiles),
+            lambda: warehouse.replace(schemas.CUSTOMER_ANOMALIES, detect_anomalies(profiles)),
             lambda: charts.write_exploration(profiles),
         )
 
-    concurrently(spark, analyse_customers, lambda: stored.update(store_kpis(warehouse, orders, sellers, run_date)))
-    log.info("customer analysis of %s stored %s", run_date, stored)
-    return stored
+    concurrently(spark, analyse_customers, lambda: store_kpis(warehouse, orders, sellers, run_date))
+    log.info("finished the customer analysis of %s; its chart data is in %s", run_date, charts.path)
+    return charts
 
 
-def store_kpis(warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, run_date: date) -> dict[str, int]:
+def store_kpis(warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, run_date: date) -> None:
     """Replace the country and month KPI tables whole."""
     warehouse.prepare(schemas.KPI_COUNTRY, schemas.KPI_MONTHLY)
-    return warehouse.replace_each(
+    warehouse.replace_each(
         {
             schemas.KPI_COUNTRY: lambda: kpis.kpis_by_seller_country(orders, sellers, run_date),
             schemas.KPI_MONTHLY: lambda: kpis.kpis_by_month(orders, run_date),
@@ -127,16 +118,7 @@ def model_history(
 ) -> ModelResults:
     """Both models as they would have come out on each of the run dates, all fitted in the same passes."""
     profiles = profiles_as_of(orders, without_contact_details(customers), sellers, run_dates)
-    results = ModelResults.of(*_fit_models(profiles))
-    return ModelResults(results.coefficients, materialize(results.metrics))
-
-
-def export_correlations(profiles: DataFrame, output_folder: str) -> DataFrame:
-    """Write the metrics' correlation matrix as one CSV file in `correlation_matrix`, and return it by pair."""
-    pairs = materialize(exploration.correlations(profiles, PROFILE_METRICS))
-    square = exploration.correlation_square(pairs, PROFILE_METRICS)
-    square.write.csv(f"{output_folder}/correlation_matrix", mode="overwrite", header=True)
-    return pairs
+    return ModelResults.of(*_fit_models(profiles, by="run_date"))
 
 
 def store_invoice_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -147,39 +129,8 @@ def store_invoice_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame
     return wide
 
 
-@dataclass(frozen=True)
-class _ChartFolder:
-    path: str
-
-    def write(self, chart: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.path}/{chart}", mode="overwrite")
-
-    def write_exploration(self, profiles: DataFrame) -> None:
-        concurrently(
-            profiles.sparkSession,
-            lambda: self.write("histograms_linear", exploration.linear_histograms(profiles)),
-            lambda: self.write("histograms_log", exploration.log_histograms(profiles)),
-            lambda: self.write("top_countries", exploration.top_countries(profiles)),
-            lambda: export_correlations(profiles, self.path),
-        )
-
-    def write_residuals(self, diagnosed: DataFrame) -> None:
-        residuals = diagnosed.select("customer_id", *DIAGNOSTICS)
-        concurrently(
-            diagnosed.sparkSession,
-            lambda: self.write("spend_residuals", residuals),
-            lambda: self.write("spend_qq", qq_points(residuals)),
-        )
-
-
-def _fit_models(profiles: DataFrame) -> list:
-    return concurrently(
-        profiles.sparkSession,
-        lambda: LinearModel.fit(profiles, by="run_date"),
-        lambda: Holdout.fit(profiles, by="run_date"),
+def _fit_models(profiles: DataFrame, by: str | None = None) -> tuple[LinearModel, Holdout]:
+    spend, high_value = concurrently(
+        profiles.sparkSession, lambda: LinearModel.fit(profiles, by=by), lambda: Holdout.fit(profiles, by=by)
     )
-
-
-def _rounded(results: DataFrame) -> DataFrame:
-    numbers = [name for name, kind in results.dtypes if kind == "double"]
-    return results.withColumns({name: F.round(name, MODEL_DECIMALS) for name in numbers})
+    return spend, high_value

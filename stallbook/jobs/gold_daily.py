@@ -22,32 +22,28 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyReport:
-    """The rows stored per table, the number of flagged sellers, and the test of high against low quantities."""
+    """The number of sellers flagged on the date, and the test of high against low quantities up to it."""
 
-    rows: dict[str, int]
     anomalies: int
     quantity_test: Row
 
 
-def run_day(
-    warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, products: DataFrame, day: date
-) -> DailyReport:
+def run_day(warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, products: DataFrame, day: date) -> DailyReport:
     """Replace one date in the five daily tables, and report on it."""
-    history = orders.where(F.col("order_date") <= day)
-    rows, quantity_test = concurrently(
+    daily_sums = run_range(warehouse, orders, sellers, products, day, day)
+    anomalies, quantity_test = concurrently(
         warehouse.spark,
-        lambda: run_range(warehouse, orders, sellers, products, day, day),
-        lambda: order_statistics.compare_quantity_halves(history).first(),
+        warehouse.read(schemas.ANOMALY_RESULTS, [day]).where("is_anomaly").count,
+        lambda: order_statistics.compare_quantity_halves(daily_sums).first(),
     )
-    anomalies = warehouse.read(schemas.ANOMALY_RESULTS, [day]).where("is_anomaly").count()
     log.info("%s: %d revenue drop(s); high against low quantities: %s", day, anomalies, quantity_test.asDict())
-    return DailyReport(rows, anomalies, quantity_test)
+    return DailyReport(anomalies, quantity_test)
 
 
 def run_range(
     warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, products: DataFrame, start: date, end: date
-) -> dict[str, int]:
-    """Replace every date of a range in the five daily tables, and return the number of rows per table.
+) -> DataFrame:
+    """Replace every date of a range in the five daily tables, and return the history's daily quantity sums.
 
     A date's baselines and regression use all orders up to it, as if the job had run that evening. However long
     the range is, each table is one query and one write.
@@ -60,21 +56,23 @@ def run_range(
     history = orders.where(F.col("order_date") <= end)
     in_range = F.col("order_date") >= start
     current = history.where(in_range)
-
-    def regressions() -> DataFrame:
-        lines = order_statistics.fit_lines_to_date(history, including=(start, end))
-        return order_statistics.line_terms(lines.where(F.col("analysis_date") >= start))
-
-    return warehouse.replace_each(
-        {
-            schemas.REVENUE_ANALYSIS: lambda: revenue.revenue_on_every_day(current, including=(start, end)),
-            schemas.SELLER_ANALYSIS: lambda: revenue.rank_sellers(revenue.seller_days(current), sellers),
-            schemas.CATEGORY_ANALYSIS: lambda: revenue.revenue_by_category(current, products),
-            schemas.ANOMALY_RESULTS: lambda: drops.revenue_drops(revenue.seller_days(history)).where(in_range),
-            schemas.REGRESSION_RESULTS: regressions,
-        },
-        dates,
+    sales_tables = {
+        schemas.REVENUE_ANALYSIS: lambda: revenue.revenue_on_every_day(current, including=(start, end)),
+        schemas.SELLER_ANALYSIS: lambda: revenue.rank_sellers(revenue.seller_days(current), sellers),
+        schemas.CATEGORY_ANALYSIS: lambda: revenue.revenue_by_category(current, products),
+        schemas.ANOMALY_RESULTS: lambda: drops.revenue_drops(revenue.seller_days(history)).where(in_range),
+    }
+
+    def store_regressions() -> DataFrame:
+        sums = materialize(order_statistics.quantity_sums(history, ["order_date"]))
+        lines = order_statistics.fit_lines_to_date(sums, including=(start, end)).where(F.col("analysis_date") >= start)
+        warehouse.replace(schemas.REGRESSION_RESULTS, order_statistics.line_terms(lines), dates)
+        return sums
+
+    daily_sums, _ = concurrently(
+        warehouse.spark, store_regressions, lambda: warehouse.replace_each(sales_tables, dates)
     )
+    return daily_sums
 
 
 def refresh_revenue_drops(warehouse: Warehouse, stored_orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -96,7 +94,5 @@ def revise_sellers(warehouse: Warehouse, table: Table, sellers: DataFrame, resul
     stored = warehouse.read(table).join(sellers, "seller_id", "left_semi")
     revisions = materialize(drops.revisions(stored, results))
     revised = revisions.where("new IS NOT NULL").select(*drops.SALE_DAY_KEY, "new.*")
-    dates = distinct_values(revisions, "order_date")
-    warehouse.merge(table, revised, dates, outdated=revisions)
-    log.info("revised %d date(s) of %s", len(dates), table)
+    warehouse.merge(table, revised, distinct_values(revisions, "order_date"), outdated=revisions)
     return revisions

@@ -78,8 +78,7 @@ def load_landed(
     delivered = landing.landed_dates(spark, bronze_root, wanted)
     feed = {"orders": landing.read_records(spark, bronze_root, "orders", delivered)}
     for dimension in DIMENSIONS:
-        members = landing.read_records(spark, bronze_root, dimension.name, delivered[-1:])
-        feed[dimension.name] = members.drop("batch_date")
+        feed[dimension.name] = landing.read_master_list(spark, bronze_root, dimension.name, max(delivered, default=end))
     return _load(warehouse, feed, wanted, delivered, run_date, strict)
 
 
@@ -112,7 +111,6 @@ def upsert_orders(warehouse: Warehouse, batches: DataFrame, cleared: Sequence[da
     swept_away = on_dates("order_date", cleared) & F.expr("batch_date < order_date")
     added = changes.where(on_dates("order_date", affected) & ~swept_away)
     warehouse.merge(ORDERS, added, affected, outdated=changes, cleared=cleared)
-    log.info("rewrote %d date(s) of %s", len(affected), ORDERS)
     return changes
 
 

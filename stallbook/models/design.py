@@ -1,8 +1,12 @@
-"""What both regressions share: the terms of a model, and the pass over the rows that sums their products.
+"""What both regressions share: the terms of a model, and the passes that sum their products over the rows.
 
 A row falls in one *cell*: its fit and its level of the model's factor. Spark sums the products of the numeric
-predictors per cell, so the cost of a row doesn't depend on the number of countries, no indicator column is
-ever built, and many fits (folds, run dates, countries) share each pass. Only those sums leave the cluster.
+predictors per cell, so the cost of a row doesn't depend on the number of countries, no indicator column is ever
+built, and many fits (folds, run dates, countries) share each pass. Only those sums leave the cluster.
+
+One customer with a third of all orders makes spend, frequency and quantity so nearly proportional that plain sums
+of their products lose everyone else. So a first pass finds what the columns share, and later passes work on the
+columns with that taken out. A row's *x* is 1 followed by those working predictors.
 """
 
 from __future__ import annotations
@@ -13,29 +17,36 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallbook.errors import ModelWarning, TooManyGroups
+from stallbook.models.algebra import independent_terms, orthogonaliser
 from stallbook.operators.order_statistics import INTERCEPT
 from stallbook.runtime import fetch, local_frame
 
 # A fit has a term per level and is solved as one dense system.
 MAX_LEVELS = 2_000
-# A term is redundant if the earlier terms leave less than this share of its sum of squares unexplained.
-REDUNDANCY_TOLERANCE = 1e-11
+
+# One array for each fit, by the fit's value in the column that tells the fits apart.
+PerFit = Mapping[Hashable, np.ndarray]
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A target and its predictors in term order. `factor` names the one predictor that is categorical."""
+    """A target and its predictors in term order. `factor` names the one predictor that is categorical.
+
+    The factor's `levels`, of which the first is the base, are found in the rows unless they are given.
+    """
 
     name: str
     target: str
     predictors: tuple[str, ...]
     factor: str | None = None
+    levels: tuple[str, ...] | None = None
 
     @property
     def numeric(self) -> list[str]:
@@ -47,7 +58,7 @@ class ModelSpec:
 
 @dataclass(frozen=True)
 class CellSums:
-    """The sums over each cell of one fit, where x is 1 followed by the row's centred numeric predictors."""
+    """For each cell of one fit: its rows, and the sums of weight * x * x', of residual * x and of the loss."""
 
     rows: np.ndarray
     products: np.ndarray
@@ -57,16 +68,16 @@ class CellSums:
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms of one fit. `levels` is None if the factor is left out; otherwise its first is the base.
+    """The terms of one fit. `levels` is None if the factor is left out, and empty if no row was usable.
 
-    A fit without a usable row has no levels and so no cells, and predicts nothing.
-    Fits work on predictors centred on `centre`, which keeps the sums of products accurate.
+    `basis` turns a row's raw values, that is 1, the numeric predictors and the target, into working values.
+    `raw_squares` holds the sums of squares of the raw values.
     """
 
     spec: ModelSpec
     levels: tuple[str, ...] | None
-    centre: np.ndarray
-    target_mean: float
+    basis: np.ndarray
+    raw_squares: np.ndarray
 
     @property
     def n_cells(self) -> int:
@@ -82,15 +93,19 @@ class Terms:
                 names.append(predictor)
         return names
 
+    @cached_property
+    def shared(self) -> list[int]:
+        """The positions of the terms that x holds. The others are the indicators of the levels."""
+        return [self.names.index(name) for name in (INTERCEPT, *self.spec.numeric)]
+
     @cached_property
     def expansion(self) -> np.ndarray:
         """For each cell, the matrix that turns a row's x into the values of all terms."""
-        position = {name: index for index, name in enumerate(self.names)}
-        expansion = np.zeros((self.n_cells, len(self.names), 1 + len(self.spec.numeric)))
-        for source, name in enumerate([INTERCEPT, *self.spec.numeric]):
-            expansion[:, position[name], source] = 1
-        for cell, level in enumerate((self.levels or ())[1:], start=1):
-            expansion[cell, position[self.spec.factor + level], 0] = 1
+        expansion = np.zeros((self.n_cells, len(self.names), len(self.shared)))
+        expansion[:, self.shared, range(len(self.shared))] = 1
+        indicators = (term for term in range(len(self.names)) if term not in self.shared)
+        for cell, term in enumerate(indicators, start=1):
+            expansion[cell, term, 0] = 1
         return expansion
 
     def normal_equations(self, sums: CellSums) -> tuple[np.ndarray, np.ndarray]:
@@ -98,19 +113,24 @@ class Terms:
         matrix = np.einsum("cpi,cij,cqj->pq", self.expansion, sums.products, self.expansion, optimize=True)
         return matrix, np.einsum("cpi,ci->p", self.expansion, sums.gradients)
 
+    def independent(self, matrix: np.ndarray, n_rows: float) -> np.ndarray:
+        """Which terms stay in the fit, given the matrix of the normal equations."""
+        raw_squares = np.zeros(len(self.names))
+        raw_squares[self.shared] = self.raw_squares[:-1]
+        return independent_terms(matrix, raw_squares, n_rows)
+
     def cell_weights(self, coefficients: np.ndarray) -> np.ndarray:
         """For each cell, the weights whose product with a row's x is its linear predictor."""
         return np.einsum("cpi,p->ci", self.expansion, coefficients)
 
     def report(self, coefficients: np.ndarray, covariance: np.ndarray, fitted: np.ndarray) -> list[tuple]:
-        """(term, estimate, standard error) on the predictors' own scale; None where a number doesn't exist."""
-        uncentre = np.eye(len(self.names))
-        uncentre[0, [self.names.index(name) for name in self.spec.numeric]] = -self.centre
-        estimates = uncentre @ coefficients
-        errors = np.sqrt(np.maximum(np.diag(uncentre @ covariance @ uncentre.T), 0))
+        """(term, estimate, standard error) for the raw predictors; None where a number doesn't exist."""
+        to_raw = np.eye(len(self.names))
+        to_raw[np.ix_(self.shared, self.shared)] = self.basis[:-1, :-1].T
+        errors = np.sqrt(np.maximum(np.diag(to_raw @ covariance @ to_raw.T), 0))
         return [
-            (name, finite(estimate), finite(error)) if is_fitted else (name, None, None)
-            for name, estimate, error, is_fitted in zip(self.names, estimates, errors, fitted)
+            (name, float(estimate) if kept else None, float(error) if kept and np.isfinite(error) else None)
+            for name, estimate, error, kept in zip(self.names, to_raw @ coefficients, errors, fitted)
         ]
 
 
@@ -121,16 +141,13 @@ class Design:
         self.spark = rows.sparkSession
         self.spec = spec
         self.by = by
+        self.x_columns = [f"_x{i}" for i in range(1 + len(spec.numeric))]
+        self._fit = F.expr(by or "0")
         self._fit_type = rows.schema[by].dataType.simpleString() if by else "int"
         self._level = F.expr(f"string({spec.factor or 'NULL'})")
-        self._width = 1 + len(spec.numeric)
 
-        columns = [*spec.numeric, spec.target]
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
-        totals = ", ".join(f"sum(if({complete}, double({name}), 0))" for name in columns)
-        levels = rows.groupBy(F.expr(f"{by or 0} AS fit"), self._level.alias("level"))
         found = defaultdict(list, {} if by else {0: []})
-        for level in fetch(levels.agg(F.expr(f"count_if({complete}) AS n"), F.expr(f"array({totals}) AS totals"))):
+        for level in fetch(self._sum_levels(rows)):
             found[level.fit].append(level)
         self.fits: dict[Hashable, Terms] = {fit: _choose_terms(spec, levels) for fit, levels in found.items()}
 
@@ -144,149 +161,152 @@ class Design:
         """The columns that a stored result starts with."""
         return [*self.key, F.lit(self.spec.name).alias("model_name")]
 
-    @property
-    def predictor_columns(self) -> list[str]:
-        """The columns of an encoded row that hold its x."""
-        return [f"_x{i}" for i in range(self._width)]
-
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `_cell`, the `predictor_columns` and the `_target_mean` of the row's fit.
+        """Add `_cell`, the `x_columns`, and `_baseline`: the part of the target that the basis takes out.
 
         `_cell` is null for a row that no fit can take, for a null predictor or a level that wasn't fitted.
         """
-        cells = [
-            (fit, level)
-            for fit, terms in self.fits.items()
-            for level in (("",) if terms.levels is None else terms.levels)
-        ]
-        schema = f"_cell int, _fit {self._fit_type}, _level string"
-        numbered = local_frame(self.spark, [(number, *cell) for number, cell in enumerate(cells)], schema)
+        raw = ["1D", *self.spec.numeric]
+        bases = {fit: np.tile(terms.basis[:, :-1], (terms.n_cells, 1, 1)) for fit, terms in self.fits.items()}
+
+        def working(line: int) -> str:
+            return " + ".join(f"_basis[{line * len(raw) + i}] * {value}" for i, value in enumerate(raw[: line + 1]))
 
-        fit = F.expr(self.by or "0")
-        factorless = [key for key, terms in self.fits.items() if terms.levels is None]
-        if len(factorless) < len(self.fits):
-            level = F.when(fit.isin(factorless), "").otherwise(self._level)
-            same_cell = fit.eqNullSafe(F.col("_fit")) & (level == F.col("_level"))
-            placed = rows.join(F.broadcast(numbered), same_cell, "left")
-        elif self.by:
-            placed = rows.join(F.broadcast(numbered), fit.eqNullSafe(F.col("_fit")), "left")
-        else:
-            placed = rows.withColumn("_cell", F.lit(0))
-
-        centres = {
-            key: np.tile([terms.target_mean, *terms.centre], (terms.n_cells, 1)) for key, terms in self.fits.items()
-        }
         complete = " AND ".join(f"{name} IS NOT NULL" for name in self.spec.numeric)
-        return placed.withColumn("_centre", self.per_cell(centres)).selectExpr(
-            *rows.columns,
-            f"if({complete}, _cell, NULL) AS _cell",
-            "_centre[0] AS _target_mean",
-            "1D AS _x0",
-            *(f"{name} - _centre[{i}] AS _x{i}" for i, name in enumerate(self.spec.numeric, start=1)),
+        return (
+            self._with_cell(rows)
+            .withColumn("_basis", self.per_cell(bases))
+            .selectExpr(
+                *rows.columns,
+                f"if({complete}, _cell, NULL) AS _cell",
+                *(f"{working(line)} AS {name}" for line, name in enumerate(self.x_columns)),
+                f"-({working(len(raw))}) AS _baseline",
+            )
         )
 
     def usable(self, encoded: DataFrame) -> DataFrame:
         """The encoded rows that a fit can learn from."""
         return encoded.where(f"_cell IS NOT NULL AND {self.spec.target} IS NOT NULL")
 
-    def per_cell(self, arrays: Mapping[Hashable, np.ndarray]) -> Column:
-        """The row's own line of the arrays, which have a line per cell.
+    def per_cell(self, arrays: PerFit) -> Column:
+        """The row's own part, flattened, of arrays that have a part for each cell.
 
         The numbers travel as one constant, so Spark reuses the compiled stage when only they change.
         """
-        lines = [line.ravel().tolist() for fit in self.fits for line in arrays[fit]]
-        return F.expr(f"from_json('{json.dumps(lines)}', 'array<array<double>>')[_cell]")
+        parts = [part.ravel().tolist() for fit in self.fits for part in arrays[fit]]
+        return F.from_json(F.lit(json.dumps(parts)), "array<array<double>>")[F.col("_cell")]
 
-    def with_linear_predictor(self, encoded: DataFrame, coefficients: Mapping[Hashable, np.ndarray]) -> DataFrame:
+    def with_linear_predictor(self, encoded: DataFrame, coefficients: PerFit) -> DataFrame:
         """Add `_eta`, the row's terms times the coefficients of its fit."""
         weights = self.per_cell({fit: terms.cell_weights(coefficients[fit]) for fit, terms in self.fits.items()})
-        product = " + ".join(f"_weights[{i}] * _x{i}" for i in range(self._width))
-        return encoded.withColumn("_weights", weights).selectExpr(*encoded.columns, f"{product} AS _eta")
-
-    def with_quadratic_form(self, encoded: DataFrame, name: str, matrices: Mapping[Hashable, np.ndarray]) -> DataFrame:
-        """Add the column `name`: z'Mz for the row's terms z and the matrix M of its fit."""
-        forms = self.per_cell(
-            {
-                fit: np.einsum("cpi,pq,cqj->cij", terms.expansion, matrices[fit], terms.expansion, optimize=True)
-                for fit, terms in self.fits.items()
-            }
-        )
-        product = " + ".join(
-            f"{1 if i == j else 2} * _form[{i * self._width + j}] * _x{i} * _x{j}"
-            for i, j in zip(*np.triu_indices(self._width))
-        )
-        return encoded.withColumn("_form", forms).selectExpr("*", f"{product} AS {name}")
+        product = " + ".join(f"_weights[{i}] * {x}" for i, x in enumerate(self.x_columns))
+        return encoded.withColumn("_weights", weights).selectExpr("*", f"{product} AS _eta")
+
+    def with_quadratic_form(self, encoded: DataFrame, name: str, matrices: PerFit) -> DataFrame:
+        """Add the column `name`: z'Mz for the row's terms z and the symmetric matrix M of its fit."""
+        row, column = np.triu_indices(len(self.x_columns))
+        forms = {}
+        for fit, terms in self.fits.items():
+            in_x = np.einsum("cpi,pq,cqj->cij", terms.expansion, matrices[fit], terms.expansion, optimize=True)
+            forms[fit] = in_x[:, row, column] * np.where(row == column, 1, 2)
+        form = " + ".join(f"_form[{i}] * {product}" for i, product in enumerate(_pairwise_products(self.x_columns)))
+        return encoded.withColumn("_form", self.per_cell(forms)).selectExpr("*", f"{form} AS {name}")
 
     def sum_cells(self, encoded: DataFrame, weight: str, residual: str, loss: str) -> dict[Hashable, CellSums]:
         """One pass over usable rows, whose weight, residual and loss are the given SQL expressions."""
-        width = self._width
-        upper = np.triu_indices(width)
-        sums = [
-            *(f"_weight * _x{i} * _x{j}" for i, j in zip(*upper)),
-            *(f"_residual * _x{i}" for i in range(width)),
-            "_loss",
-            "1D",
-        ]
-        weighted = encoded.selectExpr("*", f"{weight} AS _weight", f"{residual} AS _residual", f"{loss} AS _loss")
-        per_cell = weighted.groupBy("_cell").agg(F.expr(f"array({', '.join(f'sum({s})' for s in sums)})"))
-
-        table = np.zeros((sum(terms.n_cells for terms in self.fits.values()), len(sums)))
-        for cell, values in fetch(per_cell):
-            table[cell] = values
-        products = np.zeros((len(table), width, width))
-        products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = table[:, : len(upper[0])]
-
-        result, first = {}, 0
-        for fit, terms in self.fits.items():
-            own = slice(first, first + terms.n_cells)
-            result[fit] = CellSums(table[own, -1], products[own], table[own, -2 - width : -2], table[own, -2])
-            first = own.stop
-        return result
+        width = len(self.x_columns)
+        per_cell = (
+            encoded.selectExpr("*", f"{weight} AS _weight", f"{residual} AS _residual")
+            .groupBy("_cell")
+            .agg(
+                F.count("*"),
+                _sum_each(f"_weight * {product}" for product in _pairwise_products(self.x_columns)),
+                _sum_each(f"_residual * {x}" for x in self.x_columns),
+                F.expr(f"sum({loss})"),
+            )
+        )
+        shapes = ((), (width, width), (width,), ())
+        sums = {fit: CellSums(*(np.zeros((t.n_cells, *shape)) for shape in shapes)) for fit, t in self.fits.items()}
+        places = [(sums[fit], cell) for fit, terms in self.fits.items() for cell in range(terms.n_cells)]
+        for number, rows, products, gradients, losses in fetch(per_cell):
+            own, cell = places[number]
+            own.rows[cell], own.gradients[cell], own.losses[cell] = rows, gradients, losses
+            own.products[cell] = _symmetric(products, width)
+        return sums
 
     def frame(self, rows: Mapping[Hashable, Iterable[Sequence]], schema: str) -> DataFrame:
         """A small result with the given rows for each fit, after the column `by` if there is one."""
         keyed = [(fit, *row) for fit, fit_rows in rows.items() for row in fit_rows]
         return local_frame(self.spark, keyed, f"{self.by or '_fit'} {self._fit_type}, {schema}").drop("_fit")
 
+    def _sum_levels(self, rows: DataFrame) -> DataFrame:
+        """Per fit and level: the raw values' `products`, and their sums with each row `damped` to a size of 1.
+
+        A row with a null counts as zeros, so that it adds nothing but still shows that its level exists.
+        """
+        columns = [*self.spec.numeric, self.spec.target]
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+        raw = {f"v{i}": f"if({complete}, double({value}), 0)" for i, value in enumerate(["1", *columns])}
+        return (
+            rows.select(self._fit.alias("fit"), self._level.alias("level"), *columns)
+            .selectExpr("fit", "level", *(f"{value} AS {name}" for name, value in raw.items()))
+            .selectExpr("*", f"greatest(1D, {', '.join(f'abs({name})' for name in raw)}) AS size")
+            .groupBy("fit", "level")
+            .agg(
+                _sum_each(_pairwise_products(list(raw))).alias("products"),
+                _sum_each(f"{name} / size" for name in raw).alias("damped"),
+            )
+        )
+
+    def _with_cell(self, rows: DataFrame) -> DataFrame:
+        factorless = [fit for fit, terms in self.fits.items() if terms.levels is None]
+        if factorless and not self.by:
+            return rows.withColumn("_cell", F.lit(0))
+        cells = [(fit, level) for fit, terms in self.fits.items() for level in terms.levels or [""] * terms.n_cells]
+        schema = f"_cell int, _fit {self._fit_type}, _level string"
+        numbered = local_frame(self.spark, [(number, *cell) for number, cell in enumerate(cells)], schema)
+        level = F.when(self._fit.isin(factorless), "").otherwise(self._level) if self.spec.factor else F.lit("")
+        same_cell = self._fit.eqNullSafe(F.col("_fit")) & (level == F.col("_level"))
+        # There are no more cells than the first pass was allowed to fetch.
+        return rows.join(F.broadcast(numbered), same_cell, "left")
+
 
-def independent_terms(matrix: np.ndarray, n_rows: float) -> np.ndarray:
-    """Which terms are no linear combination of earlier ones, by eliminating them in order."""
-    remainder = matrix.copy()
-    independent = np.zeros(len(matrix), dtype=bool)
-    for term in range(len(matrix)):
-        pivot = remainder[term, term]
-        if independent.sum() < n_rows and pivot > REDUNDANCY_TOLERANCE * matrix[term, term]:
-            independent[term] = True
-            remainder[term:, term:] -= np.outer(remainder[term:, term], remainder[term, term:]) / pivot
-    return independent
+def _pairwise_products(columns: Sequence[str]) -> list[str]:
+    """SQL for the upper triangle of the columns' products, row by row."""
+    return [f"{a} * {b}" for a, b in combinations_with_replacement(columns, 2)]
 
 
-def invert(matrix: np.ndarray, fitted: np.ndarray) -> np.ndarray:
-    """The inverse over the fitted terms, with zeros for the others. Terms are scaled to equal size first."""
-    block = np.ix_(fitted, fitted)
-    size = np.sqrt(np.maximum(np.diag(matrix)[fitted], 1e-300))
-    scale = np.outer(size, size)
-    inverse = np.zeros_like(matrix)
-    inverse[block] = np.linalg.pinv(matrix[block] / scale, hermitian=True) / scale
-    return inverse
+def _sum_each(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({expression})' for expression in expressions)})")
 
 
-def finite(number: float) -> float | None:
-    return float(number) if np.isfinite(number) else None
+def _symmetric(triangle: Sequence[float], size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = triangle
+    return matrix + np.triu(matrix, 1).T
 
 
 def _choose_terms(spec: ModelSpec, found: list[Row]) -> Terms:
-    named = [level for level in found if level.level is not None]
-    if len(named) > MAX_LEVELS:
+    size = len(spec.numeric) + 2
+    filled = [row for row in found if row.products[0] > 0]
+    n_levels = sum(row.level is not None for row in found)
+    if n_levels > MAX_LEVELS:
         raise TooManyGroups(f"{spec.name}: {spec.factor} has more than {MAX_LEVELS} values")
-    if len(named) >= 2:
-        used = [level for level in named if level.n > 0]
-        levels = tuple(sorted(level.level for level in used))
+
+    if spec.levels is not None:
+        levels = spec.levels
+    elif n_levels >= 2:
+        levels = tuple(sorted(row.level for row in filled if row.level is not None))
     else:
-        used = [level for level in found if level.n > 0]
-        levels = None if used else ()
+        levels = None if filled else ()
         if spec.factor:
             warnings.warn(f"{spec.name}: {spec.factor} is left out, as it has fewer than two values", ModelWarning)
-    totals = sum((np.array(level.totals) for level in used), np.zeros(len(spec.numeric) + 1))
-    means = totals / max(sum(level.n for level in used), 1)
-    return Terms(spec, levels, means[:-1], float(means[-1]))
+
+    used = [row for row in filled if levels is None or row.level in levels]
+    if not used:
+        return Terms(spec, levels, np.eye(size), np.zeros(size))
+    products = sum(_symmetric(row.products, size) for row in used)
+    damped = np.sum([row.damped for row in used], axis=0)
+    # A predictor after the factor may turn out redundant, and must then not be part of any other.
+    before_factor = 1 + (spec.predictors.index(spec.factor) if levels else len(spec.numeric))
+    return Terms(spec, levels, orthogonaliser(products, before_factor, damped / damped[0]), np.diag(products))

@@ -6,7 +6,7 @@ A term that is a linear combination of earlier ones leaves the fit and is report
 from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.distributions import f_p_value, normal_quantile, t_p_value
-from stallbook.models.design import CellSums, Design, ModelSpec, Terms, independent_terms, invert
+from stallbook.models.algebra import SUM_NOISE, VALUE_NOISE, invert
+from stallbook.models.design import CellSums, Design, ModelSpec, Terms
 from stallbook.models.splits import split_customers
 from stallbook.operators.frames import attach, evaluate_once, to_long, union_all
 from stallbook.operators.ordering import number_rows
@@ -42,15 +43,15 @@ DIAGNOSTICS = ("fitted", "residual", "leverage", "std_residual")
 MAX_LEVERAGE = 0.999999
 MIN_SPREAD = 1e-6
 
-# A sum of squares below this share of the sum it was subtracted from is rounding noise.
-_NOISE = 1e-13
+_TOTALS = "n_obs bigint, n_terms int, residual_squares double, total_squares double"
 
 
 @dataclass(frozen=True)
 class _Solution:
-    """One fit, on centred predictors and a centred target."""
+    """One fit, on the working predictors. Its coefficients are those of the baseline plus `corrections`."""
 
-    coefficients: np.ndarray
+    baseline: np.ndarray
+    corrections: np.ndarray
     inverse: np.ndarray
     fitted: np.ndarray
     n_obs: int
@@ -70,17 +71,17 @@ class _Solution:
 class LinearModel:
     """Least-squares fits of one specification. With `by`, every table has that column first."""
 
-    def __init__(self, design: Design, rows: DataFrame) -> None:
-        """Fit the terms of `design` to `rows`, in one pass."""
+    def __init__(self, design: Design, solutions: dict[Hashable, _Solution]) -> None:
         self.design = design
-        deviation = f"({design.spec.target} - _target_mean)"
-        sums = design.sum_cells(design.usable(design.encode(rows)), "1D", deviation, f"pow({deviation}, 2)")
-        self._solutions = {fit: _solve(terms, sums[fit]) for fit, terms in design.fits.items()}
+        self._solutions = solutions
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: ModelSpec = SPEND_MODEL, by: str | None = None) -> LinearModel:
         """Fit `spec` to the rows that have no null in a used column. `rows` is scanned twice."""
-        return cls(Design(rows, spec, by), rows)
+        design = Design(rows, spec, by)
+        deviation = f"({spec.target} - _baseline)"
+        sums = design.sum_cells(design.usable(design.encode(rows)), "1D", deviation, f"{deviation} * {deviation}")
+        return cls(design, {fit: _solve(terms, sums[fit]) for fit, terms in design.fits.items()})
 
     @property
     def n_obs(self) -> int:
@@ -138,23 +139,19 @@ class LinearModel:
         )
 
     def _with_fitted(self, encoded: DataFrame) -> DataFrame:
-        coefficients = {fit: solution.coefficients for fit, solution in self._solutions.items()}
-        return self.design.with_linear_predictor(encoded, coefficients).selectExpr("*", "_target_mean + _eta AS fitted")
+        corrections = {fit: solution.corrections for fit, solution in self._solutions.items()}
+        return self.design.with_linear_predictor(encoded, corrections).selectExpr("*", "_baseline + _eta AS fitted")
 
     def _report(self, fit: Hashable) -> list[tuple]:
-        terms, solution = self.design.fits[fit], self._solutions[fit]
-        coefficients = solution.coefficients.copy()
-        coefficients[0] += terms.target_mean
-        return terms.report(coefficients, solution.inverse * solution.variance, solution.fitted)
+        solution = self._solutions[fit]
+        coefficients = solution.baseline + solution.corrections
+        return self.design.fits[fit].report(coefficients, solution.inverse * solution.variance, solution.fitted)
 
     def _totals(self, fit: Hashable) -> tuple:
         solution = self._solutions[fit]
         return solution.n_obs, solution.n_terms, solution.residual_squares, solution.total_squares
 
 
-_TOTALS = "n_obs bigint, n_terms int, residual_squares double, total_squares double"
-
-
 def prediction_errors(rows: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """`n_scored`, `rmse`, `mae` and `bias` (the mean of predicted minus actual) over rows that have both."""
     error = F.col(predicted).cast("double") - F.col(actual)
@@ -200,32 +197,35 @@ def trimmed_refits(
 
     All rounds keep the terms of the first. They end when one drops nobody.
     """
-    model = LinearModel.fit(rows, spec)
+    models = [LinearModel.fit(rows, spec)]
+    (terms,) = models[0].design.fits.values()
+    same_terms = spec.without_factor() if terms.levels is None else replace(spec, levels=terms.levels)
     remaining = rows.select(spec.target, *spec.predictors)
-    models = [model]
     while len(models) < max_rounds:
-        well_fitted = model.diagnose(remaining).where(f"std_residual IS NULL OR abs(std_residual) <= {limit}D")
+        well_fitted = models[-1].diagnose(remaining).where(f"std_residual IS NULL OR abs(std_residual) <= {limit}D")
         remaining = materialize(well_fitted.select(*remaining.columns))
-        model = LinearModel(model.design, remaining)
-        if model.n_obs == models[-1].n_obs:
+        refit = LinearModel.fit(remaining, same_terms)
+        if refit.n_obs == models[-1].n_obs:
             break
-        models.append(model)
+        models.append(refit)
     return union_all([fit.terms().selectExpr(f"{no} AS round_no", "*") for no, fit in enumerate(models, start=1)])
 
 
 def _solve(terms: Terms, sums: CellSums) -> _Solution:
     matrix, vector = terms.normal_equations(sums)
     n_obs, squares = int(sums.rows.sum()), sums.losses.sum()
-    fitted = independent_terms(matrix, n_obs)
+    fitted = terms.independent(matrix, n_obs)
     inverse = invert(matrix, fitted)
-    coefficients = inverse @ vector
-    coefficients += inverse @ (vector - matrix @ coefficients)
-
-    def left_after(explained: float) -> float:
-        return float(squares - explained) if squares - explained > _NOISE * squares else 0.0
-
-    residual_squares = left_after(coefficients @ vector) if n_obs > fitted.sum() else 0.0
-    return _Solution(coefficients, inverse, fitted, n_obs, residual_squares, left_after(vector[0] ** 2 / max(n_obs, 1)))
+    corrections = inverse @ vector
+    baseline = np.zeros(len(fitted))
+    baseline[terms.shared] = np.linalg.solve(terms.basis[:-1, :-1].T, -terms.basis[-1, :-1])
+
+    noise = SUM_NOISE * squares + VALUE_NOISE * terms.raw_squares[-1]
+    residual = squares - corrections @ vector if n_obs > fitted.sum() else 0.0
+    slopes = np.r_[0, (baseline + corrections)[1:]]
+    explained = slopes @ matrix @ slopes - (matrix[0] @ slopes) ** 2 / max(n_obs, 1)
+    residual, explained = (float(part) if part > noise else 0.0 for part in (residual, explained))
+    return _Solution(baseline, corrections, inverse, fitted, n_obs, residual, residual + explained)
 
 
 def _with_fit_metrics(fits: DataFrame) -> DataFrame:

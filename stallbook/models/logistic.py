@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from stallbook.errors import ModelWarning
 from stallbook.functions.distributions import normal_p_value
-from stallbook.models.design import CellSums, Design, ModelSpec, Terms, independent_terms, invert
+from stallbook.models.algebra import invert
+from stallbook.models.design import CellSums, Design, ModelSpec, PerFit, Terms
+from stallbook.operators.frames import evaluate_once
 
 # Spend and order value define the label, so they are no predictors.
 HIGH_VALUE_MODEL = ModelSpec(
@@ -21,13 +23,13 @@ HIGH_VALUE_MODEL = ModelSpec(
     factor="country",
 )
 
-MAX_PASSES = 30
+MAX_PASSES = 50
 CUT_OFF = 0.5
 
-# A fit has converged when no term's step moves the typical row's log-odds by more than this.
-_STEP_TOLERANCE = 1e-8
-# A fit has stalled when its steps stay large but would lower the deviance by less than this.
-_GAIN_TOLERANCE = 1e-9
+# A fit has converged when a step would lower the deviance by less than this per row.
+_CONVERGED_GAIN = 1e-17
+# It has stalled, on its way to infinity, when the gain is below this and no longer shrinks tenfold per step.
+_STALLED_GAIN = 1e-9
 # The log-odds that stand in for infinity in a level whose rows all have the same class.
 _CERTAINTY = 32.0
 
@@ -45,11 +47,10 @@ class _Search:
         self._separated = False
         self._deviance = np.inf
         self._step = np.zeros(len(terms.names))
-        self._step_size = np.inf
-        self._term_sizes = np.ones(len(terms.names))
+        self._gain = np.inf
 
     def advance(self, sums: CellSums) -> None:
-        """Take one step, given the sums at the current coefficients."""
+        """Take one step, given the sums at the current coefficients, or take back half of a step that did harm."""
         deviance = sums.losses.sum()
         if deviance > self._deviance * (1 + 1e-9) + 1e-9:
             self._step /= 2
@@ -58,19 +59,17 @@ class _Search:
 
         information, gradient = self.terms.normal_equations(sums)
         if self.fitted is None:
-            self.fitted = independent_terms(information, sums.rows.sum())
-            self._term_sizes = np.sqrt(4 * np.diag(information) / max(sums.rows.sum(), 1))
+            self.fitted = self.terms.independent(information, sums.rows.sum())
             gradient = gradient + self._push_to_certainty(sums)
         self.covariance = invert(information, self.fitted)
         self._step = self.covariance @ gradient
         self.coefficients += self._step
-        self._deviance = deviance
 
-        step_size = np.max(np.abs(self._step) * self._term_sizes)
-        stalled = gradient @ self._step < _GAIN_TOLERANCE and (self._separated or step_size > self._step_size / 2)
-        self.finished = step_size < _STEP_TOLERANCE or stalled
-        self.converged = step_size < _STEP_TOLERANCE and not self._separated
-        self._step_size = step_size
+        gain = gradient @ self._step
+        closing_in = gain < self._gain / 10 and not self._separated
+        self.finished = gain <= (_CONVERGED_GAIN * sums.rows.sum() if closing_in else _STALLED_GAIN)
+        self.converged = self.finished and closing_in
+        self._deviance, self._gain = deviance, gain
 
     def _push_to_certainty(self, sums: CellSums) -> np.ndarray:
         """Send the levels with a single class to their limit at once; Newton would take a pass per unit."""
@@ -98,7 +97,7 @@ class LogisticModel:
         design = Design(rows, spec, by)
         searches = {fit: _Search(terms) for fit, terms in design.fits.items()}
         training = design.usable(design.encode(rows)).selectExpr(
-            "_cell", *design.predictor_columns, f"2 * {spec.target} - 1 AS _sign"
+            "_cell", *design.x_columns, f"2 * {spec.target} - 1 AS _sign"
         )
         training.persist()
         try:
@@ -145,13 +144,11 @@ class LogisticModel:
         """
         coefficients = {fit: search.coefficients for fit, search in self._searches.items()}
         scored = self.design.with_linear_predictor(self.design.encode(rows), coefficients)
-        with_probability = scored.selectExpr(*rows.columns, "1 / (1 + exp(-_eta)) AS probability")
+        with_probability = evaluate_once(scored, rows.columns, {"probability": F.expr("1 / (1 + exp(-_eta))")})
         return with_probability.selectExpr("*", f"int(probability >= {CUT_OFF}D) AS predicted")
 
 
-def _newton_sums(
-    design: Design, training: DataFrame, coefficients: dict[Hashable, np.ndarray]
-) -> dict[Hashable, CellSums]:
+def _newton_sums(design: Design, training: DataFrame, coefficients: PerFit) -> dict[Hashable, CellSums]:
     # Everything is written in the odds of the less likely class, which neither overflow nor round to 1.
     margins = design.with_linear_predictor(training, coefficients).selectExpr(
         "*", "_sign * _eta AS _margin", "exp(-abs(_eta)) AS _odds"

@@ -14,7 +14,7 @@ from stallbook.operators.customers import with_seller_country
 from stallbook.operators.frames import on_every_date
 from stallbook.runtime import materialize
 
-# 2^14 registers: a standard error of 0.8% in about 8 KB per sketch.
+# 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 SKETCH_BITS = 14
 
 

@@ -1,12 +1,12 @@
 """How the amount of a completed order depends on its quantity: a fitted line and a two-sample test.
 
-Both need only sums of the amounts, the quantities and their products. The sums are exact decimals: they add
+Both need only `quantity_sums`, so one scan of the orders can serve them all. The sums are exact decimals: they add
 up across tasks and dates in any order, and a variance taken from them is exactly 0 for constant values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,40 +23,49 @@ INTERCEPT = "(Intercept)"
 # Above this share of variance explained, a line fits too well for a p-value to mean anything.
 PERFECT_FIT = 0.999999999
 
-_SUMS = {
-    "n": "count(quantity)",
-    "x": "sum(quantity)",
-    "y": "sum(total_amount)",
-    "xx": "sum(CAST(bigint(quantity) * quantity AS decimal(19,0)))",
-    "xy": "sum(quantity * total_amount)",
-    "yy": "sum(total_amount * total_amount)",
-}
+# How the sums per quantity add up to those of a group, where x is the quantity and y the amount.
+_X = "CAST(quantity AS decimal(10,0))"
+_MOMENTS = {"n": "n", "x": f"{_X} * n", "y": "y", "xx": f"{_X} * {_X} * n", "xy": f"{_X} * y", "yy": "yy"}
 
 
-def fit_lines(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The least-squares line of amount on quantity in each group.
+def quantity_sums(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and quantity: the number `n` of completed orders, and the sums of their amounts and squares.
+
+    Other orders fall under a null quantity and add nothing, but keep their group, such as a date, in the result.
+    """
+    blanked = orders.withColumns({name: F.when(is_completed(), F.col(name)) for name in ("quantity", "total_amount")})
+    return blanked.groupBy(*by, "quantity").agg(
+        F.expr("count(total_amount) AS n"),
+        F.expr("sum(total_amount) AS y"),
+        F.expr("sum(total_amount * total_amount) AS yy"),
+    )
+
+
+def fit_lines(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The least-squares line of amount on quantity in each group that has completed orders.
 
     Gives `n_obs`, `intercept`, `slope`, their standard errors and p-values, and `r_squared`. All but `n_obs`
     are null with fewer than three orders or a single quantity.
     """
-    return _line_from_sums(_sums(orders, by, _SUMS), by)
+    return _line_from_moments(sums.where("n > 0").groupBy(*by).agg(*_moments(*_MOMENTS)), by)
 
 
-def fit_lines_to_date(orders: DataFrame, including: Sequence[date] = ()) -> DataFrame:
-    """`fit_lines` over the orders up to each `analysis_date`, from one pass and running sums over the dates.
+def fit_lines_to_date(daily_sums: DataFrame, including: Sequence[date] = ()) -> DataFrame:
+    """The line over the orders up to each `analysis_date`, from sums by `order_date`.
 
-    The dates run without gaps over those of the orders, of any status, and those in `including`.
+    The dates run without gaps over those of the orders and those in `including`.
     """
-    dated = _blank_unless_completed(orders).groupBy(F.col("order_date").alias("analysis_date"))
-    days = on_every_date(dated.agg(*_aggregates(_SUMS)), "analysis_date", including)
+    per_date = daily_sums.groupBy(F.col("order_date").alias("analysis_date")).agg(*_moments(*_MOMENTS))
     so_far = Window.orderBy("analysis_date")
-    return _line_from_sums(days.withColumns({name: F.sum(name).over(so_far) for name in _SUMS}), ["analysis_date"])
+    running = {name: F.sum(name).over(so_far) for name in _MOMENTS}
+    days = on_every_date(per_date, "analysis_date", including)
+    return _line_from_moments(days.withColumns(running), ["analysis_date"])
 
 
-def fit_latest_line(orders: DataFrame) -> DataFrame:
+def fit_latest_line(daily_sums: DataFrame) -> DataFrame:
     """The last row of `fit_lines_to_date`: the line over all orders, dated by the latest one."""
-    sums = _blank_unless_completed(orders).agg(F.max("order_date").alias("analysis_date"), *_aggregates(_SUMS))
-    return _line_from_sums(sums, ["analysis_date"])
+    overall = daily_sums.agg(F.max("order_date").alias("analysis_date"), *_moments(*_MOMENTS))
+    return _line_from_moments(overall, ["analysis_date"])
 
 
 def line_terms(lines: DataFrame) -> DataFrame:
@@ -65,14 +74,13 @@ def line_terms(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(f"{terms} AS (variable, coefficient, p_value)", "r_squared", "analysis_date")
 
 
-def compare_quantity_halves(orders: DataFrame, by: Sequence[str] = (), confidence: float = 0.95) -> DataFrame:
-    """Welch's test of the mean amount above each group's median quantity against that at or below it.
-
-    The orders are read once, into sums per quantity; the median and both halves follow from those.
-    """
-    ranked = running_totals(_sums(orders, [*by, "quantity"], ["n", "y", "yy"]), "quantity", ["n"], by)
+def compare_quantity_halves(sums: DataFrame, by: Sequence[str] = (), confidence: float = 0.95) -> DataFrame:
+    """Welch's test of the mean amount above each group's median quantity against that at or below it."""
+    per_quantity = sums.where("n > 0").groupBy(*by, "quantity").agg(*_moments("n", "y", "yy"))
+    ranked = running_totals(per_quantity, "quantity", ["n"], by)
+    # A quantity is above the median when at least half of the orders have a smaller one.
     halves = {"high": "2 * (n_so_far - n) >= n_total", "low": "2 * (n_so_far - n) < n_total"}
-    sums = ranked.groupBy(*by).agg(
+    both = ranked.groupBy(*by).agg(
         ranked_quantile("quantity", "n_so_far", "n_total", 0.5).alias("median_quantity"),
         *(
             F.expr(f"nvl(sum({name}) FILTER (WHERE {belongs}), 0) AS {name}_{half}")
@@ -86,7 +94,7 @@ def compare_quantity_halves(orders: DataFrame, by: Sequence[str] = (), confidenc
         return f"try_divide({_scatter(n, f'yy_{half}', y, y)}, double({n}) * ({n} - 1)) AS noise_{half}"
 
     tested = (
-        sums.selectExpr(
+        both.selectExpr(
             "*",
             *(f"try_divide(double(y_{half}), n_{half}) AS mean_{half}" for half in halves),
             *(variance_of_mean(half) for half in halves),
@@ -117,31 +125,22 @@ def compare_quantity_halves(orders: DataFrame, by: Sequence[str] = (), confidenc
     )
 
 
-def _sums(orders: DataFrame, by: Sequence[str], names: Iterable[str]) -> DataFrame:
-    return orders.where(is_completed()).groupBy(*by).agg(*_aggregates(names))
-
-
-def _aggregates(names: Iterable[str]) -> list[Column]:
-    return [F.expr(f"{_SUMS[name]} AS {name}") for name in names]
-
-
-def _blank_unless_completed(orders: DataFrame) -> DataFrame:
-    """Other orders keep their date but add nothing to the sums."""
-    return orders.withColumns({name: F.when(is_completed(), F.col(name)) for name in ("quantity", "total_amount")})
+def _moments(*names: str) -> list[Column]:
+    return [F.expr(f"sum({_MOMENTS[name]}) AS {name}") for name in names]
 
 
 def _scatter(n: str, products: str, a: str, b: str) -> str:
     """SQL for the sum of products around the means: exact up to 38 digits, in doubles beyond."""
-    exact = f"try_subtract(try_multiply({n}, {products}), try_multiply(CAST({a} AS decimal(32,2)), {b}))"
+    exact = f"try_subtract(try_multiply({n}, {products}), try_multiply({a}, {b}))"
     return f"try_divide(nvl(double({exact}), {n} * double({products}) - double({a}) * {b}), {n})"
 
 
-def _line_from_sums(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+def _line_from_moments(moments: DataFrame, by: Sequence[str]) -> DataFrame:
     lines = (
-        sums.selectExpr(
+        moments.selectExpr(
             *by,
             "nvl(n, 0) AS n_obs",
-            "try_divide(x, n) AS mean_x",
+            "try_divide(double(x), n) AS mean_x",
             "try_divide(double(y), n) AS mean_y",
             f"if(n > 2, nullif({_scatter('n', 'xx', 'x', 'x')}, 0), NULL) AS sxx",
             f"{_scatter('n', 'xy', 'x', 'y')} AS sxy",

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs import gold_customers
+from stallbook.jobs.charts import ChartFolder
 from stallbook.operators import customers, exploration, invoices, kpis, outliers
 from stallbook.plans import RUN_DATE
 from stallbook.sources.inputs import InputFolder
@@ -77,7 +78,7 @@ def eda_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def eda_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of numeric customer metrics. The matrix is also exported as CSV."""
     metrics = _metrics(spark, data_dir, customers.PROFILE_METRICS)
-    return gold_customers.export_correlations(metrics, Warehouse.scratch(spark).charts_root)
+    return ChartFolder(Warehouse.scratch(spark).charts_root).write_correlations(metrics)
 
 
 def invoice_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,43 +69,48 @@ def kpi_monthly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_amount_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of completed order amounts per category and month."""
-    completed = _with_category_and_month(InputFolder(spark, data_dir)).where(is_completed())
+    completed = _completed_by_category_month(InputFolder(spark, data_dir))
     quartiles = approximate_quantiles(completed, "total_amount", QUARTILES, _CATEGORY_MONTH)
     return _name_month(quartiles).withColumnRenamed("n_values", "n_orders")
 
 
 def amount_quantity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two terms of the line of amount on quantity over all completed orders, with significance and fit."""
-    return order_statistics.line_terms(order_statistics.fit_latest_line(InputFolder(spark, data_dir).orders))
+    return order_statistics.line_terms(order_statistics.fit_latest_line(_sums(spark, data_dir, "order_date")))
 
 
 def amount_quantity_regression_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """That line as it stood on every date, fitted to the completed orders up to it."""
-    lines = order_statistics.fit_lines_to_date(InputFolder(spark, data_dir).orders)
+    lines = order_statistics.fit_lines_to_date(_sums(spark, data_dir, "order_date"))
     return lines.select("analysis_date", "n_obs", "intercept", "slope", "slope_std_error", "r_squared")
 
 
 def amount_quantity_regression_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """That line for each seller, to six decimals, with the p-value of its slope."""
-    lines = order_statistics.fit_lines(InputFolder(spark, data_dir).orders, by=["seller_id"])
+    lines = order_statistics.fit_lines(_sums(spark, data_dir, "seller_id"), by=["seller_id"])
     numbers = (F.round(name, 6).alias(name) for name in ("intercept", "slope", "r_squared", "p_value"))
     return lines.withColumnRenamed("slope_p_value", "p_value").select("seller_id", "n_obs", *numbers)
 
 
 def quantity_group_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether completed orders above the median quantity differ in mean amount from the others."""
-    return order_statistics.compare_quantity_halves(InputFolder(spark, data_dir).orders)
+    return order_statistics.compare_quantity_halves(_sums(spark, data_dir))
 
 
 def quantity_group_ttest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """That test within each product category and month."""
-    orders = _with_category_and_month(InputFolder(spark, data_dir))
-    tests = order_statistics.compare_quantity_halves(orders, by=_CATEGORY_MONTH)
+    sums = order_statistics.quantity_sums(_completed_by_category_month(InputFolder(spark, data_dir)), _CATEGORY_MONTH)
+    tests = order_statistics.compare_quantity_halves(sums, by=_CATEGORY_MONTH)
     return _name_month(tests).withColumn("p_value", F.round("p_value", 6))
 
 
-def _with_category_and_month(data: InputFolder) -> DataFrame:
-    return revenue.with_category(data.orders, data.products).withColumn("month", month_start("order_date"))
+def _sums(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return order_statistics.quantity_sums(InputFolder(spark, data_dir).orders, by)
+
+
+def _completed_by_category_month(data: InputFolder) -> DataFrame:
+    completed = revenue.with_category(data.orders.where(is_completed()), data.products)
+    return completed.withColumn("month", month_start("order_date"))
 
 
 def _name_month(groups: DataFrame) -> DataFrame:

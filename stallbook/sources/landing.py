@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,14 @@ def landed_dates(spark: SparkSession, root: str, dates: Iterable[date]) -> list[
     return [day for day in dates if f"dt={day}" in folders]
 
 
+def read_master_list(spark: SparkSession, root: str, entity: str, day: date) -> DataFrame:
+    """The list that was landed with a date: its own, or else that of the later date that ended its range."""
+    folders = (name.removeprefix("dt=") for name in files.list_names(spark, root) if name.startswith("dt="))
+    later = (landed for landed in map(date.fromisoformat, folders) if landed >= day)
+    with_list = (landed for landed in later if files.exists(spark, _folder(root, entity, landed)))
+    return read_records(spark, root, entity, islice(with_list, 1)).drop("batch_date")
+
+
 def read_records(spark: SparkSession, root: str, entity: str, dates: Iterable[date]) -> DataFrame:
     """The records of landed dates, with `seq` and `batch_date`. A missing list or damaged line fails the read."""
     schema = f"seq bigint, record struct<{record_schema(entity)}>, dt date"

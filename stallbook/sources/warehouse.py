@@ -9,6 +9,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -17,11 +18,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.errors import ConstraintViolation
+from stallbook.errors import ConstraintViolation, NoData, UnfinishedMerge
 from stallbook.runtime import concurrently, fetch, local_frame, materialize, scratch_path
 from stallbook.sources import files
 from stallbook.sources.schemas import Table
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 2_000_000
 SMALL_PARTITION_ROWS = 50_000
 
@@ -71,6 +74,10 @@ class Warehouse:
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of a table. With `partitions`, no other folder is even listed."""
+        if not self.exists(table):
+            raise NoData(f"{self.root} has no table {table}")
+        if self._open_merges(table):
+            raise UnfinishedMerge(f"{table} may lack rows until the job that merges into it has finished")
         folders = [self.path(table)] if partitions is None else self._stored_folders(table, partitions)
         if not folders:
             return local_frame(self.spark, [], table.schema)
@@ -86,14 +93,13 @@ class Warehouse:
 
     def replace_each(
         self, queries: Mapping[Table, Callable[[], DataFrame]], partitions: Sequence[object] | None = None
-    ) -> dict[str, int]:
-        """Build and `replace` several tables side by side, and return the number of rows by table name."""
+    ) -> None:
+        """Build and `replace` several tables side by side."""
 
-        def build(table: Table) -> int:
-            return self.replace(table, queries[table](), partitions)
+        def build(table: Table) -> None:
+            self.replace(table, queries[table](), partitions)
 
-        sizes = concurrently(self.spark, *(partial(build, table) for table in queries))
-        return {table.name: size for table, size in zip(queries, sizes)}
+        concurrently(self.spark, *(partial(build, table) for table in queries))
 
     def import_rows(self, table: Table, rows: DataFrame, checked: bool = False) -> int:
         """Replace the whole table by rows that come straight from files, and so need no checkpoint.
@@ -130,11 +136,15 @@ class Warehouse:
             files.create_text(self.spark, f"{entry}/sizes.json", json.dumps(sizes))
             self._overwrite(table, merged, sizes)
 
-    def _finish_merges(self, table: Table) -> None:
+    def _open_merges(self, table: Table) -> list[str]:
+        """The journal entries that are complete, so that their swap may have begun, and not marked as finished."""
         journal = f"{self.path(table)}/_journal"
-        for entry in (f"{journal}/{name}" for name in files.list_names(self.spark, journal)):
-            if files.list_names(self.spark, entry) != ["rows", "sizes.json"]:
-                continue
+        entries = (f"{journal}/{name}" for name in files.list_names(self.spark, journal))
+        markers = {"rows", "sizes.json", "finished"}
+        return [entry for entry in entries if markers - set(files.list_names(self.spark, entry)) == {"finished"}]
+
+    def _finish_merges(self, table: Table) -> None:
+        for entry in self._open_merges(table):
             sizes = json.loads(files.read_text(self.spark, f"{entry}/sizes.json"))
             merged = self.spark.read.schema(table.schema).parquet(f"{entry}/rows")
             # Rows are missing only if the run was stopped while it tidied up a merge that it had finished.
@@ -158,6 +168,7 @@ class Warehouse:
         # A dynamic overwrite skips the partitions that get no rows, so these are written empty.
         for folder in self._stored_folders(table, (value for value, size in sizes.items() if size == 0)):
             rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+        log.info("%s: stored %d rows in %d partition(s)", table, sum(sizes.values()), len(sizes))
 
     def _stored_folders(self, table: Table, partitions: Iterable[object]) -> list[str]:
         folders = (f"{self.path(table)}/{_partition_column(table)}={value}" for value in partitions)

@@ -28,6 +28,7 @@ def test_the_commands_fill_every_table(run, warehouse, shop):
         "setup",
         f"import-silver {source}",
         f"history {source} --start {day(34)} --end {day(44)} {today}",
+        f"load --date {day(35)} {today}",
         f"land {source} --date {day(45)}",
         f"load --date {day(45)} {today}",
         f"load-range --start {day(34)} --end {day(45)} {today}",

@@ -3,7 +3,7 @@
 import csv
 from decimal import Decimal
 
-from stallbook.jobs.gold_customers import export_correlations
+from stallbook.jobs.charts import ChartFolder
 from stallbook.operators import customers, dashboard, exploration, kpis, outliers
 from stallbook.runtime import local_frame
 from stallbook.sources.schemas import MODEL_METRICS
@@ -80,7 +80,7 @@ def test_a_metric_that_is_constant_in_a_pair_has_no_correlation(spark):
 
 
 def test_the_correlation_matrix_is_one_csv_file_with_row_names(spark, tmp_path):
-    export_correlations(small_profiles(spark), str(tmp_path))
+    ChartFolder(str(tmp_path)).write_correlations(small_profiles(spark))
     (file,) = (tmp_path / "correlation_matrix").glob("*.csv")
     header, *lines = csv.reader(file.read_text().splitlines())
     assert header == ["metric", *customers.PROFILE_METRICS]

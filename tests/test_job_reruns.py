@@ -201,7 +201,8 @@ def test_the_daily_chain_ends_the_same_after_a_stop(spark, shop, tmp_path, monke
         chains.run_daily(warehouse, shop.feed, day(45), RUN_DATE)
     for table in (*schemas.SILVER_TABLES, *schemas.CUSTOMER_GOLD_TABLES):
         assert_rows(stopped.read(table).drop("detected_at"), smooth.read(table).drop("detected_at"))
-    assert {name.split("/")[1] for name in data_files(stopped.charts_root)} == {
+    latest_charts = max(Path(stopped.charts_root).glob(f"run_date={RUN_DATE}/*"))
+    assert {name.split("/")[0] for name in data_files(latest_charts)} == {
         *("histograms_linear", "histograms_log", "top_countries", "correlation_matrix"),
         *("spend_residuals", "spend_qq", "high_value_roc_curve", "high_value_confusion"),
     }

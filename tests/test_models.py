@@ -8,6 +8,7 @@ from statistics import NormalDist
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
 
 from stallbook.errors import ModelWarning
 from stallbook.models import evaluation, linear, splits
@@ -15,7 +16,7 @@ from stallbook.models.design import ModelSpec
 from stallbook.models.linear import LinearModel
 from stallbook.models.logistic import LogisticModel
 from stallbook.runtime import local_frame
-from tests.brute_force import LeastSquares
+from tests.brute_force import LeastSquares, Logistic
 from tests.support import assert_rows, rows_of, values_of
 
 SPEC = ModelSpec("trial", "y", ("a", "country", "b"), factor="country")
@@ -62,6 +63,30 @@ def test_a_large_offset_costs_no_accuracy(spark):
     assert far["a"] == pytest.approx(near["a"], rel=1e-7)
 
 
+def with_giant(spark, **values):
+    """The sample, in which one row has the given values, as a walk-in account with a third of all orders does."""
+    return sample(spark).withColumns(
+        {name: F.when(F.col("customer_id") == "0", value).otherwise(F.col(name)) for name, value in values.items()}
+    )
+
+
+@pytest.mark.parametrize("size", [3e3, 1e7])
+def test_one_giant_row_hides_neither_a_term_nor_the_residuals(spark, size):
+    rows = with_giant(spark, a=size, b=2.5 * size, y=7 * size)
+    model, expected = LinearModel.fit(rows, SPEC), LeastSquares(rows_of(rows), "y", SPEC.predictors)
+    assert_rows(model.coefficients().drop("model_name"), expected.coefficients(), rel=1e-7, absolute=1e-7)
+    diagnosed = model.diagnose(rows).select("customer_id", *linear.DIAGNOSTICS)
+    assert_rows(diagnosed, expected.diagnostics(), absolute=1e-7)
+
+
+@pytest.mark.parametrize("size", [3e3, 1e7])
+def test_one_giant_row_that_is_easy_to_classify_leaves_the_logistic_fit_alone(spark, size):
+    rows = with_giant(spark, a=size, y=1.0)
+    model, others = LogisticModel.fit(rows, SPEC), Logistic(rows_of(rows)[1:], "y", SPEC.predictors)
+    assert model.converged
+    assert_rows(model.coefficients().drop("model_name"), others.coefficients(), rel=1e-7, absolute=1e-7)
+
+
 @pytest.mark.parametrize("model", [LinearModel, LogisticModel])
 def test_a_single_country_is_left_out_with_a_warning(spark, model):
     rows = sample(spark, country=lambda r: "NL" if r["b"] > 0.5 else None)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.operators import dashboard, drops, order_statistics, outliers, revenue
+from stallbook.operators.order_statistics import quantity_sums
 from tests.samples import day, frame, order
 from tests.support import rows_of, values_of
 
@@ -73,7 +74,7 @@ def test_lines_that_cannot_be_fitted_or_tested_have_nulls(spark):
         "huge": [(2**31 - 1 - n, str(9_999_999_999 - 2 * n)) for n in range(3)],
     }
     orders = [order(0, 1, a, quantity=q, seller_id=name) for name, pairs in points.items() for q, a in pairs]
-    lines = order_statistics.fit_lines(stored(spark, *orders), by=["seller_id"])
+    lines = order_statistics.fit_lines(quantity_sums(stored(spark, *orders), ["seller_id"]), by=["seller_id"])
     assert values_of(lines, "seller_id", "slope", "slope_std_error", "r_squared", "slope_p_value") == [
         ("huge", 2, 0, 1, None),
         ("one amount", 0, 0, None, None),
@@ -94,7 +95,7 @@ def test_lines_that_cannot_be_fitted_or_tested_have_nulls(spark):
 )
 def test_halves_without_spread_are_described_but_not_tested(spark, points, described):
     orders = stored(spark, *(order(0, 1, amount, quantity=quantity) for quantity, amount in points))
-    assert order_statistics.compare_quantity_halves(orders).collect() == [described + (None,) * 5]
+    assert order_statistics.compare_quantity_halves(quantity_sums(orders)).collect() == [described + (None,) * 5]
 
 
 def test_the_seller_table_rounds_half_to_even(spark):

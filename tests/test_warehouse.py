@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stallbook.errors import ConstraintViolation
+from stallbook.errors import ConstraintViolation, NoData, UnfinishedMerge
 from stallbook.runtime import local_frame
 from stallbook.sources import warehouse as storage
 from stallbook.sources.schemas import Table
@@ -40,6 +40,8 @@ def ids(warehouse, table):
 
 
 def test_a_new_table_is_empty_and_an_existing_one_is_left_alone(warehouse, rows):
+    with pytest.raises(NoData):
+        warehouse.read(BY_DATE)
     assert warehouse.prepare(BY_DATE) == [BY_DATE]
     assert warehouse.read(BY_DATE).dtypes == [("id", "string"), ("day", "date"), ("amount", "decimal(12,2)")]
     warehouse.replace(BY_DATE, rows(("a", 1), amount=2.675))
@@ -117,7 +119,8 @@ def test_a_merge_that_stops_with_a_folder_half_swapped_is_finished_once(filled,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage.Warehouse, "_overwrite", stop_midway)
         filled.merge(BY_DATE, rows(("e", 1)), [day(1)])
-    assert ids(filled, BY_DATE) == "cd"
+    with pytest.raises(UnfinishedMerge):
+        filled.read(BY_DATE)
 
     filled.prepare(BY_DATE)
     assert ids(filled, BY_DATE) == "abcde"
