@@ -93,8 +93,8 @@ def refresh(
         raise ValueError(f"a selection's name is also a folder's: use letters, digits, '_' and '-', not {name!r}")
     if "order_date" not in orders.columns:
         raise NoData("the orders have no order_date column")
-    if orders.isEmpty():
-        raise NoData("Silver has no orders")
+    if orders.dropna(subset="order_date").isEmpty():
+        raise NoData("Silver has no orders with a date")
     warehouse.prepare(*TABLES)
 
     selected = selection.apply(orders, products)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stallbook.errors import LoadRefused, NoData
 from stallbook.functions.dates import dates_between, on_dates
 from stallbook.operators import quality, reconciliation
-from stallbook.operators.cleaning import clean_dimensions, clean_orders, mark_unknown_members
+from stallbook.operators.cleaning import clean_dimensions, clean_orders, known_members, mark_unknown_members
 from stallbook.operators.frames import union_all
 from stallbook.runtime import concurrently, distinct_values, fetch, materialize
 from stallbook.sources import documents as bronze_documents
@@ -93,7 +93,7 @@ def require_loaded(report: LoadReport) -> LoadReport:
 
 def accepted_orders(feed: Entities, run_date: date) -> DataFrame:
     """The feed's loadable orders, checkpointed, after logging how many were excluded for unknown members."""
-    marked = materialize(mark_unknown_members(clean_orders(feed["orders"], run_date), clean_dimensions(feed)))
+    marked = materialize(mark_unknown_members(clean_orders(feed["orders"], run_date), known_members(feed)))
     log.info("%d orders name an unknown member and are excluded", marked.where("unknown IS NOT NULL").count())
     return marked.where("unknown IS NULL").drop("unknown")
 

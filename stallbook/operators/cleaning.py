@@ -66,11 +66,11 @@ def type_members(raw: DataFrame, dimension: Table) -> DataFrame:
     return raw.withColumns(columns).withColumn("flaw", first_match(rules)).drop("_negative")
 
 
-def clean_members(raw: DataFrame, dimension: Table) -> DataFrame:
+def clean_members(raw: DataFrame, dimension: Table, columns: Sequence[str] | None = None) -> DataFrame:
     """The first sound record of each member. Lists that come with a `batch_date` are cleaned per batch."""
     batch = _batch_scope(raw)
     sound = type_members(raw, dimension).where("flaw IS NULL")
-    return keep_first(sound, [*batch, *dimension.key], [*batch, *dimension.names])
+    return keep_first(sound, [*batch, *dimension.key], [*batch, *(columns or dimension.names)])
 
 
 def clean_dimensions(feed: Entities) -> Entities:
@@ -78,6 +78,11 @@ def clean_dimensions(feed: Entities) -> Entities:
     return {dimension.name: clean_members(feed[dimension.name], dimension) for dimension in DIMENSIONS}
 
 
+def known_members(feed: Entities) -> Entities:
+    """Only the ids of those lists, which is all that a check of references has to read and shuffle."""
+    return {dimension.name: clean_members(feed[dimension.name], dimension, dimension.key) for dimension in DIMENSIONS}
+
+
 def mark_unknown_members(orders: DataFrame, dimensions: Entities) -> DataFrame:
     """Add `unknown`: null, or the first of the order's seller, product and customer that its list lacks.
 
@@ -95,14 +100,15 @@ def mark_unknown_members(orders: DataFrame, dimensions: Entities) -> DataFrame:
 
 def loadable_orders(feed: Entities, run_date: date) -> DataFrame:
     """The cleaned orders whose seller, product and customer are all in the cleaned master lists."""
-    marked = mark_unknown_members(clean_orders(feed["orders"], run_date), clean_dimensions(feed))
+    marked = mark_unknown_members(clean_orders(feed["orders"], run_date), known_members(feed))
     return marked.where("unknown IS NULL").drop("unknown")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """`columns` of the row with the smallest `seq` per key.
 
-    As an aggregate, this thins out the copies of a hot key in every task before they are shuffled.
+    As an aggregate, this thins out the copies of a hot key in every task before they are shuffled. The key is taken
+    from the chosen row too, so a later join shuffles the result afresh; Spark splits a skewed join only then.
     """
     return rows.groupBy(*key).agg(F.min_by(F.struct(*columns), "seq").alias("_first")).select("_first.*")
 

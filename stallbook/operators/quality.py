@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.cleaning import (
     BATCH_KEY,
-    clean_dimensions,
     clean_orders,
     keep_first,
+    known_members,
     mark_unknown_members,
     type_members,
     type_orders,
@@ -32,7 +32,7 @@ def rejected_orders(feed: Entities, run_date: date) -> DataFrame:
     """
     typed = type_orders(feed["orders"], run_date).selectExpr("*", "if(flaw IS NULL, NULL, seq) AS own_group")
     contenders = keep_first(typed, [*BATCH_KEY, "own_group"], ["seq", "flaw", "batch_date", *_MEMBER_IDS])
-    marked = mark_unknown_members(contenders, clean_dimensions(feed))
+    marked = mark_unknown_members(contenders, known_members(feed))
     verdicts = marked.selectExpr("seq", "coalesce(flaw, unknown, 'kept') AS reason")
     return feed["orders"].join(verdicts, "seq", "left").fillna("duplicate", subset="reason").where("reason != 'kept'")
 
@@ -45,7 +45,7 @@ def record_outcomes(feed: Entities, run_date: date) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min_by(F.struct(*_MEMBER_IDS), "seq").alias("first"))
         .select("batch_date", "flaw", "copies", "first.*")
     )
-    marked = mark_unknown_members(orders, clean_dimensions(feed))
+    marked = mark_unknown_members(orders, known_members(feed))
     per_key = [marked.selectExpr("'orders' AS entity", "flaw", "copies", "unknown")]
     for dimension in DIMENSIONS:
         members = type_members(feed[dimension.name], dimension).groupBy(*dimension.key, "flaw").count()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import month_start, on_dates, year_month
 from stallbook.functions.money import TOTAL, total
 from stallbook.functions.status import is_cancelled, is_completed
+from stallbook.operators.cleaning import loadable_orders
 from stallbook.operators.frames import first_match, union_all
 from stallbook.runtime import distinct_values, materialize
 from stallbook.sources.inputs import Entities
@@ -37,12 +37,18 @@ def compare_with_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return materialize(changes.join(versions, "order_id", "left").withColumn("action", first_match(actions)))
 
 
-def compare_replay(batches: DataFrame, stored: DataFrame, batch_dates: Iterable[date]) -> DataFrame:
-    """For each stored date that was sent again: how the batch's orders of that date differ from the stored ones."""
+def compare_replay(feed: Entities, stored: DataFrame, run_date: date) -> DataFrame:
+    """For each stored date that was sent again: how the batch's orders of that date differ from the stored ones.
+
+    The dates are found first, so that no other batch is cleaned and no other stored date is read.
+    """
+    resent = stored.where(on_dates("order_date", distinct_values(feed["orders"], "batch_date")))
+    batches = feed["orders"].where(on_dates("batch_date", distinct_values(resent, "order_date")))
+    loadable = loadable_orders({**feed, "orders": batches}, run_date).where("batch_date = order_date")
+
     key = ["order_date", "order_id"]
     values = f"struct({', '.join(name for name in ORDERS.names if name not in key)})"
-    sent = batches.where("batch_date = order_date").selectExpr(*key, f"{values} AS sent")
-    held = stored.where(on_dates("order_date", batch_dates)).selectExpr(*key, f"{values} AS held")
+    held, sent = resent.selectExpr(*key, f"{values} AS held"), loadable.selectExpr(*key, f"{values} AS sent")
     return (
         held.join(sent, key, "full")
         .groupBy("order_date")
@@ -53,7 +59,6 @@ def compare_replay(batches: DataFrame, stored: DataFrame, batch_dates: Iterable[
             F.expr("count_if(held IS NULL) AS n_only_sent"),
             (total("sent.total_amount") - total("held.total_amount")).cast(TOTAL).alias("amount_difference"),
         )
-        .where("n_same + n_changed + n_only_stored > 0")
     )
 
 
@@ -105,18 +110,19 @@ def revenue_by_scope(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     The monthly KPIs count every status, the daily tables only completed orders, and the country KPIs only
     sellers with a country.
     """
-    per_status = (
-        orders.join(sellers.selectExpr("seller_id", "country IS NOT NULL AS has_country"), "seller_id", "left")
-        .groupBy(month_start("order_date").alias("month"), "status", "has_country")
+    scope = F.when(is_completed(), "completed").when(is_cancelled(), "cancelled").otherwise("other")
+    per_seller = (
+        orders.groupBy("seller_id", month_start("order_date").alias("month"), scope.alias("scope"))
         .agg(F.sum("total_amount").alias("amount"))
+        .join(sellers.select("seller_id", "country"), "seller_id", "left")
     )
-    scopes = {
-        "all_revenue": F.lit(True),
-        "completed_revenue": is_completed(),
-        "cancelled_revenue": is_cancelled(),
-        "other_revenue": ~is_completed() & ~is_cancelled(),
-        "no_country_revenue": F.expr("has_country IS NOT TRUE"),
+    parts = {
+        "all_revenue": "true",
+        "completed_revenue": "scope = 'completed'",
+        "cancelled_revenue": "scope = 'cancelled'",
+        "other_revenue": "scope = 'other'",
+        "no_country_revenue": "country IS NULL",
     }
-    return per_status.groupBy(year_month("month").alias("year_month")).agg(
-        *(total(F.when(scope, F.col("amount"))).alias(name) for name, scope in scopes.items())
+    return per_seller.groupBy(year_month("month").alias("year_month")).agg(
+        *(total(F.expr(f"if({counted}, amount, NULL)")).alias(name) for name, counted in parts.items())
     )

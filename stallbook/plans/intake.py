@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.jobs import silver
 from stallbook.operators import cleaning, quality, reconciliation
 from stallbook.plans import RUN_DATE
-from stallbook.runtime import distinct_values
 from stallbook.sources import documents, schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.warehouse import Warehouse
@@ -65,7 +64,7 @@ def reject_accounting(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 def batch_guards(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For every date: whether a strict load would accept its batch, or which guard would stop it."""
     feed = InputFolder(spark, data_dir).feed
-    return quality.batch_verdicts(feed["orders"], cleaning.clean_dimensions(feed), run_date)
+    return quality.batch_verdicts(feed["orders"], cleaning.known_members(feed), run_date)
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +81,7 @@ def silver_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_reconciliation(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For each stored date that the source sent again: whether loading it would leave Silver the same."""
     data = InputFolder(spark, data_dir)
-    feed = data.feed
-    batch_dates = distinct_values(feed["orders"], "batch_date")
-    return reconciliation.compare_replay(cleaning.loadable_orders(feed, run_date), data.orders, batch_dates)
+    return reconciliation.compare_replay(data.feed, data.orders, run_date)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

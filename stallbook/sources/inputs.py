@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,33 +44,33 @@ class InputFolder:
         literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.root)
         return reader.parquet(f"{literal_root}/{{{table}.parquet}}")
 
-    @property
+    @cached_property
     def feed(self) -> Entities:
         """The records as the source sends them."""
         return {"orders": self.read("raw_orders"), **self.master_lists}
 
-    @property
+    @cached_property
     def master_lists(self) -> Entities:
         """The sellers, products and customers as the source sends them."""
         return {table.name: self.read(f"raw_{table.name}") for table in DIMENSIONS}
 
-    @property
+    @cached_property
     def dimensions(self) -> Entities:
         """The stored sellers, products and customers."""
         return {table.name: self.read(f"silver_{table.name}") for table in DIMENSIONS}
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return self.read("silver_orders")
 
-    @property
+    @cached_property
     def sellers(self) -> DataFrame:
         return self.read("silver_sellers")
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return self.read("silver_products")
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return self.read("silver_customers")

@@ -62,14 +62,20 @@ class Warehouse:
         return files.exists(self.spark, f"{self.path(table)}/{_DECLARATION}")
 
     def prepare(self, *tables: Table) -> list[Table]:
-        """Create the tables that are missing and return them. Finish any merge that a stopped run left open."""
+        """Create the tables that are missing and return them. Finish any merge that a stopped run left open.
+
+        A table that was created with another declaration is refused: its files would be read as nulls.
+        """
         created = []
         for table in tables:
-            if self.exists(table):
+            path, declaration = f"{self.path(table)}/{_DECLARATION}", json.dumps(asdict(table), indent=2)
+            if not self.exists(table):
+                files.create_text(self.spark, path, declaration)
+                created.append(table)
+            elif files.read_text(self.spark, path) == declaration:
                 self._finish_merges(table)
             else:
-                files.create_text(self.spark, f"{self.path(table)}/{_DECLARATION}", json.dumps(asdict(table), indent=2))
-                created.append(table)
+                raise ConstraintViolation(f"{table} is declared differently in {path}")
         return created
 
     def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from stallbook.plans.catalogue import DATASETS
 from stallbook.session import local_session
 from stallbook.sources.warehouse import Warehouse
 from tests import samples
@@ -26,6 +28,18 @@ def tables(request, tmp_path_factory):
     return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
 
 
+@pytest.fixture(scope="session")
+def dataset(spark, tables):
+    """The rows of a named dataset. All of them are computed once per folder, several at a time."""
+
+    def compute(function):
+        return function(spark, tables.folder).collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(compute, function) for name, function in DATASETS.items()}
+    return lambda name: [row.asDict() for row in results[name].result()]
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

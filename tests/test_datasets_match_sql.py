@@ -4,32 +4,31 @@ import pytest
 
 from stallbook import runtime
 from stallbook.operators import outliers
-from stallbook.plans import catalogue, customers, dashboard, sales, sql
-from tests.support import assert_rows, rows_of
+from stallbook.plans import catalogue, sales, sql
+from tests.support import assert_rows
 
 
 @pytest.mark.parametrize("name", sorted(set(catalogue.DATASETS) & set(sql.names())))
-def test_dataset_equals_its_statement(spark, tables, name):
-    result, expected = catalogue.DATASETS[name](spark, tables.folder), tables.stated(name)
-    assert_rows(result, expected)
-    assert not expected or result.columns == list(expected[0])
+def test_dataset_equals_its_statement(dataset, tables, name):
+    rows, expected = dataset(name), tables.stated(name)
+    assert_rows(rows, expected)
+    assert list(rows[0]) == list(expected[0])
 
 
-def test_revenue_drops_equal_the_judged_sale_days_and_have_stable_ids(spark, tables):
-    result = sales.seller_revenue_drops(spark, tables.folder)
-    assert_rows(result.drop("anomaly_id"), tables.stated("judged_sale_days"))
-    rows = rows_of(result)
-    assert len({row["anomaly_id"] for row in rows} - {None}) == len(rows)
+def test_revenue_drops_equal_the_judged_sale_days_and_have_stable_ids(dataset, spark, tables):
+    rows = dataset("seller_revenue_drops")
     assert_rows(sales.seller_revenue_drops(spark, tables.folder), rows)
+    assert len({row.pop("anomaly_id") for row in rows} - {None}) == len(rows)
+    assert_rows(rows, tables.stated("judged_sale_days"))
 
 
-def test_customer_anomalies_equal_the_outliers_and_share_one_time(spark, tables):
-    rows = rows_of(customers.customer_anomalies(spark, tables.folder))
+def test_customer_anomalies_equal_the_outliers_and_share_one_time(dataset, tables):
+    rows = dataset("customer_anomalies")
     assert len({row.pop("detected_at") for row in rows} - {None}) == 1
     assert_rows(rows, tables.stated("customer_outliers"))
 
 
-def test_dashboard_shows_the_anomalies_of_the_latest_weeks_buyers(spark, tables):
+def test_dashboard_shows_the_anomalies_of_the_latest_weeks_buyers(dataset, tables):
     expected = tables.query(
         f"""
         SELECT *, count(*) OVER () AS n_anomalies, count(DISTINCT customer_id) OVER () AS n_customers,
@@ -40,7 +39,7 @@ def test_dashboard_shows_the_anomalies_of_the_latest_weeks_buyers(spark, tables)
         )
         """
     )
-    rows = rows_of(dashboard.dashboard_anomalies(spark, tables.folder))
+    rows = dataset("dashboard_anomalies")
     assert_rows(rows, expected, absolute=0.0050001)
     assert all(row["metric_value"] == round(row["metric_value"], 2) for row in rows)
 

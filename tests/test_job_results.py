@@ -4,10 +4,10 @@ from datetime import timedelta
 
 import pyarrow as pa
 
-from stallbook.plans import dashboard, gold, loads, models, sales, sql
+from stallbook.plans import sql
 from tests import brute_force
 from tests.brute_force import LeastSquares, Logistic, grouped
-from tests.support import Tables, assert_rows, rows_of
+from tests.support import Tables, assert_rows
 
 
 def measures(gold_table, rows, **labels):
@@ -33,7 +33,7 @@ def with_orders(tables, orders):
     return changed
 
 
-def test_backfill_equals_loading_each_date_in_turn(spark, tables):
+def test_backfill_equals_loading_each_date_in_turn(dataset, tables):
     orders = tables.query("SELECT * FROM silver_orders")
     for landed in tables.query("SELECT DISTINCT dt FROM bronze_documents ORDER BY dt"):
         one_date = f"WITH bronze_documents AS (SELECT * FROM main.bronze_documents WHERE dt = '{landed['dt']}')"
@@ -48,17 +48,17 @@ def test_backfill_equals_loading_each_date_in_turn(spark, tables):
         }
         for (day,), rows in grouped(orders, "order_date").items()
     ]
-    assert_rows(loads.silver_backfill(spark, tables.folder), expected)
+    assert_rows(dataset("silver_backfill"), expected)
 
 
-def test_history_equals_loading_each_batch_in_turn(spark, tables):
+def test_history_equals_loading_each_batch_in_turn(dataset, tables):
     stored, accepted = tables.query("SELECT * FROM silver_orders"), tables.stated("orders_reference_check")
     loaded = with_orders(tables, brute_force.load_one_by_one(stored, accepted))
     expected = loaded.query(f"SELECT * EXCLUDE (month_date, run_date) FROM ({sql.statement('kpi_monthly')})")
-    assert_rows(loads.history_backfill(spark, tables.folder), expected)
+    assert_rows(dataset("history_backfill"), expected)
 
 
-def test_daily_chain_stores_every_stage(spark, tables):
+def test_daily_chain_stores_every_stage(dataset, tables):
     sent = tables.query("SELECT batch_date FROM raw_orders QUALIFY batch_date = max(batch_date) OVER ()")
     accepted = grouped(tables.stated("orders_reference_check"), "batch_date")[(sent[0]["batch_date"],)]
     orders = brute_force.load_one_by_one(tables.query("SELECT * FROM silver_orders"), accepted)
@@ -79,10 +79,10 @@ def test_daily_chain_stores_every_stage(spark, tables):
     summed = {"silver_orders": "total_amount", "kpi_country": "total_revenue", "kpi_monthly": "total_revenue"}
     amounts = {name: sum(row[column] for row in stored[name]) for name, column in summed.items()}
     expected = [{"table_name": name, "n_rows": len(rows), "amount": amounts.get(name)} for name, rows in stored.items()]
-    assert_rows(loads.daily_chain(spark, tables.folder), expected)
+    assert_rows(dataset("daily_chain"), expected)
 
 
-def test_landing_gives_back_every_record_unchanged(spark, tables):
+def test_landing_gives_back_every_record_unchanged(dataset, tables):
     (latest,) = tables.query("SELECT max(batch_date) AS dt FROM raw_orders")
     expected = []
     for entity in ("orders", "sellers", "products", "customers"):
@@ -90,24 +90,24 @@ def test_landing_gives_back_every_record_unchanged(spark, tables):
             if row.pop("batch_date", latest["dt"]) == latest["dt"]:
                 seq, *fields = ("<null>" if value is None else value for value in row.values())
                 expected.append({**latest, "entity": entity, "seq": seq, "content": "|".join(fields)})
-    assert_rows(loads.bronze_land_day(spark, tables.folder), expected)
+    assert_rows(dataset("bronze_land_day"), expected)
 
 
-def test_setup_adds_the_gold_tables_and_keeps_silver(spark, tables):
-    layers = grouped(rows_of(loads.warehouse_setup(spark, tables.folder)), "layer", "created")
+def test_setup_adds_the_gold_tables_and_keeps_silver(dataset, tables):
+    layers = grouped(dataset("warehouse_setup"), "layer", "created")
     assert {layer: len(rows) for layer, rows in layers.items()} == {("silver", False): 4, ("gold", True): 10}
     assert {row["n_rows"] for row in layers["gold", True]} == {0}
     for row in layers["silver", False]:
         assert tables.query(f"SELECT count(*) AS n FROM silver_{row['table_name']}") == [{"n": row["n_rows"]}]
 
 
-def test_daily_run_stores_the_latest_date_of_each_report(spark, tables):
+def test_daily_run_stores_the_latest_date_of_each_report(dataset, tables):
     day = tables.stated("order_calendar")[-1]["day"]
 
     def of_the_day(name):
         return [row for row in tables.stated(name) if row["order_date"] == day]
 
-    line = rows_of(sales.amount_quantity_regression(spark, tables.folder))
+    line = dataset("amount_quantity_regression")
     expected = [
         *measures("revenue_analysis", of_the_day("daily_revenue"), item="all"),
         *measures("seller_analysis", of_the_day("seller_daily_ranking"), item="seller_id"),
@@ -115,10 +115,10 @@ def test_daily_run_stores_the_latest_date_of_each_report(spark, tables):
         *measures("anomaly_results", of_the_day("judged_sale_days"), item="seller_id"),
         *measures("regression_results", line, item="variable"),
     ]
-    assert_rows(gold.gold_daily_run(spark, tables.folder), [{"order_date": day, **row} for row in expected])
+    assert_rows(dataset("gold_daily_run"), [{"order_date": day, **row} for row in expected])
 
 
-def test_daily_backfill_stores_every_date_of_each_report(spark, tables):
+def test_daily_backfill_stores_every_date_of_each_report(dataset, tables):
     sellers, categories, judged = (
         grouped(tables.stated(name), "order_date")
         for name in ("seller_daily_ranking", "category_daily_revenue", "judged_sale_days")
@@ -135,29 +135,26 @@ def test_daily_backfill_stores_every_date_of_each_report(spark, tables):
         }
         for day, (revenue,) in grouped(tables.stated("daily_revenue"), "order_date").items()
     ]
-    assert_rows(gold.gold_daily_backfill(spark, tables.folder), expected)
+    assert_rows(dataset("gold_daily_backfill"), expected)
 
 
-def test_customer_run_stores_each_report(spark, tables):
-    stored = grouped(rows_of(gold.gold_customer_run(spark, tables.folder)), "gold_table")
+def test_customer_run_stores_each_report(dataset, tables):
+    stored = grouped(dataset("gold_customer_run"), "gold_table")
     assert len(stored) == 5
 
     def check(table, rows, item, detail="", rounding=0.0):
         assert_rows(stored[(table,)], measures(table, rows, item=item, detail=detail), absolute=rounding)
 
-    def results(*reports):
-        return [row for report in reports for row in rows_of(report(spark, tables.folder))]
-
     check("kpi_country", tables.stated("kpi_country_sellers"), "country")
     check("kpi_monthly", tables.stated("kpi_monthly"), "year_month")
     check("customer_anomalies", tables.stated("customer_outliers"), "customer_id", "anomaly_type", 0.0050001)
-    coefficients = results(models.spend_model_coefficients, models.high_value_model_coefficients)
+    coefficients = dataset("spend_model_coefficients") + dataset("high_value_model_coefficients")
     check("model_coefficients", coefficients, "model_name", "term", 5.1e-7)
-    metrics = results(models.spend_model_metrics, models.high_value_model_metrics)
+    metrics = dataset("spend_model_metrics") + dataset("high_value_model_metrics")
     check("model_metrics", metrics, "model_name", "metric_name", 5.1e-7)
 
 
-def test_model_history_and_its_cards_equal_separate_weekly_runs(spark, tables):
+def test_model_history_and_its_cards_equal_separate_weekly_runs(dataset, tables):
     latest = tables.stated("order_calendar")[-1]["day"]
     expected = []
     for run_date in (latest - timedelta(days) for days in (14, 7, 0)):
@@ -171,7 +168,7 @@ def test_model_history_and_its_cards_equal_separate_weekly_runs(spark, tables):
                 {"run_date": run_date, "model_name": model, "metric_name": name, "metric_value": round(value, 6)}
                 for name, value in metrics.items()
             ]
-    assert_rows(gold.model_results_history(spark, tables.folder), expected, absolute=1.1e-6)
+    assert_rows(dataset("model_results_history"), expected, absolute=1.1e-6)
 
     cards = {
         "run_date": latest,
@@ -180,4 +177,4 @@ def test_model_history_and_its_cards_equal_separate_weekly_runs(spark, tables):
         "rmse": round(spend.rmse, 2),
         "n_coefficients": len(spend.terms) + len(high_value.terms),
     }
-    assert_rows(dashboard.dashboard_model_cards(spark, tables.folder), [cards])
+    assert_rows(dataset("dashboard_model_cards"), [cards])

@@ -5,10 +5,10 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from stallbook.plans import RUN_DATE, models
+from stallbook.plans import RUN_DATE
 from tests import brute_force
 from tests.brute_force import LeastSquares, Logistic, grouped
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 SPEND = {"model_name": "linear_total_spend", "run_date": RUN_DATE}
 HIGH_VALUE = {"model_name": "logistic_high_value", "run_date": RUN_DATE}
@@ -38,19 +38,19 @@ def metric_rows(metrics, labels):
     return [{**labels, "metric_name": name, "metric_value": float(value)} for name, value in metrics.items()]
 
 
-def test_spend_coefficients(spark, tables, spend):
-    assert_rows(models.spend_model_coefficients(spark, tables.folder), coefficient_rows(spend, SPEND), rel=1e-8)
+def test_spend_coefficients(dataset, spend):
+    assert_rows(dataset("spend_model_coefficients"), coefficient_rows(spend, SPEND), rel=1e-8)
 
 
-def test_spend_metrics(spark, tables, spend):
-    assert_rows(models.spend_model_metrics(spark, tables.folder), metric_rows(spend.metrics(), SPEND))
+def test_spend_metrics(dataset, spend):
+    assert_rows(dataset("spend_model_metrics"), metric_rows(spend.metrics(), SPEND))
 
 
-def test_spend_residuals(spark, tables, spend):
-    assert_rows(models.spend_model_residuals(spark, tables.folder), spend.diagnostics(), rel=1e-7, absolute=1e-8)
+def test_spend_residuals(dataset, spend):
+    assert_rows(dataset("spend_model_residuals"), spend.diagnostics(), rel=1e-7, absolute=1e-8)
 
 
-def test_spend_qq_plot(spark, tables, spend):
+def test_spend_qq_plot(dataset, spend):
     values = sorted(row["std_residual"] for row in spend.diagnostics() if row["std_residual"] is not None)
     normal = NormalDist().inv_cdf
     line = np.poly1d(np.polyfit([normal(0.25), normal(0.75)], np.quantile(values, [0.25, 0.75]), 1))
@@ -58,10 +58,10 @@ def test_spend_qq_plot(spark, tables, spend):
     for rank, value in enumerate(values, start=1):
         z = normal((rank - 0.5) / len(values))
         expected.append({"rank": rank, "sample_quantile": value, "normal_quantile": z, "line_value": line(z)})
-    assert_rows(models.spend_model_qq(spark, tables.folder), expected, absolute=1e-7)
+    assert_rows(dataset("spend_model_qq"), expected, absolute=1e-7)
 
 
-def test_spend_model_by_country(spark, tables, profiles):
+def test_spend_model_by_country(dataset, profiles):
     predictors = [name for name in brute_force.SPEND_PREDICTORS if name != "country"]
     usable = [row for row in profiles if None not in (row["country"], row["tenure"])]
     expected = []
@@ -69,10 +69,10 @@ def test_spend_model_by_country(spark, tables, profiles):
         fit = LeastSquares(rows, predictors=predictors)
         shared = {"country": country, "n_obs": len(rows), "r_squared": fit.r_squared}
         expected += [shared | {name: t[name] for name in ("term", "estimate", "std_error")} for t in fit.coefficients()]
-    assert_rows(models.spend_model_by_country(spark, tables.folder), expected, absolute=1e-7)
+    assert_rows(dataset("spend_model_by_country"), expected, absolute=1e-7)
 
 
-def test_trimmed_refits(spark, tables, spend):
+def test_trimmed_refits(dataset, spend):
     fit, expected = spend, []
     for round_no in range(1, 6):
         shared = {"round_no": round_no, "n_obs": len(fit.rows), "rmse": fit.rmse}
@@ -81,10 +81,10 @@ def test_trimmed_refits(spark, tables, spend):
         if len(kept) == len(fit.rows):
             break
         fit = LeastSquares(kept, predictors=spend.predictors, countries=spend.countries)
-    assert_rows(models.spend_model_trimmed_refit(spark, tables.folder), expected, rel=1e-8)
+    assert_rows(dataset("spend_model_trimmed_refit"), expected, rel=1e-8)
 
 
-def test_spend_errors_on_held_out_customers(spark, tables, holdout):
+def test_spend_errors_on_held_out_customers(dataset, holdout):
     _, train, test = holdout
     fit, expected = LeastSquares(train), []
     for subset, rows in (("train", train), ("test", test)):
@@ -92,19 +92,19 @@ def test_spend_errors_on_held_out_customers(spark, tables, holdout):
         errors = np.array([fit.encode(row)[fit.kept] @ fit.estimates - float(row["total_spend"]) for row in scored])
         measured = {"rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean(), "bias": errors.mean()}
         expected.append({"subset": subset, "n_scored": len(scored), **measured})
-    assert_rows(models.spend_model_holdout(spark, tables.folder), expected)
+    assert_rows(dataset("spend_model_holdout"), expected)
 
 
-def test_high_value_coefficients(spark, tables, holdout):
+def test_high_value_coefficients(dataset, holdout):
     fit, _, _ = holdout
-    result = rows_of(models.high_value_model_coefficients(spark, tables.folder))
+    result = dataset("high_value_model_coefficients")
     assert [row["term"] for row in result] == fit.terms
     if not fit.has_maximum:
         pytest.skip("the classes are separated in these tables, so no finite estimates exist")
     assert_rows(result, coefficient_rows(fit, HIGH_VALUE), rel=1e-7)
 
 
-def test_high_value_scores(spark, tables, holdout):
+def test_high_value_scores(dataset, holdout):
     fit, train, test = holdout
     expected = [
         {
@@ -117,35 +117,35 @@ def test_high_value_scores(spark, tables, holdout):
         for subset, rows in (("train", train), ("test", test))
         for row in rows
     ]
-    assert_rows(models.high_value_scores(spark, tables.folder), expected, absolute=1e-7)
+    assert_rows(dataset("high_value_scores"), expected, absolute=1e-7)
 
 
-def test_high_value_confusion(spark, tables, holdout):
+def test_high_value_confusion(dataset, holdout):
     fit, _, test = holdout
     outcomes = [(int(p >= 0.5), row["high_value_customer"]) for row in test if (p := fit.probability(row)) is not None]
     expected = [{"predicted": p, "actual": a, "n_customers": outcomes.count((p, a))} for p in (0, 1) for a in (0, 1)]
-    assert_rows(models.high_value_confusion(spark, tables.folder), expected)
+    assert_rows(dataset("high_value_confusion"), expected)
 
 
-def test_high_value_metrics(spark, tables, holdout):
+def test_high_value_metrics(dataset, holdout):
     fit, train, test = holdout
     metrics = {"n_train": len(train), "n_test": len(test), **fit.quality(test)}
-    assert_rows(models.high_value_model_metrics(spark, tables.folder), metric_rows(metrics, HIGH_VALUE))
+    assert_rows(dataset("high_value_model_metrics"), metric_rows(metrics, HIGH_VALUE))
 
 
-def test_high_value_roc_curve(spark, tables):
-    scores = rows_of(models.high_value_scores(spark, tables.folder).where("subset = 'test'").dropna())
+def test_high_value_roc_curve(dataset):
+    scores = [row for row in dataset("high_value_scores") if row["subset"] == "test" and row["probability"] is not None]
     cases, controls = (np.array([round(r["probability"], 9) for r in scores if r["actual"] == kind]) for kind in (1, 0))
     expected = [{"point": 0, "threshold": None, "tpr": 0.0, "fpr": 0.0}] + [
         {"point": point, "threshold": cut, "tpr": np.mean(cases >= cut), "fpr": np.mean(controls >= cut)}
         for point, cut in enumerate(sorted({*cases, *controls}, reverse=True), start=1)
     ]
-    assert_rows(models.high_value_roc_curve(spark, tables.folder), expected)
+    assert_rows(dataset("high_value_roc_curve"), expected)
 
 
-def test_high_value_cross_validation(spark, tables, profiles):
+def test_high_value_cross_validation(dataset, profiles):
     ordered, expected = brute_force.shuffled(profiles), []
     for fold in range(5):
         train, test = [row for n, row in enumerate(ordered) if n % 5 != fold], ordered[fold::5]
         expected.append({"fold": fold, "n_train": len(train), "n_test": len(test), **Logistic(train).quality(test)})
-    assert_rows(models.high_value_cross_validation(spark, tables.folder), expected)
+    assert_rows(dataset("high_value_cross_validation"), expected)

@@ -8,10 +8,9 @@ import numpy as np
 import pytest
 
 from stallbook.operators.customers import PROFILE_METRICS
-from stallbook.plans import customers, dashboard, sales
 from tests import brute_force
 from tests.brute_force import LeastSquares, column, grouped
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -35,17 +34,17 @@ def is_near_quantile(estimate, values, p):
     return ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
-def test_amount_regression(spark, tables, orders, completed):
+def test_amount_regression(dataset, orders, completed):
     fit = LeastSquares(completed, "total_amount", ["quantity"])
     shared = {"r_squared": fit.r_squared, "analysis_date": max(row["order_date"] for row in orders)}
     expected = [
         {"variable": term["term"], "coefficient": term["estimate"], "p_value": term["p_value"], **shared}
         for term in fit.coefficients()
     ]
-    assert_rows(sales.amount_quantity_regression(spark, tables.folder), expected)
+    assert_rows(dataset("amount_quantity_regression"), expected)
 
 
-def test_amount_regression_by_seller(spark, tables, completed):
+def test_amount_regression_by_seller(dataset, completed):
     expected = []
     for (seller,), rows in grouped(completed, "seller_id").items():
         line = {"seller_id": seller, "n_obs": len(rows)} | dict.fromkeys(["intercept", "slope", "r_squared", "p_value"])
@@ -55,22 +54,22 @@ def test_amount_regression_by_seller(spark, tables, completed):
             if fit.r_squared is not None and fit.r_squared <= 0.999999999:
                 line["p_value"] = fit.coefficients()[1]["p_value"]
         expected.append(line)
-    assert_rows(sales.amount_quantity_regression_by_seller(spark, tables.folder), expected, absolute=5.1e-7)
+    assert_rows(dataset("amount_quantity_regression_by_seller"), expected, absolute=5.1e-7)
 
 
-def test_quantity_test(spark, tables, completed):
-    assert_rows(sales.quantity_group_ttest(spark, tables.folder), [brute_force.welch_test(completed)])
+def test_quantity_test(dataset, completed):
+    assert_rows(dataset("quantity_group_ttest"), [brute_force.welch_test(completed)])
 
 
-def test_quantity_test_by_category_and_month(spark, tables, completed):
+def test_quantity_test_by_category_and_month(dataset, completed):
     expected = [
         {"category": category, "year_month": month, **brute_force.welch_test(rows)}
         for (category, month), rows in grouped(completed, "category", "year_month").items()
     ]
-    assert_rows(sales.quantity_group_ttest_by_category(spark, tables.folder), expected, absolute=5.1e-7)
+    assert_rows(dataset("quantity_group_ttest_by_category"), expected, absolute=5.1e-7)
 
 
-def test_repeated_outliers(spark, tables):
+def test_repeated_outliers(dataset, tables):
     expected = []
     for metric in ("total_spend", "avg_order_value"):
         remaining = {row["customer_id"]: float(row[metric]) for row in tables.stated("customer_metrics")}
@@ -82,22 +81,22 @@ def test_repeated_outliers(spark, tables):
             if not removed:
                 break
     assert max(row["round_no"] for row in expected) > 1
-    assert_rows(customers.customer_anomalies_repeated(spark, tables.folder), expected)
+    assert_rows(dataset("customer_anomalies_repeated"), expected)
 
 
-def test_correlations(spark, tables):
+def test_correlations(dataset, tables):
     profiles = tables.stated("customer_metrics")
     expected = []
     for a, b in product(PROFILE_METRICS, repeat=2):
         both = [row for row in profiles if None not in (row[a], row[b])]
         correlation = np.corrcoef(column(both, a), column(both, b))[0, 1]
         expected.append({"metric_a": a, "metric_b": b, "n_pairs": len(both), "correlation": correlation})
-    assert_rows(customers.eda_correlation_matrix(spark, tables.folder), expected)
+    assert_rows(dataset("eda_correlation_matrix"), expected)
 
 
-def test_sketched_monthly_counts_are_near_the_exact_ones(spark, tables, orders):
+def test_sketched_monthly_counts_are_near_the_exact_ones(dataset, orders):
     periods = {**grouped(orders, "year_month"), ("all",): orders}
-    result = rows_of(sales.kpi_monthly_approx(spark, tables.folder))
+    result = dataset("kpi_monthly_approx")
     assert sorted((row["year_month"],) for row in result) == sorted(periods)
     for row in result:
         rows = periods[(row["year_month"],)]
@@ -106,9 +105,9 @@ def test_sketched_monthly_counts_are_near_the_exact_ones(spark, tables, orders):
             assert is_near_count(row[f"n_{member}s"], rows, f"{member}_id")
 
 
-def test_sketched_activity_is_near_the_exact_one(spark, tables, orders):
+def test_sketched_activity_is_near_the_exact_one(dataset, tables, orders):
     days = grouped(orders, "order_date")
-    result = rows_of(dashboard.dashboard_actives_approx(spark, tables.folder))
+    result = dataset("dashboard_actives_approx")
     assert sorted(row["end_date"] for row in result) == [row["day"] for row in tables.stated("order_calendar")]
     for row in result:
         rows = [order for back in range(30) for order in days[(row["end_date"] - timedelta(back),)]]
@@ -117,9 +116,9 @@ def test_sketched_activity_is_near_the_exact_one(spark, tables, orders):
         assert is_near_count(row["active_customers"], rows, "customer_id")
 
 
-def test_sketched_amount_quartiles_are_near_the_exact_ones(spark, tables, completed):
+def test_sketched_amount_quartiles_are_near_the_exact_ones(dataset, completed):
     groups = grouped(completed, "category", "year_month")
-    result = rows_of(sales.order_amount_quartiles_approx(spark, tables.folder))
+    result = dataset("order_amount_quartiles_approx")
     assert len(result) == len(groups)
     for row in result:
         amounts = column(groups[row["category"], row["year_month"]], "total_amount")
@@ -129,9 +128,9 @@ def test_sketched_amount_quartiles_are_near_the_exact_ones(spark, tables, comple
             assert is_near_quantile(row[name], amounts, p)
 
 
-def test_sketched_outliers_are_exactly_those_above_the_reported_fence(spark, tables):
+def test_sketched_outliers_are_exactly_those_above_the_reported_fence(dataset, tables):
     profiles = tables.stated("customer_metrics")
-    found = grouped(rows_of(customers.customer_anomalies_approx(spark, tables.folder)), "anomaly_type")
+    found = grouped(dataset("customer_anomalies_approx"), "anomaly_type")
     for metric in ("total_spend", "avg_order_value"):
         rows = found[(f"{metric}_outlier",)]
         ((q1, q3, fence),) = grouped(rows, "q1", "q3", "threshold_value")

@@ -1,6 +1,7 @@
 """What a write guarantees: checked rows, untouched neighbours, and no damage from a failure or a stop."""
 
 import shutil
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -49,6 +50,11 @@ def test_a_new_table_is_empty_and_an_existing_one_is_left_alone(warehouse, rows)
     assert warehouse.read(BY_DATE).collect() == [("a", day(1), Decimal("2.68"))]
 
 
+def test_a_table_with_another_declaration_is_refused(filled):
+    with pytest.raises(ConstraintViolation, match="declared differently"):
+        filled.prepare(replace(BY_DATE, key=("id", "day")))
+
+
 def test_replacing_dates_empties_those_without_rows_and_leaves_the_rest(filled, rows):
     before = data_files(f"{filled.path(BY_DATE)}/day={day(3)}")
     assert filled.replace(BY_DATE, rows(("e", 1)), [day(1), day(2), day(9)]) == 1
