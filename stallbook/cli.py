@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.errors import StallbookError
+from stallbook.functions.dates import require_ordered
 from stallbook.jobs import bronze, chains, dashboard, gold_customers, gold_daily, setup, silver
 from stallbook.operators.dashboard import Selection
 from stallbook.plans.catalogue import DATASETS
@@ -56,7 +57,12 @@ _COMMANDS: dict[Command, Sequence[str]] = {}
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the command in `argv`. The exit code is 1 if the job stopped because of its data."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        require_ordered(vars(args).get("start"), vars(args).get("end"))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stallbook").setLevel(logging.INFO)
 

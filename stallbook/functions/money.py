@@ -1,4 +1,4 @@
-"""Money stays decimal, so that totals don't depend on the order of rows and are rounded only once."""
+"""Money is exact, so that totals don't depend on the order of rows and are rounded only once."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ AMOUNT = "decimal(12,2)"
 TOTAL = "decimal(18,2)"
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of the amounts, 0 if there are none."""
-    return F.zeroifnull(F.sum(amount)).cast(TOTAL)
+def total(amount: str) -> Column:
+    """Aggregate: the sum of a column or SQL expression that has two decimals; 0 if there are no amounts.
+
+    Adding whole cents is as exact as adding decimals, whose wide running sum Spark would keep as a byte array.
+    """
+    return F.expr(f"CAST(nvl(sum(bigint(({amount}) * 100)), 0) * 0.01 AS {TOTAL})")
 
 
 def exact_mean(summed: Column | str, count: Column | str) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,8 +87,6 @@ def refresh(
     selection: dashboard.Selection = dashboard.Selection(),
 ) -> None:
     """Replace what is stored under `name`: the breakdowns, latest transactions and anomalies of the selection."""
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
-        raise ValueError(f"a selection's name is also a folder's: use letters, digits, '_' and '-', not {name!r}")
     if "order_date" not in orders.columns:
         raise NoData("the orders have no order_date column")
     if orders.dropna(subset="order_date").isEmpty():
@@ -109,4 +105,5 @@ def refresh(
             ANOMALIES: lambda: named(dashboard.anomalies_of_buyers(customer_anomalies, selected)),
         },
         [name],
+        unique=True,
     )

@@ -66,11 +66,11 @@ def run_range(
     def store_regressions() -> DataFrame:
         sums = materialize(order_statistics.quantity_sums(history, ["order_date"]))
         lines = order_statistics.fit_lines_to_date(sums, including=(start, end)).where(F.col("analysis_date") >= start)
-        warehouse.replace(schemas.REGRESSION_RESULTS, order_statistics.line_terms(lines), dates)
+        warehouse.replace(schemas.REGRESSION_RESULTS, order_statistics.line_terms(lines), dates, unique=True)
         return sums
 
     daily_sums, _ = concurrently(
-        warehouse.spark, store_regressions, lambda: warehouse.replace_each(sales_tables, dates)
+        warehouse.spark, store_regressions, lambda: warehouse.replace_each(sales_tables, dates, unique=True)
     )
     return daily_sums
 

@@ -17,7 +17,7 @@ from stallbook.operators.frames import evaluate_once, first_match
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS, SELLERS, Table
 
-BATCH_KEY = ("batch_date", "order_id")
+BATCH_KEY = ("order_id", "batch_date")
 BATCH_COLUMNS = ("batch_date", *ORDERS.names)
 
 

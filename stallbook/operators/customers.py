@@ -110,7 +110,7 @@ def value_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     closes = [last for _, last in fetch(orders.groupBy(month).agg(F.max("order_date")))]
     closings = customers.select("customer_id", _each_date(closes).alias("day"), F.lit(True).alias("is_close"))
     purchases = orders.groupBy("customer_id", month.alias("month")).agg(
-        F.max("order_date").alias("day"), F.sum("total_amount").alias("spend"), F.count("*").alias("orders")
+        F.max("order_date").alias("day"), total("total_amount").alias("spend"), F.count("*").alias("orders")
     )
     so_far = Window.partitionBy("customer_id").orderBy("day")
     last_order = F.max(F.when(F.col("orders") > 0, F.col("day"))).over(so_far)
@@ -138,7 +138,7 @@ def _order_totals(orders: DataFrame, customers: DataFrame, metrics: Sequence[str
     aggregates = {
         "total_spend": total("total_amount"),
         "purchase_frequency": F.count("*"),
-        "avg_order_value": unrounded_mean(F.sum("total_amount"), F.count("*")),
+        "avg_order_value": unrounded_mean(total("total_amount"), F.count("*")),
         "unique_products": F.count_distinct("product_id"),
         "total_quantity": F.sum("quantity"),
         "avg_quantity_per_order": F.sum("quantity") / F.count("*"),

@@ -137,7 +137,7 @@ def cards_for_every_choice(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_shares(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per category and its share. Orders are summed per product first, so the join has no hot key."""
-    per_product = orders.groupBy("product_id").agg(F.sum("total_amount").alias("revenue"))
+    per_product = orders.groupBy("product_id").agg(total("total_amount").alias("revenue"))
     per_category = with_category(per_product, products).groupBy(_category_label().alias("category"))
     return with_percentage(per_category.agg(total("revenue").alias("revenue")), "revenue")
 

@@ -42,7 +42,7 @@ def invoice_customers(lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity"),
         F.min(day).alias("first_purchase_date"),
         F.max(day).alias("last_purchase_date"),
-        unrounded_mean(F.sum("price"), F.count("price")).alias("avg_product_price"),
+        unrounded_mean(total("price"), F.count("price")).alias("avg_product_price"),
     )
     # A second distinct count in the same aggregate would make Spark triple every line before shuffling it.
     variety = lines.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
@@ -75,5 +75,5 @@ def invoice_anomalies(lines: DataFrame) -> DataFrame:
 def _spend() -> list[Column]:
     return [
         total("transaction_amount").alias("total_spend"),
-        unrounded_mean(F.sum("transaction_amount"), F.count_distinct("invoice")).alias("avg_order_value"),
+        unrounded_mean(total("transaction_amount"), F.count_distinct("invoice")).alias("avg_order_value"),
     ]

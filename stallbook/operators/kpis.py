@@ -87,7 +87,7 @@ def _sketches(members: Mapping[str, str]) -> list[Column]:
     # Ids are hashed first because the sketch ignores the empty string, which is an id like any other.
     return [
         F.count("*").alias("orders"),
-        F.sum("total_amount").alias("revenue"),
+        total("total_amount").alias("revenue"),
         *(F.hll_sketch_agg(F.xxhash64(member), SKETCH_BITS).alias(name) for name, member in members.items()),
     ]
 

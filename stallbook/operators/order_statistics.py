@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.distributions import t_critical_value, t_p_value
+from stallbook.functions.money import total
 from stallbook.functions.status import is_completed
 from stallbook.operators.frames import on_every_date
 from stallbook.operators.ordering import running_totals
@@ -35,9 +36,9 @@ def quantity_sums(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     blanked = orders.withColumns({name: F.when(is_completed(), F.col(name)) for name in ("quantity", "total_amount")})
     return blanked.groupBy(*by, "quantity").agg(
-        F.expr("count(total_amount) AS n"),
-        F.expr("sum(total_amount) AS y"),
-        F.expr("sum(total_amount * total_amount) AS yy"),
+        F.count("total_amount").alias("n"),
+        total("total_amount").alias("y"),
+        F.expr("sum(total_amount * total_amount)").alias("yy"),
     )
 
 

@@ -113,7 +113,7 @@ def revenue_by_scope(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     scope = F.when(is_completed(), "completed").when(is_cancelled(), "cancelled").otherwise("other")
     per_seller = (
         orders.groupBy("seller_id", month_start("order_date").alias("month"), scope.alias("scope"))
-        .agg(F.sum("total_amount").alias("amount"))
+        .agg(total("total_amount").alias("amount"))
         .join(sellers.select("seller_id", "country"), "seller_id", "left")
     )
     parts = {
@@ -124,5 +124,5 @@ def revenue_by_scope(orders: DataFrame, sellers: DataFrame) -> DataFrame:
         "no_country_revenue": "country IS NULL",
     }
     return per_seller.groupBy(year_month("month").alias("year_month")).agg(
-        *(total(F.expr(f"if({counted}, amount, NULL)")).alias(name) for name, counted in parts.items())
+        *(total(f"if({counted}, amount, NULL)").alias(name) for name, counted in parts.items())
     )

@@ -24,10 +24,10 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_by_day(orders: DataFrame, commission_rate: Decimal = COMMISSION_RATE) -> DataFrame:
     """Orders of any status, and revenue, mean order value and commission, for each date that has orders."""
-    days = orders.groupBy("order_date").agg(
-        F.count("*").alias("orders"),
-        F.count_if(is_completed()).alias("completed"),
-        total(F.when(is_completed(), F.col("total_amount"))).alias("revenue"),
+    days = (
+        orders.withColumn("earned", F.when(is_completed(), F.col("total_amount")))
+        .groupBy("order_date")
+        .agg(F.count("*").alias("orders"), F.count("earned").alias("completed"), total("earned").alias("revenue"))
     )
     return days.select(
         "order_date",
@@ -64,7 +64,7 @@ def corrected_seller_days(orders: DataFrame, withdrawn: DataFrame, added: DataFr
     return (
         union_all(signed)
         .groupBy("seller_id", "order_date")
-        .agg(F.sum("sign").alias("total_orders"), total(F.expr("sign * total_amount")).alias("revenue"))
+        .agg(F.sum("sign").alias("total_orders"), total("sign * total_amount").alias("revenue"))
         .where("total_orders > 0")
     )
 

@@ -123,5 +123,5 @@ def history_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def _with_stored_orders(data: InputFolder) -> Warehouse:
     warehouse = Warehouse.scratch(data.spark)
-    warehouse.import_rows(schemas.ORDERS, data.orders, checked=True)
+    warehouse.import_rows(schemas.ORDERS, data.orders, unique=True)
     return warehouse

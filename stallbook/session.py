@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot seller, product or customer even where the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where each partition of a dimension proves small, hash it, and don't sort the orders that it is joined to.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches are kept per day or per category and month; the default of 128 groups would force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A Gold run compiles more than the default of 100 stages, and would evict those that its loops reuse.

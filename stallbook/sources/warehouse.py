@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -25,6 +26,9 @@ from stallbook.sources.schemas import Table
 
 log = logging.getLogger(__name__)
 
+# Partitions are given by their values, which are usually dates.
+Partitions = Collection[object]
+
 ROWS_PER_FILE = 2_000_000
 SMALL_PARTITION_ROWS = 50_000
 
@@ -35,7 +39,7 @@ _CURRENT = "current"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one root folder. Partitions are named by their values, usually dates."""
+    """The tables under one root folder."""
 
     spark: SparkSession
     root: str
@@ -78,7 +82,7 @@ class Warehouse:
                 raise ConstraintViolation(f"{table} is declared differently in {path}")
         return created
 
-    def read(self, table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The rows of a table. With `partitions`, no other folder is even listed."""
         if not self.exists(table):
             raise NoData(f"{self.root} has no table {table}")
@@ -90,64 +94,72 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
         return reader.parquet(*folders).selectExpr(*table.names)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> int:
+    def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None, unique: bool = False) -> int:
         """Make `rows` the content of the given partitions, or of the whole table, and return their number.
 
         A given partition that gets no rows loses its old ones. Partitions that aren't given stay untouched.
+        Rows that are `unique` by construction, as after grouping by the key, are spared the shuffle that checks it.
         """
-        return self._publish(table, materialize(conform(rows, table)), partitions, checked=False)
+        return self._publish(table, materialize(conform(rows, table)), partitions, unique)
 
     def replace_each(
-        self, queries: Mapping[Table, Callable[[], DataFrame]], partitions: Sequence[object] | None = None
+        self,
+        queries: Mapping[Table, Callable[[], DataFrame]],
+        partitions: Partitions | None = None,
+        unique: bool = False,
     ) -> None:
         """Build and `replace` several tables side by side."""
 
         def build(table: Table) -> None:
-            self.replace(table, queries[table](), partitions)
+            self.replace(table, queries[table](), partitions, unique)
 
         concurrently(self.spark, *(partial(build, table) for table in queries))
 
-    def import_rows(self, table: Table, rows: DataFrame, checked: bool = False) -> int:
-        """Replace the whole table by rows that come straight from files, and so need no checkpoint.
-
-        Rows that are `checked` already, such as a copy of a stored table, are only counted.
-        """
+    def import_rows(self, table: Table, rows: DataFrame, unique: bool = False) -> int:
+        """`replace` the whole table by rows that come straight from files, and so need no checkpoint."""
         self.prepare(table)
-        return self._publish(table, conform(rows, table), None, checked)
+        return self._publish(table, conform(rows, table), None, unique)
 
     def merge(
         self,
         table: Table,
         rows: DataFrame,
-        partitions: Iterable[object],
+        partitions: Partitions,
         outdated: DataFrame | None = None,
-        cleared: Iterable[object] = (),
+        cleared: Partitions = (),
     ) -> None:
         """Add `rows` to the given partitions, in place of the stored rows that have a key of `outdated`.
 
-        `outdated` defaults to `rows` and must cover their keys. The partitions in `cleared` lose all their
-        stored rows. Unlike a derived table, the result can't be rebuilt once a folder is half swapped, so it
-        is first written to a journal, from which `prepare` can finish the job.
+        `outdated` defaults to `rows` and must cover their keys. The partitions in `cleared` lose all their stored
+        rows. Unlike a derived table, the result can't be rebuilt once a folder is half swapped, so it is first
+        written to a journal, from which `prepare` can finish the job.
         """
-        cleared = set(cleared)
-        affected = sorted(str(value) for value in {*partitions, *cleared})
+        affected = _names(partitions) | _names(cleared)
         if not affected:
             return
         keys = (rows if outdated is None else outdated).select(*table.key)
-        kept = self.read(table, set(affected) - set(map(str, cleared))).join(keys, list(table.key), "left_anti")
+        kept = self.read(table, affected - _names(cleared)).join(keys, list(table.key), "left_anti")
+        added = conform(rows, table)
         with files.work_folder(self.spark, f"{self.path(table)}/_journal") as entry:
-            kept.unionByName(conform(rows, table)).write.parquet(f"{entry}/rows")
+            concurrently(
+                self.spark,
+                lambda: _audit(table, added, unique=False),
+                lambda: kept.unionByName(added).write.parquet(f"{entry}/rows"),
+            )
             merged = self.spark.read.schema(table.schema).parquet(f"{entry}/rows")
-            sizes = _sizes_of(table, affected, _audit(table, merged))
+            sizes = _sizes_of(table, affected, _audit(table, merged, unique=True))
             files.create_text(self.spark, f"{entry}/sizes.json", json.dumps(sizes))
             self._overwrite(table, merged, sizes)
 
     def _open_merges(self, table: Table) -> list[str]:
         """The journal entries that are complete, so that their swap may have begun, and not marked as finished."""
+
+        def is_open(entry: str) -> bool:
+            content = files.list_names(self.spark, entry)
+            return "rows" in content and "sizes.json" in content and "finished" not in content
+
         journal = f"{self.path(table)}/_journal"
-        entries = (f"{journal}/{name}" for name in files.list_names(self.spark, journal))
-        markers = {"rows", "sizes.json", "finished"}
-        return [entry for entry in entries if markers - set(files.list_names(self.spark, entry)) == {"finished"}]
+        return list(filter(is_open, (f"{journal}/{name}" for name in files.list_names(self.spark, journal))))
 
     def _finish_merges(self, table: Table) -> None:
         for entry in self._open_merges(table):
@@ -158,8 +170,8 @@ class Warehouse:
                 self._overwrite(table, merged, sizes)
             files.create_text(self.spark, f"{entry}/finished", "")
 
-    def _publish(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None, checked: bool) -> int:
-        sizes = _count(table, rows) if checked else _audit(table, rows)
+    def _publish(self, table: Table, rows: DataFrame, partitions: Partitions | None, unique: bool) -> int:
+        sizes = _audit(table, rows, unique)
         if partitions is None:
             folders = (name.partition("=") for name in files.list_names(self.spark, self.path(table)))
             partitions = [*sizes, *(value for column, _, value in folders if column == _partition_column(table))]
@@ -172,12 +184,12 @@ class Warehouse:
             writer = _into_files(table, _with_partition(table, rows), sizes).write.partitionBy(column)
             writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path(table))
         # A dynamic overwrite skips the partitions that get no rows, so these are written empty.
-        for folder in self._stored_folders(table, (value for value, size in sizes.items() if size == 0)):
+        for folder in self._stored_folders(table, [value for value, size in sizes.items() if size == 0]):
             rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
         log.info("%s: stored %d rows in %d partition(s)", table, sum(sizes.values()), len(sizes))
 
-    def _stored_folders(self, table: Table, partitions: Iterable[object]) -> list[str]:
-        folders = (f"{self.path(table)}/{_partition_column(table)}={value}" for value in partitions)
+    def _stored_folders(self, table: Table, partitions: Partitions) -> list[str]:
+        folders = (f"{self.path(table)}/{_partition_column(table)}={name}" for name in _names(partitions))
         return sorted(folder for folder in folders if files.exists(self.spark, folder))
 
 
@@ -194,21 +206,26 @@ def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     return rows if table.partition_by else rows.withColumn(_SINGLE_PARTITION, F.lit(_CURRENT))
 
 
-def _count(table: Table, rows: DataFrame) -> dict[str, int]:
-    """The number of rows in each partition that has any."""
-    counts = _with_partition(table, rows).groupBy(_partition_column(table)).count()
-    return {str(partition): size for partition, size in fetch(counts)}
+def _names(partitions: Partitions) -> set[str]:
+    """The partitions as they appear in folder names. A value that could name any other path is refused."""
+    names = set(map(str, partitions))
+    for name in names:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+            raise ValueError(f"a partition's name may hold letters, digits, '_' and '-', unlike {name!r}")
+    return names
 
 
-def _audit(table: Table, rows: DataFrame) -> dict[str, int]:
-    """`_count`, in a pass that also checks the table's key and rules."""
+def _audit(table: Table, rows: DataFrame, unique: bool) -> dict[str, int]:
+    """Count the rows of each partition, in a pass that checks the table's rules and, unless `unique`, its key."""
     first_broken = " ".join(f"WHEN NOT ({rule}) THEN {index}" for index, rule in enumerate(table.rules))
-    per_key = rows.groupBy(*table.key).agg(
-        F.count("*").alias("copies"),
-        F.expr(f"min(CASE {first_broken} END)").alias("broken"),
-        (F.min(table.partition_by) if table.partition_by else F.lit(_CURRENT)).alias("partition"),
+    checked = _with_partition(table, rows).selectExpr(
+        *table.key, f"{_partition_column(table)} AS part", "1 AS copies", f"CASE {first_broken} END AS broken"
     )
-    findings = per_key.groupBy("partition").agg(F.sum("copies"), F.max("copies"), F.min("broken"))
+    if not unique:
+        checked = checked.groupBy(*table.key).agg(
+            F.min("part").alias("part"), F.count("*").alias("copies"), F.min("broken").alias("broken")
+        )
+    findings = checked.groupBy("part").agg(F.sum("copies"), F.max("copies"), F.min("broken"))
 
     sizes = {}
     for partition, size, most_copies, broken in fetch(findings):
@@ -220,9 +237,9 @@ def _audit(table: Table, rows: DataFrame) -> dict[str, int]:
     return sizes
 
 
-def _sizes_of(table: Table, partitions: Iterable[object], counted: dict[str, int]) -> dict[str, int]:
+def _sizes_of(table: Table, partitions: Partitions, counted: dict[str, int]) -> dict[str, int]:
     """The new size of each partition that is being replaced. No other partition may get rows."""
-    sizes = {str(partition): counted.get(str(partition), 0) for partition in partitions}
+    sizes = {name: counted.get(name, 0) for name in _names(partitions)}
     if strays := sorted(counted.keys() - sizes.keys()):
         raise ConstraintViolation(f"{table}: there are rows for {strays[0]}, which is not being replaced")
     return sizes

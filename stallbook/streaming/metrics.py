@@ -62,7 +62,7 @@ def start_customer_metrics(
             F.sum("quantity").alias("total_quantity"),
             F.count("order_date").alias("purchase_frequency"),
             F.count("product_id").alias("unique_products"),
-            unrounded_mean(F.sum("total_amount"), F.count("order_date")).alias("avg_order_value"),
+            unrounded_mean(total("total_amount"), F.count("order_date")).alias("avg_order_value"),
             F.min("order_date").alias("first_purchase_date"),
             F.max("order_date").alias("last_purchase_date"),
         )

@@ -73,7 +73,7 @@ def start_daily_revenue(
     def store(changed: DataFrame) -> None:
         dates = _dates_held(changed)
         warehouse.merge(FEED_ORDERS, changed, dates)
-        warehouse.replace(DAILY_REVENUE, revenue_by_day(warehouse.read(FEED_ORDERS, dates)), dates)
+        warehouse.replace(DAILY_REVENUE, revenue_by_day(warehouse.read(FEED_ORDERS, dates)), dates, unique=True)
 
     return [start_sink(_current_versions(raw_orders, run_date), warehouse, DAILY_REVENUE.name, store, interval)]
 

@@ -76,3 +76,9 @@ def test_a_dataset_is_written_as_parquet(spark, shop, tmp_path):
     output = str(tmp_path / "out")
     assert cli.main(["dataset", "daily_revenue", "--input", str(shop), "--output", output], spark) == 0
     assert_rows(spark.read.parquet(output), Tables(shop).stated("daily_revenue"))
+
+
+def test_a_reversed_range_is_a_usage_error(run, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"gold-range --start {day(2)} --end {day(1)}")
+    assert "after the end date" in capsys.readouterr().err

@@ -83,9 +83,17 @@ def test_rows_that_break_the_declaration_are_not_published(filled, rows, table):
     for message, content in broken.items():
         with pytest.raises(ConstraintViolation, match=message):
             filled.replace(table, content)
+        with pytest.raises(ConstraintViolation, match=message):
+            filled.merge(BY_DATE, content, [day(1), day(2)])
     assert ids(filled, table) == "abcd"
 
 
+def test_a_partition_cannot_name_a_folder_outside_its_table(filled, rows):
+    with pytest.raises(ValueError, match="name"):
+        filled.replace(BY_DATE, rows(), [f"{day(1)}/../../{WHOLE.name}"])
+    assert ids(filled, WHOLE) == "abcd"
+
+
 def test_rows_outside_the_named_dates_are_refused(filled, rows):
     with pytest.raises(ConstraintViolation, match="not being replaced"):
         filled.replace(BY_DATE, rows(("e", 2)), [day(1)])
