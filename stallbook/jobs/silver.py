@@ -13,13 +13,19 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.errors import LoadRefused, NoData
 from stallbook.functions.dates import dates_between, on_dates
 from stallbook.operators import quality, reconciliation
-from stallbook.operators.cleaning import clean_dimensions, clean_orders, known_members, mark_unknown_members
+from stallbook.operators.cleaning import (
+    clean_dimensions,
+    clean_members,
+    clean_orders,
+    known_members,
+    mark_unknown_members,
+)
 from stallbook.operators.frames import union_all
 from stallbook.runtime import concurrently, distinct_values, fetch, materialize
 from stallbook.sources import documents as bronze_documents
@@ -105,7 +111,8 @@ def upsert_orders(warehouse: Warehouse, batches: DataFrame, cleared: Sequence[da
     the orders that were stored, or that came in a batch before its own.
     """
     warehouse.prepare(ORDERS)
-    changes = reconciliation.compare_with_stored(reconciliation.latest_versions(batches), warehouse.read(ORDERS))
+    stored = warehouse.read(ORDERS).where(~on_dates("order_date", cleared))
+    changes = reconciliation.compare_with_stored(reconciliation.latest_versions(batches), stored)
     moves = changes.where("action != 'unchanged'").selectExpr("explode(array(order_date, stored.order_date)) AS day")
     affected = {*distinct_values(moves, "day"), *cleared}
     swept_away = on_dates("order_date", cleared) & F.expr("batch_date < order_date")
@@ -117,7 +124,7 @@ def upsert_orders(warehouse: Warehouse, batches: DataFrame, cleared: Sequence[da
 def refresh_dimensions(warehouse: Warehouse, feed: Entities) -> DataFrame:
     """Replace the dimensions by the feed's cleaned master lists, and return what that changed."""
     warehouse.prepare(*DIMENSIONS)
-    new = _checkpointed_dimensions(warehouse, feed)
+    new = _checkpointed(warehouse.spark, clean_dimensions(feed))
     old = {dimension.name: warehouse.read(dimension) for dimension in DIMENSIONS}
     changes = materialize(reconciliation.dimension_changes(old, new))
     concurrently(warehouse.spark, *(partial(warehouse.replace, table, new[table.name]) for table in DIMENSIONS))
@@ -137,20 +144,20 @@ def _load(
     warehouse: Warehouse, feed: Entities, wanted: list[date], delivered: list[date], run_date: date, strict: bool
 ) -> LoadReport:
     warehouse.prepare(*SILVER_TABLES)
-    dimensions = _checkpointed_dimensions(warehouse, feed)
+    members = _checkpointed(warehouse.spark, known_members(feed))
     if strict:
-        _enforce_guards(feed["orders"], dimensions, run_date)
-    orders = materialize(mark_unknown_members(clean_orders(feed["orders"], run_date), dimensions))
+        _enforce_guards(feed["orders"], members, run_date)
+    orders = materialize(mark_unknown_members(clean_orders(feed["orders"], run_date), members))
     loadable = orders.where("unknown IS NULL").drop("unknown")
     loaded = distinct_values(loadable, "batch_date")
 
     def replace_dimension(table: Table) -> None:
-        members = dimensions[table.name]
-        if "batch_date" in members.columns:
-            members = members.where(F.col("batch_date") == loaded[-1])
-        warehouse.replace(table, members)
+        sent = feed[table.name]
+        if "batch_date" in sent.columns:
+            sent = sent.where(F.col("batch_date") == loaded[-1])
+        warehouse.replace(table, clean_members(sent, table), unique=True)
 
-    steps = [partial(_count_records, feed, {"orders": orders, **dimensions})]
+    steps = [partial(_count_records, feed, {"orders": orders, **members})]
     if loaded:
         steps.append(partial(upsert_orders, warehouse, loadable, cleared=loaded))
         steps += [partial(replace_dimension, table) for table in DIMENSIONS]
@@ -176,9 +183,8 @@ def _load(
     return report
 
 
-def _checkpointed_dimensions(warehouse: Warehouse, feed: Entities) -> Entities:
-    cleaned = clean_dimensions(feed)
-    return dict(zip(cleaned, concurrently(warehouse.spark, *(partial(materialize, f) for f in cleaned.values()))))
+def _checkpointed(spark: SparkSession, frames: Entities) -> Entities:
+    return dict(zip(frames, concurrently(spark, *(partial(materialize, rows) for rows in frames.values()))))
 
 
 def _enforce_guards(raw_orders: DataFrame, dimensions: Entities, run_date: date) -> None:

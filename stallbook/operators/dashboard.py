@@ -56,7 +56,7 @@ class Selection:
         if self.end is not None:
             orders = orders.where(F.col("order_date") <= self.end)
         if self.category is not None:
-            orders = orders.join(products.where(F.col("category") == self.category), "product_id", "left_semi")
+            orders = with_category(orders, products).where(F.col("category") == self.category)
         if self.seller_id is not None:
             orders = orders.where(F.col("seller_id") == self.seller_id)
         return orders

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, exact_mean, total, unrounded_mean
-from stallbook.operators.customers import flag_high_value, most_frequent_country
+from stallbook.operators.customers import customer_countries, flag_high_value, most_frequent_country
 from stallbook.operators.frames import attach
 from stallbook.operators.outliers import customer_outliers
 from stallbook.runtime import materialize
@@ -15,23 +15,24 @@ from stallbook.sources.schemas import INVOICE_CUSTOMERS
 DAYS_PER_MONTH = 365.25 / 12
 
 
-def orders_as_lines(orders: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Stored orders as invoices of one line each. The price is the amount per unit, the country the seller's."""
-    return orders.join(sellers.select("seller_id", "country"), "seller_id", "left").select(
+def order_customers(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """`invoice_customers` for stored orders, each an invoice of one line whose price is the amount per unit."""
+    lines = orders.select(
         F.col("order_id").alias("invoice"),
         F.col("product_id").alias("stock_code"),
         "quantity",
         F.col("order_date").alias("invoice_date"),
         exact_mean("total_amount", "quantity").cast(AMOUNT).alias("price"),
         "customer_id",
-        "country",
         F.col("total_amount").alias("transaction_amount"),
     )
+    return invoice_customers(lines, customer_countries(orders, sellers))
 
 
-def invoice_customers(lines: DataFrame) -> DataFrame:
-    """One wide row per customer. `tenure` and `recency` count days up to the latest line of anyone.
+def invoice_customers(lines: DataFrame, countries: DataFrame | None = None) -> DataFrame:
+    """One wide row per customer, with the country on most of their lines unless `countries` are given.
 
+    `tenure` and `recency` count the days from their first and last line to the latest line of anyone.
     `avg_product_price` is the mean unit price of the customer's lines. `purchase_frequency_per_month` spreads
     the invoices over the tenure, but over no less than a month, so that a newcomer's rate stays finite.
     """
@@ -46,7 +47,8 @@ def invoice_customers(lines: DataFrame) -> DataFrame:
     )
     # A second distinct count in the same aggregate would make Spark triple every line before shuffling it.
     variety = lines.groupBy("customer_id").agg(F.count_distinct("stock_code").alias("unique_products"))
-    countries = most_frequent_country(lines, ["customer_id"])
+    if countries is None:
+        countries = most_frequent_country(lines, ["customer_id"])
     totals = materialize(bought.join(variety, "customer_id").join(countries, "customer_id", "left"))
     wide = attach(totals, totals.agg(F.max("last_purchase_date").alias("as_of"))).selectExpr(
         "*",

@@ -18,7 +18,9 @@ COMMISSION_RATE = Decimal("0.10")
 
 
 def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the product's `category`, null if the product has left the dimension."""
+    """Add the product's `category` unless the rows have it; null if the product has left the dimension."""
+    if "category" in rows.columns:
+        return rows
     return rows.join(products.select("product_id", "category"), "product_id", "left")
 
 

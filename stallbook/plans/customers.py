@@ -44,12 +44,12 @@ def customer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_anomalies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those outliers against estimated quartiles."""
+    """The customers with unusually high spend or average order value, against estimated quartiles."""
     return outliers.approximate_customer_outliers(_metrics(spark, data_dir))
 
 
 def customer_anomalies_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those outliers, and the ones they mask, found by repeating the rule on the remaining customers."""
+    """The outlying customers, and the ones they mask, found by repeating the quartile rule on the rest."""
     return outliers.repeated_customer_outliers(_metrics(spark, data_dir))
 
 
@@ -88,9 +88,9 @@ def invoice_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That wide table for the stored orders: it adds purchase dates, unit price and monthly rate to a profile."""
+    """The wide customer table of the stored orders, with purchase dates, unit price and monthly rate."""
     data = InputFolder(spark, data_dir)
-    return invoices.invoice_customers(invoices.orders_as_lines(data.orders, data.sellers))
+    return invoices.order_customers(data.orders, data.sellers)
 
 
 def invoice_customer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

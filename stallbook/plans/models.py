@@ -34,7 +34,7 @@ def spend_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_model_qq(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points and the quartile line of the normal QQ plot of those standardised residuals."""
+    """The points and the quartile line of the normal QQ plot of the spend model's standardised residuals."""
     return linear.qq_points(spend_model_residuals(spark, data_dir))
 
 

@@ -80,13 +80,13 @@ def amount_quantity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_quantity_regression_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That line as it stood on every date, fitted to the completed orders up to it."""
+    """The line of amount on quantity as it stood on every date, fitted to the completed orders up to it."""
     lines = order_statistics.fit_lines_to_date(_sums(spark, data_dir, "order_date"))
     return lines.select("analysis_date", "n_obs", "intercept", "slope", "slope_std_error", "r_squared")
 
 
 def amount_quantity_regression_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That line for each seller, to six decimals, with the p-value of its slope."""
+    """The line of amount on quantity for each seller, to six decimals, with the p-value of its slope."""
     lines = order_statistics.fit_lines(_sums(spark, data_dir, "seller_id"), by=["seller_id"])
     numbers = (F.round(name, 6).alias(name) for name in ("intercept", "slope", "r_squared", "p_value"))
     return lines.withColumnRenamed("slope_p_value", "p_value").select("seller_id", "n_obs", *numbers)
@@ -98,7 +98,7 @@ def quantity_group_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantity_group_ttest_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That test within each product category and month."""
+    """The test of high against low quantities within each product category and month."""
     sums = order_statistics.quantity_sums(_completed_by_category_month(InputFolder(spark, data_dir)), _CATEGORY_MONTH)
     tests = order_statistics.compare_quantity_halves(sums, by=_CATEGORY_MONTH)
     return _name_month(tests).withColumn("p_value", F.round("p_value", 6))

@@ -110,17 +110,17 @@ def _complete(table, rows):
 
 class _AwkwardShop:
     # The last two sellers sort one way by code point and the other way in UTF-16.
-    SELLERS = ["S00000001", "", "S2", "s2", " S2", "S3", "S4", "S5", "Ａ", "\U0001f600"]
+    SELLERS = ["S00000001", "", "S2", "s2", " S2", "S3", "S4", "S5", "\uff21", "\U0001f600"]
     PRODUCTS = ["P0", "", *(f"P{n}" for n in range(1, 14))]
     CUSTOMERS = ["C0", "", "é", *(f"C{n}" for n in range(1, 220))]
     COUNTRIES = ["NL", "IT", "", "nl", None, "IT", "NL", "IT", "nl", ""]
     CATEGORIES = ["Garden", "garden", "", "Autres", None]
-    STATUSES = ["completed"] * 14 + ["pending", "Completed", "completed ", "", " ANNULÉE\t", "refunded"]
+    STATUSES = ["completed"] * 14 + ["pending", "Completed", "completed ", "", "\u00a0ANNULÉE\t", "refunded"]
     AMOUNTS = ["0", "0.01", "0.10", "0.35", "7", "10", "10", "10", "14.29", "-3.33", "250"]
     DAYS = [24, 25, 26, 27, 29, 30, 31, 32, 33, 34, 35, 44, 45]
     BAD_NUMBERS = [None, "", "two", "-1", "0", "3.7", " 2 ", "NaN", "1,5", "1.2e1", "2.675", "-0.001", "4e13"]
     BAD_DATES = [None, "", "2026-02-30", "05/05/2026", "2062-07-01", "2026-05-04T21:40:00", " 2026-05-04"]
-    NAMES = ["Ada's", "Ada's", " padded\t", " ", "two\nlines", "", " \r\n", None]
+    NAMES = ["Ada's", "Ada's", " padded\t", "\u00a0", "two\nlines", "", " \r\n", None]
 
     def __init__(self, rng):
         self.rng = rng

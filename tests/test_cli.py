@@ -1,9 +1,13 @@
 """The commands, in the order in which a team would adopt them. The shop is made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from stallbook import cli
 from stallbook.jobs import dashboard, gold_customers
+from stallbook.plans.catalogue import DATASETS
 from stallbook.sources import schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.streaming.metrics import INVOICE_MONTHS
@@ -82,3 +86,8 @@ def test_a_reversed_range_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit, match="2"):
         run(f"gold-range --start {day(2)} --end {day(1)}")
     assert "after the end date" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_dataset():
+    listing = (Path(__file__).parents[1] / "docs" / "datasets.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(DATASETS)

@@ -12,7 +12,7 @@ from stallbook.functions import distributions, money, parsing, status
 from stallbook.runtime import local_frame
 from tests import brute_force
 
-NOT_NUMBERS = [None, "", " ", ".", "e5", "1e", "NaN", "Infinity", "12,5", "1d", "1\n", "\t1", "１", "1e999"]
+NOT_NUMBERS = [None, "", " ", ".", "e5", "1e", "NaN", "Infinity", "12,5", "1d", "1\n", "\t1", "\uff11", "1e999"]
 
 
 def evaluate(spark, function, arguments, schema="text string"):
@@ -62,13 +62,13 @@ def test_a_date_must_be_real_and_come_first(spark):
 
 
 def test_only_plain_padding_is_stripped(spark):
-    expected = {" \ta b\r\n": "a b", " a ": " a", "\n": "", None: None}
+    expected = {" \ta b\r\n": "a b", "\u00a0a ": "\u00a0a", "\n": "", None: None}
     assert evaluate(spark, parsing.strip_padding, expected) == expected
 
 
 def test_cancellations_ignore_case_and_padding_but_not_accents(spark):
-    expected = dict.fromkeys([" Cancelled ", "ANNULÉE", "　refunded \n"], "Commandes annulées")
-    expected |= dict.fromkeys(["pending", "", "completed", "cancels", "annulée"], "Commandes validées")
+    expected = dict.fromkeys([" Cancelled ", "ANNULÉE", "\u3000refunded\u00a0\n"], "Commandes annulées")
+    expected |= dict.fromkeys(["pending", "", "completed", "cancels", "annule\u0301e"], "Commandes validées")
     assert evaluate(spark, lambda _: status.status_group("text"), expected) == expected
 
 

@@ -15,8 +15,10 @@ from stallbook.models import evaluation, linear, splits
 from stallbook.models.design import ModelSpec
 from stallbook.models.linear import LinearModel
 from stallbook.models.logistic import LogisticModel
+from stallbook.operators import order_statistics
 from stallbook.runtime import local_frame
 from tests.brute_force import LeastSquares, Logistic
+from tests.samples import frame, order
 from tests.support import assert_rows, rows_of, values_of
 
 SPEC = ModelSpec("trial", "y", ("a", "country", "b"), factor="country")
@@ -57,6 +59,16 @@ def test_a_term_that_repeats_earlier_ones_is_null(spark, model, b):
     assert [term for term, estimate in found.items() if estimate is None] == ["b"]
 
 
+def test_with_one_predictor_the_model_is_the_line_of_the_order_statistics(spark):
+    points = [(1, "9.50"), (2, "4"), (2, "31"), (3, "12.25"), (5, "40"), (8, "33")]
+    orders = frame(spark, "silver_orders", [order(0, 1, amount, quantity=quantity) for quantity, amount in points])
+    line = order_statistics.fit_lines(order_statistics.quantity_sums(orders), by=[]).first()
+    model = LinearModel.fit(orders, ModelSpec("line", "total_amount", ("quantity",)))
+    summary = model.summary().first()
+    assert list(estimates(model).values()) == pytest.approx([line.intercept, line.slope])
+    assert (summary.r_squared, summary.f_p_value) == pytest.approx((line.r_squared, line.slope_p_value))
+
+
 def test_a_large_offset_costs_no_accuracy(spark):
     near = estimates(LinearModel.fit(sample(spark), SPEC))
     far = estimates(LinearModel.fit(sample(spark, a=lambda r: r["a"] + 1e8), SPEC))
@@ -169,8 +181,8 @@ def test_unseen_countries_and_null_predictors_keep_their_row_without_a_score(spa
 def test_the_split_is_exact_and_ignores_row_order(spark, many_tasks, size, in_training):
     rows = sample(spark, size)
     first, second = (
-        values_of(splits.split_customers(frame).where("subset = 'train'"), "customer_id")
-        for frame in (rows, rows.repartition(5, "b"))
+        values_of(splits.split_customers(arranged).where("subset = 'train'"), "customer_id")
+        for arranged in (rows, rows.repartition(5, "b"))
     )
     assert first == second
     assert len(first) == in_training
