@@ -39,7 +39,7 @@ class ModelResults:
         """The results as they are stored. Without a `run_date`, the models must have been fitted by that column."""
 
         def as_stored(first: DataFrame, second: DataFrame) -> DataFrame:
-            rows = first.unionByName(second)
+            rows = first.unionByName(second).coalesce(1)
             columns = {name: F.round(name, MODEL_DECIMALS) for name, kind in rows.dtypes if kind == "double"}
             return rows.withColumns(columns | ({"run_date": F.lit(run_date)} if run_date else {}))
 

@@ -27,9 +27,9 @@ from stallbook.operators.cleaning import (
     mark_unknown_members,
 )
 from stallbook.operators.frames import union_all
-from stallbook.runtime import concurrently, distinct_values, fetch, materialize
-from stallbook.sources import documents as bronze_documents
-from stallbook.sources import landing
+from stallbook.runtime import concurrently, distinct_values, fetch, materialize, shared_folder
+from stallbook.sources import files, landing
+from stallbook.sources.documents import parse_documents, records
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import DIMENSIONS, ORDERS, QUARANTINED_ORDERS, RECORD_FIELDS, SILVER_TABLES, Table
 from stallbook.sources.warehouse import Warehouse
@@ -64,15 +64,15 @@ def load_documents(
     The lists of the last loaded date become the dimensions. Orders dated after `run_date` or without a status
     are dropped; with `strict`, they stop the load before it writes.
     """
+    spark = warehouse.spark
     wanted = dates_between(start, end)
-    in_range = documents.where(F.col("dt").between(start, end))
-    parsed, delivered = concurrently(
-        warehouse.spark,
-        lambda: materialize(bronze_documents.parse_documents(in_range).drop("body")),
-        lambda: distinct_values(in_range, "dt"),
-    )
-    feed = {entity: bronze_documents.records(parsed, entity) for entity in RECORD_FIELDS}
-    return _load(warehouse, feed, wanted, delivered, run_date, strict)
+    parsed = parse_documents(documents.where(F.col("dt").between(start, end))).drop("body")
+    # The JSON is parsed once, into Parquet, from which each later step reads only its own list.
+    with files.work_folder(spark, shared_folder(spark)) as folder:
+        parsed.write.parquet(f"{folder}/documents")
+        lists = spark.read.schema(parsed.schema).parquet(f"{folder}/documents")
+        feed = {entity: records(lists, entity) for entity in RECORD_FIELDS}
+        return _load(warehouse, feed, wanted, distinct_values(lists, "dt"), run_date, strict)
 
 
 def load_landed(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stallbook.errors import ModelWarning, TooManyGroups
 from stallbook.models.algebra import independent_terms, orthogonaliser
+from stallbook.operators.frames import evaluate_once
 from stallbook.operators.order_statistics import INTERCEPT
 from stallbook.runtime import fetch, local_frame
 
@@ -173,34 +174,31 @@ class Design:
             return " + ".join(f"_basis[{line * len(raw) + i}] * {value}" for i, value in enumerate(raw[: line + 1]))
 
         complete = " AND ".join(f"{name} IS NOT NULL" for name in self.spec.numeric)
-        return (
-            self._with_cell(rows)
-            .withColumn("_basis", self.per_cell(bases))
-            .selectExpr(
-                *rows.columns,
-                f"if({complete}, _cell, NULL) AS _cell",
-                *(f"{working(line)} AS {name}" for line, name in enumerate(self.x_columns)),
-                f"-({working(len(raw))}) AS _baseline",
-            )
+        return self.with_cell_array(self._with_cell(rows), "_basis", bases).selectExpr(
+            *rows.columns,
+            f"if({complete}, _cell, NULL) AS _cell",
+            *(f"{working(line)} AS {name}" for line, name in enumerate(self.x_columns)),
+            f"-({working(len(raw))}) AS _baseline",
         )
 
     def usable(self, encoded: DataFrame) -> DataFrame:
         """The encoded rows that a fit can learn from."""
         return encoded.where(f"_cell IS NOT NULL AND {self.spec.target} IS NOT NULL")
 
-    def per_cell(self, arrays: PerFit) -> Column:
-        """The row's own part, flattened, of arrays that have a part for each cell.
+    def with_cell_array(self, encoded: DataFrame, name: str, arrays: PerFit) -> DataFrame:
+        """Add the column `name`: the row's own part, flattened, of arrays that have a part for each cell.
 
         The numbers travel as one constant, so Spark reuses the compiled stage when only they change.
         """
         parts = [part.ravel().tolist() for fit in self.fits for part in arrays[fit]]
-        return F.from_json(F.lit(json.dumps(parts)), "array<array<double>>")[F.col("_cell")]
+        own_part = F.from_json(F.lit(json.dumps(parts)), "array<array<double>>")[F.col("_cell")]
+        return evaluate_once(encoded, ["*"], {name: own_part})
 
     def with_linear_predictor(self, encoded: DataFrame, coefficients: PerFit) -> DataFrame:
         """Add `_eta`, the row's terms times the coefficients of its fit."""
-        weights = self.per_cell({fit: terms.cell_weights(coefficients[fit]) for fit, terms in self.fits.items()})
+        weights = {fit: terms.cell_weights(coefficients[fit]) for fit, terms in self.fits.items()}
         product = " + ".join(f"_weights[{i}] * {x}" for i, x in enumerate(self.x_columns))
-        return encoded.withColumn("_weights", weights).selectExpr("*", f"{product} AS _eta")
+        return self.with_cell_array(encoded, "_weights", weights).selectExpr("*", f"{product} AS _eta")
 
     def with_quadratic_form(self, encoded: DataFrame, name: str, matrices: PerFit) -> DataFrame:
         """Add the column `name`: z'Mz for the row's terms z and the symmetric matrix M of its fit."""
@@ -210,7 +208,7 @@ class Design:
             in_x = np.einsum("cpi,pq,cqj->cij", terms.expansion, matrices[fit], terms.expansion, optimize=True)
             forms[fit] = in_x[:, row, column] * np.where(row == column, 1, 2)
         form = " + ".join(f"_form[{i}] * {product}" for i, product in enumerate(_pairwise_products(self.x_columns)))
-        return encoded.withColumn("_form", self.per_cell(forms)).selectExpr("*", f"{form} AS {name}")
+        return self.with_cell_array(encoded, "_form", forms).selectExpr("*", f"{form} AS {name}")
 
     def sum_cells(self, encoded: DataFrame, weight: str, residual: str, loss: str) -> dict[Hashable, CellSums]:
         """One pass over usable rows, whose weight, residual and loss are the given SQL expressions."""

@@ -124,12 +124,9 @@ class LinearModel:
             fit: np.full((terms.n_cells, 1), np.nan_to_num(solutions[fit].variance) ** 0.5)
             for fit, terms in design.fits.items()
         }
-        measured = evaluate_once(
-            design.with_quadratic_form(predicted, "leverage", inverses),
-            rows.columns,
-            {"fitted": F.col("fitted"), "leverage": F.col("leverage"), "_spread": design.per_cell(spreads)[0]},
-        )
-        return measured.selectExpr(
+        measured = design.with_cell_array(design.with_quadratic_form(predicted, "leverage", inverses), "_s", spreads)
+        results = {"fitted": F.col("fitted"), "leverage": F.col("leverage"), "_spread": F.col("_s")[0]}
+        return evaluate_once(measured, rows.columns, results).selectExpr(
             *rows.columns,
             "fitted",
             f"{design.spec.target} - fitted AS residual",

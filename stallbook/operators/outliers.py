@@ -22,7 +22,7 @@ from stallbook.operators.quantiles import (
     ranked_quantile,
     sorted_quantiles,
 )
-from stallbook.runtime import fetch, local_frame
+from stallbook.runtime import fetch, local_frame, materialize
 
 FENCE_WIDTH = 1.5
 
@@ -71,7 +71,8 @@ def repeated_customer_outliers(
     positions in that checkpoint: it neither sorts nor shuffles the customers, and its plan doesn't grow.
     """
     values = _metric_values(profiles, metrics)
-    ranked = number_rows(values.dropna(subset="metric_value"), ["metric_value", "customer_id"], by=["metric"])
+    numbered = number_rows(values.dropna(subset="metric_value"), ["metric_value", "customer_id"], by=["metric"])
+    ranked = materialize(numbered.select("metric", "metric_value", "position"))
     quartiles = [ranked_quantile("metric_value", "position", "size", p).alias(q) for q, p in OUTER_QUARTILES.items()]
     ceilings = dict.fromkeys(metrics, float("inf"))
     bands = []

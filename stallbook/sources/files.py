@@ -47,7 +47,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 @contextmanager
 def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent`. It is removed if the block succeeds, and left for a restart if not."""
+    """A new folder under `parent`. It is removed if the block succeeds, and kept if the block fails."""
     folder = f"{parent}/{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
