@@ -89,16 +89,26 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A null or empty text has no spans. Repeated rows get the same spans, and `doc_id` may be null or repeated. Other
     columns are kept, except one named `spans`.
     """
-    return _rewritten(docs, bootstrap, "spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    row = F.col("row").withField("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    return _with_spans(docs, bootstrap).select(row.alias("row")).select("row.*")
 
 
-def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), length_column: str | None = None) -> DataFrame:
     """The same rows and columns, with each span of personal data in `text` replaced by its kind, as in "[EMAIL]".
 
-    Spans that overlap become one marker, that of the first. A text without spans, even a null one, stays as it is.
+    Spans that overlap become one marker, that of the first. `length_column` gets the length of a changed text. A row
+    without spans, even with a null text, stays as it is.
     """
-    text, spans = F.col("row.text"), F.col("spans")
-    return _rewritten(docs, bootstrap, "text", F.when(spans.isNull(), text).otherwise(_masked(text, spans)))
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if length_column is None:
+            return row
+        return row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+
+    changed = let(_masked(F.col("row.text"), F.col("spans")), with_text)
+    rows = F.array(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed))
+    return _with_spans(docs, bootstrap).select(F.inline(rows))
 
 
 def learn_patterns(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -143,8 +153,8 @@ def learn_patterns(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -
     return trusted
 
 
-def _rewritten(docs: DataFrame, bootstrap: Bootstrap, name: str, value: Column) -> DataFrame:
-    """Set one column of `docs` to a value made from the whole `row` and its `spans`, which are null if it has none."""
+def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each whole `row` as a struct, and its `spans`, which are null if it has none."""
     mentions = stage(_mentions(docs))
     trusted = learn_patterns(mentions, docs, bootstrap)
     candidates = mentions.where("NOT is_seed").select("*", F.explode("patterns").alias("pattern"))
@@ -155,8 +165,7 @@ def _rewritten(docs: DataFrame, bootstrap: Bootstrap, name: str, value: Column)
         lambda span: F.struct(kinds[span["rank"]], span["start"], span["end"]),
     )
     per_text = lookup_side(found.groupBy("key").agg(spans.cast(_SPANS).alias("spans")), F.size("spans"))
-    keyed = docs.select(_text_key().alias("key"), F.struct("*").alias("row")).join(per_text, "key", "left")
-    return keyed.select(F.col("row").withField(name, value).alias("row")).select("row.*")
+    return docs.select(_text_key().alias("key"), F.struct("*").alias("row")).join(per_text, "key", "left")
 
 
 def _text_key() -> Column:

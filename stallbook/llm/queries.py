@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm import bpe, embedding_dedup, language_model, minhash, mixing, neighbours, pii, substrings
+from stallbook.llm import bpe, embedding_dedup, language_model, minhash, mixing, neighbours, pii, substrings, toxicity
 from stallbook.llm.url_filter import ALLOW, BLOCK, judge_urls
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -21,6 +21,23 @@ URL_RULES = (
     (BLOCK, "com/de/"),
 )
 
+# `url_verdicts` restated for DuckDB, as a scan of all rules.
+URL_VERDICTS_SQL = """
+WITH rules(verdict, rule_host, rule_path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+           ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
+"""
+
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many emails, IP addresses, cards and phones it holds, their digest, and all spans found."""
@@ -41,6 +58,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out(4).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of the bytes that they decode to."""
     codec = load_codec(tokenizer_dir)
@@ -97,6 +125,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the folder's labelled documents, apart from the quarter that is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(4))
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
 def load_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
     """The multilingual vocabulary, from the given folder or the one that TOKENIZER_DIR names."""
     return bpe.BytePairCodec.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
