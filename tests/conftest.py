@@ -7,7 +7,7 @@ from stallbook.plans.catalogue import DATASETS
 from stallbook.session import local_session
 from stallbook.sources.warehouse import Warehouse
 from tests import samples
-from tests.support import Tables
+from tests.support import Tables, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,7 @@ def tables(request, tmp_path_factory):
     """A folder of input tables: one under TEST_DATA_DIR, or the small awkward shop that the tests build."""
     if request.param == "awkward":
         return Tables(samples.write_awkward_shop(tmp_path_factory.mktemp("awkward")))
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return Tables(sample_folder(request.param))
 
 
 @pytest.fixture(scope="session")

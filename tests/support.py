@@ -4,6 +4,7 @@ import math
 import os
 
 import duckdb
+import pytest
 
 from stallbook.plans import sql
 from stallbook.sources.inputs import INPUT_SCHEMAS
@@ -31,6 +32,13 @@ class Tables:
         return self.query(sql.statement(name))
 
 
+def sample_folder(name):
+    """A folder of sample tables under TEST_DATA_DIR. The test is skipped if that isn't set."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def rows_of(frame):
     return [row.asDict() for row in frame.collect()]
 
