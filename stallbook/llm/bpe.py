@@ -183,7 +183,13 @@ def _fold_by_rank(ids: Column, rank_of: _RankOf) -> Column:
         merged = let(pair_ranks, lambda ranks: let(F.array_min(ranks), lambda best: merge(tokens, ranks, best)))
         return F.when(so_far["done"], so_far).otherwise(merged)
 
-    return F.aggregate(ids, state(ids, False), step, lambda final: final["tokens"].cast("array<int>"))
+    # A fold can't stop early, and copies its state even in an idle step. So steps come in bursts of doubling length.
+    def burst(so_far: Column, power: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.pow(2, power).cast("int"))
+        return F.when(so_far["done"], so_far).otherwise(F.aggregate(steps, so_far, step))
+
+    powers = F.sequence(F.lit(0), F.log2(F.size(ids)).cast("int"))
+    return F.aggregate(powers, state(ids, False), burst, lambda final: final["tokens"].cast("array<int>"))
 
 
 def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
