@@ -26,8 +26,8 @@ from stallbook.llm.words import offsets_of, reduce_runs, window_hashes
 _START, _END = 1, 2
 _COUNT_LEVELS = 64
 
-# Held-out tokens are counted in cells of estimates that agree within half an octave, so that the size of a
-# bucket's table is bounded whatever the size of the corpus. A cell packs 7 bits per order above its bucket.
+# Held-out tokens whose estimates agree within half an octave are pooled in a cell, with their count and their mean
+# estimates. That bounds a bucket's table whatever the size of the corpus. A cell has 7 bits per order above its bucket.
 _STEPS_PER_OCTAVE = 2
 _STEP_BITS, _BUCKET_BITS = 7, 9
 _ZERO_STEP = (1 << _STEP_BITS) - 1
@@ -172,29 +172,29 @@ def _estimates(counts: Sequence[np.ndarray], chosen: np.ndarray, tokens: int) ->
 
 def _learn_weights(counted: WordBlocks, order: int, kept_tokens: int, vocabulary: int) -> np.ndarray:
     """A row per bucket: the weight of the uniform distribution, then of each order. Unseen contexts get none."""
+    sums = [f"estimates_{n}" for n in range(1, order + 1)]
 
     def held_out_cells(block: Block) -> dict:
         slots = _Tokens(block)
+        chosen = np.flatnonzero(slots.is_token & slots.has_role("tuning"))
         kept_counts = [np.subtract(*slots.counts(n)) for n in range(1, order + 1)]
-        cells, estimates = _estimates(kept_counts, np.flatnonzero(slots.is_token & slots.has_role("tuning")), kept_tokens)
+        cells, estimates = _estimates(kept_counts, chosen, kept_tokens)
         for index, estimate in enumerate(estimates):
             with np.errstate(divide="ignore"):
                 steps = np.minimum(np.rint(-_STEPS_PER_OCTAVE * np.log2(estimate)), _ZERO_STEP)
             cells |= steps.astype(np.int64) << (_BUCKET_BITS + index * _STEP_BITS)
-        cells, tokens = np.unique(cells, return_counts=True)
-        return {"bucket": cells % (1 << _BUCKET_BITS), "cell": cells, "tokens": tokens}
+        cells, cell_of, tokens = np.unique(cells, return_inverse=True, return_counts=True)
+        pooled = {name: np.bincount(cell_of, estimate) for name, estimate in zip(sums, estimates)}
+        return {"bucket": cells % (1 << _BUCKET_BITS), "cell": cells, "tokens": tokens, **pooled}
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cell")
-        bucket, cells = table["bucket"][0].as_py(), table["cell"].to_numpy()
-        steps = cells >> (_BUCKET_BITS + _STEP_BITS * np.arange(bucket // _COUNT_LEVELS))[:, None] & _ZERO_STEP
-        estimates = np.where(steps == _ZERO_STEP, 0, np.exp2(-steps / _STEPS_PER_OCTAVE))
-        uniform = np.full(len(cells), 1 / (vocabulary + 1))
-        fitted = mixture_weights(np.vstack([uniform, estimates]), table["tokens"].to_numpy())
+        bucket, tokens = table["bucket"][0].as_py(), table["tokens"].to_numpy()
+        means = [table[name].to_numpy() / tokens for name in sums[: bucket // _COUNT_LEVELS]]
+        fitted = mixture_weights(np.array([np.full(len(tokens), 1 / (vocabulary + 1)), *means]), tokens)
         return pa.table({"bucket": [bucket], "weights": [fitted]})
 
-    cells = counted.map(held_out_cells, "bucket long, cell long, tokens long")
-    summed = cells.groupBy("bucket", "cell").agg(F.sum("tokens").alias("tokens"))
+    cells = counted.map(held_out_cells, "bucket long, cell long, tokens long, " + " double, ".join(sums) + " double")
+    summed = cells.groupBy("bucket", "cell").agg(*(F.sum(name).alias(name) for name in ("tokens", *sums)))
     learned = dict(summed.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>").collect())
 
     weights = np.zeros(((order + 1) * _COUNT_LEVELS, order + 1))
