@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,8 @@ class BytePairCodec:
 
             return F.transform("docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), ids(doc).alias("ids")))
 
-        blocks = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").mapInArrow(split, _BLOCK)
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
+        blocks = texts.mapInArrow(split, _BLOCK)
         return blocks.select(F.inline(let(self._encode_words(F.col("words")), assemble)).alias("doc_id", "ids"))
 
     def decode(self, ids: Column) -> Column:
@@ -79,28 +81,37 @@ class BytePairCodec:
         return concatenate(ids, sorted(self._ranks, key=self._ranks.get))
 
     def _encode_words(self, words: Column) -> Column:
+        merges = self._merges()
         # Spark searches a map from end to end, so the rank map is an array of tiny maps, picked by a hash of the pair.
         slots = 1 << len(self._ranks).bit_length()
         stride = int(slots * 0.618) | 1 | slots
         maps: list[dict[int, int]] = [{} for _ in range(slots)]
-        for (left, right), rank in self._merges().items():
+        for (left, right), rank in merges.items():
             key = left * stride + right
             maps[key % slots][key] = rank
         rank_map = _literal([entries or None for entries in maps], "array<map<string, long>>")
-        byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<long>")
+
+        # Half of all look-ups are for two single bytes, so their parts are tabulated, by signed byte and successor.
+        byte_ids = [self._ranks[byte.to_bytes(1, "big", signed=True)] for byte in range(-128, 128)]
+        pairs = ((left, right) for left in byte_ids for right in (*byte_ids, _NO_TOKEN))
+        byte_parts = _literal([merges.get(pair, _NO_TOKEN) << _ID_BITS | pair[0] for pair in pairs], "array<long>")
 
         def encode_all(ranks: Column) -> Column:
             def rank_of(left: Column, right: Column) -> Column:
                 key = left * stride + right
                 return F.coalesce(ranks[key.bitwiseAND(slots - 1).cast("int")][key], F.lit(_NO_TOKEN))
 
-            def fold(ids: Column) -> Column:
-                is_short = F.size(ids) <= _LONG_WORD_BYTES
-                return F.when(is_short, _fold_by_pair(ids, rank_of)).otherwise(_fold_by_rank(ids, rank_of))
+            def fold(parts: Column) -> Column:
+                is_short = F.size(parts) <= _LONG_WORD_BYTES
+                return F.when(is_short, _fold_by_pair(parts, rank_of)).otherwise(_fold_by_rank(parts, rank_of))
 
-            return F.transform(
-                words, lambda word: let(F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(255)]), fold)
-            )
+            def parts_of(word: Column) -> Column:
+                def part(byte: Column, at: Column) -> Column:
+                    return byte_parts[byte * 257 + F.coalesce(F.get(word, at + 1), F.lit(128)) + 128 * 258]
+
+                return F.transform(word, part)
+
+            return F.transform(words, lambda word: let(parts_of(word), fold))
 
         return let(rank_map.cast("array<map<long, long>>"), encode_all)
 
@@ -118,34 +129,38 @@ def concatenate(indexes: Column, pieces: list[bytes]) -> Column:
     return F.array_join(F.transform(indexes, lambda index: table[index]), "").cast("binary")
 
 
-def _fold_by_pair(ids: Column, rank_of: _RankOf) -> Column:
-    """Merge the best pair in each step, and look up only the two pairs that this creates."""
-    edge = F.lit(_NO_TOKEN).cast("long")
-    padding = F.array(F.shiftleft(edge, _ID_BITS).bitwiseOR(edge))
+def _token_of(part: Column) -> Column:
+    return part.bitwiseAND(_NO_TOKEN)
+
+
+def _fold_by_pair(byte_parts: Column, rank_of: _RankOf) -> Column:
+    """Merge the best pair in each step, and look up only the two pairs that this creates.
+
+    Inside a lambda, `array_position` and `concat` cost several times as much as the forms used here.
+    """
+    unmergeable = _NO_TOKEN << _ID_BITS
+    edge = F.array(F.lit(unmergeable | _NO_TOKEN))
 
     def part(token: Column, following: Column) -> Column:
         return F.shiftleft(rank_of(token, following), _ID_BITS).bitwiseOR(token)
 
-    def token_of(packed: Column) -> Column:
-        return packed.bitwiseAND(_NO_TOKEN)
-
     def step(parts: Column, _: Column) -> Column:
         def merge(at: Column) -> Column:
-            merged = F.shiftright(F.element_at(parts, at), _ID_BITS)
-            changed = F.array(part(token_of(parts[at - 2]), merged), part(merged, token_of(parts[at + 1])))
-            spliced = F.concat(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, F.size(parts)))
-            return F.when(merged == _NO_TOKEN, parts).otherwise(spliced)
+            merged = F.shiftright(parts[at], _ID_BITS)
+            changed = F.array(part(_token_of(parts[at - 1]), merged), part(merged, _token_of(parts[at + 2])))
+            return F.flatten(F.array(F.slice(parts, 1, at - 1), changed, F.slice(parts, at + 3, _LONG_WORD_BYTES)))
 
-        return let(F.array_position(parts, F.array_min(parts)).cast("int"), merge)
+        ranked_places = F.transform(parts, lambda packed, at: packed.bitwiseAND(unmergeable).bitwiseOR(at))
+        shorter = let(_token_of(F.array_min(ranked_places)).cast("int"), merge)
+        return F.when(F.array_min(parts) < unmergeable, shorter).otherwise(parts)
 
-    def unpadded(parts: Column) -> Column:
-        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda packed: token_of(packed).cast("int"))
+    def tokens(parts: Column) -> Column:
+        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda packed: _token_of(packed).cast("int"))
 
-    start = F.zip_with(ids, F.concat(F.slice(ids, 2, F.size(ids)), F.array(edge)), part)
-    return F.aggregate(ids, F.concat(padding, start, padding), step, unpadded)
+    return F.aggregate(byte_parts, F.flatten(F.array(edge, byte_parts, edge)), step, tokens)
 
 
-def _fold_by_rank(ids: Column, rank_of: _RankOf) -> Column:
+def _fold_by_rank(byte_parts: Column, rank_of: _RankOf) -> Column:
     """Merge the best pair wherever it stands in each step, so that a very long word needs few steps.
 
     The result is the same, because a trained merge only ever creates pairs that rank after it.
@@ -188,24 +203,27 @@ def _fold_by_rank(ids: Column, rank_of: _RankOf) -> Column:
         steps = F.sequence(F.lit(1), F.pow(2, power).cast("int"))
         return F.when(so_far["done"], so_far).otherwise(F.aggregate(steps, so_far, step))
 
-    powers = F.sequence(F.lit(0), F.log2(F.size(ids)).cast("int"))
-    return F.aggregate(powers, state(ids, False), burst, lambda final: final["tokens"].cast("array<int>"))
+    powers = F.sequence(F.lit(0), F.log2(F.size(byte_parts)).cast("int"))
+    start = state(F.transform(byte_parts, _token_of), False)
+    return F.aggregate(powers, start, burst, lambda final: final["tokens"].cast("array<int>"))
 
 
 def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     """One row: the bytes of the batch's distinct words, and each document as indexes into them."""
     chunks, first_chunks = _chunks(batch["text"])
     distinct = chunks.dictionary_encode()
+    is_word = pc.utf8_is_alpha(pc.replace_substring_regex(distinct.dictionary, "^ ", "", max_replacements=1))
     find_words = regex.compile(SPLIT_PATTERN).findall
-    index_of: dict[str, int] = {}
-    indexes, ends = [], [0]
-    for chunk in distinct.dictionary.to_numpy(zero_copy_only=False):
-        indexes += [index_of.setdefault(word, len(index_of)) for word in find_words(chunk.decode(errors="replace"))]
-        ends.append(len(indexes))
-    per_chunk = pa.ListArray.from_arrays(ends, pa.array(indexes, pa.int32())).take(distinct.indices)
+    split = [find_words(chunk) for chunk in distinct.dictionary.filter(pc.invert(is_word)).to_pylist()]
+    whole = distinct.dictionary.filter(is_word)
+    singles = pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole)
+    lists = pa.concat_arrays([pa.array(split, singles.type), singles])
+    list_of_chunk = np.argsort(np.argsort(is_word.to_numpy(zero_copy_only=False), kind="stable"))[distinct.indices]
+
+    coded = lists.flatten().dictionary_encode()
+    per_chunk = pa.ListArray.from_arrays(lists.offsets, coded.indices).take(list_of_chunk)
     per_doc = pa.ListArray.from_arrays(per_chunk.offsets.take(first_chunks), per_chunk.values)
-
-    spelled = [word.encode() for word in index_of]
+    spelled = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     words = pa.ListArray.from_arrays(offsets_of(list(map(len, spelled))), np.frombuffer(b"".join(spelled), np.int8))
     docs = pa.StructArray.from_arrays([batch["doc_id"], per_doc], ["doc_id", "words"])
     columns = {"words": words, "docs": docs}
@@ -213,18 +231,21 @@ def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts where a word is sure to start, so that the slow pattern sees each distinct chunk only once.
+    """Cut the texts where a word is sure to start. Most chunks are then one word, and need no slow pattern.
 
-    That is before any space with a visible ASCII character beside it. Also returns each text's first chunk.
+    That is before a space with a visible ASCII character beside it, and between an ASCII letter and any other ASCII
+    character. Also returns each text's first chunk.
     """
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     bounds = offsets_of(list(map(len, encoded)))
     data = np.frombuffer(b"".join(encoded), np.uint8)
     visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
+    is_cut[1 : len(data)] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     return chunks, np.searchsorted(cuts, bounds)
 
 
