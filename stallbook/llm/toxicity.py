@@ -25,11 +25,12 @@ from stallbook.llm.words import Words, offsets_of, reduce_runs, text_batches
 # A longer word is read through windows of this many characters, which overlap by half.
 _WINDOW = 24
 _SPELLED_OUT = 3
-_STEM = 4
+_STEMS = (3, 4, 5, 7)
 _BATCH_BYTES = 8 << 20
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿…"
 
-# Well-attested insults are also shown to the machine with one of these characters slipped in.
+# Well-attested insults are also shown to the machine with one of these characters slipped in. Their first and last
+# letters alone, which the kernel finds similar too, are shown as harmless.
 _INSERTIONS = "*.-_1x"
 _VOTES_PER_DISGUISE, _MAX_DISGUISES = 4, 8
 
@@ -135,8 +136,9 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Training = Training())
         landmarks = Landmarks(units.strings[np.append(leading, hardest)[: settings.landmarks]], settings.decay)
         common = np.repeat(units.strings[positives], np.minimum(votes // _VOTES_PER_DISGUISE, _MAX_DISGUISES))
         disguised = [_with_insertion(word, random) for word in common]
-        features = landmarks.features([*units.strings[positives], *disguised, *units.strings[negatives]])
-        weights = np.concatenate([votes, np.ones(len(disguised)), -np.maximum(alarms, 1)])
+        scraps = sorted({word[0] + word[-1] for word in common if len(word) > 3})
+        features = landmarks.features([*units.strings[positives], *disguised, *scraps, *units.strings[negatives]])
+        weights = np.concatenate([votes, [1] * len(disguised), [-1] * len(scraps), -np.maximum(alarms, 1)])
         margin = landmarks.function(*linear_svm(features, settings.cost * weights))
         margins = margin(units.strings)
     return ToxicityModel(margin, settings.slope)
@@ -242,9 +244,10 @@ def _first_guess(units: _Units, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarr
         return (log_ratio * precision**2)[groups], precision[groups]
 
     own, precision = surprise(np.arange(len(units.strings)))
-    stems = pc.utf8_slice_codeunits(pa.array(units.strings), 0, _STEM).dictionary_encode().indices.to_numpy()
+    strings = pa.array(units.strings)
+    stems = (pc.utf8_slice_codeunits(strings, 0, length).dictionary_encode().indices.to_numpy() for length in _STEMS)
     proven = np.flatnonzero((own > np.log(len(units.strings))) & (precision > 0.9))
-    return own + surprise(stems)[0], np.repeat(proven, spread[proven])
+    return own + np.max([surprise(groups)[0] for groups in stems], axis=0), np.repeat(proven, spread[proven])
 
 
 def _with_insertion(word: str, random: np.random.Generator) -> str:
