@@ -1,7 +1,10 @@
-"""The few small matrix steps that turn Spark's sums of products into a fit."""
+"""The few small matrix steps that turn Spark's sums of products into a fit. No matrix has a row per level."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
 
 # Rounding leaves noise of up to this share in a sum of squares from which another was subtracted,
@@ -13,45 +16,168 @@ VALUE_NOISE = 1e-24
 _CLEARLY_INDEPENDENT = 1e-7
 
 
-def orthogonaliser(products: np.ndarray, usable: int, typical: np.ndarray) -> np.ndarray:
-    """The unit lower triangular matrix that takes the first `usable` columns out of all later ones.
+@dataclass(frozen=True)
+class Basis:
+    """`matrix` turns a row's raw values, that is 1, the numeric predictors and the target, into working values.
 
-    `products` holds the sums of products of the columns, of which the first is 1. They end up centred on the
-    `typical` row, as a giant row may pull their means away from all the others. The result need not be accurate:
-    any such matrix leaves the fit the same, and it only has to remove the bulk that the columns share.
+    `raw_squares` holds the sums of squares of the raw values.
     """
-    basis, remainder = np.eye(len(products)), products.copy()
-    for column in range(min(usable, int(products[0, 0]))):
-        if remainder[column, column] > _CLEARLY_INDEPENDENT * products[column, column]:
-            later = slice(column + 1, None)
-            shares = remainder[later, column] / remainder[column, column]
-            basis[later] -= np.outer(shares, basis[column])
-            remainder[later] -= np.outer(shares, remainder[column])
-    basis[1:, 0] -= basis[1:] @ typical
-    return basis
 
+    matrix: np.ndarray
+    raw_squares: np.ndarray
+
+    @classmethod
+    def choose(cls, triangle: Sequence[float], damped: Sequence[float], usable: int) -> Basis:
+        """The unit lower triangular matrix that takes the first `usable` columns out of all later ones.
+
+        `triangle` holds the sums of products of the columns. They end up centred on the mean of the `damped` rows, as
+        a giant row may pull their plain means away from all the others. The result need not be accurate: any such
+        matrix leaves the fit the same, and it only has to remove the bulk that the columns share.
+        """
+        products = symmetric(triangle)
+        matrix, remainder = np.eye(len(products)), products.copy()
+        for column in range(min(usable, int(products[0, 0]))):
+            if remainder[column, column] > _CLEARLY_INDEPENDENT * products[column, column]:
+                later = slice(column + 1, None)
+                shares = remainder[later, column] / remainder[column, column]
+                matrix[later] -= np.outer(shares, matrix[column])
+                remainder[later] -= np.outer(shares, remainder[column])
+        if damped[0]:
+            matrix[1:, 0] -= matrix[1:] @ np.divide(damped, damped[0])
+        return cls(matrix, np.diag(products))
 
-def independent_terms(products: np.ndarray, raw_squares: np.ndarray, n_rows: float) -> np.ndarray:
-    """Which terms are no linear combination of earlier ones, by eliminating them in order.
+    @property
+    def baseline(self) -> np.ndarray:
+        """The coefficients of the part of the target that the matrix takes out."""
+        return np.linalg.solve(self.matrix[:-1, :-1].T, -self.matrix[-1, :-1])
 
-    `raw_squares` are the terms' sums of squares before they were orthogonalised.
+
+@dataclass(frozen=True)
+class Sums:
+    """One fit's sums over its rows: of the loss, of weight * x * x' and of residual * x.
+
+    `between` is the part that the cells' own intercepts explain, for the predictors and then the residual.
     """
-    noise = SUM_NOISE * np.diag(products) + VALUE_NOISE * raw_squares
-    remainder = products.copy()
-    independent = np.zeros(len(products), dtype=bool)
-    for term in range(len(products)):
-        own = remainder[term, term]
-        if own > noise[term] and independent.sum() < n_rows:
-            independent[term] = True
-            remainder[term:, term:] -= np.outer(remainder[term:, term], remainder[term, term:]) / own
-    return independent
+
+    rows: int
+    cells: int
+    loss: float
+    products: np.ndarray
+    gradient: np.ndarray
+    between: np.ndarray
+
+    @classmethod
+    def of(
+        cls, rows: int, cells: int, loss: float, products: Sequence, gradient: Sequence, between: Sequence
+    ) -> Sums:
+        """From the upper triangles of the two matrices."""
+        return cls(rows, cells, loss, symmetric(products), np.array(gradient), symmetric(between))
+
+    @classmethod
+    def of_no_rows(cls, width: int) -> Sums:
+        return cls(0, 0, 0.0, np.zeros((width, width)), np.zeros(width), np.zeros((width, width)))
+
+    @property
+    def within(self) -> np.ndarray:
+        """The matrix of the normal equations for the slopes, once every cell's intercept is eliminated."""
+        return self.products[1:, 1:] - self.between[:-1, :-1]
+
+    def newton_step(self, fitted: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """The step of the slopes, the inverse of `within`, and the gain of slopes and intercepts together."""
+        gradient, inverse = self.gradient[1:] - self.between[:-1, -1], invert(self.within, fitted)
+        step = inverse @ gradient
+        return step, inverse, gradient @ step + self.between[-1, -1]
+
+    def independent(self, basis: Basis, leading: int) -> tuple[np.ndarray, np.ndarray | None]:
+        """Which predictors vary within cells apart from earlier ones.
+
+        The `leading` predictors come before the factor. If one of them varies only between cells, a level has to give
+        way to it; the second result is then a combination of predictors that is constant in every cell.
+        """
+        noise = SUM_NOISE * np.diag(self.products) + VALUE_NOISE * basis.raw_squares[:-1]
+        fitted = _independent_terms(self.within, noise[1:], self.rows - self.cells)
+        displaced = np.flatnonzero((_independent_terms(self.products, noise, self.rows)[1:] & ~fitted)[:leading])
+        if self.cells < 2 or not len(displaced):
+            return fitted, None
+        term = displaced[0]
+        combination = -invert(self.within, fitted & (np.arange(len(fitted)) < term)) @ self.within[term]
+        combination[term] = 1
+        return fitted, combination
+
+
+@dataclass(frozen=True)
+class Slopes:
+    """A fit on the working predictors. Their covariance is `inverse` times `variance`.
+
+    The reported coefficients are the intercept and these `values`, plus `offsets`.
+    """
+
+    values: np.ndarray
+    fitted: np.ndarray
+    inverse: np.ndarray
+    variance: float = 1.0
+    offsets: np.ndarray | float = 0.0
+
+    def report(self, basis: Basis, intercept: float, weight: float, mean: Sequence[float]) -> list[tuple]:
+        """(estimate, standard error) of the intercept and the raw predictors; None where a number doesn't exist.
+
+        `intercept`, `weight` and `mean` are those of the base cell.
+        """
+        to_raw = basis.matrix[:-1, :-1].T
+        spread = to_raw @ np.vstack([np.negative(mean), np.eye(len(mean))])
+        variances = np.diag(spread @ self.inverse @ spread.T) + to_raw[:, 0] / max(weight, 1e-300)
+        errors = np.sqrt(np.maximum(variances, 0) * self.variance)
+        estimates = to_raw @ (np.r_[intercept, self.values] + self.offsets)
+        return [
+            (float(estimate) if kept else None, float(error) if kept and np.isfinite(error) else None)
+            for estimate, error, kept in zip(estimates, errors, [True, *self.fitted])
+        ]
+
+
+def least_squares(sums: Sums, basis: Basis, fitted: np.ndarray) -> tuple[Slopes, tuple[int, int, float, float]]:
+    """The slopes; and the numbers of rows and of fitted terms, and the residual and total sums of squares."""
+    corrections, inverse, gain = sums.newton_step(fitted)
+    n_terms = sums.cells + int(fitted.sum())
+    spare = sums.rows - n_terms
+
+    slopes, cell_target = basis.baseline[1:] + corrections, np.r_[basis.baseline[1:], 1]
+    target_sum = cell_target @ np.r_[sums.products[0, 1:], sums.gradient[0]]
+    explained = slopes @ sums.within @ slopes
+    if sums.cells > 1:
+        explained += cell_target @ sums.between @ cell_target - target_sum**2 / sums.rows
+
+    noise = SUM_NOISE * sums.loss + VALUE_NOISE * basis.raw_squares[-1]
+    residual = sums.loss - gain if spare else 0.0
+    residual, explained = (float(part) if part > noise else 0.0 for part in (residual, explained))
+    variance = residual / spare if spare else float("nan")
+    totals = (sums.rows, n_terms, residual, residual + explained)
+    return Slopes(corrections, fitted, inverse, variance, basis.baseline), totals
 
 
 def invert(products: np.ndarray, fitted: np.ndarray) -> np.ndarray:
     """The inverse over the fitted terms, with zeros for the others. Terms are scaled to equal size first."""
     block = np.ix_(fitted, fitted)
-    size = np.sqrt(np.maximum(np.diag(products)[fitted], 1e-300))
+    size = np.sqrt(np.maximum(np.abs(np.diag(products)[fitted]), 1e-150))
     scale = np.outer(size, size)
     inverse = np.zeros_like(products)
     inverse[block] = np.linalg.pinv(products[block] / scale, hermitian=True) / scale
     return inverse
+
+
+def symmetric(triangle: Sequence[float]) -> np.ndarray:
+    """The matrix with the given upper triangle, row by row."""
+    matrix = np.zeros((int(np.sqrt(2 * len(triangle))),) * 2)
+    matrix[np.triu_indices(len(matrix))] = triangle
+    return matrix + np.triu(matrix, 1).T
+
+
+def _independent_terms(products: np.ndarray, noise: np.ndarray, most: int) -> np.ndarray:
+    """Which terms are no linear combination of earlier ones, by eliminating them in order."""
+    remainder = products.copy()
+    independent = np.zeros(len(products), dtype=bool)
+    for term in range(len(products)):
+        own = remainder[term, term]
+        if own > noise[term] and independent.sum() < most:
+            independent[term] = True
+            remainder[term:, term:] -= np.outer(remainder[term:, term], remainder[term, term:]) / own
+    return independent

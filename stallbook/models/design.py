@@ -1,8 +1,9 @@
 """What both regressions share: the terms of a model, and the passes that sum their products over the rows.
 
-A row falls in one *cell*: its fit and its level of the model's factor. Spark sums the products of the numeric
-predictors per cell, so the cost of a row doesn't depend on the number of countries, no indicator column is ever
-built, and many fits (folds, run dates, countries) share each pass. Only those sums leave the cluster.
+A row falls in one *cell*: its fit and its level of the model's factor. Every cell has an intercept of its own, so the
+factor's block of the normal equations is diagonal, and Spark eliminates it cell by cell. Only a system of the numeric
+predictors is solved outside the cluster, and the cells' intercepts follow from it in a DataFrame. So a factor may have
+any number of levels, no indicator column is ever built, and several fits (folds, run dates) share each pass.
 
 One customer with a third of all orders makes spend, frequency and quantity so nearly proportional that plain sums
 of their products lose everyone else. So a first pass finds what the columns share, and later passes work on the
@@ -14,143 +15,80 @@ from __future__ import annotations
 import json
 import warnings
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stallbook.errors import ModelWarning, TooManyGroups
-from stallbook.models.algebra import independent_terms, orthogonaliser
-from stallbook.operators.frames import evaluate_once
+from stallbook.errors import ModelWarning
+from stallbook.models.algebra import Basis, Slopes, Sums
+from stallbook.operators.frames import broadcast_if_small, evaluate_once
 from stallbook.operators.order_statistics import INTERCEPT
-from stallbook.runtime import fetch, local_frame
+from stallbook.runtime import local_frame
 
-# A fit has a term per level and is solved as one dense system.
-MAX_LEVELS = 2_000
+# A level's mean must differ from the base's by this many standard deviations to count as different.
+_LEVEL_NOISE = 1e-6
 
-# One array for each fit, by the fit's value in the column that tells the fits apart.
-PerFit = Mapping[Hashable, np.ndarray]
+# A DataFrame of the cells, and each fit's sums, by the fit's value in the column that tells the fits apart.
+Pass = tuple[DataFrame, dict[Hashable, Sums]]
 
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A target and its predictors in term order. `factor` names the one predictor that is categorical.
-
-    The factor's `levels`, of which the first is the base, are found in the rows unless they are given.
-    """
+    """A target and its predictors in term order. `factor` names the one predictor that is categorical."""
 
     name: str
     target: str
     predictors: tuple[str, ...]
     factor: str | None = None
-    levels: tuple[str, ...] | None = None
 
     @property
     def numeric(self) -> list[str]:
         return [name for name in self.predictors if name != self.factor]
 
-    def without_factor(self) -> ModelSpec:
-        return ModelSpec(self.name, self.target, tuple(self.numeric))
-
+    @property
+    def x_columns(self) -> list[str]:
+        return [f"_x{i}" for i in range(1 + len(self.numeric))]
 
-@dataclass(frozen=True)
-class CellSums:
-    """For each cell of one fit: its rows, and the sums of weight * x * x', of residual * x and of the loss."""
+    @property
+    def leading(self) -> int:
+        """The number of predictors before the factor."""
+        return self.predictors.index(self.factor) if self.factor else len(self.predictors)
 
-    rows: np.ndarray
-    products: np.ndarray
-    gradients: np.ndarray
-    losses: np.ndarray
+    def without_factor(self) -> ModelSpec:
+        return ModelSpec(self.name, self.target, tuple(self.numeric))
 
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms of one fit. `levels` is None if the factor is left out, and empty if no row was usable.
-
-    `basis` turns a row's raw values, that is 1, the numeric predictors and the target, into working values.
-    `raw_squares` holds the sums of squares of the raw values.
-    """
+    """How one fit sees its rows. `base` lists the levels without an intercept of their own; None stands for all."""
 
-    spec: ModelSpec
-    levels: tuple[str, ...] | None
-    basis: np.ndarray
-    raw_squares: np.ndarray
-
-    @property
-    def n_cells(self) -> int:
-        return 1 if self.levels is None else len(self.levels)
-
-    @cached_property
-    def names(self) -> list[str]:
-        names = [INTERCEPT]
-        for predictor in self.spec.predictors:
-            if predictor == self.spec.factor:
-                names += [predictor + level for level in (self.levels or ())[1:]]
-            else:
-                names.append(predictor)
-        return names
-
-    @cached_property
-    def shared(self) -> list[int]:
-        """The positions of the terms that x holds. The others are the indicators of the levels."""
-        return [self.names.index(name) for name in (INTERCEPT, *self.spec.numeric)]
-
-    @cached_property
-    def expansion(self) -> np.ndarray:
-        """For each cell, the matrix that turns a row's x into the values of all terms."""
-        expansion = np.zeros((self.n_cells, len(self.names), len(self.shared)))
-        expansion[:, self.shared, range(len(self.shared))] = 1
-        indicators = (term for term in range(len(self.names)) if term not in self.shared)
-        for cell, term in enumerate(indicators, start=1):
-            expansion[cell, term, 0] = 1
-        return expansion
-
-    def normal_equations(self, sums: CellSums) -> tuple[np.ndarray, np.ndarray]:
-        """The matrix of the terms' weighted products, and the vector of their products with the residual."""
-        matrix = np.einsum("cpi,cij,cqj->pq", self.expansion, sums.products, self.expansion, optimize=True)
-        return matrix, np.einsum("cpi,ci->p", self.expansion, sums.gradients)
-
-    def independent(self, matrix: np.ndarray, n_rows: float) -> np.ndarray:
-        """Which terms stay in the fit, given the matrix of the normal equations."""
-        raw_squares = np.zeros(len(self.names))
-        raw_squares[self.shared] = self.raw_squares[:-1]
-        return independent_terms(matrix, raw_squares, n_rows)
-
-    def cell_weights(self, coefficients: np.ndarray) -> np.ndarray:
-        """For each cell, the weights whose product with a row's x is its linear predictor."""
-        return np.einsum("cpi,p->ci", self.expansion, coefficients)
-
-    def report(self, coefficients: np.ndarray, covariance: np.ndarray, fitted: np.ndarray) -> list[tuple]:
-        """(term, estimate, standard error) for the raw predictors; None where a number doesn't exist."""
-        to_raw = np.eye(len(self.names))
-        to_raw[np.ix_(self.shared, self.shared)] = self.basis[:-1, :-1].T
-        errors = np.sqrt(np.maximum(np.diag(to_raw @ covariance @ to_raw.T), 0))
-        return [
-            (name, float(estimate) if kept else None, float(error) if kept and np.isfinite(error) else None)
-            for name, estimate, error, kept in zip(self.names, to_raw @ coefficients, errors, fitted)
-        ]
+    base: tuple[str, ...] | None
+    basis: Basis
 
 
 class Design:
-    """The terms of one fit per value of the column `by`, or of a single fit, found in one pass over `rows`."""
+    """The terms of a single fit, or of one per value of `by`: a column with a handful of values, such as folds.
+
+    With `like`, the single fit has the terms of that design, even where its own rows lack some of the levels.
+    """
 
-    def __init__(self, rows: DataFrame, spec: ModelSpec, by: str | None = None) -> None:
+    def __init__(self, rows: DataFrame, spec: ModelSpec, by: str | None = None, like: Design | None = None) -> None:
         self.spark = rows.sparkSession
         self.spec = spec
         self.by = by
-        self.x_columns = [f"_x{i}" for i in range(1 + len(spec.numeric))]
-        self._fit = F.expr(by or "0")
-        self._fit_type = rows.schema[by].dataType.simpleString() if by else "int"
-        self._level = F.expr(f"string({spec.factor or 'NULL'})")
+        self._key_type = rows.schema[by].dataType.simpleString() if by else "int"
 
+        levels = broadcast_if_small(raw_sums(self._labelled(rows), spec, ["_key", "_level"]))
         found = defaultdict(list, {} if by else {0: []})
-        for level in fetch(self._sum_levels(rows)):
-            found[level.fit].append(level)
-        self.fits: dict[Hashable, Terms] = {fit: _choose_terms(spec, levels) for fit, levels in found.items()}
+        for part in self._per_fit(levels).collect():
+            found[part["_key"]].append(part)
+        self.fits = {fit: _choose_terms(spec, parts, like and like.fits[fit]) for fit, parts in found.items()}
+        filled = self._with_cell(levels.where("products[0] > 0").withColumn("_fit", self._fit_number()))
+        self._indicators = like._indicators if like else filled.where("_cell != ''").select("_key", "_fit", "_level")
 
     @property
     def key(self) -> list[str]:
@@ -163,110 +101,204 @@ class Design:
         return [*self.key, F.lit(self.spec.name).alias("model_name")]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `_cell`, the `x_columns`, and `_baseline`: the part of the target that the basis takes out.
-
-        `_cell` is null for a row that no fit can take, for a null predictor or a level that wasn't fitted.
-        """
-        raw = ["1D", *self.spec.numeric]
-        bases = {fit: np.tile(terms.basis[:, :-1], (terms.n_cells, 1, 1)) for fit, terms in self.fits.items()}
-
-        def working(line: int) -> str:
-            return " + ".join(f"_basis[{line * len(raw) + i}] * {value}" for i, value in enumerate(raw[: line + 1]))
-
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in self.spec.numeric)
-        return self.with_cell_array(self._with_cell(rows), "_basis", bases).selectExpr(
-            *rows.columns,
-            f"if({complete}, _cell, NULL) AS _cell",
-            *(f"{working(line)} AS {name}" for line, name in enumerate(self.x_columns)),
-            f"-({working(len(raw))}) AS _baseline",
+        """Add `_fit`, which is null if a predictor is, `_level`, and the `working_values`."""
+        is_complete = F.expr(_complete(self.spec.numeric))
+        numbered = self._labelled(rows).withColumn("_fit", F.when(is_complete, self._fit_number()))
+        bases = {fit: terms.basis.matrix[:, :-1] for fit, terms in self.fits.items()}
+        return self.with_fit_array(numbered, "_basis", bases).selectExpr(
+            *rows.columns, "_fit", "_level", *working_values(self.spec)
         )
 
     def usable(self, encoded: DataFrame) -> DataFrame:
         """The encoded rows that a fit can learn from."""
-        return encoded.where(f"_cell IS NOT NULL AND {self.spec.target} IS NOT NULL")
+        return self._with_cell(encoded).where(_complete(["_fit", "_cell", self.spec.target]))
 
-    def with_cell_array(self, encoded: DataFrame, name: str, arrays: PerFit) -> DataFrame:
-        """Add the column `name`: the row's own part, flattened, of arrays that have a part for each cell.
+    def with_fit_array(self, rows: DataFrame, name: str, arrays: Mapping[Hashable, Sequence]) -> DataFrame:
+        """Add the column `name`: the array of the row's fit, flattened.
 
         The numbers travel as one constant, so Spark reuses the compiled stage when only they change.
         """
-        parts = [part.ravel().tolist() for fit in self.fits for part in arrays[fit]]
-        own_part = F.from_json(F.lit(json.dumps(parts)), "array<array<double>>")[F.col("_cell")]
-        return evaluate_once(encoded, ["*"], {name: own_part})
-
-    def with_linear_predictor(self, encoded: DataFrame, coefficients: PerFit) -> DataFrame:
-        """Add `_eta`, the row's terms times the coefficients of its fit."""
-        weights = {fit: terms.cell_weights(coefficients[fit]) for fit, terms in self.fits.items()}
-        product = " + ".join(f"_weights[{i}] * {x}" for i, x in enumerate(self.x_columns))
-        return self.with_cell_array(encoded, "_weights", weights).selectExpr("*", f"{product} AS _eta")
-
-    def with_quadratic_form(self, encoded: DataFrame, name: str, matrices: PerFit) -> DataFrame:
-        """Add the column `name`: z'Mz for the row's terms z and the symmetric matrix M of its fit."""
-        row, column = np.triu_indices(len(self.x_columns))
-        forms = {}
-        for fit, terms in self.fits.items():
-            in_x = np.einsum("cpi,pq,cqj->cij", terms.expansion, matrices[fit], terms.expansion, optimize=True)
-            forms[fit] = in_x[:, row, column] * np.where(row == column, 1, 2)
-        form = " + ".join(f"_form[{i}] * {product}" for i, product in enumerate(_pairwise_products(self.x_columns)))
-        return self.with_cell_array(encoded, "_form", forms).selectExpr("*", f"{form} AS {name}")
-
-    def sum_cells(self, encoded: DataFrame, weight: str, residual: str, loss: str) -> dict[Hashable, CellSums]:
-        """One pass over usable rows, whose weight, residual and loss are the given SQL expressions."""
-        width = len(self.x_columns)
-        per_cell = (
-            encoded.selectExpr("*", f"{weight} AS _weight", f"{residual} AS _residual")
-            .groupBy("_cell")
-            .agg(
-                F.count("*"),
-                _sum_each(f"_weight * {product}" for product in _pairwise_products(self.x_columns)),
-                _sum_each(f"_residual * {x}" for x in self.x_columns),
-                F.expr(f"sum({loss})"),
-            )
-        )
-        shapes = ((), (width, width), (width,), ())
-        sums = {fit: CellSums(*(np.zeros((t.n_cells, *shape)) for shape in shapes)) for fit, t in self.fits.items()}
-        places = [(sums[fit], cell) for fit, terms in self.fits.items() for cell in range(terms.n_cells)]
-        for number, rows, products, gradients, losses in fetch(per_cell):
-            own, cell = places[number]
-            own.rows[cell], own.gradients[cell], own.losses[cell] = rows, gradients, losses
-            own.products[cell] = _symmetric(products, width)
-        return sums
-
-    def frame(self, rows: Mapping[Hashable, Iterable[Sequence]], schema: str) -> DataFrame:
-        """A small result with the given rows for each fit, after the column `by` if there is one."""
-        keyed = [(fit, *row) for fit, fit_rows in rows.items() for row in fit_rows]
-        return local_frame(self.spark, keyed, f"{self.by or '_fit'} {self._fit_type}, {schema}").drop("_fit")
-
-    def _sum_levels(self, rows: DataFrame) -> DataFrame:
-        """Per fit and level: the raw values' `products`, and their sums with each row `damped` to a size of 1.
-
-        A row with a null counts as zeros, so that it adds nothing but still shows that its level exists.
+        parts = [np.ravel(arrays[fit]).tolist() for fit in self.fits]
+        own_part = F.from_json(F.lit(json.dumps(parts)), "array<array<double>>")[F.col("_fit")]
+        return evaluate_once(rows, ["*"], {name: own_part})
+
+    def with_linear_predictor(
+        self, encoded: DataFrame, cells: DataFrame, slopes: Mapping[Hashable, np.ndarray]
+    ) -> DataFrame:
+        """Add the columns of the row's cell, and `_eta`: its `_intercept` plus x times the slopes.
+
+        They are null for a row that no fit can take, for a null predictor or a level that wasn't fitted.
         """
-        columns = [*self.spec.numeric, self.spec.target]
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
-        raw = {f"v{i}": f"if({complete}, double({value}), 0)" for i, value in enumerate(["1", *columns])}
-        return (
-            rows.select(self._fit.alias("fit"), self._level.alias("level"), *columns)
-            .selectExpr("fit", "level", *(f"{value} AS {name}" for name, value in raw.items()))
-            .selectExpr("*", f"greatest(1D, {', '.join(f'abs({name})' for name in raw)}) AS size")
-            .groupBy("fit", "level")
-            .agg(
-                _sum_each(_pairwise_products(list(raw))).alias("products"),
-                _sum_each(f"{name} / size" for name in raw).alias("damped"),
-            )
+        joined = self._with_cell(encoded).join(cells, ["_fit", "_cell"], "left")
+        eta = f"_intercept + {dot('_slopes', self.spec.x_columns[1:])} AS _eta"
+        return self.with_fit_array(joined, "_slopes", slopes).selectExpr("*", eta)
+
+    def sum_cells(self, usable: DataFrame, weight: str, residual: str, loss: str, carried: Sequence[str] = ()) -> Pass:
+        """One pass over usable rows, as by `cell_sums`. Each cell also gets its `_weight` and the `_mean` of its x."""
+        key = ["_fit", "_cell", *carried]
+        cells = broadcast_if_small(cell_sums(self._with_cell(usable), self.spec, key, weight, residual, loss))
+        totals = {fit: Sums.of(*sums) for fit, *sums in fit_sums(cells, self.spec, "_fit").collect()}
+        nothing = Sums.of_no_rows(len(self.spec.x_columns))
+        means = ", ".join(f"zeroifnull(try_divide(_products[{i + 1}], _weight))" for i in range(len(self.spec.numeric)))
+        described = cells.selectExpr("*", "_products[0] AS _weight", f"array({means}) AS _mean")
+        return described, {fit: totals.get(number, nothing) for number, fit in enumerate(self.fits)}
+
+    def settle_terms(self, run_pass: Callable[[], Pass]) -> tuple[Pass, dict[Hashable, np.ndarray]]:
+        """The first pass, and the predictors that stay in each fit.
+
+        A level whose indicator is a combination of earlier terms joins the base, and the pass is repeated. That
+        happens once per predictor at most.
+        """
+        while True:
+            cells, sums = run_pass()
+            found = {fit: sums[fit].independent(terms.basis, self.spec.leading) for fit, terms in self.fits.items()}
+            conflicts = {fit: combination for fit, (_, combination) in found.items() if combination is not None}
+            if not [fit for fit in conflicts if self._give_up_level(fit, cells, sums[fit], conflicts[fit])]:
+                return (cells, sums), {fit: fitted for fit, (fitted, _) in found.items()}
+
+    def report(self, cells: DataFrame, slopes: Mapping[Hashable, Slopes]) -> DataFrame:
+        """Per `_fit`, in term order: `term`, `estimate` and `std_error`, null where a number doesn't exist."""
+        width, names = len(self.spec.numeric), [INTERCEPT, *self.spec.numeric]
+        cells = cells.select("_fit", "_cell", "_intercept", "_weight", "_mean")
+        bases = {number: base for number, _, *base in cells.where("_cell = ''").collect()}
+        shared, constants = [], {}
+        for number, (fit, terms) in enumerate(self.fits.items()):
+            intercept, weight, mean = base = bases.get(number, (0.0, 0.0, [0.0] * width))
+            numbers = slopes[fit].report(terms.basis, *base) if number in bases else [(None, None)] * len(names)
+            shared += [(fit, number, 2 * place, name, *numbers[place]) for place, name in enumerate(names)]
+            constants[fit] = [*mean, intercept, weight, slopes[fit].variance]
+
+        levels = self._with_cell(self._indicators).join(cells.where("_cell != ''"), ["_fit", "_cell"], "left")
+        levels = self.with_quadratic_form(
+            self.with_fit_array(levels, "_base", constants), [f"_mean[{i}] - _base[{i}]" for i in range(width)], slopes
+        )
+        variance = f"(try_divide(1, _weight) + try_divide(1, _base[{width + 1}]) + _form) * _base[{width + 2}]"
+        contrasts = levels.selectExpr(
+            "_key",
+            "_fit",
+            f"{2 * self.spec.leading + 1}",
+            f"concat('{self.spec.factor}', _level)",
+            f"_intercept - _base[{width}]",
+            f"nanvl(sqrt({variance}), NULL)",
         )
+        schema = f"_key {self._key_type}, _fit int, _place int, term string, estimate double, std_error double"
+        terms = local_frame(self.spark, shared, schema).union(contrasts).orderBy("_fit", "_place", "term")
+        return self._with_key(terms).drop("_place")
+
+    def with_quadratic_form(self, rows: DataFrame, vector: list[str], slopes: Mapping[Hashable, Slopes]) -> DataFrame:
+        """Add `_form`: v'Mv for the SQL expressions v and the `inverse` M of the row's fit."""
+        row, column = np.triu_indices(len(vector))
+        entries = {fit: fitted.inverse[row, column] * np.where(row == column, 1, 2) for fit, fitted in slopes.items()}
+        form = dot("_entries", _pairwise_products([f"({value})" for value in vector]))
+        return self.with_fit_array(rows, "_entries", entries).selectExpr("*", f"{form} AS _form")
+
+    def frame(self, rows: Mapping[Hashable, Sequence], schema: str) -> DataFrame:
+        """A small result with the given row for each fit, after the column `by` if there is one."""
+        keyed = [(fit, *row) for fit, row in rows.items()]
+        return self._with_key(local_frame(self.spark, keyed, f"_key {self._key_type}, {schema}"))
+
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("_key", self.by) if self.by else rows.drop("_key")
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.by or 0} AS _key", f"string({self.spec.factor or 'NULL'}) AS _level")
+
+    def _fit_number(self) -> Column:
+        matches = (F.when(F.col("_key").eqNullSafe(fit), number) for number, fit in enumerate(self.fits))
+        return F.coalesce(*matches, F.lit(None).cast("int"))
 
     def _with_cell(self, rows: DataFrame) -> DataFrame:
-        factorless = [fit for fit, terms in self.fits.items() if terms.levels is None]
-        if factorless and not self.by:
-            return rows.withColumn("_cell", F.lit(0))
-        cells = [(fit, level) for fit, terms in self.fits.items() for level in terms.levels or [""] * terms.n_cells]
-        schema = f"_cell int, _fit {self._fit_type}, _level string"
-        numbered = local_frame(self.spark, [(number, *cell) for number, cell in enumerate(cells)], schema)
-        level = F.when(self._fit.isin(factorless), "").otherwise(self._level) if self.spec.factor else F.lit("")
-        same_cell = self._fit.eqNullSafe(F.col("_fit")) & (level == F.col("_level"))
-        # There are no more cells than the first pass was allowed to fetch.
-        return rows.join(F.broadcast(numbered), same_cell, "left")
+        """Set `_cell`: empty for the base, and null for a row that lacks a level that its fit needs."""
+        in_base = F.lit(False)
+        for number, terms in enumerate(self.fits.values()):
+            in_base |= (F.col("_fit") == number) & (terms.base is None or F.col("_level").isin(*terms.base))
+        return rows.withColumn("_cell", F.when(in_base, "").otherwise(F.concat(F.lit("="), "_level")))
+
+    def _per_fit(self, levels: DataFrame) -> DataFrame:
+        """Two rows per fit at most: the raw sums of its rows with a level, and of those without."""
+        size = len(self.spec.numeric) + 2
+        return levels.groupBy("_key", F.expr("_level IS NOT NULL AS has_level")).agg(
+            F.count("_level").alias("n_levels"),
+            *(F.expr(f"{end}(_level) FILTER (WHERE products[0] > 0) AS {end}_level") for end in ("min", "max")),
+            _sum_each(f"products[{i}]" for i in range(size * (size + 1) // 2)).alias("products"),
+            _sum_each(f"damped[{i}]" for i in range(size)).alias("damped"),
+        )
+
+    def _give_up_level(self, fit: Hashable, cells: DataFrame, sums: Sums, combination: np.ndarray) -> bool:
+        """Move into the base the last level in which `combination` has another value. False if there is none."""
+        own = self.with_fit_array(cells, "_combination", dict.fromkeys(self.fits, combination)).where(
+            F.col("_fit") == list(self.fits).index(fit)
+        )
+        value = F.expr(dot("_combination", [f"_mean[{i}]" for i in range(len(combination))]))
+        spread = np.sqrt(combination @ sums.products[1:, 1:] @ combination / sums.products[0, 0])
+        (in_base,) = own.where("_cell = ''").select(value).first()
+        (last,) = own.where(F.abs(value - in_base) > float(_LEVEL_NOISE * spread)).agg(F.max("_cell")).first()
+        if last:
+            self.fits[fit] = replace(self.fits[fit], base=(*self.fits[fit].base, last[1:]))
+        return bool(last)
+
+
+def raw_sums(rows: DataFrame, spec: ModelSpec, key: Sequence[str]) -> DataFrame:
+    """Per key: the sums of the raw values' `products`, and their sums with each row `damped` to a size of 1.
+
+    A row with a null counts as zeros, so that it adds nothing but still shows that its key exists.
+    """
+    columns = [*spec.numeric, spec.target]
+    raw = {f"v{i}": f"if({_complete(columns)}, double({value}), 0)" for i, value in enumerate(["1", *columns])}
+    return (
+        rows.selectExpr(*key, *(f"{value} AS {name}" for name, value in raw.items()))
+        .selectExpr("*", f"greatest(1D, {', '.join(f'abs({name})' for name in raw)}) AS size")
+        .groupBy(*key)
+        .agg(
+            _sum_each(_pairwise_products(list(raw))).alias("products"),
+            _sum_each(f"{name} / size" for name in raw).alias("damped"),
+        )
+    )
+
+
+def working_values(spec: ModelSpec) -> list[str]:
+    """SQL for the `x_columns`, and for `_baseline`: the part of the target that the array `_basis` takes out."""
+    raw = ["1D", *spec.numeric]
+    *lines, target = (dot("_basis", raw[: line + 1], line * len(raw)) for line in range(len(raw) + 1))
+    return [*(f"{line} AS {name}" for line, name in zip(lines, spec.x_columns)), f"-{target} AS _baseline"]
+
+
+def cell_sums(rows: DataFrame, spec: ModelSpec, key: Sequence[str], weight: str, residual: str, loss: str) -> DataFrame:
+    """Per cell: its `_rows`, and the sums of the SQL expression `loss`, of weight * x * x' and of residual * x."""
+    return (
+        rows.selectExpr("*", f"{weight} AS _row_weight", f"{residual} AS _residual")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("_rows"),
+            F.expr(f"sum({loss}) AS _loss"),
+            _sum_each(f"_row_weight * {product}" for product in _pairwise_products(spec.x_columns)).alias("_products"),
+            _sum_each(f"_residual * {x}" for x in spec.x_columns).alias("_gradient"),
+        )
+    )
+
+
+def fit_sums(cells: DataFrame, spec: ModelSpec, fit: str) -> DataFrame:
+    """The column `fit`, followed by the arguments of `Sums.of` for its cells."""
+    width = len(spec.x_columns)
+    totals = [*(f"_products[{i}]" for i in range(1, width)), "_gradient[0]"]
+    between = (f"{product} / greatest(_products[0], 1e-150)" for product in _pairwise_products(totals))
+    return cells.groupBy(fit).agg(
+        F.sum("_rows").alias("rows"),
+        F.count("*").alias("cells"),
+        F.sum("_loss").alias("loss"),
+        _sum_each(f"_products[{i}]" for i in range(width * (width + 1) // 2)).alias("products"),
+        _sum_each(f"_gradient[{i}]" for i in range(width)).alias("gradient"),
+        _sum_each(between).alias("between"),
+    )
+
+
+def dot(array: str, values: Sequence[str], start: int = 0) -> str:
+    """SQL for the sum of the values times the elements of an array from `start` on."""
+    return f"({' + '.join(f'{array}[{start + i}] * {value}' for i, value in enumerate(values))})"
+
+
+def _complete(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
 
 
 def _pairwise_products(columns: Sequence[str]) -> list[str]:
@@ -278,33 +310,18 @@ def _sum_each(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'sum({expression})' for expression in expressions)})")
 
 
-def _symmetric(triangle: Sequence[float], size: int) -> np.ndarray:
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = triangle
-    return matrix + np.triu(matrix, 1).T
-
-
-def _choose_terms(spec: ModelSpec, found: list[Row]) -> Terms:
-    size = len(spec.numeric) + 2
-    filled = [row for row in found if row.products[0] > 0]
-    n_levels = sum(row.level is not None for row in found)
-    if n_levels > MAX_LEVELS:
-        raise TooManyGroups(f"{spec.name}: {spec.factor} has more than {MAX_LEVELS} values")
-
-    if spec.levels is not None:
-        levels = spec.levels
-    elif n_levels >= 2:
-        levels = tuple(sorted(row.level for row in filled if row.level is not None))
-    else:
-        levels = None if filled else ()
-        if spec.factor:
-            warnings.warn(f"{spec.name}: {spec.factor} is left out, as it has fewer than two values", ModelWarning)
-
-    used = [row for row in filled if levels is None or row.level in levels]
+def _choose_terms(spec: ModelSpec, parts: list[Row], like: Terms | None) -> Terms:
+    has_factor = like.base is not None if like else sum(part.n_levels for part in parts) >= 2
+    if spec.factor and not (has_factor or like):
+        warnings.warn(f"{spec.name}: {spec.factor} is left out, as it has fewer than two values", ModelWarning)
+    used = [part for part in parts if part.products[0] > 0 and (part.has_level or not has_factor)]
     if not used:
-        return Terms(spec, levels, np.eye(size), np.zeros(size))
-    products = sum(_symmetric(row.products, size) for row in used)
-    damped = np.sum([row.damped for row in used], axis=0)
+        size = len(spec.numeric) + 2
+        return Terms(() if has_factor else None, Basis(np.eye(size), np.zeros(size)))
+
     # A predictor after the factor may turn out redundant, and must then not be part of any other.
-    before_factor = 1 + (spec.predictors.index(spec.factor) if levels else len(spec.numeric))
-    return Terms(spec, levels, orthogonaliser(products, before_factor, damped / damped[0]), np.diag(products))
+    usable = 1 + (spec.leading if has_factor else len(spec.numeric))
+    basis = Basis.choose(*(np.sum([part[name] for part in used], axis=0) for name in ("products", "damped")), usable)
+    # Without rows in the first level, the other indicators add up to the intercept, and the last one is redundant.
+    lost_base = like and like.base and like.base[0] != used[0].min_level
+    return Terms((used[0].max_level if lost_base else used[0].min_level,) if has_factor else None, basis)

@@ -6,7 +6,6 @@ A term that is a linear combination of earlier ones leaves the fit and is report
 from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.distributions import f_p_value, normal_quantile, t_p_value
-from stallbook.models.algebra import SUM_NOISE, VALUE_NOISE, invert
-from stallbook.models.design import CellSums, Design, ModelSpec, Terms
+from stallbook.models.algebra import Slopes, least_squares
+from stallbook.models.design import Design, ModelSpec, dot
 from stallbook.models.splits import split_customers
 from stallbook.operators.frames import attach, evaluate_once, to_long, union_all
 from stallbook.operators.ordering import number_rows
@@ -43,62 +42,49 @@ DIAGNOSTICS = ("fitted", "residual", "leverage", "std_residual")
 MAX_LEVERAGE = 0.999999
 MIN_SPREAD = 1e-6
 
-_TOTALS = "n_obs bigint, n_terms int, residual_squares double, total_squares double"
-
-
-@dataclass(frozen=True)
-class _Solution:
-    """One fit, on the working predictors. Its coefficients are those of the baseline plus `corrections`."""
-
-    baseline: np.ndarray
-    corrections: np.ndarray
-    inverse: np.ndarray
-    fitted: np.ndarray
-    n_obs: int
-    residual_squares: float
-    total_squares: float
-
-    @property
-    def n_terms(self) -> int:
-        return int(self.fitted.sum())
-
-    @property
-    def variance(self) -> float:
-        spare = self.n_obs - self.n_terms
-        return self.residual_squares / spare if spare else float("nan")
+TOTALS = "n_obs bigint, n_terms bigint, residual_squares double, total_squares double"
 
 
 class LinearModel:
     """Least-squares fits of one specification. With `by`, every table has that column first."""
 
-    def __init__(self, design: Design, solutions: dict[Hashable, _Solution]) -> None:
+    def __init__(self, design: Design, cells: DataFrame, solutions: dict[Hashable, tuple[Slopes, tuple]]) -> None:
         self.design = design
-        self._solutions = solutions
+        self._slopes = {fit: slopes for fit, (slopes, _) in solutions.items()}
+        self._totals = {fit: totals for fit, (_, totals) in solutions.items()}
+        self._values = {fit: slopes.values for fit, slopes in self._slopes.items()}
+        at_mean = dot("_slopes", [f"_mean[{i}]" for i in range(len(design.spec.numeric))])
+        self._cells = design.with_fit_array(cells, "_slopes", self._values).selectExpr(
+            "_fit", "_cell", "_weight", "_mean", f"_gradient[0] / _weight - {at_mean} AS _intercept"
+        )
 
     @classmethod
-    def fit(cls, rows: DataFrame, spec: ModelSpec = SPEND_MODEL, by: str | None = None) -> LinearModel:
+    def fit(
+        cls, rows: DataFrame, spec: ModelSpec = SPEND_MODEL, by: str | None = None, like: Design | None = None
+    ) -> LinearModel:
         """Fit `spec` to the rows that have no null in a used column. `rows` is scanned twice."""
-        design = Design(rows, spec, by)
-        deviation = f"({spec.target} - _baseline)"
-        sums = design.sum_cells(design.usable(design.encode(rows)), "1D", deviation, f"{deviation} * {deviation}")
-        return cls(design, {fit: _solve(terms, sums[fit]) for fit, terms in design.fits.items()})
+        design = Design(rows, spec, by, like)
+        usable = design.usable(design.encode(rows))
+        (cells, sums), fitted = design.settle_terms(lambda: design.sum_cells(usable, *deviation_sums(spec)))
+        solutions = {fit: least_squares(sums[fit], terms.basis, fitted[fit]) for fit, terms in design.fits.items()}
+        return cls(design, cells, solutions)
 
     @property
     def n_obs(self) -> int:
         """The number of rows that were fitted."""
-        return sum(solution.n_obs for solution in self._solutions.values())
+        return sum(n_obs for n_obs, *_ in self._totals.values())
 
     def terms(self) -> DataFrame:
         """One row per term: its estimate, error, statistic and p-value, and the columns of `summary`."""
-        rows = {fit: [(*term, *self._totals(fit)) for term in self._report(fit)] for fit in self._solutions}
-        terms = self.design.frame(rows, f"term string, estimate double, std_error double, {_TOTALS}")
-        statistic = F.try_divide("estimate", "std_error")
-        p_value = t_p_value(statistic, F.expr("double(n_obs - n_terms)"))
-        return _with_fit_metrics(terms.withColumns({"statistic": statistic, "p_value": p_value}))
+        design = self.design
+        terms = design.with_fit_array(design.report(self._cells, self._slopes), "_totals", self._totals)
+        fields = enumerate(field.split() for field in TOTALS.split(", "))
+        totals = (f"{kind}(_totals[{i}]) AS {name}" for i, (name, kind) in fields)
+        return with_inference(terms.selectExpr(*design.key, "term", "estimate", "std_error", *totals))
 
     def summary(self) -> DataFrame:
         """One row per fit: `FIT_METRICS`, the number of fitted terms and the p-value of the F test."""
-        fits = _with_fit_metrics(self.design.frame({fit: [self._totals(fit)] for fit in self._solutions}, _TOTALS))
+        fits = _with_fit_metrics(self.design.frame(self._totals, TOTALS))
         degrees = F.expr("double(n_terms - 1)"), F.expr("double(n_obs - n_terms)")
         return fits.withColumn("f_p_value", f_p_value(F.col("f_statistic"), *degrees))
 
@@ -116,16 +102,13 @@ class LinearModel:
         return self._with_fitted(self.design.encode(rows)).select(*rows.columns, "fitted")
 
     def diagnose(self, rows: DataFrame) -> DataFrame:
-        """The rows that were fitted, with `fitted`, `residual`, `leverage` and `std_residual`. No shuffle."""
-        design, solutions = self.design, self._solutions
+        """The rows that were fitted, with `fitted`, `residual`, `leverage` and `std_residual`."""
+        design = self.design
+        centred = [f"{x} - _mean[{i}]" for i, x in enumerate(design.spec.x_columns[1:])]
         predicted = self._with_fitted(design.usable(design.encode(rows)))
-        inverses = {fit: solution.inverse for fit, solution in solutions.items()}
-        spreads = {
-            fit: np.full((terms.n_cells, 1), np.nan_to_num(solutions[fit].variance) ** 0.5)
-            for fit, terms in design.fits.items()
-        }
-        measured = design.with_cell_array(design.with_quadratic_form(predicted, "leverage", inverses), "_s", spreads)
-        results = {"fitted": F.col("fitted"), "leverage": F.col("leverage"), "_spread": F.col("_s")[0]}
+        spreads = {fit: [np.nan_to_num(slopes.variance) ** 0.5] for fit, slopes in self._slopes.items()}
+        measured = design.with_fit_array(design.with_quadratic_form(predicted, centred, self._slopes), "_s", spreads)
+        results = {"fitted": F.col("fitted"), "leverage": F.expr("1 / _weight + _form"), "_spread": F.col("_s")[0]}
         return evaluate_once(measured, rows.columns, results).selectExpr(
             *rows.columns,
             "fitted",
@@ -136,17 +119,21 @@ class LinearModel:
         )
 
     def _with_fitted(self, encoded: DataFrame) -> DataFrame:
-        corrections = {fit: solution.corrections for fit, solution in self._solutions.items()}
-        return self.design.with_linear_predictor(encoded, corrections).selectExpr("*", "_baseline + _eta AS fitted")
+        predicted = self.design.with_linear_predictor(encoded, self._cells, self._values)
+        return predicted.selectExpr("*", "_baseline + _eta AS fitted")
+
 
-    def _report(self, fit: Hashable) -> list[tuple]:
-        solution = self._solutions[fit]
-        coefficients = solution.baseline + solution.corrections
-        return self.design.fits[fit].report(coefficients, solution.inverse * solution.variance, solution.fitted)
+def deviation_sums(spec: ModelSpec) -> tuple[str, str, str]:
+    """The weight, residual and loss of a row in a least-squares pass."""
+    deviation = f"({spec.target} - _baseline)"
+    return "1D", deviation, f"{deviation} * {deviation}"
 
-    def _totals(self, fit: Hashable) -> tuple:
-        solution = self._solutions[fit]
-        return solution.n_obs, solution.n_terms, solution.residual_squares, solution.total_squares
+
+def with_inference(terms: DataFrame) -> DataFrame:
+    """Turn terms with the `TOTALS` of their fit into terms with their t test and the fit's metrics."""
+    statistic = F.try_divide("estimate", "std_error")
+    p_value = t_p_value(statistic, F.expr("double(n_obs - n_terms)"))
+    return _with_fit_metrics(terms.withColumns({"statistic": statistic, "p_value": p_value}))
 
 
 def prediction_errors(rows: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
@@ -195,36 +182,17 @@ def trimmed_refits(
     All rounds keep the terms of the first. They end when one drops nobody.
     """
     models = [LinearModel.fit(rows, spec)]
-    (terms,) = models[0].design.fits.values()
-    same_terms = spec.without_factor() if terms.levels is None else replace(spec, levels=terms.levels)
     remaining = rows.select(spec.target, *spec.predictors)
     while len(models) < max_rounds:
         well_fitted = models[-1].diagnose(remaining).where(f"std_residual IS NULL OR abs(std_residual) <= {limit}D")
         remaining = materialize(well_fitted.select(*remaining.columns))
-        refit = LinearModel.fit(remaining, same_terms)
+        refit = LinearModel.fit(remaining, spec, like=models[0].design)
         if refit.n_obs == models[-1].n_obs:
             break
         models.append(refit)
     return union_all([fit.terms().selectExpr(f"{no} AS round_no", "*") for no, fit in enumerate(models, start=1)])
 
 
-def _solve(terms: Terms, sums: CellSums) -> _Solution:
-    matrix, vector = terms.normal_equations(sums)
-    n_obs, squares = int(sums.rows.sum()), sums.losses.sum()
-    fitted = terms.independent(matrix, n_obs)
-    inverse = invert(matrix, fitted)
-    corrections = inverse @ vector
-    baseline = np.zeros(len(fitted))
-    baseline[terms.shared] = np.linalg.solve(terms.basis[:-1, :-1].T, -terms.basis[-1, :-1])
-
-    noise = SUM_NOISE * squares + VALUE_NOISE * terms.raw_squares[-1]
-    residual = squares - corrections @ vector if n_obs > fitted.sum() else 0.0
-    slopes = np.r_[0, (baseline + corrections)[1:]]
-    explained = slopes @ matrix @ slopes - (matrix[0] @ slopes) ** 2 / max(n_obs, 1)
-    residual, explained = (float(part) if part > noise else 0.0 for part in (residual, explained))
-    return _Solution(baseline, corrections, inverse, fitted, n_obs, residual, residual + explained)
-
-
 def _with_fit_metrics(fits: DataFrame) -> DataFrame:
     residual_variance = "try_divide(residual_squares, n_obs - n_terms)"
     return fits.selectExpr(

@@ -1,9 +1,10 @@
-"""Unpenalised logistic regression by Newton's method, with one Spark aggregation per step."""
+"""Unpenalised logistic regression by Newton's method, with one pass over the rows per step."""
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Hashable
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from stallbook.errors import ModelWarning
 from stallbook.functions.distributions import normal_p_value
-from stallbook.models.algebra import invert
-from stallbook.models.design import CellSums, Design, ModelSpec, PerFit, Terms
+from stallbook.models.algebra import Slopes, Sums
+from stallbook.models.design import Design, ModelSpec, Pass, dot
 from stallbook.operators.frames import evaluate_once
 
 # Spend and order value define the label, so they are no predictors.
@@ -32,59 +33,52 @@ _CONVERGED_GAIN = 1e-17
 _STALLED_GAIN = 1e-9
 # The log-odds that stand in for infinity in a level whose rows all have the same class.
 _CERTAINTY = 32.0
+_IS_PURE = "2 * abs(_gradient[0]) = _rows"
 
 
 class _Search:
-    """The state of one fit between passes."""
+    """The state of one fit between passes. The intercepts of its cells live in a DataFrame, and follow `move`."""
 
-    def __init__(self, terms: Terms) -> None:
-        self.terms = terms
-        self.coefficients = np.zeros(len(terms.names))
-        self.covariance = np.zeros((len(terms.names),) * 2)
-        self.fitted: np.ndarray | None = None
+    def __init__(self, fitted: np.ndarray) -> None:
+        self.slopes = Slopes(np.zeros(len(fitted)), fitted, np.zeros((len(fitted),) * 2))
         self.finished = False
         self.converged = False
-        self._separated = False
         self._deviance = np.inf
-        self._step = np.zeros(len(terms.names))
+        self._step = np.zeros(len(fitted))
         self._gain = np.inf
 
-    def advance(self, sums: CellSums) -> None:
-        """Take one step, given the sums at the current coefficients, or take back half of a step that did harm."""
-        deviance = sums.losses.sum()
-        if deviance > self._deviance * (1 + 1e-9) + 1e-9:
-            self._step /= 2
-            self.coefficients -= self._step
-            return
-
-        information, gradient = self.terms.normal_equations(sums)
-        if self.fitted is None:
-            self.fitted = self.terms.independent(information, sums.rows.sum())
-            gradient = gradient + self._push_to_certainty(sums)
-        self.covariance = invert(information, self.fitted)
-        self._step = self.covariance @ gradient
-        self.coefficients += self._step
-
-        gain = gradient @ self._step
-        closing_in = gain < self._gain / 10 and not self._separated
-        self.finished = gain <= (_CONVERGED_GAIN * sums.rows.sum() if closing_in else _STALLED_GAIN)
-        self.converged = self.finished and closing_in
-        self._deviance, self._gain = deviance, gain
+    def move(self, sums: Sums) -> list[float]:
+        """Take one step, given the sums at the current coefficients, or take back half of a step that did harm.
 
-    def _push_to_certainty(self, sums: CellSums) -> np.ndarray:
-        """Send the levels with a single class to their limit at once; Newton would take a pass per unit."""
-        surplus = sums.gradients[:, 0]
-        direction = np.where(2 * np.abs(surplus) == sums.rows, np.sign(surplus), 0)
-        self._separated = bool(direction.any())
-        return np.einsum("cpi,ci,c->p", self.terms.expansion, sums.products[:, :, 0], direction * _CERTAINTY)
+        Returns whether it stepped, whether it went back, and the step of the slopes.
+        """
+        if self.finished:
+            return [0, 0, *self._step]
+        if sums.loss > self._deviance * (1 + 1e-9) + 1e-9:
+            self._step = self._step / 2
+            self.slopes = replace(self.slopes, values=self.slopes.values - self._step)
+            return [0, 1, *self._step]
+
+        self._step, inverse, gain = sums.newton_step(self.slopes.fitted)
+        self.slopes = replace(self.slopes, values=self.slopes.values + self._step, inverse=inverse)
+        closing_in = gain < self._gain / 10
+        self.finished = gain <= (_CONVERGED_GAIN * sums.rows if closing_in else _STALLED_GAIN)
+        self.converged = self.finished and closing_in
+        self._deviance, self._gain = sums.loss, gain
+        return [1, 0, *self._step]
 
 
 class LogisticModel:
-    """Maximum-likelihood fits of one specification. With `by`, every table has that column first."""
+    """Maximum-likelihood fits of one specification. With `by`, every table has that column first.
+
+    `converged` tells whether every fit found a finite maximum.
+    """
 
-    def __init__(self, design: Design, searches: dict[Hashable, _Search]) -> None:
+    def __init__(self, design: Design, cells: DataFrame, slopes: dict[Hashable, Slopes], converged: bool) -> None:
         self.design = design
-        self._searches = searches
+        self.converged = converged
+        self._cells = cells
+        self._slopes = slopes
 
     @classmethod
     def fit(
@@ -92,43 +86,43 @@ class LogisticModel:
     ) -> LogisticModel:
         """Fit `spec`, whose target is 0 or 1, to the rows that have no null in a used column.
 
-        If the classes can be separated there is no finite maximum. The fit then warns and keeps its last step.
+        If the classes can be separated there is no finite maximum. The fit then warns and keeps its last step, as it
+        does, with another warning, if it is still improving after `max_passes`.
         """
         design = Design(rows, spec, by)
-        searches = {fit: _Search(terms) for fit, terms in design.fits.items()}
         training = design.usable(design.encode(rows)).selectExpr(
-            "_cell", *design.x_columns, f"2 * {spec.target} - 1 AS _sign"
+            "_fit", "_level", *spec.x_columns, f"2 * {spec.target} - 1 AS _sign"
         )
         training.persist()
         try:
-            for _ in range(max_passes):
+            at_zero = training.selectExpr("*", "0D AS _intercept", "0D AS _step", "0D AS _eta")
+            (cells, sums), fitted = design.settle_terms(lambda: _newton_pass(design, at_zero))
+            has_pure_level = not cells.where(_IS_PURE).isEmpty()
+            searches = {fit: _Search(fitted[fit]) for fit in design.fits}
+            # A level with a single class is sent to its limit at once; Newton would take a pass per unit.
+            cells = _move(design, cells, sums, searches, f"if({_IS_PURE}, sign(_gradient[0]) * {_CERTAINTY}D, 0)")
+            for _ in range(1, max_passes):
                 if all(search.finished for search in searches.values()):
                     break
-                sums = _newton_sums(design, training, {fit: s.coefficients for fit, s in searches.items()})
-                for fit, search in searches.items():
-                    if not search.finished:
-                        search.advance(sums[fit])
+                values = {fit: search.slopes.values for fit, search in searches.items()}
+                cells, sums = _newton_pass(design, design.with_linear_predictor(training, cells, values))
+                cells = _move(design, cells, sums, searches)
         finally:
             training.unpersist()
 
-        model = cls(design, searches)
-        if not model.converged:
-            warnings.warn(f"{spec.name}: the fit did not converge; the classes may be separated", ModelWarning)
-        return model
-
-    @property
-    def converged(self) -> bool:
-        """Whether every fit found a finite maximum."""
-        return all(search.converged for search in self._searches.values())
+        separated = has_pure_level or any(search.finished and not search.converged for search in searches.values())
+        unfinished = not all(search.finished for search in searches.values())
+        if separated:
+            warnings.warn(f"{spec.name}: the fit did not converge, as the classes are separated", ModelWarning)
+        if unfinished:
+            warnings.warn(f"{spec.name}: the fit was still improving after {max_passes} passes", ModelWarning)
+        slopes = {fit: search.slopes for fit, search in searches.items()}
+        return cls(design, cells, slopes, converged=not (separated or unfinished))
 
     def coefficients(self) -> DataFrame:
         """One row per term, with its standard error from the information matrix and a two-sided z test."""
-        rows = {
-            fit: search.terms.report(search.coefficients, search.covariance, search.fitted)
-            for fit, search in self._searches.items()
-        }
         statistic = F.try_divide("estimate", "std_error")
-        return self.design.frame(rows, "term string, estimate double, std_error double").select(
+        return self.design.report(self._cells, self._slopes).select(
             *self.design.labels,
             "term",
             "estimate",
@@ -142,20 +136,30 @@ class LogisticModel:
 
         Both are null for a null predictor or a level that the fit hasn't seen.
         """
-        coefficients = {fit: search.coefficients for fit, search in self._searches.items()}
-        scored = self.design.with_linear_predictor(self.design.encode(rows), coefficients)
+        values = {fit: slopes.values for fit, slopes in self._slopes.items()}
+        scored = self.design.with_linear_predictor(self.design.encode(rows), self._cells, values)
         with_probability = evaluate_once(scored, rows.columns, {"probability": F.expr("1 / (1 + exp(-_eta))")})
         return with_probability.selectExpr("*", f"int(probability >= {CUT_OFF}D) AS predicted")
 
 
-def _newton_sums(design: Design, training: DataFrame, coefficients: PerFit) -> dict[Hashable, CellSums]:
+def _newton_pass(design: Design, predicted: DataFrame) -> Pass:
     # Everything is written in the odds of the less likely class, which neither overflow nor round to 1.
-    margins = design.with_linear_predictor(training, coefficients).selectExpr(
-        "*", "_sign * _eta AS _margin", "exp(-abs(_eta)) AS _odds"
-    )
     return design.sum_cells(
-        margins,
+        predicted.selectExpr("*", "_sign * _eta AS _margin", "exp(-abs(_eta)) AS _odds"),
         weight="_odds / ((1 + _odds) * (1 + _odds))",
         residual="_sign * if(_margin > 0, _odds, 1) / (1 + _odds)",
         loss="2 * (log1p(_odds) + greatest(-_margin, 0))",
+        carried=["_intercept", "_step"],
     )
+
+
+def _move(
+    design: Design, cells: DataFrame, sums: dict[Hashable, Sums], searches: dict[Hashable, _Search], push: str = "0"
+) -> DataFrame:
+    """Advance every search, and return the cells with the `_intercept` and its last `_step` that go with it."""
+    moves = design.with_fit_array(cells, "_move", {fit: search.move(sums[fit]) for fit, search in searches.items()})
+    at_mean = dot("_move", [f"_mean[{i}]" for i in range(len(design.spec.numeric))], start=2)
+    newton = f"zeroifnull(try_divide(_gradient[0], _weight)) - {at_mean} + {push}"
+    step = f"if(_move[0] = 1, {newton}, _step / 2)"
+    intercept = f"_intercept + (_move[0] - _move[1]) * {step}"
+    return moves.selectExpr("_fit", "_cell", "_weight", "_mean", f"{intercept} AS _intercept", f"{step} AS _step")

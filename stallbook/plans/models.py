@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.models import evaluation, linear, splits
 from stallbook.models.evaluation import Holdout
+from stallbook.models.grouped import fit_each_group
 from stallbook.models.linear import SPEND_MODEL, LinearModel
 from stallbook.models.logistic import HIGH_VALUE_MODEL
 from stallbook.operators.customers import customer_metrics, flag_high_value
@@ -41,7 +42,7 @@ def spend_model_qq(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_model_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend model fitted separately to the customers of each country."""
     located = _profiles(spark, data_dir).dropna(subset=["country", "tenure"])
-    terms = LinearModel.fit(located, SPEND_MODEL.without_factor(), by="country").terms()
+    terms = fit_each_group(located, SPEND_MODEL, "country")
     return terms.select("country", "term", "estimate", "std_error", "n_obs", "r_squared")
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 import warnings
+from dataclasses import replace
 from statistics import NormalDist
 
 import pytest
@@ -10,9 +11,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
+from stallbook import runtime
 from stallbook.errors import ModelWarning
 from stallbook.models import evaluation, linear, splits
 from stallbook.models.design import ModelSpec
+from stallbook.models.grouped import fit_each_group
 from stallbook.models.linear import LinearModel
 from stallbook.models.logistic import LogisticModel
 from stallbook.operators import order_statistics
@@ -219,3 +222,61 @@ def test_a_predictors_direction_follows_the_medians_but_a_models_auc_is_never_fl
 def test_prediction_errors_skip_rows_without_a_prediction(spark):
     rows = local_frame(spark, [(1, 4.0), (5, 1.0), (9, None)], "actual int, guess double")
     assert linear.prediction_errors(rows, "actual", "guess").collect() == [(2, math.sqrt(12.5), 3.5, -0.5)]
+
+
+def many_countries(spark, countries):
+    """Six customers per country, three in each class, whose spend is a line plus the country's number."""
+    return spark.range(6 * countries).selectExpr(
+        "format_string('%05d', id div 6) AS country",
+        "sin(id) AS a",
+        "cos(id * id) AS b",
+        "double(id % 2) AS y",
+        "id div 6 + 2 * a - 3 * b AS spend",
+    )
+
+
+@pytest.mark.parametrize("summary_limit", [runtime.MAX_SUMMARY_ROWS, 100])
+def test_both_models_take_any_number_of_countries(spark, monkeypatch, summary_limit):
+    monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", summary_limit)
+    rows = many_countries(spark, 5000)
+    expected = {"(Intercept)": 0, "a": 2, "b": -3} | {f"country{n:05d}": n for n in range(1, 5000)}
+    assert estimates(LinearModel.fit(rows, replace(SPEC, target="spend"))) == pytest.approx(expected, abs=1e-6)
+
+    model = LogisticModel.fit(rows, SPEC)
+    assert model.converged and len(estimates(model)) == 5002
+    # At the maximum, the residuals add up to nothing along every term.
+    residuals = model.score(rows).selectExpr("*", "y - probability AS r")
+    assert max(map(abs, values_of(residuals.groupBy("country").sum("r"), "sum(r)"))) < 1e-6
+    assert residuals.selectExpr("sum(r * a)", "sum(r * b)").first() == pytest.approx((0, 0), abs=1e-6)
+
+
+def test_separate_fits_take_any_number_of_groups(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_SUMMARY_ROWS", 100)
+    terms = fit_each_group(many_countries(spark, 500), replace(SPEC, target="spend"), "country")
+    expected = {(n, term): value for n in range(500) for term, value in (("(Intercept)", n), ("a", 2), ("b", -3))}
+    assert {(int(row.country), row.term): row.estimate for row in terms.collect()} == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("model, dense", [(LinearModel, LeastSquares), (LogisticModel, Logistic)])
+@pytest.mark.parametrize("a", [lambda r: float(r["country"] == "IT"), lambda r: float(len(r["country"]))])
+def test_a_country_that_repeats_an_earlier_predictor_is_null(spark, model, dense, a):
+    rows = sample(spark, a=a)
+    expected = dense(rows_of(rows), "y", SPEC.predictors).coefficients()
+    assert_rows(model.fit(rows, SPEC).coefficients().drop("model_name"), expected, rel=1e-7, absolute=1e-7)
+
+
+@pytest.mark.parametrize("lost", ["", "IT"])
+def test_a_refit_keeps_the_terms_of_a_country_that_it_has_lost(spark, lost):
+    rows = sample(spark)
+    fewer = rows.where(F.col("country") != lost)
+    refit = LinearModel.fit(fewer, SPEC, like=LinearModel.fit(rows, SPEC).design)
+    expected = LeastSquares(rows_of(fewer), "y", SPEC.predictors, ["", "IT", "NL"])
+    assert_rows(refit.coefficients().drop("model_name"), expected.coefficients())
+
+
+def test_running_out_of_passes_is_not_mistaken_for_separation(spark):
+    with pytest.warns(ModelWarning) as caught:
+        model = LogisticModel.fit(sample(spark), SPEC, max_passes=2)
+    assert not model.converged
+    messages = [str(warning.message) for warning in caught if warning.category is ModelWarning]
+    assert messages == ["trial: the fit was still improving after 2 passes"]
