@@ -6,7 +6,8 @@ A date may be split over any number of documents.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import dates_between
 from stallbook.functions.parsing import parse_double
 from stallbook.operators.frames import evaluate_once
-from stallbook.runtime import local_frame
+from stallbook.runtime import local_frame, shared_folder
 from stallbook.sources import files
 from stallbook.sources.schemas import RECORD_FIELDS, record_schema
 
@@ -25,6 +26,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Spark's parser keeps the text of a plain integer, but passes any other number through a double. This finds the next
+# such value outside a string, so that it can be put in quotes. It stops at anything that is not well-formed.
+_UP_TO_A_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]*+)(?![.eE0-9]))*+)'''
+_NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])"
+
 
 def read_document_files(spark: SparkSession, root: str, start: date, end: date) -> DataFrame:
     """The documents stored as `<root>/dt=<date>/*.json`, one per file, with the file's name as `doc_id`."""
@@ -40,17 +46,31 @@ def parse_documents(documents: DataFrame, entities: Collection[str] = tuple(RECO
     """Add `readable`, the document's own `date` and its four lists, which are null unless it is readable.
 
     A body is readable if it is one well-formed JSON object whose lists are each absent, null or an array of
-    objects. Every leaf is read as text, so that a bad value costs its record and not the document. Lists
-    other than `entities` are checked and can be counted, but their fields are skipped.
+    objects. Every leaf is read as the text that was sent, so a bad value costs its record and not the document.
+    Lists other than `entities` are checked and can be counted, but their fields are skipped.
     """
-    parsed = evaluate_once(documents, documents.columns, {"_json": _parse_body(entities)})
-    no_null_elements = (f"forall(_json.items[0].{entity}, r -> r IS NOT NULL) IS NOT FALSE" for entity in RECORD_FIELDS)
-    single_object = "_json.malformed IS NULL AND size(_json.items) = 2 AND get(_json.items, 0) IS NOT NULL"
+    sealed = evaluate_once(documents, documents.columns, {"_seal": F.md5("body")})
+    parsed = evaluate_once(sealed, sealed.columns, {"_json": _parse_body(entities)})
+    no_null_elements = (f"forall(_json.items[1].{entity}, r -> r IS NOT NULL) IS NOT FALSE" for entity in RECORD_FIELDS)
+    single_object = (
+        "_json.malformed IS NULL AND size(_json.items) = 3 AND get(_json.items, 1) IS NOT NULL"
+        " AND get(_json.items, 0).date = _seal AND get(_json.items, 2).date = _seal"
+    )
     checked = parsed.selectExpr("*", f"if({single_object}, {' AND '.join(no_null_elements)}, false) AS readable")
-    content = (f"if(readable, _json.items[0].{field}, NULL) AS {field}" for field in ("date", *RECORD_FIELDS))
+    content = (f"if(readable, _json.items[1].{field}, NULL) AS {field}" for field in ("date", *RECORD_FIELDS))
     return checked.selectExpr(*documents.columns, "readable", *content)
 
 
+@contextmanager
+def parsed_once(documents: DataFrame, entities: Collection[str] = tuple(RECORD_FIELDS)) -> Iterator[DataFrame]:
+    """`parse_documents` without the bodies, kept as Parquet meanwhile, so each step reads only its own list."""
+    spark = documents.sparkSession
+    parsed = parse_documents(documents, entities).drop("body")
+    with files.work_folder(spark, shared_folder(spark)) as folder:
+        parsed.write.parquet(f"{folder}/documents")
+        yield spark.read.schema(parsed.schema).parquet(f"{folder}/documents")
+
+
 def records(parsed: DataFrame, entity: str) -> DataFrame:
     """One list's elements as raw records of the batch `dt`. `seq` orders them by document, then position."""
     elements = parsed.select("doc_id", "dt", F.posexplode(entity).alias("position", "record"))
@@ -79,5 +99,8 @@ def _parse_body(entities: Collection[str]) -> Column:
         for entity in RECORD_FIELDS
     )
     # The parser ignores whatever follows a first object. Inside an array, such a tail is a syntax error.
-    enclosed = F.concat(F.lit('{"items":['), "body", F.lit(",null]}"))
+    # The body stands between two copies of its own digest, which it can't hold, so it can't close the array itself.
+    body = F.regexp_replace("body", _UP_TO_A_NUMBER + _NUMBER_VALUE, '$1"$2"')
+    seal = F.format_string('{"date":"%s"}', "_seal")
+    enclosed = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
     return F.from_json(enclosed, f"items array<struct<date string, {lists}>>, malformed string", _STRICT_JSON)
