@@ -7,12 +7,13 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.errors import StallbookError
 from stallbook.functions.dates import require_ordered
-from stallbook.jobs import bronze, chains, dashboard, gold_customers, gold_daily, setup, silver
+from stallbook.jobs import bronze, chains, dashboard, gold_customers, gold_daily, member_history, setup, silver
 from stallbook.operators.dashboard import Selection
 from stallbook.plans.catalogue import DATASETS
 from stallbook.session import cluster_session, local_session
@@ -46,6 +47,9 @@ _OPTIONS = {
     "--category": {},
     "--seller": {},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a micro-batch e.g. every '5 minutes'"},
+    "--files-per-batch": {"type": int, "metavar": "N", "help": "take at most N files in a micro-batch (default: all)"},
+    "--since": {**_DATE, "help": "keep what is stored before this date, and read only documents from it on"},
+    "--latest": {"action": "store_true", "help": "list only the latest run of a model table"},
     "--as-of": {**_DATE, "help": "reject orders dated after this day (default: the day of each micro-batch)"},
     "query": {"help": "a query over views such as silver_orders and gold_kpi_monthly"},
     "listing": {"choices": list(_LISTINGS)},
@@ -122,21 +126,21 @@ def _land(args: Namespace) -> None:
 @_command("--warehouse", "--date", "--documents", "--run-date", "--strict")
 def _load(args: Namespace) -> None:
     """Load one date from Bronze into Silver."""
-    silver.require_loaded(_load_dates(args, args.date, args.date))
+    warehouse, day, options = args.warehouse, args.date, (args.run_date, args.strict)
+    if args.documents:
+        silver.load_day(warehouse, read_document_files(args.spark, args.documents, day, day), day, *options)
+    else:
+        silver.require_loaded(silver.load_landed(warehouse, warehouse.bronze_root, day, day, *options))
 
 
 @_command("--warehouse", "--start", "--end", "--documents", "--run-date", "--strict")
 def _load_range(args: Namespace) -> None:
     """Load a range of dates from Bronze into Silver, skipping missing and refused ones."""
-    _load_dates(args, args.start, args.end)
-
-
-def _load_dates(args: Namespace, start: date, end: date) -> silver.LoadReport:
-    warehouse = args.warehouse
+    options = (args.start, args.end, args.run_date, args.strict)
     if args.documents:
-        documents = read_document_files(args.spark, args.documents, start, end)
-        return silver.load_documents(warehouse, documents, start, end, args.run_date, args.strict)
-    return silver.load_landed(warehouse, warehouse.bronze_root, start, end, args.run_date, args.strict)
+        silver.account_for(args.spark, silver.load_files(args.warehouse, args.documents, *options)).show()
+    else:
+        silver.load_landed(args.warehouse, args.warehouse.bronze_root, *options)
 
 
 @_command("--warehouse", "--input", "--run-date")
@@ -211,10 +215,23 @@ def _history(args: Namespace) -> None:
     chains.build_history(args.warehouse, args.input.feed, args.start, args.end, args.run_date)
 
 
-@_command("stream", "--warehouse", "--input", "--as-of", "--every")
+@_command("--warehouse", "--input", "--start", "--end", "--run-date")
+def _analyse(args: Namespace) -> None:
+    """Load each date of the Bronze documents in turn, and store its daily Gold tables."""
+    chains.analyse_documents(args.warehouse, args.input.read("bronze_documents"), args.start, args.end, args.run_date)
+
+
+@_command("--warehouse", "--input", "--since")
+def _dimension_history(args: Namespace) -> None:
+    """Store every version of each seller, product and customer that the Bronze documents list."""
+    member_history.update(args.warehouse, args.input.read("bronze_documents"), args.since)
+
+
+@_command("stream", "--warehouse", "--input", "--as-of", "--every", "--files-per-batch")
 def _stream(args: Namespace) -> None:
     """Bring a live table up to date with the files that have arrived."""
-    warehouse, stream, every = args.warehouse, args.input.stream, args.every
+    warehouse, every = args.warehouse, args.every
+    stream = partial(args.input.stream, files_per_batch=args.files_per_batch)
     if args.stream == "document-orders":
         documents, dimensions = stream("bronze_documents"), args.input.dimensions
         queries = orders.start_document_orders(warehouse, documents, dimensions, args.as_of, every)
@@ -229,10 +246,19 @@ def _stream(args: Namespace) -> None:
     await_all(queries)
 
 
-@_command("listing", "--warehouse", "--output")
+@_command("listing", "--warehouse", "--latest", "--output")
 def _listing(args: Namespace) -> None:
     """Read a Gold table in the order in which the dashboard shows it."""
-    _deliver(dashboard.read_listing(args.warehouse, _LISTINGS[args.listing]), args.output)
+    rows = dashboard.read_listing(args.warehouse, _LISTINGS[args.listing], args.latest)
+    _deliver(rows.orderBy("position"), args.output)
+
+
+@_command("--warehouse")
+def _unused(args: Namespace) -> None:
+    """Print the folders that replaced and failed writes have left behind. Nothing is removed."""
+    for table in args.warehouse.tables():
+        for folder in args.warehouse.unused_folders(table):
+            print(folder)
 
 
 @_command("query", "--warehouse", "--output")

@@ -17,10 +17,6 @@ class ConstraintViolation(StallbookError):
     """Rows break the declaration of their table, which keeps its previous content."""
 
 
-class UnfinishedMerge(StallbookError):
-    """A table is in the middle of a merge. If the merging job has stopped, running it again finishes the merge."""
-
-
 class TooManyGroups(StallbookError):
     """A summary that has to fit in one process is larger than its limit."""
 

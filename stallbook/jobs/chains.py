@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
+from pyspark.sql import DataFrame
+
+from stallbook.functions.dates import dates_between
 from stallbook.jobs import bronze, gold_customers, gold_daily, silver
 from stallbook.operators.kpis import kpis_by_month
 from stallbook.operators.reconciliation import latest_versions
+from stallbook.runtime import distinct_values
+from stallbook.sources import files
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import CUSTOMERS, KPI_MONTHLY, ORDERS, SELLERS
 from stallbook.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def run_daily(
     warehouse: Warehouse, feed: Entities, day: date, run_date: date, strict: bool = False
@@ -32,6 +40,32 @@ def build_history(warehouse: Warehouse, feed: Entities, start: date, end: date,
     return report
 
 
+def analyse_documents(
+    warehouse: Warehouse, documents: DataFrame, start: date, end: date, run_date: date
+) -> dict[date, str]:
+    """Load each date of a range in turn, and store its daily Gold tables from Silver as that load left it.
+
+    Returns each date's outcome: 'analysed', 'missing' or 'refused'. An analysed date is marked as done and never
+    loaded again, so a run that resumes after a stop revises no Gold rows.
+    """
+    spark, progress = warehouse.spark, f"{warehouse.root}/_analysed"
+    done, landed = files.list_names(spark, progress), distinct_values(documents, "dt")
+    outcomes = {}
+    for day in dates_between(start, end):
+        if str(day) in done:
+            outcomes[day] = "analysed"
+        elif day not in landed:
+            outcomes[day] = "missing"
+        elif silver.load_documents(warehouse, documents, day, day, run_date).refused:
+            outcomes[day] = "refused"
+        else:
+            gold_daily.run_evening(warehouse, day)
+            files.create_text(spark, f"{progress}/{day}", "")
+            outcomes[day] = "analysed"
+        log.info("%s: %s", day, outcomes[day])
+    return outcomes
+
+
 def apply_corrections(warehouse: Warehouse, feed: Entities, run_date: date) -> None:
     """Upsert the feed's orders, and revise the stored revenue drops that they affect.
 

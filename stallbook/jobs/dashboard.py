@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.errors import NoData
 from stallbook.operators import dashboard
+from stallbook.operators.ordering import number_rows
 from stallbook.sources import schemas
 from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
@@ -72,10 +73,18 @@ LISTINGS = {
 }
 
 
-def read_listing(warehouse: Warehouse, table: Table) -> DataFrame:
-    """One of the `LISTINGS` in display order. The dashboard's filters don't apply to these."""
-    order = (F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in LISTINGS[table])
-    return warehouse.read(table).orderBy(*order)
+def read_listing(warehouse: Warehouse, table: Table, latest_only: bool = False) -> DataFrame:
+    """One of the `LISTINGS`, with each row's `position` in display order. The dashboard's filters don't apply.
+
+    The tables that keep a history of runs also get `is_latest`, and `latest_only` leaves the other runs out.
+    """
+    rows = warehouse.read(table)
+    if table.partition_by == "run_date":
+        latest = max(warehouse.folders(table), default=None)
+        rows = rows.withColumn("is_latest", F.col("run_date") == F.lit(latest).cast("date"))
+        rows = rows.where("is_latest") if latest_only else rows
+    order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in LISTINGS[table]]
+    return number_rows(rows, order).drop("group_size")
 
 
 def refresh(

@@ -39,7 +39,7 @@ class ModelResults:
         """The results as they are stored. Without a `run_date`, the models must have been fitted by that column."""
 
         def as_stored(first: DataFrame, second: DataFrame) -> DataFrame:
-            rows = first.unionByName(second).coalesce(1)
+            rows = first.unionByName(second)
             columns = {name: F.round(name, MODEL_DECIMALS) for name, kind in rows.dtypes if kind == "double"}
             return rows.withColumns(columns | ({"run_date": F.lit(run_date)} if run_date else {}))
 
@@ -88,7 +88,7 @@ def run(
         concurrently(
             spark,
             lambda: run_models(profiles),
-            lambda: warehouse.replace(schemas.CUSTOMER_ANOMALIES, detect_anomalies(profiles)),
+            lambda: store_anomalies(warehouse, profiles),
             lambda: charts.write_exploration(profiles),
         )
 
@@ -113,6 +113,14 @@ def detect_anomalies(profiles: DataFrame) -> DataFrame:
     return customer_outliers(profiles).withColumn("detected_at", F.current_timestamp())
 
 
+def store_anomalies(warehouse: Warehouse, profiles: DataFrame) -> None:
+    """Replace the anomaly table whole."""
+    warehouse.prepare(schemas.CUSTOMER_ANOMALIES)
+    # A fence of exactly half a cent may come out a hair below it in floating point, and would then be rounded down.
+    anomalies = detect_anomalies(profiles).withColumn("threshold_value", F.round("threshold_value", 8))
+    warehouse.replace(schemas.CUSTOMER_ANOMALIES, anomalies)
+
+
 def model_history(
     orders: DataFrame, customers: DataFrame, sellers: DataFrame, run_dates: Sequence[date]
 ) -> ModelResults:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from stallbook.errors import NoData
 from stallbook.functions.dates import dates_between
 from stallbook.operators import drops, order_statistics, reconciliation, revenue
+from stallbook.operators.frames import probably_among
 from stallbook.runtime import concurrently, distinct_values, materialize
 from stallbook.sources import schemas
-from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,14 +54,6 @@ def run_range(
     warehouse.prepare(*schemas.DAILY_GOLD_TABLES)
 
     history = orders.where(F.col("order_date") <= end)
-    in_range = F.col("order_date") >= start
-    current = history.where(in_range)
-    sales_tables = {
-        schemas.REVENUE_ANALYSIS: lambda: revenue.revenue_on_every_day(current, including=(start, end)),
-        schemas.SELLER_ANALYSIS: lambda: revenue.rank_sellers(revenue.seller_days(current), sellers),
-        schemas.CATEGORY_ANALYSIS: lambda: revenue.revenue_by_category(current, products),
-        schemas.ANOMALY_RESULTS: lambda: drops.revenue_drops(revenue.seller_days(history)).where(in_range),
-    }
 
     def store_regressions() -> DataFrame:
         sums = materialize(order_statistics.quantity_sums(history, ["order_date"]))
@@ -70,29 +62,66 @@ def run_range(
         return sums
 
     daily_sums, _ = concurrently(
-        warehouse.spark, store_regressions, lambda: warehouse.replace_each(sales_tables, dates, unique=True)
+        warehouse.spark, store_regressions, lambda: _store_sales(warehouse, history, sellers, products, start, end)
     )
     return daily_sums
 
 
+def run_evening(warehouse: Warehouse, day: date) -> None:
+    """Replace one date in the five daily tables from Silver as it stands. The regression takes later orders too."""
+    orders, sellers, products = map(warehouse.read, (schemas.ORDERS, schemas.SELLERS, schemas.PRODUCTS))
+    warehouse.prepare(*schemas.DAILY_GOLD_TABLES)
+    line = order_statistics.fit_latest_line(order_statistics.quantity_sums(orders, ["order_date"]))
+    terms = order_statistics.line_terms(line.withColumn("analysis_date", F.lit(day)))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(schemas.REGRESSION_RESULTS, terms, [day], unique=True),
+        lambda: _store_sales(warehouse, orders, sellers, products, day, day),
+    )
+
+
 def refresh_revenue_drops(warehouse: Warehouse, stored_orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring the stored drop results in line with late and corrected orders, and return the `drops.revisions`.
 
     A corrected day also shifts the baselines of its seller's next sale days, but never another seller's. Run
     this before `changes` are merged into Silver: an order that moves to another seller affects its old one too.
+    Only the dates on which something differs are rewritten.
     """
-    warehouse.prepare(schemas.ANOMALY_RESULTS)
+    table = schemas.ANOMALY_RESULTS
+    warehouse.prepare(table)
     effective = reconciliation.compare_with_stored(changes, stored_orders).where("action != 'unchanged'")
     sellers = effective.selectExpr("explode(array(seller_id, stored.seller_id)) AS seller_id").distinct()
-    sale_days = revenue.corrected_seller_days(stored_orders, withdrawn=effective.select("stored.*"), added=effective)
-    results = drops.revenue_drops(sale_days.join(sellers, "seller_id", "left_semi"))
-    return revise_sellers(warehouse, schemas.ANOMALY_RESULTS, sellers, results)
 
+    def of_sellers(rows: DataFrame) -> DataFrame:
+        return rows.join(sellers, "seller_id", "left_semi")
 
-def revise_sellers(warehouse: Warehouse, table: Table, sellers: DataFrame, results: DataFrame) -> DataFrame:
-    """Make `results` the table's rows for `sellers`, rewriting only the dates on which something differs."""
-    stored = warehouse.read(table).join(sellers, "seller_id", "left_semi")
-    revisions = materialize(drops.revisions(stored, results))
-    revised = revisions.where("new IS NOT NULL").select(*drops.SALE_DAY_KEY, "new.*")
-    warehouse.merge(table, revised, distinct_values(revisions, "order_date"), outdated=revisions)
+    sale_days = revenue.corrected_seller_days(
+        probably_among(stored_orders, sellers, "seller_id"), withdrawn=effective.select("stored.*"), added=effective
+    )
+    stored = of_sellers(probably_among(warehouse.read(table).drop("anomaly_id"), sellers, "seller_id"))
+    revisions = materialize(drops.revisions(stored, drops.judge_sale_days(of_sellers(sale_days))))
+    if dates := distinct_values(revisions, "order_date"):
+        kept = warehouse.read(table, dates).drop("anomaly_id").join(revisions, drops.SALE_DAY_KEY, "left_anti")
+        warehouse.replace(table, drops.with_anomaly_ids(kept.unionByName(drops.revised(revisions))), dates, unique=True)
     return revisions
+
+
+def _store_sales(
+    warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, products: DataFrame, start: date, end: date
+) -> None:
+    """Replace a range in all daily tables but the regression's. Of earlier dates only baselines are fetched."""
+    current = orders.where(F.col("order_date").between(start, end))
+    sale_days = materialize(revenue.seller_days(current))
+
+    def revenue_drops() -> DataFrame:
+        before = drops.baseline_days(orders, sale_days.select("seller_id").distinct(), start, revenue.seller_days)
+        judged = drops.judge_sale_days(sale_days.unionByName(before))
+        return drops.with_anomaly_ids(judged.where(F.col("order_date") >= start))
+
+    tables = {
+        schemas.REVENUE_ANALYSIS: lambda: revenue.revenue_on_every_day(current, including=(start, end)),
+        schemas.SELLER_ANALYSIS: lambda: revenue.rank_sellers(sale_days, sellers),
+        schemas.CATEGORY_ANALYSIS: lambda: revenue.revenue_by_category(current, products),
+        schemas.ANOMALY_RESULTS: revenue_drops,
+    }
+    warehouse.replace_each(tables, dates_between(start, end), unique=True)

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.errors import LoadRefused, NoData
 from stallbook.functions.dates import dates_between, on_dates
+from stallbook.functions.money import total
 from stallbook.operators import quality, reconciliation
 from stallbook.operators.cleaning import (
     clean_dimensions,
@@ -27,9 +28,9 @@ from stallbook.operators.cleaning import (
     mark_unknown_members,
 )
 from stallbook.operators.frames import union_all
-from stallbook.runtime import concurrently, distinct_values, fetch, materialize, shared_folder
-from stallbook.sources import files, landing
-from stallbook.sources.documents import parse_documents, records
+from stallbook.runtime import concurrently, distinct_values, fetch, local_frame, materialize
+from stallbook.sources import landing
+from stallbook.sources.documents import parsed_once, read_document_files, records
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import DIMENSIONS, ORDERS, QUARANTINED_ORDERS, RECORD_FIELDS, SILVER_TABLES, Table
 from stallbook.sources.warehouse import Warehouse
@@ -39,14 +40,31 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. A date is missing if nothing landed for it, and refused if none of its orders survived."""
+    """What a load did. A date is missing if nothing landed for it, and refused if none of its orders survived.
+
+    `batches` has a row per `batch_date` and `entity` with records: `n_read`, `n_clean`, and the number `n_known` and
+    `amount` of the clean ones that name no unknown member. Master lists that serve all batches have no date.
+    """
 
     loaded: list[date]
     refused: list[date]
     missing: list[date]
-    read: dict[str, int]
-    cleaned: dict[str, int]
-    unknown_members: int
+    batches: list[Row]
+
+    @property
+    def read(self) -> dict[str, int]:
+        return self._per_entity("n_read")
+
+    @property
+    def cleaned(self) -> dict[str, int]:
+        return self._per_entity("n_clean")
+
+    @property
+    def unknown_members(self) -> int:
+        return self.cleaned["orders"] - self._per_entity("n_known")["orders"]
+
+    def _per_entity(self, count: str) -> dict[str, int]:
+        return {entity: sum(row[count] for row in self.batches if row.entity == entity) for entity in RECORD_FIELDS}
 
 
 def load_day(
@@ -64,17 +82,20 @@ def load_documents(
     The lists of the last loaded date become the dimensions. Orders dated after `run_date` or without a status
     are dropped; with `strict`, they stop the load before it writes.
     """
-    spark = warehouse.spark
     wanted = dates_between(start, end)
-    parsed = parse_documents(documents.where(F.col("dt").between(start, end))).drop("body")
-    # The JSON is parsed once, into Parquet, from which each later step reads only its own list.
-    with files.work_folder(spark, shared_folder(spark)) as folder:
-        parsed.write.parquet(f"{folder}/documents")
-        lists = spark.read.schema(parsed.schema).parquet(f"{folder}/documents")
+    with parsed_once(documents.where(F.col("dt").between(start, end))) as lists:
         feed = {entity: records(lists, entity) for entity in RECORD_FIELDS}
         return _load(warehouse, feed, wanted, distinct_values(lists, "dt"), run_date, strict)
 
 
+def load_files(
+    warehouse: Warehouse, root: str, start: date, end: date, run_date: date, strict: bool = False
+) -> LoadReport:
+    """`load_documents` for a folder of `dt=<date>/data.json` files. A date whose file is unreadable is refused."""
+    documents = read_document_files(warehouse.spark, root, start, end)
+    return load_documents(warehouse, documents, start, end, run_date, strict)
+
+
 def load_landed(
     warehouse: Warehouse, bronze_root: str, start: date, end: date, run_date: date, strict: bool = False
 ) -> LoadReport:
@@ -97,6 +118,19 @@ def require_loaded(report: LoadReport) -> LoadReport:
     return report
 
 
+def account_for(spark: SparkSession, report: LoadReport) -> DataFrame:
+    """Four rows per date of a load of documents: each entity's records read, cleaned and loaded, and their amount."""
+    counted = {(row.batch_date, row.entity): row[2:] for row in report.batches}
+    rows = []
+    for day in (*report.loaded, *report.refused):
+        for entity in RECORD_FIELDS:
+            n_read, n_clean, n_known, amount = counted.get((day, entity), (0, 0, 0, 0))
+            n_loaded = n_known if day in report.loaded else 0
+            rows.append((day, entity, n_read, n_clean, n_loaded, amount if entity == "orders" else None))
+    schema = "dt date, entity string, n_read bigint, n_clean bigint, n_loaded bigint, amount decimal(18,2)"
+    return local_frame(spark, rows, schema)
+
+
 def accepted_orders(feed: Entities, run_date: date) -> DataFrame:
     """The feed's loadable orders, checkpointed, after logging how many were excluded for unknown members."""
     marked = materialize(mark_unknown_members(clean_orders(feed["orders"], run_date), known_members(feed)))
@@ -167,9 +201,7 @@ def _load(
         loaded=loaded,
         refused=sorted(set(delivered) - set(loaded)),
         missing=sorted(set(wanted) - set(delivered)),
-        read={entity: counts.get(("read", entity), 0) for entity in RECORD_FIELDS},
-        cleaned={entity: counts.get(("cleaned", entity), 0) for entity in RECORD_FIELDS},
-        unknown_members=counts.get(("unknown", "orders"), 0),
+        batches=counts,
     )
     log.info(
         "loaded %d date(s): read %s, cleaned %s, excluded %d orders for unknown members",
@@ -194,14 +226,22 @@ def _enforce_guards(raw_orders: DataFrame, dimensions: Entities, run_date: date)
         raise LoadRefused(f"the batch of {stopped.batch_date} fails the guard {stopped.verdict}")
 
 
-def _count_records(raw: Entities, cleaned: Entities) -> dict[tuple[str, str], int]:
-    stages = {"read": raw, "cleaned": cleaned, "unknown": {"orders": cleaned["orders"].dropna(subset="unknown")}}
-    tagged = [
-        rows.selectExpr(f"'{stage}' AS stage", f"'{entity}' AS entity")
-        for stage, frames in stages.items()
-        for entity, rows in frames.items()
-    ]
-    return {(stage, entity): n for stage, entity, n in fetch(union_all(tagged).groupBy("stage", "entity").count())}
+def _count_records(raw: Entities, cleaned: Entities) -> list[Row]:
+    def tagged(entity: str, rows: DataFrame, is_clean: bool) -> DataFrame:
+        is_order = is_clean and entity == "orders"
+        return rows.selectExpr(
+            "batch_date" if "batch_date" in rows.columns else "date(NULL) AS batch_date",
+            f"'{entity}' AS entity",
+            f"{is_clean} AS is_clean",
+            f"{'unknown IS NULL' if is_order else is_clean} AS is_known",
+            f"{'total_amount' if is_order else 'NULL'} AS amount",
+        )
+
+    stages = ((raw, False), (cleaned, True))
+    everything = union_all([tagged(*entity, is_clean) for frames, is_clean in stages for entity in frames.items()])
+    counts = ("count_if(NOT is_clean) AS n_read", "count_if(is_clean) AS n_clean", "count_if(is_known) AS n_known")
+    amount = total("if(is_known, amount, NULL)").alias("amount")
+    return fetch(everything.groupBy("batch_date", "entity").agg(*map(F.expr, counts), amount))
 
 
 def _listed(dates: Sequence[date]) -> str:

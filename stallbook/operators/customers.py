@@ -122,7 +122,7 @@ def value_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("orders").over(so_far)).alias("purchase_frequency"),
         F.zeroifnull(F.datediff("day", last_order)).alias("recency"),
     )
-    return flag_high_value(timeline.where("is_close").drop("is_close"), ["year_month"])
+    return flag_high_value(materialize(timeline.where("is_close").drop("is_close")), ["year_month"])
 
 
 def _profiles(orders: DataFrame, located_orders: DataFrame, customers: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from stallbook.functions.dates import require_ordered
 from stallbook.functions.money import AMOUNT, exact_mean, total, unrounded_mean
 from stallbook.functions.parsing import parse_date, parse_double
 from stallbook.functions.status import status_group
-from stallbook.operators.frames import attach, evaluate_once, union_all, with_percentage
+from stallbook.operators.frames import attach, evaluate_once, probably_among, union_all, with_percentage
 from stallbook.operators.ordering import number_rows
 from stallbook.operators.revenue import with_category
 from stallbook.runtime import local_frame, materialize
@@ -69,31 +69,31 @@ def transactions(orders: DataFrame, products: DataFrame, *leading: str) -> DataF
 
 def latest_transactions(orders: DataFrame, products: DataFrame, limit: int = LATEST_TRANSACTIONS) -> DataFrame:
     """The most recent `transactions`, those of one date by id. Only these are joined to their category."""
-    latest = _top(orders, [F.desc("order_date"), F.asc("order_id")], limit, "position")
-    return transactions(latest, products, "position")
+    latest = materialize(_top(orders, [F.desc("order_date"), F.asc("order_id")], limit, "position"))
+    return transactions(latest, probably_among(products, latest, "product_id"), "position")
 
 
 def top_sellers(orders: DataFrame, limit: int = TOP_SELLERS) -> DataFrame:
     """The sellers with the most revenue. The table shows their mean order value rounded half to even."""
-    sellers = orders.groupBy("seller_id").agg(*_sales())
-    return _top(sellers, [F.desc("revenue"), F.asc("seller_id")], limit, "rank").withColumn(
+    return _best_sellers(orders.groupBy("seller_id").agg(*_sales()), limit).withColumn(
         "average_order_value", F.bround(exact_mean("revenue", "orders"), 2).cast(AMOUNT)
     )
 
 
 def breakdowns(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, orders and active sellers for the cards, per date, category and status, and of the top sellers."""
-    items = {
-        "cards": F.lit("all"),
-        "daily": F.col("order_date").cast("string"),
-        "category": _category_label(),
-        "status": status_group(),
-    }
-    labelled = with_category(orders, products).withColumns(items)
+    """Revenue, orders and active sellers for the cards, per date, category and status, and of the top sellers.
+
+    The orders are scanned and reduced once, and every dataset is a sum over that result.
+    """
+    items = {"daily": F.col("order_date").cast("string"), "category": _category_label(), "status": status_group()}
+    cells = materialize(
+        with_category(orders, products).groupBy("seller_id", "order_date", "category", "status").agg(*_sales())
+    )
     per_seller = (
-        labelled.unpivot(["seller_id", "total_amount"], list(items), "dataset", "item")
+        cells.withColumns({**items, "cards": F.lit("all")})
+        .unpivot(["seller_id", "revenue", "orders"], [*items, "cards"], "dataset", "item")
         .groupBy("dataset", "item", "seller_id")
-        .agg(*_sales())
+        .agg(*_summed_sales())
     )
     blank_cards = local_frame(orders.sparkSession, [("cards", "all")], "dataset string, item string")
     totals = (
@@ -101,7 +101,7 @@ def breakdowns(orders: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("dataset", "item")
         .agg(*_over_sellers())
     )
-    best = top_sellers(orders).selectExpr(
+    best = _best_sellers(cells.groupBy("seller_id").agg(*_summed_sales()), TOP_SELLERS).selectExpr(
         "'top_sellers' AS dataset", "seller_id AS item", "revenue", "orders", "1L AS active_sellers"
     )
     return totals.unionByName(best)
@@ -116,7 +116,7 @@ def cards_for_every_choice(orders: DataFrame, products: DataFrame) -> DataFrame:
     per_seller = (
         pairs.withColumn("category", F.expr("explode(array_distinct(array(category, NULL)))"))
         .groupBy("category", "seller_id")
-        .agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+        .agg(*_summed_sales())
     )
     blank_cards = local_frame(orders.sparkSession, [(None, None)], "category string, seller_id string")
     return (
@@ -242,6 +242,10 @@ def _top(rows: DataFrame, order: list[Column], limit: int, number: str) -> DataF
     return rows.orderBy(*order).limit(limit).select(F.row_number().over(Window.orderBy(*order)).alias(number), "*")
 
 
+def _best_sellers(sellers: DataFrame, limit: int) -> DataFrame:
+    return _top(sellers, [F.desc("revenue"), F.asc("seller_id")], limit, "rank")
+
+
 def _category_label() -> Column:
     return F.coalesce("category", F.lit(NO_CATEGORY_LABEL))
 
@@ -250,6 +254,10 @@ def _sales() -> list[Column]:
     return [total("total_amount").alias("revenue"), F.count("*").alias("orders")]
 
 
+def _summed_sales() -> list[Column]:
+    return [total("revenue").alias("revenue"), F.sum("orders").alias("orders")]
+
+
 def _over_sellers() -> list[Column]:
     return [
         total("revenue").alias("revenue"),

@@ -6,13 +6,18 @@ are dates. Flags are decided in exact decimals; only the reported baseline and t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL, exact_mean
+from stallbook.operators.frames import probably_among
+from stallbook.operators.ordering import number_rows
+from stallbook.runtime import materialize
 
 # The labels of a stored result.
 METRIC = "seller_daily_revenue"
@@ -21,6 +26,10 @@ NORMAL_LABEL = "Normal"
 
 SALE_DAY_KEY = ["seller_id", "order_date"]
 
+_IDS_PER_DAY = 10**12
+# A baseline is first looked for in so many calendar days for each sale day that it needs.
+_RECENT_DAYS_PER_SALE_DAY = 4
+
 
 @dataclass(frozen=True)
 class DropRule:
@@ -31,14 +40,46 @@ class DropRule:
 
 
 def revenue_drops(sale_days: DataFrame, rule: DropRule = DropRule()) -> DataFrame:
-    """Judge every sale day against the seller's previous sale days, however long ago they were.
+    """`judge_sale_days`, with ids."""
+    return with_anomaly_ids(judge_sale_days(sale_days, rule))
+
+
+def with_anomaly_ids(judged: DataFrame) -> DataFrame:
+    """Put `anomaly_id` first: the date's number and the seller's place on that date. Pass whole dates."""
+    numbered = number_rows(judged, ["seller_id"], by=["order_date"])
+    return numbered.selectExpr(f"unix_date(order_date) * {_IDS_PER_DAY} + position AS anomaly_id", *judged.columns)
 
-    Seller and date identify a row. `anomaly_id` is their hash, so a rerun gives a row the same id.
+
+def baseline_days(
+    history: DataFrame,
+    sellers: DataFrame,
+    start: date,
+    summarise: Callable[[DataFrame], DataFrame] = lambda sale_days: sale_days,
+    rule: DropRule = DropRule(),
+) -> DataFrame:
+    """The last sale days before `start` that the baselines of the distinct `sellers` need.
+
+    `summarise` turns rows of `history` into sale days. Recent weeks serve most sellers, and older rows pass the scan
+    only for the others, so little is shuffled however long the history is.
     """
+    day, recently = F.col("order_date"), F.date_sub(F.lit(start), _RECENT_DAYS_PER_SALE_DAY * rule.days)
+
+    def sale_days_of(wanted: DataFrame, dates: Column) -> DataFrame:
+        return summarise(probably_among(history.where(dates), wanted, "seller_id"))
+
+    recent = materialize(sale_days_of(sellers, (day >= recently) & (day < start)))
+    served = recent.groupBy("seller_id").count().where(F.col("count") >= rule.days)
+    older = sale_days_of(sellers.join(served, "seller_id", "left_anti"), day < recently)
+    age = F.row_number().over(Window.partitionBy("seller_id").orderBy(day.desc()))
+    latest = recent.unionByName(older).withColumn("_age", age).where(F.col("_age") <= rule.days)
+    return latest.drop("_age").join(sellers, "seller_id", "left_semi")
+
+
+def judge_sale_days(sale_days: DataFrame, rule: DropRule = DropRule()) -> DataFrame:
+    """Judge every sale day against the seller's previous sale days, however long ago they were."""
     earlier = Window.partitionBy("seller_id").orderBy("order_date").rowsBetween(-rule.days, -1)
     judged = _judge(sale_days, F.sum("revenue").over(earlier), F.count("*").over(earlier), rule)
     return judged.selectExpr(
-        f"xxhash64(order_date, '{METRIC}', seller_id) AS anomaly_id",
         *SALE_DAY_KEY,
         f"'{METRIC}' AS metric",
         "value",
@@ -85,6 +126,11 @@ def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.where("old IS DISTINCT FROM new").selectExpr("*", change)
 
 
+def revised(changes: DataFrame) -> DataFrame:
+    """The new rows among `revisions`."""
+    return changes.where("new IS NOT NULL").select(*SALE_DAY_KEY, "new.*")
+
+
 def _judge(days: DataFrame, baseline_sum: Column, baseline_days: Column, rule: DropRule) -> DataFrame:
     with_baseline = days.withColumns({"_sum": baseline_sum.cast("decimal(20,2)"), "_days": baseline_days})
     threshold_sum = F.col("_sum") * F.lit(rule.ratio)

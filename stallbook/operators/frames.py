@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from stallbook.errors import NoData, TooManyGroups
 from stallbook.runtime import fetch, local_frame, materialize
 
+# A Bloom filter has at most so many words of 64 bits. That bounds its broadcast, and serves some 50 million keys.
+BLOOM_WORDS = 1 << 22
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -51,6 +54,18 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
         return materialize(summary)
 
 
+def probably_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` has a value of `keys`, and by chance a few others. `rows` is not shuffled.
+
+    The keys become a Bloom filter: each sets four bits of one word. More keys only let more other rows through.
+    """
+    digest = f"xxhash64({column})"
+    word = f"shiftright({digest}, 24) & {BLOOM_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(4))
+    bloom = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(bloom), F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give each row the columns of its group's row in `summary`. Without `by`, its one row becomes constants."""
     if by:

@@ -11,7 +11,7 @@ from stallbook.functions.dates import month_start, on_dates, year_month
 from stallbook.functions.money import TOTAL, total
 from stallbook.functions.status import is_cancelled, is_completed
 from stallbook.operators.cleaning import loadable_orders
-from stallbook.operators.frames import first_match, union_all
+from stallbook.operators.frames import first_match, probably_among, union_all
 from stallbook.runtime import distinct_values, materialize
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import DIMENSIONS, ORDERS
@@ -26,13 +26,14 @@ def latest_versions(batches: DataFrame) -> DataFrame:
 def compare_with_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each change its `stored` version, as a struct, and `action`: 'inserted', 'updated' or 'unchanged'.
 
-    Of the whole history only the ids are searched; whole rows are read from the dates that hold a match. The
-    result is checkpointed, so it stays valid when the stored orders are rewritten.
+    Of the whole history only the ids are read, and tested against a Bloom filter where they lie. Whole rows are
+    read from the dates that hold a match, and only the matches are shuffled. The result is checkpointed.
     """
     changes = materialize(changes)
-    holding = distinct_values(stored.join(changes, "order_id", "left_semi"), "order_date")
+    holding = distinct_values(probably_among(stored, changes, "order_id"), "order_date")
     values = f"struct({', '.join(ORDERS.names[1:])})"
-    versions = stored.where(on_dates("order_date", holding)).selectExpr("order_id", f"{values} AS stored")
+    matches = probably_among(stored.where(on_dates("order_date", holding)), changes, "order_id")
+    versions = matches.selectExpr("order_id", f"{values} AS stored")
     actions = {"inserted": "stored IS NULL", "unchanged": f"stored = {values}", "updated": "true"}
     return materialize(changes.join(versions, "order_id", "left").withColumn("action", first_match(actions)))
 

@@ -76,8 +76,8 @@ def rank_sellers(sale_days: DataFrame, sellers: DataFrame) -> DataFrame:
 
     There are few dates and very many sellers, so a date is ranked by several tasks and not by a window.
     """
-    named = sale_days.join(sellers.selectExpr("seller_id", "name AS seller_name"), "seller_id", "left")
-    return number_rows(named, [F.desc("revenue"), "seller_id"], by=["order_date"]).select(
+    ranked = number_rows(sale_days, [F.desc("revenue"), "seller_id"], by=["order_date"])
+    return ranked.join(sellers.selectExpr("seller_id", "name AS seller_name"), "seller_id", "left").select(
         "seller_id",
         "seller_name",
         "order_date",

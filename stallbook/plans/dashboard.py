@@ -17,9 +17,10 @@ from stallbook.operators.dashboard import Selection
 from stallbook.operators.outliers import customer_outliers
 from stallbook.plans import RUN_DATE
 from stallbook.plans.gold import with_weekly_model_runs
-from stallbook.runtime import concurrently
+from stallbook.runtime import concurrently, materialize
 from stallbook.sources import schemas
 from stallbook.sources.inputs import InputFolder
+from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
 
 STANDARD_SELECTIONS = {
@@ -36,7 +37,7 @@ def dashboard_refresh(
     data = InputFolder(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     warehouse.prepare(*dashboard_job.TABLES)
-    refresh = partial(dashboard_job.refresh, warehouse, data.orders, data.products, _anomalies(data))
+    refresh = partial(dashboard_job.refresh, warehouse, data.orders, data.products, materialize(_anomalies(data)))
     concurrently(spark, *(partial(refresh, name, selection) for name, selection in selections.items()))
     return warehouse.read(dashboard_job.BREAKDOWNS)
 
@@ -113,5 +114,28 @@ def dashboard_model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.model_cards(warehouse.read(schemas.MODEL_METRICS), warehouse.read(schemas.MODEL_COEFFICIENTS))
 
 
+def dashboard_model_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored coefficients and metrics of all model runs, newest first, with the latest run marked."""
+    warehouse = with_weekly_model_runs(InputFolder(spark, data_dir))
+
+    def listed(table: Table, item: str, value: str, *others: str) -> DataFrame:
+        labels = (f"'{table.name}' AS listing", "run_date", "model_name", f"{item} AS item", "position", "is_latest")
+        return dashboard_job.read_listing(warehouse, table).selectExpr(*labels, f"{value} AS value", *others)
+
+    coefficients = listed(schemas.MODEL_COEFFICIENTS, "term", "estimate", "std_error", "statistic", "p_value")
+    metrics = listed(schemas.MODEL_METRICS, "metric_name", "metric_value")
+    return coefficients.unionByName(metrics, allowMissingColumns=True)
+
+
+def dashboard_anomaly_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole customer anomaly table, stored and read back with the newest detection first."""
+    data = InputFolder(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    gold_customers.store_anomalies(warehouse, customer_metrics(data.orders, data.customers, SPEND_METRICS))
+    amounts = (f"CAST({name} AS decimal(16,2)) AS {name}" for name in ("metric_value", "threshold_value"))
+    listing = dashboard_job.read_listing(warehouse, schemas.CUSTOMER_ANOMALIES)
+    return listing.selectExpr("position", "customer_id", "anomaly_type", *amounts, "detected_at")
+
+
 def _anomalies(data: InputFolder) -> DataFrame:
     return customer_outliers(customer_metrics(data.orders, data.customers, SPEND_METRICS))

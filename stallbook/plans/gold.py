@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.jobs import gold_customers, gold_daily
+from stallbook.jobs import chains, gold_customers, gold_daily
 from stallbook.operators import drops, revenue
 from stallbook.operators.cleaning import loadable_orders
+from stallbook.operators.customers import SPEND_METRICS, customer_metrics
 from stallbook.operators.frames import date_bounds, to_long, union_all
 from stallbook.operators.reconciliation import latest_versions
 from stallbook.plans import RUN_DATE
-from stallbook.sources import schemas
+from stallbook.sources import files, schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
@@ -25,15 +27,19 @@ def gold_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     _, day = date_bounds(data.orders, "order_date")
     gold_daily.run_day(warehouse, data.orders, data.sellers, data.products, day)
-    items = {
-        schemas.REVENUE_ANALYSIS: "'all'",
-        schemas.SELLER_ANALYSIS: "seller_id",
-        schemas.CATEGORY_ANALYSIS: "category",
-        schemas.ANOMALY_RESULTS: "seller_id",
-        schemas.REGRESSION_RESULTS: "variable",
-    }
-    tables = [_measures(warehouse, table, order_date=table.partition_by, item=item) for table, item in items.items()]
-    return union_all(tables).select("order_date", "gold_table", "item", "measure", "value")
+    return _daily_measures(warehouse)
+
+
+def daily_analysis_chain(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The five daily tables after each landed date was loaded and analysed in turn, in the same long form."""
+    data = InputFolder(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    warehouse.import_rows(schemas.ORDERS, data.orders, unique=True)
+    warehouse.prepare(*schemas.DAILY_GOLD_TABLES)
+    documents = data.read("bronze_documents")
+    if not documents.isEmpty():
+        chains.analyse_documents(warehouse, documents, *date_bounds(documents, "dt"), run_date)
+    return _daily_measures(warehouse)
 
 
 def gold_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,21 +107,68 @@ def model_results_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_replace_recovery(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """A drill: the KPI and anomaly tables as read after a publication, after a failed one, and after its retry."""
+    data = InputFolder(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    (this_month,) = data.orders.agg(F.trunc(F.max("order_date"), "month")).first()
+    earlier_orders = data.orders.where(F.col("order_date") < F.lit(this_month))
+    labels = {
+        schemas.KPI_COUNTRY: ("country", "''", "total_revenue"),
+        schemas.KPI_MONTHLY: ("year_month", "''", "total_revenue"),
+        schemas.CUSTOMER_ANOMALIES: ("customer_id", "anomaly_type", "metric_value"),
+    }
+    failing = _FailingWarehouse(spark, warehouse.root)
+    attempts = ((warehouse, earlier_orders), (failing, data.orders), (warehouse, data.orders))
+    readings = []
+    for attempt, (target, orders) in enumerate(attempts, start=1):
+        with suppress(InterruptedError):
+            gold_customers.store_kpis(target, orders, data.sellers, run_date)
+        with suppress(InterruptedError):
+            gold_customers.store_anomalies(target, customer_metrics(orders, data.customers, SPEND_METRICS))
+        reader = Warehouse(spark, warehouse.root)
+        readings += [reader.read(table).selectExpr(f"{attempt}", f"'{table.name}'", *labels[table]) for table in labels]
+    return union_all([reading.toDF("attempt", "gold_table", "item", "detail", "amount") for reading in readings])
+
+
 def with_weekly_model_runs(data: InputFolder) -> Warehouse:
     """A new warehouse with the model runs of the latest order date and of one and two weeks before it.
 
     Last week's run is stored once more at the end, as a retry would, so the latest run isn't the last written.
     """
+    warehouse = Warehouse.scratch(data.spark)
+    warehouse.prepare(schemas.MODEL_COEFFICIENTS, schemas.MODEL_METRICS)
+    if data.orders.isEmpty():
+        return warehouse
     first, last = date_bounds(data.orders, "order_date")
     weekly = [last - timedelta(weeks=weeks) for weeks in (2, 1, 0)]
     run_dates = [day for day in weekly if day >= first]
-    warehouse = Warehouse.scratch(data.spark)
     results = gold_customers.model_history(data.orders, data.customers, data.sellers, run_dates)
     results.store(warehouse, run_dates)
     results.store(warehouse, run_dates[-2:-1])
     return warehouse
 
 
+class _FailingWarehouse(Warehouse):
+    """Writes all rows, and stops halfway through the marker that would make them current."""
+
+    def place_marker(self, path: str, content: str) -> None:
+        files.write_draft(self.spark, path, content[: len(content) // 2])
+        raise InterruptedError(f"stopped while writing {path}")
+
+
+def _daily_measures(warehouse: Warehouse) -> DataFrame:
+    items = {
+        schemas.REVENUE_ANALYSIS: "'all'",
+        schemas.SELLER_ANALYSIS: "seller_id",
+        schemas.CATEGORY_ANALYSIS: "category",
+        schemas.ANOMALY_RESULTS: "seller_id",
+        schemas.REGRESSION_RESULTS: "variable",
+    }
+    tables = [_measures(warehouse, table, order_date=table.partition_by, item=item) for table, item in items.items()]
+    return union_all(tables).select("order_date", "gold_table", "item", "measure", "value")
+
+
 def _measures(warehouse: Warehouse, table: Table, **labels: str) -> DataFrame:
     """The table's numbers and flags in long form, labelled by SQL expressions over the stored row."""
     measures = [

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import total
 from stallbook.functions.status import is_completed
-from stallbook.jobs import bronze, chains, setup, silver
+from stallbook.jobs import bronze, chains, member_history, setup, silver
 from stallbook.operators.cleaning import loadable_orders
 from stallbook.operators.frames import date_bounds, union_all
 from stallbook.plans import RUN_DATE
+from stallbook.runtime import distinct_values
 from stallbook.sources import landing, schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.warehouse import Warehouse
@@ -58,7 +59,8 @@ def silver_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     data = InputFolder(spark, data_dir)
     warehouse = _with_stored_orders(data)
     documents = data.read("bronze_documents")
-    silver.load_documents(warehouse, documents, *date_bounds(documents, "dt"), run_date)
+    if not documents.isEmpty():
+        silver.load_documents(warehouse, documents, *date_bounds(documents, "dt"), run_date)
     return (
         warehouse.read(schemas.ORDERS)
         .groupBy("order_date")
@@ -87,6 +89,13 @@ def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.refresh_dimensions(warehouse, data.master_lists)
 
 
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each seller, product and customer in the daily master lists, and when it was valid."""
+    warehouse = Warehouse.scratch(spark)
+    member_history.update(warehouse, InputFolder(spark, data_dir).read("bronze_documents"))
+    return warehouse.read(member_history.DIMENSION_HISTORY)
+
+
 def daily_chain(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows and control total of every table after the daily chain has run for the latest batch."""
     data = InputFolder(spark, data_dir)
@@ -117,7 +126,8 @@ def history_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     data = InputFolder(spark, data_dir)
     warehouse = _with_stored_orders(data)
     feed = data.feed
-    chains.build_history(warehouse, feed, *date_bounds(feed["orders"], "batch_date"), run_date)
+    dates = distinct_values(feed["orders"], "batch_date") or [run_date]
+    chains.build_history(warehouse, feed, dates[0], dates[-1], run_date)
     return warehouse.read(schemas.KPI_MONTHLY).select("year_month", "n_orders", "n_customers", "total_revenue")
 
 

@@ -38,7 +38,7 @@ def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running spend, frequency and product count."""
     data, warehouse = InputFolder(spark, data_dir), Warehouse.scratch(spark)
     await_all(metrics.start_customer_metrics(warehouse, data.stream("silver_orders")))
-    return warehouse.read(metrics.CUSTOMER_METRICS).drop("bucket")
+    return metrics.read_customer_metrics(warehouse)
 
 
 def stream_invoice_kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that match a glob pattern."""
+    system, location = _resolve(spark, f"{as_pattern(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches this path alone."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
@@ -35,14 +47,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, and its folders, so that it appears whole or not at all."""
     system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    _, draft = _resolve(spark, write_draft(spark, path, text))
+    if not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def write_draft(spark: SparkSession, path: str, text: str) -> str:
+    """Write a file beside `path`, under a name that no reader looks for, and return that name."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    return draft
 
 
 @contextmanager

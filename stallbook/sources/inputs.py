@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.sources.files import as_pattern
 from stallbook.sources.schemas import DIMENSIONS, SILVER_TABLES, record_schema
 
 # Frames by entity: 'orders', 'sellers', 'products' and 'customers', or only the three master lists.
@@ -41,8 +41,7 @@ class InputFolder:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern, and only a pattern also matches a single file.
-        literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.root)
-        return reader.parquet(f"{literal_root}/{{{table}.parquet}}")
+        return reader.parquet(f"{as_pattern(self.root)}/{{{table}.parquet}}")
 
     @cached_property
     def feed(self) -> Entities:

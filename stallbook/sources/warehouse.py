@@ -1,17 +1,18 @@
 """Stored tables: plain partitioned Parquet under `<root>/<layer>/<table>`.
 
-Every write computes its rows, checks them against the table's declaration, and publishes them with Spark's
-dynamic partition overwrite, which swaps folders only after all tasks have succeeded. So a failed write leaves
-the previous content. A table without a partition column gets that guarantee by living in a single partition.
-A table has one writer at a time.
+Every write goes to a new folder, an *edition*, and is checked there against the table's declaration. One small marker
+file then makes it current: the newest marker says which edition holds each partition. Nothing is overwritten or
+deleted, so a stop at any point leaves a table wholly old or wholly new, and a reader keeps the content it started
+with. One process writes to a table at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import math
 import re
+import threading
+import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -19,8 +20,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.errors import ConstraintViolation, NoData, UnfinishedMerge
-from stallbook.runtime import concurrently, fetch, local_frame, materialize, scratch_path
+from stallbook.errors import ConstraintViolation, NoData
+from stallbook.runtime import concurrently, fetch, local_frame, scratch_path
 from stallbook.sources import files
 from stallbook.sources.schemas import Table
 
@@ -29,12 +30,13 @@ log = logging.getLogger(__name__)
 # Partitions are given by their values, which are usually dates.
 Partitions = Collection[object]
 
-ROWS_PER_FILE = 2_000_000
-SMALL_PARTITION_ROWS = 50_000
-
 _DECLARATION = "_table.json"
-_SINGLE_PARTITION = "edition"
-_CURRENT = "current"
+_MARKERS = "_markers"
+# The name under which a marker lists the rows of a table that has no partition column.
+_WHOLE = "all"
+
+# Threads may write different partitions of one table, but must take turns at its marker.
+_marker_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -65,34 +67,48 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return files.exists(self.spark, f"{self.path(table)}/{_DECLARATION}")
 
+    def tables(self) -> list[Table]:
+        """All stored tables, as they were declared."""
+        found = []
+        for path in files.matching(self.spark, self.root, f"*/*/{_DECLARATION}"):
+            declared = json.loads(files.read_text(self.spark, path))
+            lists = {name: tuple(declared[name]) for name in ("columns", "key", "checks")}
+            found.append(Table(declared["layer"], declared["name"], partition_by=declared["partition_by"], **lists))
+        return found
+
     def prepare(self, *tables: Table) -> list[Table]:
-        """Create the tables that are missing and return them. Finish any merge that a stopped run left open.
+        """Create the tables that are missing and return them.
 
         A table that was created with another declaration is refused: its files would be read as nulls.
         """
         created = []
         for table in tables:
-            path, declaration = f"{self.path(table)}/{_DECLARATION}", json.dumps(asdict(table), indent=2)
+            path = f"{self.path(table)}/{_DECLARATION}"
+            declaration = json.dumps({**asdict(table), "layout": "editions"}, indent=2)
             if not self.exists(table):
                 files.create_text(self.spark, path, declaration)
                 created.append(table)
-            elif files.read_text(self.spark, path) == declaration:
-                self._finish_merges(table)
-            else:
+            elif files.read_text(self.spark, path) != declaration:
                 raise ConstraintViolation(f"{table} is declared differently in {path}")
         return created
 
-    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of a table. With `partitions`, no other folder is even listed."""
+    def folders(self, table: Table) -> dict[str, str]:
+        """The folder that holds each partition now. Other programs should read these, not the whole table's."""
         if not self.exists(table):
             raise NoData(f"{self.root} has no table {table}")
-        if self._open_merges(table):
-            raise UnfinishedMerge(f"{table} may lack rows until the job that merges into it has finished")
-        folders = [self.path(table)] if partitions is None else self._stored_folders(table, partitions)
-        if not folders:
-            return local_frame(self.spark, [], table.schema)
-        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
-        return reader.parquet(*folders).selectExpr(*table.names)
+        return {name: self._folder(table, edition, name) for name, edition in self._marker(table)[1].items()}
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """What replaced and failed writes have left. It can be removed once no running job reads or writes it."""
+        editions = (name for name in files.list_names(self.spark, self.path(table)) if name.startswith("edition="))
+        written = {self._folder(table, edition, name) for edition in editions for name in self._written(table, edition)}
+        return sorted(written - set(self.folders(table).values()))
+
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of a table. With `partitions`, no other folder is even listed."""
+        stored = self.folders(table)
+        wanted = stored if partitions is None else _names(partitions) & stored.keys()
+        return self._scan(table, sorted(stored[name] for name in wanted))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None, unique: bool = False) -> int:
         """Make `rows` the content of the given partitions, or of the whole table, and return their number.
@@ -100,7 +116,11 @@ class Warehouse:
         A given partition that gets no rows loses its old ones. Partitions that aren't given stay untouched.
         Rows that are `unique` by construction, as after grouping by the key, are spared the shuffle that checks it.
         """
-        return self._publish(table, materialize(conform(rows, table)), partitions, unique)
+        replaced = None if partitions is None else _names(partitions)
+        edition = self._write(table, conform(rows, table))
+        sizes = _audit(table, self._scan(table, [f"{self.path(table)}/{edition}"]), unique)
+        self._publish(table, edition, sizes, replaced)
+        return sum(sizes.values())
 
     def replace_each(
         self,
@@ -116,9 +136,12 @@ class Warehouse:
         concurrently(self.spark, *(partial(build, table) for table in queries))
 
     def import_rows(self, table: Table, rows: DataFrame, unique: bool = False) -> int:
-        """`replace` the whole table by rows that come straight from files, and so need no checkpoint."""
+        """`replace` the whole table by rows that come straight from files, and so can be checked meanwhile."""
         self.prepare(table)
-        return self._publish(table, conform(rows, table), None, unique)
+        rows = conform(rows, table)
+        edition, sizes = concurrently(self.spark, lambda: self._write(table, rows), lambda: _audit(table, rows, unique))
+        self._publish(table, edition, sizes, None)
+        return sum(sizes.values())
 
     def merge(
         self,
@@ -128,11 +151,10 @@ class Warehouse:
         outdated: DataFrame | None = None,
         cleared: Partitions = (),
     ) -> None:
-        """Add `rows` to the given partitions, in place of the stored rows that have a key of `outdated`.
+        """Add checkpointed `rows` to the given partitions, in place of the stored rows that have a key of `outdated`.
 
         `outdated` defaults to `rows` and must cover their keys. The partitions in `cleared` lose all their stored
-        rows. Unlike a derived table, the result can't be rebuilt once a folder is half swapped, so it is first
-        written to a journal, from which `prepare` can finish the job.
+        rows. Each partition is written once.
         """
         affected = _names(partitions) | _names(cleared)
         if not affected:
@@ -140,57 +162,54 @@ class Warehouse:
         keys = (rows if outdated is None else outdated).select(*table.key)
         kept = self.read(table, affected - _names(cleared)).join(keys, list(table.key), "left_anti")
         added = conform(rows, table)
-        with files.work_folder(self.spark, f"{self.path(table)}/_journal") as entry:
-            concurrently(
-                self.spark,
-                lambda: _audit(table, added, unique=False),
-                lambda: kept.unionByName(added).write.parquet(f"{entry}/rows"),
-            )
-            merged = self.spark.read.schema(table.schema).parquet(f"{entry}/rows")
-            sizes = _sizes_of(table, affected, _audit(table, merged, unique=True))
-            files.create_text(self.spark, f"{entry}/sizes.json", json.dumps(sizes))
-            self._overwrite(table, merged, sizes)
-
-    def _open_merges(self, table: Table) -> list[str]:
-        """The journal entries that are complete, so that their swap may have begun, and not marked as finished."""
-
-        def is_open(entry: str) -> bool:
-            content = files.list_names(self.spark, entry)
-            return "rows" in content and "sizes.json" in content and "finished" not in content
-
-        journal = f"{self.path(table)}/_journal"
-        return list(filter(is_open, (f"{journal}/{name}" for name in files.list_names(self.spark, journal))))
-
-    def _finish_merges(self, table: Table) -> None:
-        for entry in self._open_merges(table):
-            sizes = json.loads(files.read_text(self.spark, f"{entry}/sizes.json"))
-            merged = self.spark.read.schema(table.schema).parquet(f"{entry}/rows")
-            # Rows are missing only if the run was stopped while it tidied up a merge that it had finished.
-            if merged.count() == sum(sizes.values()):
-                self._overwrite(table, merged, sizes)
-            files.create_text(self.spark, f"{entry}/finished", "")
-
-    def _publish(self, table: Table, rows: DataFrame, partitions: Partitions | None, unique: bool) -> int:
-        sizes = _audit(table, rows, unique)
-        if partitions is None:
-            folders = (name.partition("=") for name in files.list_names(self.spark, self.path(table)))
-            partitions = [*sizes, *(value for column, _, value in folders if column == _partition_column(table))]
-        self._overwrite(table, rows, _sizes_of(table, partitions, sizes))
-        return sum(sizes.values())
-
-    def _overwrite(self, table: Table, rows: DataFrame, sizes: dict[str, int]) -> None:
-        column = _partition_column(table)
-        if any(sizes.values()):
-            writer = _into_files(table, _with_partition(table, rows), sizes).write.partitionBy(column)
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path(table))
-        # A dynamic overwrite skips the partitions that get no rows, so these are written empty.
-        for folder in self._stored_folders(table, [value for value, size in sizes.items() if size == 0]):
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
-        log.info("%s: stored %d rows in %d partition(s)", table, sum(sizes.values()), len(sizes))
-
-    def _stored_folders(self, table: Table, partitions: Partitions) -> list[str]:
-        folders = (f"{self.path(table)}/{_partition_column(table)}={name}" for name in _names(partitions))
-        return sorted(folder for folder in folders if files.exists(self.spark, folder))
+        edition, _ = concurrently(
+            self.spark, lambda: self._write(table, kept.unionByName(added)), lambda: _audit(table, added, unique=False)
+        )
+        self._publish(table, edition, self._written(table, edition), affected)
+
+    def place_marker(self, path: str, content: str) -> None:
+        """The one step that changes what readers see."""
+        files.create_text(self.spark, path, content)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        edition = f"edition=e{uuid.uuid4().hex}"
+        _into_files(table, rows).write.parquet(f"{self.path(table)}/{edition}", partitionBy=table.partition_by)
+        return edition
+
+    def _publish(self, table: Table, edition: str, filled: Partitions, replaced: set[str] | None) -> None:
+        filled = _names(filled)
+        if replaced is not None and not filled <= replaced:
+            stray = min(filled - replaced)
+            raise ConstraintViolation(f"{table}: there are rows for {stray}, which is not being replaced")
+        with _marker_lock:
+            number, current = self._marker(table)
+            kept = {} if replaced is None else {name: held for name, held in current.items() if name not in replaced}
+            content = json.dumps(kept | dict.fromkeys(filled, edition), indent=0, sort_keys=True)
+            self.place_marker(f"{self.path(table)}/{_MARKERS}/{number + 1:012d}.json", content)
+        log.info("%s: stored %d partition(s)", table, len(filled))
+
+    def _marker(self, table: Table) -> tuple[int, dict[str, str]]:
+        """The number of the newest marker, and the edition that it names for each partition."""
+        folder = f"{self.path(table)}/{_MARKERS}"
+        names = [name for name in files.list_names(self.spark, folder) if re.fullmatch(r"\d+\.json", name)]
+        if not names:
+            return 0, {}
+        return int(names[-1].removesuffix(".json")), json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}"))
+
+    def _written(self, table: Table, edition: str) -> list[str]:
+        if not table.partition_by:
+            return [_WHOLE]
+        names = (name.partition("=") for name in files.list_names(self.spark, f"{self.path(table)}/{edition}"))
+        return [value for column, _, value in names if column == table.partition_by]
+
+    def _folder(self, table: Table, edition: str, name: str) -> str:
+        return f"{self.path(table)}/{edition}" + (f"/{table.partition_by}={name}" if table.partition_by else "")
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], table.schema)
+        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
+        return reader.parquet(*folders).selectExpr(*table.names)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -198,14 +217,6 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
 
 
-def _partition_column(table: Table) -> str:
-    return table.partition_by or _SINGLE_PARTITION
-
-
-def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
-    return rows if table.partition_by else rows.withColumn(_SINGLE_PARTITION, F.lit(_CURRENT))
-
-
 def _names(partitions: Partitions) -> set[str]:
     """The partitions as they appear in folder names. A value that could name any other path is refused."""
     names = set(map(str, partitions))
@@ -218,8 +229,8 @@ def _names(partitions: Partitions) -> set[str]:
 def _audit(table: Table, rows: DataFrame, unique: bool) -> dict[str, int]:
     """Count the rows of each partition, in a pass that checks the table's rules and, unless `unique`, its key."""
     first_broken = " ".join(f"WHEN NOT ({rule}) THEN {index}" for index, rule in enumerate(table.rules))
-    checked = _with_partition(table, rows).selectExpr(
-        *table.key, f"{_partition_column(table)} AS part", "1 AS copies", f"CASE {first_broken} END AS broken"
+    checked = rows.selectExpr(
+        *table.key, f"{table.partition_by or repr(_WHOLE)} AS part", "1 AS copies", f"CASE {first_broken} END AS broken"
     )
     if not unique:
         checked = checked.groupBy(*table.key).agg(
@@ -237,20 +248,9 @@ def _audit(table: Table, rows: DataFrame, unique: bool) -> dict[str, int]:
     return sizes
 
 
-def _sizes_of(table: Table, partitions: Partitions, counted: dict[str, int]) -> dict[str, int]:
-    """The new size of each partition that is being replaced. No other partition may get rows."""
-    sizes = {name: counted.get(name, 0) for name in _names(partitions)}
-    if strays := sorted(counted.keys() - sizes.keys()):
-        raise ConstraintViolation(f"{table}: there are rows for {strays[0]}, which is not being replaced")
-    return sizes
-
-
-def _into_files(table: Table, rows: DataFrame, sizes: dict[str, int]) -> DataFrame:
+def _into_files(table: Table, rows: DataFrame) -> DataFrame:
     """Deal the rows to writing tasks, so that a small partition becomes one file and a large one many."""
-    filled = [size for size in sizes.values() if size]
-    if len(filled) == 1:
-        return rows.coalesce(math.ceil(filled[0] / ROWS_PER_FILE))
-    if max(filled) > SMALL_PARTITION_ROWS:
-        return rows.hint("rebalance", table.partition_by)
-    # Creating many small files takes longer than filling them, and a rebalance would leave that to one task.
-    return rows.repartition(min(len(filled), rows.sparkSession.sparkContext.defaultParallelism), table.partition_by)
+    if table.key == (table.partition_by,):
+        # Creating one-row files takes longer than filling them, and a rebalance would leave that to one task.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, table.partition_by)
+    return rows.hint("rebalance", *filter(None, [table.partition_by]))

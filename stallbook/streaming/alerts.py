@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.jobs.gold_daily import revise_sellers
-from stallbook.operators.drops import DropRule, revenue_drops
+from stallbook.operators import drops
+from stallbook.operators.drops import DropRule
+from stallbook.operators.frames import probably_among
 from stallbook.operators.revenue import seller_days
+from stallbook.runtime import distinct_values, materialize
 from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
-from stallbook.streaming.sinks import start_sink, upsert
+from stallbook.streaming.sinks import start_sink
 
 SALE_DAYS = Table(
     "live",
@@ -37,13 +40,27 @@ REVENUE_ALERTS = Table(
 def start_revenue_alerts(
     warehouse: Warehouse, orders: DataFrame, interval: str | None = None, rule: DropRule = DropRule()
 ) -> list[StreamingQuery]:
-    """Keep the flagged sale days current. Each micro-batch judges again the sellers that it has orders for."""
+    """Keep the flagged sale days current.
+
+    A micro-batch judges again the sellers that it has orders for, from its earliest date on. Of the time before, it
+    takes only those sellers' baselines and no alerts.
+    """
     warehouse.prepare(SALE_DAYS, REVENUE_ALERTS)
 
-    def store(changed: DataFrame) -> None:
-        upsert(warehouse, SALE_DAYS, changed)
-        sellers = changed.select("seller_id").distinct()
-        histories = warehouse.read(SALE_DAYS).join(sellers, "seller_id", "left_semi")
-        revise_sellers(warehouse, REVENUE_ALERTS, sellers, revenue_drops(histories, rule).where("is_anomaly"))
+    def store(changed: DataFrame, _batch_id: int) -> None:
+        dates = distinct_values(changed, "order_date")
+        if not dates:
+            return
+        warehouse.merge(SALE_DAYS, changed, dates)
+        sellers, is_due = changed.select("seller_id").distinct(), F.col("order_date") >= dates[0]
+
+        def due(rows: DataFrame) -> DataFrame:
+            return probably_among(rows.where(is_due), sellers, "seller_id").join(sellers, "seller_id", "left_semi")
+
+        history = warehouse.read(SALE_DAYS)
+        sale_days = due(history).unionByName(drops.baseline_days(history, sellers, dates[0], rule=rule))
+        flagged = drops.judge_sale_days(sale_days, rule).where(is_due & F.col("is_anomaly"))
+        revisions = materialize(drops.revisions(due(warehouse.read(REVENUE_ALERTS)), flagged))
+        warehouse.merge(REVENUE_ALERTS, drops.revised(revisions), distinct_values(revisions, "order_date"), revisions)
 
     return [start_sink(seller_days(orders), warehouse, REVENUE_ALERTS.name, store, interval)]

@@ -18,9 +18,10 @@ from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.sinks import first_sightings, start_sink, upsert
 
-# A customer's row stays in one bucket, and a micro-batch rewrites only the buckets of its customers.
-CUSTOMER_BUCKETS = 16
+COMPACT_EVERY = 32
+_COMPACTED = -1
 
+# Each micro-batch adds the customers that it changed. Read the table with `read_customer_metrics`.
 CUSTOMER_METRICS = Table(
     "live",
     "customer_metrics",
@@ -33,10 +34,10 @@ CUSTOMER_METRICS = Table(
         "avg_order_value double",
         "first_purchase_date date",
         "last_purchase_date date",
-        "bucket int",
+        "batch_id bigint",
     ),
-    key=("customer_id",),
-    partition_by="bucket",
+    key=("customer_id", "batch_id"),
+    partition_by="batch_id",
 )
 INVOICE_MONTHS = Table(
     "live",
@@ -48,9 +49,13 @@ INVOICE_MONTHS = Table(
 
 
 def start_customer_metrics(
-    warehouse: Warehouse, orders: DataFrame, interval: str | None = None, buckets: int = CUSTOMER_BUCKETS
+    warehouse: Warehouse, orders: DataFrame, interval: str | None = None, compact_every: int = COMPACT_EVERY
 ) -> list[StreamingQuery]:
-    """Keep each customer's spend, frequency and product count current. A table's `buckets` must never change."""
+    """Keep each customer's spend, frequency and product count current.
+
+    A micro-batch writes only the customers that it changed. Once `compact_every` batches have piled up, they are
+    folded into one row per customer.
+    """
     warehouse.prepare(CUSTOMER_METRICS)
     new_products = first_sightings(orders, ["customer_id", "product_id"])
     purchases = orders.select("customer_id", "total_amount", "quantity", "order_date")
@@ -66,12 +71,23 @@ def start_customer_metrics(
             F.min("order_date").alias("first_purchase_date"),
             F.max("order_date").alias("last_purchase_date"),
         )
-        .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), buckets))
     )
-    store = partial(upsert, warehouse, CUSTOMER_METRICS)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        warehouse.replace(CUSTOMER_METRICS, changed.withColumn("batch_id", F.lit(batch_id)), [batch_id], unique=True)
+        if len(warehouse.folders(CUSTOMER_METRICS)) > compact_every:
+            current = read_customer_metrics(warehouse).withColumn("batch_id", F.lit(_COMPACTED))
+            warehouse.replace(CUSTOMER_METRICS, current, unique=True)
+
     return [start_sink(metrics, warehouse, CUSTOMER_METRICS.name, store, interval)]
 
 
+def read_customer_metrics(warehouse: Warehouse) -> DataFrame:
+    """One row per customer, from the latest batch that changed them."""
+    latest = F.max_by(F.struct(*CUSTOMER_METRICS.names[1:-1]), "batch_id").alias("latest")
+    return warehouse.read(CUSTOMER_METRICS).groupBy("customer_id").agg(latest).select("customer_id", "latest.*")
+
+
 def start_invoice_months(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
     """Keep each month's invoices, customers and revenue current. An invoice that spans two counts in both."""
     warehouse.prepare(INVOICE_MONTHS)

@@ -51,7 +51,7 @@ def start_document_orders(
     """
     warehouse.prepare(DOCUMENT_ORDERS, UNREADABLE_DOCUMENTS)
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _batch_id: int) -> None:
         marked = mark_unknown_members(changed, dimensions).selectExpr("*", "unknown IS NULL AS references_known")
         warehouse.merge(DOCUMENT_ORDERS, marked, _dates_held(changed), outdated=changed)
 
@@ -70,7 +70,7 @@ def start_daily_revenue(
     """Keep daily revenue current from the order feed, taking back what a correction cancels or moves."""
     warehouse.prepare(FEED_ORDERS, DAILY_REVENUE)
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _batch_id: int) -> None:
         dates = _dates_held(changed)
         warehouse.merge(FEED_ORDERS, changed, dates)
         warehouse.replace(DAILY_REVENUE, revenue_by_day(warehouse.read(FEED_ORDERS, dates)), dates, unique=True)

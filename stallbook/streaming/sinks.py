@@ -22,25 +22,25 @@ _SPREAD = 256
 
 
 def start_sink(
-    updates: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame], None], interval: str | None
+    updates: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
-    """Call `store` with each micro-batch of `updates`, resuming from the progress kept under `name`.
+    """Call `store` with each micro-batch of `updates` and its number, resuming from the progress kept under `name`.
 
     With an `interval` such as '5 minutes' the stream runs until it is stopped. Without, it ends once it has
     caught up with the rows that are there.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         # A micro-batch belongs to a session without adaptive execution. Appending it to an empty frame of the
         # caller's session gives the joins in `store` their size checks and skew splitting back.
-        store(warehouse.spark.range(0).drop("id").unionByName(materialize(batch), allowMissingColumns=True))
+        store(warehouse.spark.range(0).drop("id").unionByName(materialize(batch), allowMissingColumns=True), batch_id)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
 
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, _batch_id: int) -> None:
     """Store rows by key, in a table whose rows never move to another partition."""
     warehouse.merge(table, rows, distinct_values(rows, table.partition_by))
 

@@ -2,12 +2,15 @@
 
 import math
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import duckdb
 import pytest
 
 from stallbook.plans import sql
 from stallbook.sources.inputs import INPUT_SCHEMAS
+from stallbook.sources.warehouse import Warehouse
 
 
 class Tables:
@@ -79,5 +82,32 @@ def data_files(folder):
     }
 
 
+@contextmanager
+def stop_at(table, after=0, published=False):
+    """Let so many writes to the table pass, then stop a job just before its write is published, or just after."""
+    place_marker, writes = Warehouse.place_marker, count()
+
+    def interrupt(warehouse, path, content):
+        stops = path.startswith(f"{warehouse.path(table)}/") and next(writes) >= after
+        if published or not stops:
+            place_marker(warehouse, path, content)
+        if stops:
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "place_marker", interrupt)
+        yield
+
+
+def work_of(spark, action):
+    """The rows that the jobs of an action `read` from files, and the rows that they `shuffled`."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]
+    return {"read": sum(s.inputRecords() for s in stages), "shuffled": sum(s.shuffleWriteRecords() for s in stages)}
+
+
 def _sort_key(values):
     return [(value is not None, value if value is not None else 0) for value in values]

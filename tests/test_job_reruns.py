@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from stallbook.errors import LoadRefused, NoData
-from stallbook.jobs import bronze, chains, dashboard, gold_customers, gold_daily, silver
+from stallbook.jobs import bronze, chains, dashboard, gold_customers, gold_daily, member_history, silver
 from stallbook.operators import drops, revenue
 from stallbook.operators.cleaning import loadable_orders
 from stallbook.operators.dashboard import Selection
@@ -15,7 +15,7 @@ from stallbook.sources import landing, schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.warehouse import Warehouse
 from tests.samples import RUN_DATE, day, document, feed, frame, master_lists, order, record, write_awkward_shop
-from tests.support import assert_rows, data_files, rows_of, values_of
+from tests.support import assert_rows, data_files, rows_of, stop_at, values_of
 
 
 @pytest.fixture
@@ -36,7 +36,7 @@ def order_days(warehouse):
 
 
 def rewritten_days(warehouse, table, before):
-    return sorted({int(name.split("/")[0][-2:]) for name in data_files(warehouse.path(table)) ^ before})
+    return sorted({int(name[-2:]) for name, _ in warehouse.folders(table).items() ^ before.items()})
 
 
 def test_landing_again_replaces_only_that_date(spark, warehouse):
@@ -58,7 +58,7 @@ def test_landing_again_replaces_only_that_date(spark, warehouse):
 def test_a_load_replaces_its_date_touches_no_other_without_need_and_can_be_repeated(spark, stocked):
     orders = [record(name, on) for name, on in {"new": 4, "late": 3, "old1": 4, "old2": 2}.items()]
     pages = [document(1, 4, orders * 2), document(2, 4, [record("x", 4, seller_id="?")], **master_lists())]
-    before = data_files(stocked.path(schemas.ORDERS))
+    before = stocked.folders(schemas.ORDERS)
     for _ in range(2):
         report = silver.load_day(stocked, frame(spark, "bronze_documents", pages), day(4), RUN_DATE)
         assert order_days(stocked) == {"old1": 4, "old2": 2, "old3": 3, "late": 3, "new": 4}
@@ -100,7 +100,7 @@ def test_an_upsert_clears_no_date_and_a_second_one_writes_nothing(spark, stocked
     sent = [record("old1", 3, batch=5), record("old2", 2), record("new", 3), record("old1", 6, quantity="0")]
     batches = loadable_orders(feed(spark, sent), RUN_DATE)
     for rewritten, actions in (([1, 3], ["inserted", "unchanged", "updated"]), ([], ["unchanged"] * 3)):
-        before = data_files(stocked.path(schemas.ORDERS))
+        before = stocked.folders(schemas.ORDERS)
         assert values_of(silver.upsert_orders(stocked, batches), "action") == actions
         assert rewritten_days(stocked, schemas.ORDERS, before) == rewritten
         assert order_days(stocked) == {"old1": 3, "old2": 2, "old3": 3, "old4": 4, "new": 3}
@@ -152,7 +152,7 @@ def test_a_correction_revises_the_old_seller_and_later_baselines_only(spark, sto
     stocked.import_rows(schemas.ANOMALY_RESULTS, recomputed())
     late, moved = record("late", 3, batch=9, total_amount="99"), record("old2", 2, batch=9, seller_id="t")
     for sent, rewritten in ((late, [3, 4]), (moved, [2, 4]), (moved, [])):
-        before = data_files(stocked.path(schemas.ANOMALY_RESULTS))
+        before = stocked.folders(schemas.ANOMALY_RESULTS)
         chains.apply_corrections(stocked, feed(spark, [sent], **master_lists(["s", "t"])), RUN_DATE)
         assert rewritten_days(stocked, schemas.ANOMALY_RESULTS, before) == rewritten
         assert_rows(stocked.read(schemas.ANOMALY_RESULTS), recomputed())
@@ -181,20 +181,12 @@ def test_a_refused_load_ends_the_daily_chain_before_gold(shop, stocked):
 
 
 @pytest.mark.filterwarnings("ignore::stallbook.errors.ModelWarning")
-def test_the_daily_chain_ends_the_same_after_a_stop(spark, shop, tmp_path, monkeypatch):
+def test_the_daily_chain_ends_the_same_after_a_stop(spark, shop, tmp_path):
     smooth, stopped = (Warehouse(spark, str(tmp_path / name)) for name in ("smooth", "stopped"))
     for warehouse in (smooth, stopped):
         warehouse.import_rows(schemas.ORDERS, shop.orders)
-    overwrite = Warehouse._overwrite
     for failing in (schemas.ORDERS, schemas.MODEL_METRICS):
-
-        def stop_at_table(warehouse, table, *content, failing=failing):
-            if table == failing:
-                raise InterruptedError
-            overwrite(warehouse, table, *content)
-
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Warehouse, "_overwrite", stop_at_table)
+        with stop_at(failing), pytest.raises(InterruptedError):
             chains.run_daily(stopped, shop.feed, day(45), RUN_DATE)
 
     for warehouse in (smooth, stopped):
@@ -229,3 +221,52 @@ def test_the_dashboard_stores_each_selection_apart(spark, warehouse):
             dashboard.refresh(warehouse, unusable, products, anomalies)
     with pytest.raises(ValueError, match="name"):
         dashboard.refresh(warehouse, orders, products, anomalies, "../elsewhere")
+
+
+def test_a_daily_run_finds_baselines_that_are_months_old(spark, warehouse):
+    sale_days = {"rare": [-200, -90, 9], "mixed": [*range(-120, -110), 3, 5, 9], "busy": range(-40, 10), "new": [9]}
+    sales = [order(0, on, str(500 - on), seller_id=seller) for seller, days in sale_days.items() for on in days]
+    orders = frame(spark, "silver_orders", sales)
+    dimensions = frame(spark, "silver_sellers", []), frame(spark, "silver_products", [])
+    gold_daily.run_day(warehouse, orders, *dimensions, day(9))
+    expected = drops.revenue_drops(revenue.seller_days(orders)).where(f"order_date = '{day(9)}'")
+    assert_rows(warehouse.read(schemas.ANOMALY_RESULTS), expected)
+    assert values_of(expected.where("seller_id = 'rare'"), "expected_value") == [645]
+
+
+def test_the_analysis_chain_reports_each_evening_and_resumes_without_revising(spark, stocked):
+    pages = [
+        document(1, 2, [record("a", 2, quantity="2", total_amount="30")], **master_lists()),
+        document(2, 3, [record("x", 3, seller_id="?")], **master_lists()),
+        document(3, 5, [record("a", 2, seller_id="t", quantity="2", total_amount="50")], **master_lists(["t"])),
+    ]
+    run = stocked, frame(spark, "bronze_documents", pages), day(2), day(5), RUN_DATE
+    with stop_at(schemas.SELLER_ANALYSIS, after=1), pytest.raises(InterruptedError):
+        chains.analyse_documents(*run)
+    assert list(chains.analyse_documents(*run).values()) == ["analysed", "refused", "missing", "analysed"]
+
+    revenues = values_of(stocked.read(schemas.REVENUE_ANALYSIS), "order_date", "total_revenue")
+    assert revenues == [(day(2), 30), (day(5), 0)]
+    assert values_of(stocked.read(schemas.SELLER_ANALYSIS), "order_date", "seller_name") == [(day(2), "Stall s")]
+    assert values_of(stocked.read(schemas.ANOMALY_RESULTS), "value", "expected_value") == [(30, 10)]
+    slopes = stocked.read(schemas.REGRESSION_RESULTS).where("variable = 'quantity'")
+    assert values_of(slopes, "analysis_date", "coefficient") == [(day(2), 20), (day(5), 40)]
+
+
+def test_member_versions_are_the_same_at_once_one_by_one_and_again(spark, warehouse):
+    names = {1: {"a": "A", "b": "B"}, 2: {"a": " A ", "c": "C"}, 3: {"a": ""}, 5: {"a": "a", "b": "B"}, 6: {"a": "A"}}
+    pages = [document(on, on, sellers=[{"seller_id": k, "name": v} for k, v in names[on].items()]) for on in names]
+    documents = frame(spark, "bronze_documents", [*pages, {"doc_id": 9, "dt": day(4), "body": "<html>"}])
+    versions = [("a", 1, 5, "A"), ("a", 5, 6, "a"), ("a", 6, None, "A")]
+    versions += [("b", 1, 2, "B"), ("b", 5, 6, "B"), ("c", 2, 5, "C")]
+    expected = [(member, day(start), end and day(end), name) for member, start, end, name in versions]
+
+    def stored():
+        history = warehouse.read(member_history.DIMENSION_HISTORY)
+        return values_of(history, "member_id", "valid_from", "valid_to", "name")
+
+    for on in (1, 2, 3, 5, 5, 6):
+        member_history.update(warehouse, documents.where(f"dt <= '{day(on)}'"), day(on))
+    assert stored() == expected
+    member_history.update(warehouse, documents)
+    assert stored() == expected

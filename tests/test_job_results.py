@@ -1,12 +1,15 @@
 """What the jobs store for whole folders of tables, against SQL and against doing the work one step at a time."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 
 from stallbook.plans import sql
+from stallbook.plans.catalogue import DATASETS
+from stallbook.sources.inputs import INPUT_SCHEMAS
 from tests import brute_force
 from tests.brute_force import LeastSquares, Logistic, grouped
+from tests.samples import order, write_table
 from tests.support import Tables, assert_rows
 
 
@@ -178,3 +181,96 @@ def test_model_history_and_its_cards_equal_separate_weekly_runs(dataset, tables)
         "n_coefficients": len(spend.terms) + len(high_value.terms),
     }
     assert_rows(dataset("dashboard_model_cards"), [cards])
+
+
+def test_a_failed_publication_shows_the_old_rows_and_its_retry_the_new(dataset, tables):
+    this_month = "SELECT date_trunc('month', max(order_date)) FROM silver_orders"
+    old = with_orders(tables, tables.query(f"SELECT * FROM silver_orders WHERE order_date < ({this_month})"))
+    content = f"""
+        SELECT 'kpi_country' AS gold_table, country AS item, '' AS detail, total_revenue::DOUBLE AS amount
+        FROM ({sql.statement("kpi_country_sellers")})
+        UNION ALL SELECT 'kpi_monthly', year_month, '', total_revenue FROM ({sql.statement("kpi_monthly")})
+        UNION ALL SELECT 'customer_anomalies', customer_id, anomaly_type, metric_value
+        FROM ({sql.statement("customer_outliers")})
+    """
+    expected = [{"attempt": n, **row} for n, seen in enumerate((old, old, tables), 1) for row in seen.query(content)]
+    assert_rows(dataset("gold_replace_recovery"), expected, absolute=0.0050001)
+
+
+def test_the_anomaly_listing_numbers_the_stored_outliers(dataset, tables):
+    rows = dataset("dashboard_anomaly_listing")
+    assert len({row.pop("detected_at") for row in rows} - {None}) == 1
+    outliers = sorted(tables.stated("customer_outliers"), key=lambda row: (row["customer_id"], row["anomaly_type"]))
+    assert_rows(rows, [{"position": n, **row} for n, row in enumerate(outliers, 1)], absolute=0.0050001)
+
+
+def test_the_model_listings_put_the_latest_run_first(dataset):
+    listings = grouped(dataset("dashboard_model_listings"), "listing")
+    for rows in listings.values():
+        rows.sort(key=lambda row: (-row["run_date"].toordinal(), row["model_name"], row["item"]))
+        assert [row["position"] for row in rows] == list(range(1, len(rows) + 1))
+        assert all(row["is_latest"] == (row["run_date"] == rows[0]["run_date"]) for row in rows)
+
+    def renamed(rows, *kept, **sources):
+        return [{name: row[sources.get(name, name)] for name in (*kept, *sources)} for row in rows]
+
+    metrics = renamed(listings["model_metrics",], "run_date", "model_name", metric_name="item", metric_value="value")
+    assert_rows(metrics, dataset("model_results_history"), absolute=1.1e-6)
+    shared = ("model_name", "std_error", "statistic", "p_value")
+    latest = [row for row in listings["model_coefficients",] if row["is_latest"]]
+    fitted = dataset("spend_model_coefficients") + dataset("high_value_model_coefficients")
+    expected = renamed(fitted, *shared, item="term", value="estimate")
+    assert_rows(renamed(latest, *shared, "item", "value"), expected, absolute=1.1e-6)
+
+
+def test_the_analysis_chain_equals_reporting_after_each_load(dataset, tables):
+    orders, expected = tables.query("SELECT * FROM silver_orders"), []
+    stored = grouped(dataset("daily_analysis_chain"), "gold_table")
+    for landed in tables.query("SELECT DISTINCT dt FROM bronze_documents ORDER BY dt"):
+        day, before = landed["dt"], orders
+        one_date = f"WITH bronze_documents AS (SELECT * FROM main.bronze_documents WHERE dt = '{day}')"
+        orders = with_orders(tables, before).query(f"{one_date} SELECT * FROM ({sql.statement('silver_load_day')})")
+        if grouped(orders, "order_id") != grouped(before, "order_id"):
+            judged = grouped(with_orders(tables, orders).stated("judged_sale_days"), "order_date")[day,]
+            expected += [{"order_date": day, **row} for row in measures("anomaly_results", judged, item="seller_id")]
+    assert len(stored) == 5
+    assert_rows(stored["anomaly_results",], expected)
+
+
+def test_the_seller_versions_of_each_date_equal_its_cleaned_list(dataset, tables):
+    versions = grouped(dataset("dimension_history"), "entity")
+    assert len(versions) == 3
+    fields = ("name", "country", "joined_date")
+    extracted = ", ".join(f"r ->> '{name}' AS {name}" for name in ("seller_id", *fields))
+    for (day,) in grouped(tables.query("SELECT dt FROM bronze_documents"), "dt"):
+        listed = tables.query(
+            f"""
+            WITH raw_sellers AS (
+                SELECT [doc_id, place] AS seq, {extracted}
+                FROM (SELECT doc_id, unnest(list) AS r, generate_subscripts(list, 1) AS place
+                      FROM (SELECT doc_id, json_extract(doc, '$.sellers[*]') AS list
+                            FROM ({sql.statement("readable_documents")}) WHERE dt = '{day}'))
+            ) SELECT * FROM ({sql.statement("sellers_clean")})
+            """
+        )
+        valid = [row for row in versions["sellers",] if row["valid_from"] <= day < (row["valid_to"] or date.max)]
+        sellers = [{"seller_id": row["member_id"], **{name: row[name] for name in fields}} for row in valid]
+        if listed:
+            assert_rows(sellers, listed)
+
+
+def test_jobs_whose_input_is_empty_change_nothing(spark, tmp_path):
+    for name, orders in (("stocked", [order(1)]), ("empty", [])):
+        (tmp_path / name).mkdir()
+        for table in INPUT_SCHEMAS:
+            write_table(tmp_path / name / f"{table}.parquet", table, orders if table == "silver_orders" else [])
+
+    def rows(name, folder):
+        return DATASETS[name](spark, str(tmp_path / folder)).collect()
+
+    assert rows("silver_backfill", "stocked") == [(date(2026, 4, 1), 1, 1, 1, 10)]
+    assert rows("history_backfill", "stocked") == [("2026-04", 1, 1, 10)]
+    assert rows("dashboard_model_cards", "empty") == [(None, None, None, None, 0)]
+    listings = ("model_results_history", "dashboard_model_listings", "dashboard_anomaly_listing")
+    for name in (*listings, "daily_analysis_chain", "dimension_history", "gold_replace_recovery"):
+        assert rows(name, "empty") == []

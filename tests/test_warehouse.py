@@ -1,15 +1,16 @@
 """What a write guarantees: checked rows, untouched neighbours, and no damage from a failure or a stop."""
 
-import shutil
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stallbook.errors import ConstraintViolation, NoData, UnfinishedMerge
-from stallbook.runtime import local_frame
+from stallbook.errors import ConstraintViolation, NoData
+from stallbook.runtime import concurrently, local_frame
+from stallbook.sources import files
 from stallbook.sources import warehouse as storage
 from stallbook.sources.schemas import Table
 from tests.samples import day
@@ -56,10 +57,10 @@ def test_a_table_with_another_declaration_is_refused(filled):
 
 
 def test_replacing_dates_empties_those_without_rows_and_leaves_the_rest(filled, rows):
-    before = data_files(f"{filled.path(BY_DATE)}/day={day(3)}")
+    before = data_files(filled.folders(BY_DATE)[str(day(3))])
     assert filled.replace(BY_DATE, rows(("e", 1)), [day(1), day(2), day(9)]) == 1
     assert ids(filled, BY_DATE) == "de"
-    assert data_files(f"{filled.path(BY_DATE)}/day={day(3)}") == before
+    assert data_files(filled.folders(BY_DATE)[str(day(3))]) == before
     filled.replace(BY_DATE, rows(), [day(1)])
     assert ids(filled, BY_DATE) == "d"
 
@@ -101,7 +102,7 @@ def test_rows_outside_the_named_dates_are_refused(filled, rows):
 
 @pytest.mark.parametrize("table", [BY_DATE, WHOLE], ids=str)
 def test_a_write_whose_tasks_fail_leaves_the_previous_content(filled, rows, table, monkeypatch):
-    def failing(_table, content, _sizes):
+    def failing(_table, content):
         return content.where(F.assert_true(F.col("id") != "f").isNull())
 
     monkeypatch.setattr(storage, "_into_files", failing)
@@ -112,32 +113,51 @@ def test_a_write_whose_tasks_fail_leaves_the_previous_content(filled, rows, tabl
 
 def test_a_hot_date_is_written_by_many_tasks(spark, warehouse, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
-    size = 2 * storage.SMALL_PARTITION_ROWS
+    size = 100_000
     numbers = spark.range(0, size, numPartitions=16)
     warehouse.import_rows(BY_DATE, numbers.selectExpr("id", f"DATE'{day(1)}' + int(id = 0) AS day", "1 AS amount"))
-    assert len(data_files(f"{warehouse.path(BY_DATE)}/day={day(1)}")) >= 10
+    assert len(data_files(warehouse.folders(BY_DATE)[str(day(1))])) >= 10
     assert warehouse.read(BY_DATE).count() == size
 
 
-def test_a_merge_moves_a_row_and_tidies_its_journal(filled, rows):
+def test_a_merge_moves_a_row_and_writes_each_touched_date_once(filled, rows):
+    before = data_files(filled.path(BY_DATE))
     filled.merge(BY_DATE, rows(("c", 1)), [day(1), day(2)])
     assert values_of(filled.read(BY_DATE), "day") == [day(1), day(1), day(1), day(3)]
-    assert not data_files(f"{filled.path(BY_DATE)}/_journal")
+    assert [name.split("/")[1] for name in data_files(filled.path(BY_DATE)) - before] == [f"day={day(1)}"]
+
+
+@pytest.mark.parametrize(
+    "table, write, result",
+    [
+        (WHOLE, lambda warehouse, rows: warehouse.replace(WHOLE, rows), "e"),
+        (BY_DATE, lambda warehouse, rows: warehouse.replace(BY_DATE, rows), "e"),
+        (BY_DATE, lambda warehouse, rows: warehouse.replace(BY_DATE, rows, [day(1), day(2)]), "de"),
+        (BY_DATE, lambda warehouse, rows: warehouse.merge(BY_DATE, rows, [day(1)], cleared=[day(2)]), "abde"),
+    ],
+)
+def test_a_failed_commit_neither_fills_nor_empties_a_partition(filled, rows, monkeypatch, table, write, result):
+    def stop_before_the_rename(spark, path, text):
+        files.write_draft(spark, path, text)
+        raise OSError("the file system went away")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(files, "create_text", stop_before_the_rename)
+        write(filled, rows(("e", 1)))
+    assert ids(filled, table) == "abcd"
+    assert len(filled.unused_folders(table)) == 1
+    write(filled, rows(("e", 1)))
+    assert ids(filled, table) == result
 
 
-def test_a_merge_that_stops_with_a_folder_half_swapped_is_finished_once(filled, rows, monkeypatch):
-    def stop_midway(warehouse, table, _rows, _sizes):
-        shutil.rmtree(f"{warehouse.path(table)}/day={day(1)}")
-        raise InterruptedError
+def test_a_reader_keeps_its_content_and_only_replaced_folders_are_unused(filled, rows):
+    reader, folders = filled.read(BY_DATE), filled.folders(BY_DATE)
+    filled.replace(BY_DATE, rows(("e", 1)), [day(1), day(2)])
+    assert values_of(reader, "id") == list("abcd")
+    assert filled.unused_folders(BY_DATE) == [folders[str(day(on))] for on in (1, 2)]
+    assert filled.tables() == [BY_DATE, WHOLE]
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(storage.Warehouse, "_overwrite", stop_midway)
-        filled.merge(BY_DATE, rows(("e", 1)), [day(1)])
-    with pytest.raises(UnfinishedMerge):
-        filled.read(BY_DATE)
 
-    filled.prepare(BY_DATE)
-    assert ids(filled, BY_DATE) == "abcde"
-    filled.merge(BY_DATE, rows(("f", 1)), [day(1)])
-    filled.prepare(BY_DATE)
-    assert ids(filled, BY_DATE) == "abcdef"
+def test_threads_that_write_different_dates_lose_none(spark, filled, rows):
+    concurrently(spark, *(partial(filled.replace, BY_DATE, rows((str(on), on)), [day(on)]) for on in range(4, 9)))
+    assert ids(filled, BY_DATE) == "45678abcd"
