@@ -57,7 +57,7 @@ class ForestRule:
 
     def trees(self, depth: int) -> int:
         """How many trees of this depth keep the miss rate."""
-        # A plane separates a pair if half their difference exceeds half their sum by the spill. The two are independent.
+        # A plane parts a pair if half their difference exceeds half their sum by the spill; these are independent.
         half_sum, half_difference = (NormalDist(0, math.sqrt((1 + sign * self.cosine) / 2)) for sign in (1, -1))
         separated = np.mean([2 * half_difference.cdf(-abs(value) - self.spill) for value in half_sum.quantiles(1000)])
         missed = 1 - (1 - separated) ** depth
