@@ -2,7 +2,8 @@
 
 A task splits a block of texts into words and lists the distinct ones. Higher-order functions fold the ranked merges
 over the bytes of each distinct word, and put every document together from the results. Words are made distinct per
-block and not per corpus: that repeats some merging, but no word is ever shuffled.
+block, so the corpus is never shuffled. So that not every block merges the common words anew, the words of a bounded
+sample go through the same fold first, and their ids are broadcast. That saves time and has no effect on the result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 12 << 20
 
-_BLOCK = "words array<array<tinyint>>, docs array<struct<doc_id: long, words: array<int>>>"
+# The words that are merged ahead: from so many documents, at most so many, each of at most so many bytes.
+SAMPLE_DOCUMENTS, MAX_COMMON_WORDS, MAX_COMMON_BYTES = 20_000, 1_000_000, 24
+
+_BLOCK = "known array<array<int>>, words array<array<tinyint>>, docs array<struct<doc_id: long, words: array<int>>>"
 _LONG_WORD_BYTES = 2048
 
 # A part of a word is one number: the rank of its merge with the next part, above its own token id.
@@ -56,16 +60,13 @@ class BytePairCodec:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
         """The `doc_id` and token `ids` of every row's whole `text`. There are no special tokens.
 
         A null or empty text has no ids. Of equal pairs the leftmost merges first. Repeated rows are each encoded,
         `doc_id` is only carried along, and other columns are ignored.
         """
 
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_word_block, text_batches(batches, block_bytes))
-
         def assemble(encoded: Column) -> Column:
             def ids(doc: Column) -> Column:
                 return F.flatten(F.transform(doc["words"], lambda index: encoded[index]))
@@ -73,8 +74,19 @@ class BytePairCodec:
             return F.transform("docs", lambda doc: F.struct(doc["doc_id"].alias("doc_id"), ids(doc).alias("ids")))
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
-        blocks = texts.mapInArrow(split, _BLOCK)
-        return blocks.select(F.inline(let(self._encode_words(F.col("words")), assemble)).alias("doc_id", "ids"))
+        merged = self._encode_words(F.col("words"))
+        sampled = _word_blocks(texts.sample(min(1.0, sample / max(texts.count(), 1)), seed=0), block_bytes)
+        common = (
+            sampled.select(F.explode("words").alias("word"))
+            .where(F.size("word") <= MAX_COMMON_BYTES)
+            .distinct()
+            .limit(MAX_COMMON_WORDS)
+            .repartition(docs.sparkSession.sparkContext.defaultParallelism)
+            .withColumn("words", F.array("word"))
+            .select("word", merged[0].alias("ids"))
+        )
+        blocks = _word_blocks(texts, block_bytes, common.toArrow().combine_chunks())
+        return blocks.select(F.inline(let(F.flatten(F.array("known", merged)), assemble)).alias("doc_id", "ids"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for; null for a null array."""
@@ -208,9 +220,37 @@ def _fold_by_rank(byte_parts: Column, rank_of: _RankOf) -> Column:
     return F.aggregate(powers, start, burst, lambda final: final["tokens"].cast("array<int>"))
 
 
-def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row: the bytes of the batch's distinct words, and each document as indexes into them."""
-    chunks, first_chunks = _chunks(batch["text"])
+def _word_blocks(texts: DataFrame, block_bytes: int, common: pa.Table | None = None) -> DataFrame:
+    """A row per block: the ids of its `common` words, the bytes of the others, and documents as indexes of both."""
+    spelled, ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+    if common:
+        as_bytes = common["word"].chunk(0)
+        spelled, ids = _cut(as_bytes.values.to_numpy(), as_bytes.offsets.to_numpy()), common["ids"].chunk(0)
+    shared = texts.sparkSession.sparkContext.broadcast((spelled, ids))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_words, common_ids = shared.value
+        for batch in text_batches(batches, block_bytes):
+            words, per_doc = _split(batch["text"])
+            found = pc.index_in(words, common_words)
+            is_new = found.is_null().to_numpy(zero_copy_only=False)
+            new = words.filter(is_new).to_numpy(zero_copy_only=False)
+            new_bytes = np.frombuffer(b"".join(new), np.int8)
+            indexes = pa.ListArray.from_arrays(per_doc.offsets, _places_when_last(is_new)[per_doc.values])
+            columns = {
+                "known": common_ids.take(found.drop_null()),
+                "words": pa.ListArray.from_arrays(offsets_of(list(map(len, new))), new_bytes),
+                "docs": pa.StructArray.from_arrays([batch["doc_id"], indexes], ["doc_id", "words"]),
+            }
+            one_row = [pa.ListArray.from_arrays([0, len(items)], items) for items in columns.values()]
+            yield pa.record_batch(one_row, list(columns))
+
+    return texts.mapInArrow(split, _BLOCK)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct matches of the split pattern, and each text as indexes into them."""
+    chunks, first_chunks = _chunks(texts)
     distinct = chunks.dictionary_encode()
     is_word = pc.utf8_is_alpha(pc.replace_substring_regex(distinct.dictionary, "^ ", "", max_replacements=1))
     find_words = regex.compile(SPLIT_PATTERN).findall
@@ -218,16 +258,12 @@ def _word_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     whole = distinct.dictionary.filter(is_word)
     singles = pa.ListArray.from_arrays(np.arange(len(whole) + 1), whole)
     lists = pa.concat_arrays([pa.array(split, singles.type), singles])
-    list_of_chunk = np.argsort(np.argsort(is_word.to_numpy(zero_copy_only=False), kind="stable"))[distinct.indices]
+    list_of_chunk = _places_when_last(is_word.to_numpy(zero_copy_only=False))[distinct.indices]
 
     coded = lists.flatten().dictionary_encode()
     per_chunk = pa.ListArray.from_arrays(lists.offsets, coded.indices).take(list_of_chunk)
-    per_doc = pa.ListArray.from_arrays(per_chunk.offsets.take(first_chunks), per_chunk.values)
-    spelled = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    words = pa.ListArray.from_arrays(offsets_of(list(map(len, spelled))), np.frombuffer(b"".join(spelled), np.int8))
-    docs = pa.StructArray.from_arrays([batch["doc_id"], per_doc], ["doc_id", "words"])
-    columns = {"words": words, "docs": docs}
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()})
+    per_text = pa.ListArray.from_arrays(per_chunk.offsets.take(first_chunks), per_chunk.values)
+    return coded.dictionary.view(pa.binary()), per_text
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -245,8 +281,17 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1 : len(data)] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return chunks, np.searchsorted(cuts, bounds)
+    return _cut(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+
+
+def _places_when_last(marked: np.ndarray) -> np.ndarray:
+    """Where each element ends up if the marked ones move behind the others."""
+    return np.where(marked, np.count_nonzero(~marked) + np.cumsum(marked), np.cumsum(~marked)).astype(np.int32) - 1
 
 
 def _literal(values: list, data_type: str) -> Column:
