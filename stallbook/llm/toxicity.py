@@ -117,13 +117,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Training = Training()) -> ToxicityModel:
     """`train` for a sample at hand."""
     units = _Units.of(texts)
+    pa.default_memory_pool().release_unused()
     toxic, clean = is_toxic & (units.lengths > 0), ~is_toxic & (units.lengths > 0)
     if not toxic.any() or not clean.any():
         return ToxicityModel(None, prior=float(toxic.any()))
 
     random = np.random.default_rng(settings.seed)
     margins, proven = _first_guess(units, toxic)
-    innocent = np.setdiff1d(np.flatnonzero(np.bincount(units.codes[np.repeat(clean, units.lengths)])), proven)
+    innocent = np.setdiff1d(units.codes[np.repeat(clean, units.lengths)], proven)
     negatives = random.permutation(innocent)[: settings.negatives_per_round]
     for _ in range(settings.rounds):
         worst = units.worst_unit(margins)
@@ -132,11 +133,12 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Training = Training())
         negatives = np.union1d(negatives, hardest)
         alarms = np.bincount(worst[clean], minlength=len(margins))[negatives]
 
-        leading = positives[np.argsort(-votes, kind="stable")][: settings.landmarks // 2]
-        landmarks = Landmarks(units.strings[np.append(leading, hardest)[: settings.landmarks]], settings.decay)
         common = np.repeat(units.strings[positives], np.minimum(votes // _VOTES_PER_DISGUISE, _MAX_DISGUISES))
         disguised = [_with_insertion(word, random) for word in common]
-        scraps = sorted({word[0] + word[-1] for word in common if len(word) > 3})
+        scraps = [word[0] + word[-1] for word in common if len(word) > 3]
+        leading = units.strings[positives[np.argsort(-votes, kind="stable")][: settings.landmarks // 2]]
+        spanning = [*leading, *sorted(set(scraps))[: settings.landmarks // 16], *units.strings[hardest]]
+        landmarks = Landmarks(spanning[: settings.landmarks], settings.decay)
         features = landmarks.features([*units.strings[positives], *disguised, *scraps, *units.strings[negatives]])
         weights = np.concatenate([votes, [1] * len(disguised), [-1] * len(scraps), -np.maximum(alarms, 1)])
         margin = landmarks.function(*linear_svm(features, settings.cost * weights))
@@ -149,17 +151,21 @@ def linear_svm(features: np.ndarray, signed_costs: np.ndarray) -> tuple[np.ndarr
 
     A row's class is the sign of its cost. Each Newton step is a ridge regression on the rows inside the margin.
     """
-    design = np.column_stack([features, np.ones(len(features))])
+    design = np.pad(features, ((0, 0), (0, 1)), constant_values=1)
     classes, costs = np.sign(signed_costs), np.abs(signed_costs)
 
+    def shortfall(candidate: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - classes * (design @ candidate.astype(design.dtype)), 0)
+
     def objective(candidate: np.ndarray) -> float:
-        return candidate @ candidate / 2 + costs @ np.maximum(1 - classes * (design @ candidate), 0) ** 2
+        return candidate @ candidate / 2 + costs @ shortfall(candidate) ** 2
 
     solution = np.zeros(design.shape[1])
     while True:
-        inside = classes * (design @ solution) < 1
-        scaled = design[inside] * np.sqrt(2 * costs[inside, None])
-        target = np.linalg.solve(scaled.T @ scaled + np.eye(len(solution)), 2 * signed_costs[inside] @ design[inside])
+        inside = shortfall(solution) > 0
+        roots = np.sqrt(2 * costs[inside])
+        scaled = design[inside] * roots[:, None]
+        target = np.linalg.solve(scaled.T @ scaled + np.eye(len(solution)), roots * classes[inside] @ scaled)
         better = min((solution + 0.5**halvings * (target - solution) for halvings in range(8)), key=objective)
         if objective(better) > objective(solution) * (1 - 1e-5):
             return better[:-1], float(better[-1])
@@ -187,8 +193,8 @@ class _Units:
         for index in np.flatnonzero(counts > 1):
             starts = range(0, counts[index] * _WINDOW // 2, _WINDOW // 2)
             windows[offsets[index] : offsets[index + 1]] = [strings[index][at : at + _WINDOW] for at in starts]
-        per_word = pa.ListArray.from_arrays(offsets, np.arange(len(windows), dtype=np.int32))
-        per_word = per_word.take(bare.indices.to_numpy()[words.codes])
+        per_string = pa.ListArray.from_arrays(offsets, np.arange(len(windows), dtype=np.int32))
+        per_word = per_string.take(bare.indices).take(words.codes)
         return cls(windows, per_word.values.to_numpy(), np.diff(per_word.offsets.to_numpy()[offsets_of(words.lengths)]))
 
     def worst(self, margins: np.ndarray) -> np.ndarray:

@@ -15,6 +15,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # What a row counts towards a batch besides its text, so that empty texts fill a batch too.
 _ROW_BYTES = 64
+# Splitting takes several times the room of its text, so it is done a little at a time.
+_SPLIT_BYTES = 1 << 20
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -46,12 +48,14 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split non-null texts at ASCII white space."""
-        lists = pc.ascii_split_whitespace(texts)
-        pieces = lists.flatten()
-        is_word = pc.binary_length(pieces).to_numpy() > 0
-        owners = pc.list_parent_indices(lists).to_numpy()[is_word]
-        coded = pieces.filter(is_word).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.bincount(owners, minlength=len(texts)))
+        pieces, lengths = [texts.slice(0, 0)], [np.zeros(0, np.int64)]
+        for batch in text_batches([pa.record_batch({"text": texts})], _SPLIT_BYTES):
+            lists = pc.ascii_split_whitespace(batch["text"])
+            is_word = pc.binary_length(lists.values).to_numpy() > 0
+            pieces.append(lists.values.filter(is_word))
+            lengths.append(np.diff(offsets_of(is_word)[lists.offsets]))
+        coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        return cls(coded.dictionary, coded.indices.to_numpy(), np.concatenate(lengths))
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word, in order."""

@@ -13,7 +13,7 @@ from stallbook.llm import queries, toxicity
 from stallbook.llm.string_kernel import Landmarks
 from stallbook.runtime import local_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
-from tests.support import values_of
+from tests.support import sample_folder, values_of
 
 INSULTS = ("idiot", "stupid", "moron", "worthless")
 
@@ -86,10 +86,12 @@ def test_with_one_class_or_none_every_text_scores_alike(spark, marks, score):
     assert constant.score_texts(pa.array(["anything", ""])).tolist() == [score, 0]
 
 
-def test_held_out_sample_documents_are_classified_well(spark, corpus_dir, corpus):
-    found = by_id(queries.toxicity_scores(spark, corpus_dir))
-    assert found.keys() == corpus.keys()
-    marks = pq.read_table(f"{corpus_dir}/labels.parquet").to_pylist()
+def test_held_out_sample_documents_are_classified_well(spark):
+    # The smaller samples have too few labels to show every language's insults to the model.
+    folder = sample_folder("sf0.1")
+    found = by_id(queries.toxicity_scores(spark, folder))
+    assert len(found) == pq.read_metadata(f"{folder}/documents.parquet").num_rows
+    marks = pq.read_table(f"{folder}/labels.parquet").to_pylist()
     outcomes = Counter((row["toxic"], found[row["doc_id"]].predicted) for row in marks if found[row["doc_id"]].held_out)
-    assert outcomes[1, 1] >= 0.75 * (outcomes[1, 1] + outcomes[1, 0])
-    assert outcomes[0, 0] >= 0.9 * (outcomes[0, 0] + outcomes[0, 1])
+    assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 0] >= 0.97 * (outcomes[0, 0] + outcomes[0, 1])
