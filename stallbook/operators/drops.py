@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import TOTAL, exact_mean
 from stallbook.operators.frames import probably_among
-from stallbook.operators.ordering import number_rows
 from stallbook.runtime import materialize
 
 # The labels of a stored result.
@@ -26,7 +25,8 @@ NORMAL_LABEL = "Normal"
 
 SALE_DAY_KEY = ["seller_id", "order_date"]
 
-_IDS_PER_DAY = 10**12
+# An id has this many bits for a bucket of sellers, and as many for the place in it.
+_ID_BITS = 20
 # A baseline is first looked for in so many calendar days for each sale day that it needs.
 _RECENT_DAYS_PER_SALE_DAY = 4
 
@@ -45,9 +45,15 @@ def revenue_drops(sale_days: DataFrame, rule: DropRule = DropRule()) -> DataFram
 
 
 def with_anomaly_ids(judged: DataFrame) -> DataFrame:
-    """Put `anomaly_id` first: the date's number and the seller's place on that date. Pass whole dates."""
-    numbered = number_rows(judged, ["seller_id"], by=["order_date"])
-    return numbered.selectExpr(f"unix_date(order_date) * {_IDS_PER_DAY} + position AS anomaly_id", *judged.columns)
+    """Put `anomaly_id` first. Pass whole dates.
+
+    An id holds the date's number, the seller's hash bucket, and the seller's place among those that share both. So
+    ids never collide, a rerun gives the same ones, and no date is numbered by a single task.
+    """
+    bucketed = judged.withColumn("_bucket", F.pmod(F.xxhash64("seller_id"), F.lit(1 << _ID_BITS)))
+    place = F.row_number().over(Window.partitionBy("_bucket", "order_date").orderBy("seller_id"))
+    prefix = F.shiftleft(F.unix_date("order_date").cast("long"), _ID_BITS) + F.col("_bucket")
+    return bucketed.select((F.shiftleft(prefix, _ID_BITS) + place).alias("anomaly_id"), *judged.columns)
 
 
 def baseline_days(

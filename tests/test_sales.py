@@ -120,3 +120,9 @@ def test_a_selection_includes_both_dates_and_refuses_them_reversed(spark):
     assert dashboard.Selection(seller_id="").apply(*tables).isEmpty()
     with pytest.raises(ValueError, match="after the end"):
         dashboard.Selection(day(4), day(2))
+
+
+def test_sellers_that_share_a_hash_bucket_get_different_ids(spark):
+    sellers = spark.range(20_000).selectExpr("string(id) AS seller_id", "DATE'1969-12-31' + int(id % 2) AS order_date")
+    ids = values_of(drops.with_anomaly_ids(sellers), "anomaly_id")
+    assert len({number >> 20 for number in ids}) < len(set(ids)) == 20_000
