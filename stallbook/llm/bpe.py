@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +20,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.expressions import let
+from stallbook.llm.staging import stage
 from stallbook.llm.words import offsets_of, text_batches
 
 # The split pattern of the GPT-2 family of tokenizers.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 
 # The words that are merged ahead: from so many documents, at most so many, each of at most so many bytes.
 SAMPLE_DOCUMENTS, MAX_COMMON_WORDS, MAX_COMMON_BYTES = 20_000, 1_000_000, 24
 
 _BLOCK = "known array<array<int>>, words array<array<tinyint>>, docs array<struct<doc_id: long, words: array<int>>>"
-_LONG_WORD_BYTES = 2048
+_COMMON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
+_LONG_WORD_BYTES = 2000
 
-# A part of a word is one number: the rank of its merge with the next part, above its own token id.
-_ID_BITS = 24
-_NO_TOKEN = (1 << _ID_BITS) - 1
+# A part of a word is one number with three fields: the rank of its merge with the next part, its place in the word,
+# and its token. So the smallest part is the one to merge.
+_BITS = 20
+_NO_TOKEN = (1 << _BITS) - 1
+_ONE_PLACE, _ONE_RANK = 1 << _BITS, 1 << 2 * _BITS
 
+# The rank of the merge of two tokens, or of the tokens of two parts. The left one must be without its rank field.
 _RankOf = Callable[[Column, Column], Column]
 
 
@@ -76,16 +81,12 @@ class BytePairCodec:
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
         merged = self._encode_words(F.col("words"))
         sampled = _word_blocks(texts.sample(min(1.0, sample / max(texts.count(), 1)), seed=0), block_bytes)
-        common = (
-            sampled.select(F.explode("words").alias("word"))
-            .where(F.size("word") <= MAX_COMMON_BYTES)
-            .distinct()
-            .limit(MAX_COMMON_WORDS)
-            .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-            .withColumn("words", F.array("word"))
-            .select("word", merged[0].alias("ids"))
-        )
-        blocks = _word_blocks(texts, block_bytes, common.toArrow().combine_chunks())
+        short = sampled.select(F.explode("words").alias("word")).where(F.size("word") <= MAX_COMMON_BYTES)
+        tasks = docs.sparkSession.sparkContext.defaultParallelism
+        chosen = stage(short.distinct().limit(MAX_COMMON_WORDS).repartition(tasks))
+        common = chosen.withColumn("words", F.array("word")).select("word", merged[0].alias("ids"))
+        packed = [row.packed for row in common.mapInArrow(_compressed, "packed binary").collect()]
+        blocks = _word_blocks(texts, block_bytes, packed)
         return blocks.select(F.inline(let(F.flatten(F.array("known", merged)), assemble)).alias("doc_id", "ids"))
 
     def decode(self, ids: Column) -> Column:
@@ -93,45 +94,38 @@ class BytePairCodec:
         return concatenate(ids, sorted(self._ranks, key=self._ranks.get))
 
     def _encode_words(self, words: Column) -> Column:
-        merges = self._merges()
-        # Spark searches a map from end to end, so the rank map is an array of tiny maps, picked by a hash of the pair.
+        # Spark searches a map from end to end, so the rank map is an array of tiny maps. A pair picks its map, and
+        # its left token is the key: with more maps than tokens, these two imply the right token.
         slots = 1 << len(self._ranks).bit_length()
-        stride = int(slots * 0.618) | 1 | slots
-        maps: list[dict[int, int]] = [{} for _ in range(slots)]
-        for (left, right), rank in merges.items():
-            key = left * stride + right
-            maps[key % slots][key] = rank
-        rank_map = _literal([entries or None for entries in maps], "array<map<string, long>>")
-
-        # Half of all look-ups are for two single bytes, so their parts are tabulated, by signed byte and successor.
-        byte_ids = [self._ranks[byte.to_bytes(1, "big", signed=True)] for byte in range(-128, 128)]
-        pairs = ((left, right) for left in byte_ids for right in (*byte_ids, _NO_TOKEN))
-        byte_parts = _literal([merges.get(pair, _NO_TOKEN) << _ID_BITS | pair[0] for pair in pairs], "array<long>")
+        stride = int(slots * 0.618) | 1
+        maps: dict[int, dict[int, int]] = {}
+        for left, right, rank in self._merges():
+            maps.setdefault((left * stride + right) % slots, {})[left] = rank
+        rank_map = _literal([maps.get(slot, {}) for slot in range(slots)], "array<map<string, long>>")
+        byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
         def encode_all(ranks: Column) -> Column:
             def rank_of(left: Column, right: Column) -> Column:
-                key = left * stride + right
-                return F.coalesce(ranks[key.bitwiseAND(slots - 1).cast("int")][key], F.lit(_NO_TOKEN))
+                slot = (left * stride + right).bitwiseAND(slots - 1).cast("int")
+                return F.coalesce(ranks[slot][_token_of(left)], F.lit(_NO_TOKEN))
 
-            def fold(parts: Column) -> Column:
-                is_short = F.size(parts) <= _LONG_WORD_BYTES
-                return F.when(is_short, _fold_by_pair(parts, rank_of)).otherwise(_fold_by_rank(parts, rank_of))
+            def fold(ids: Column) -> Column:
+                is_short = F.size(ids) <= _LONG_WORD_BYTES
+                return F.when(is_short, _fold_by_pair(ids, rank_of)).otherwise(_fold_by_rank(ids, rank_of))
 
-            def parts_of(word: Column) -> Column:
-                def part(byte: Column, at: Column) -> Column:
-                    return byte_parts[byte * 257 + F.coalesce(F.get(word, at + 1), F.lit(128)) + 128 * 258]
-
-                return F.transform(word, part)
-
-            return F.transform(words, lambda word: let(parts_of(word), fold))
+            return F.transform(
+                words, lambda word: let(F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(255)]), fold)
+            )
 
         return let(rank_map.cast("array<map<long, long>>"), encode_all)
 
-    def _merges(self) -> dict[tuple[int, int], int]:
-        """The rank of every pair of tokens that spells another token."""
-        ranks = self._ranks
-        cuts = ((piece[:cut], piece[cut:], rank) for piece, rank in ranks.items() for cut in range(1, len(piece)))
-        return {(ranks[left], ranks[right]): rank for left, right, rank in cuts if left in ranks and right in ranks}
+    def _merges(self) -> Iterator[tuple[int, int, int]]:
+        """Every two tokens that spell a later one, and its rank."""
+        for piece, rank in self._ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = self._ranks.get(piece[:cut], rank), self._ranks.get(piece[cut:], rank)
+                if max(left, right) < rank:
+                    yield left, right, rank
 
 
 def concatenate(indexes: Column, pieces: list[bytes]) -> Column:
@@ -145,34 +139,36 @@ def _token_of(part: Column) -> Column:
     return part.bitwiseAND(_NO_TOKEN)
 
 
-def _fold_by_pair(byte_parts: Column, rank_of: _RankOf) -> Column:
+def _fold_by_pair(ids: Column, rank_of: _RankOf) -> Column:
     """Merge the best pair in each step, and look up only the two pairs that this creates.
 
     Inside a lambda, `array_position` and `concat` cost several times as much as the forms used here.
     """
-    unmergeable = _NO_TOKEN << _ID_BITS
-    edge = F.array(F.lit(unmergeable | _NO_TOKEN))
 
-    def part(token: Column, following: Column) -> Column:
-        return F.shiftleft(rank_of(token, following), _ID_BITS).bitwiseOR(token)
+    def ranked(placed: Column, following: Column) -> Column:
+        return F.shiftleft(rank_of(placed, following), 2 * _BITS).bitwiseOR(placed)
 
     def step(parts: Column, _: Column) -> Column:
         def merge(at: Column) -> Column:
-            merged = F.shiftright(parts[at], _ID_BITS)
-            changed = F.array(part(_token_of(parts[at - 1]), merged), part(merged, _token_of(parts[at + 2])))
-            return F.flatten(F.array(F.slice(parts, 1, at - 1), changed, F.slice(parts, at + 3, _LONG_WORD_BYTES)))
+            merged = F.shiftright(parts[at], 2 * _BITS)
+            lefts = F.array(parts[at - 1].bitwiseAND(_ONE_RANK - 1), merged.bitwiseOR(F.shiftleft(at, _BITS)))
+            changed = F.zip_with(lefts, F.array(merged, parts[at + 2]), ranked)
+            moved_up = F.transform(F.slice(parts, at + 3, _LONG_WORD_BYTES), lambda part: part - _ONE_PLACE)
+            return F.flatten(F.array(F.slice(parts, 1, at - 1), changed, moved_up))
 
-        ranked_places = F.transform(parts, lambda packed, at: packed.bitwiseAND(unmergeable).bitwiseOR(at))
-        shorter = let(_token_of(F.array_min(ranked_places)).cast("int"), merge)
-        return F.when(F.array_min(parts) < unmergeable, shorter).otherwise(parts)
+        # Once nothing merges, the smallest part is the edge at place 0.
+        best = _token_of(F.shiftright(F.array_min(parts), _BITS)).cast("int")
+        return let(best, lambda at: F.when(at > 0, merge(at)).otherwise(parts))
 
     def tokens(parts: Column) -> Column:
-        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda packed: _token_of(packed).cast("int"))
+        return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda part: _token_of(part).cast("int"))
 
-    return F.aggregate(byte_parts, F.flatten(F.array(edge, byte_parts, edge)), step, tokens)
+    edge = F.array(F.lit(_NO_TOKEN).cast("long"))
+    placed = F.transform(F.flatten(F.array(edge, ids, edge)), lambda token, at: token.bitwiseOR(F.shiftleft(at, _BITS)))
+    return F.aggregate(ids, F.zip_with(placed, F.flatten(F.array(ids, edge, edge)), ranked), step, tokens)
 
 
-def _fold_by_rank(byte_parts: Column, rank_of: _RankOf) -> Column:
+def _fold_by_rank(ids: Column, rank_of: _RankOf) -> Column:
     """Merge the best pair wherever it stands in each step, so that a very long word needs few steps.
 
     The result is the same, because a trained merge only ever creates pairs that rank after it.
@@ -215,30 +211,37 @@ def _fold_by_rank(byte_parts: Column, rank_of: _RankOf) -> Column:
         steps = F.sequence(F.lit(1), F.pow(2, power).cast("int"))
         return F.when(so_far["done"], so_far).otherwise(F.aggregate(steps, so_far, step))
 
-    powers = F.sequence(F.lit(0), F.log2(F.size(byte_parts)).cast("int"))
-    start = state(F.transform(byte_parts, _token_of), False)
-    return F.aggregate(powers, start, burst, lambda final: final["tokens"].cast("array<int>"))
+    powers = F.sequence(F.lit(0), F.log2(F.size(ids)).cast("int"))
+    return F.aggregate(powers, state(ids, False), burst, lambda final: final["tokens"].cast("array<int>"))
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of words and their ids as one compressed value, which only tasks ever open."""
+    for batch in batches:
+        words = _cut(batch["word"].values.to_numpy(), batch["word"].offsets.to_numpy())
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _COMMON, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write(pa.record_batch([words, batch["ids"]], schema=_COMMON))
+        yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
 
 
-def _word_blocks(texts: DataFrame, block_bytes: int, common: pa.Table | None = None) -> DataFrame:
+def _word_blocks(texts: DataFrame, block_bytes: int, common: Sequence[bytes] = ()) -> DataFrame:
     """A row per block: the ids of its `common` words, the bytes of the others, and documents as indexes of both."""
-    spelled, ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-    if common:
-        as_bytes = common["word"].chunk(0)
-        spelled, ids = _cut(as_bytes.values.to_numpy(), as_bytes.offsets.to_numpy()), common["ids"].chunk(0)
-    shared = texts.sparkSession.sparkContext.broadcast((spelled, ids))
+    shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_words, common_ids = shared.value
+        table = pa.Table.from_batches([batch for part in shared.value for batch in pa.ipc.open_stream(part)], _COMMON)
+        common_words, common_ids = (column.combine_chunks() for column in table.columns)
         for batch in text_batches(batches, block_bytes):
             words, per_doc = _split(batch["text"])
-            found = pc.index_in(words, common_words)
-            is_new = found.is_null().to_numpy(zero_copy_only=False)
+            found = pc.index_in(common_words, words)
+            places = found.drop_null().to_numpy()
+            is_new = np.bincount(places, minlength=len(words)) == 0
             new = words.filter(is_new).to_numpy(zero_copy_only=False)
             new_bytes = np.frombuffer(b"".join(new), np.int8)
             indexes = pa.ListArray.from_arrays(per_doc.offsets, _places_when_last(is_new)[per_doc.values])
             columns = {
-                "known": common_ids.take(found.drop_null()),
+                "known": common_ids.filter(found.is_valid()).take(np.argsort(places)),
                 "words": pa.ListArray.from_arrays(offsets_of(list(map(len, new))), new_bytes),
                 "docs": pa.StructArray.from_arrays([batch["doc_id"], indexes], ["doc_id", "words"]),
             }

@@ -8,6 +8,7 @@ start and the end of a string count as characters. The kernel is normalised: a s
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -60,17 +61,20 @@ class Landmarks:
         return KernelFunction(self._codes, self._decay, table, offset)
 
 
+@dataclass(frozen=True)
 class KernelFunction:
     """A weighted sum of the kernel with each landmark, multiplied out into one weight per triple of characters."""
 
-    def __init__(self, codes: np.ndarray, decay: float, table: np.ndarray, offset: float):
-        self._codes, self._decay, self._table, self._offset = codes, decay, table, offset
+    codes: np.ndarray
+    decay: float
+    table: np.ndarray
+    offset: float
 
     def __call__(self, strings: Sequence[str]) -> np.ndarray:
         values = np.empty(len(strings))
-        for places, triples, gaps, norms in _subsequences(strings, self._codes, self._decay):
-            values[places] = gaps @ self._table.take(triples) / norms
-        return values + self._offset
+        for places, triples, gaps, norms in _subsequences(strings, self.codes, self.decay):
+            values[places] = gaps @ self.table.take(triples) / norms
+        return values + self.offset
 
 
 def _subsequences(strings: Sequence[str], codes: np.ndarray, decay: float) -> Iterator[tuple[np.ndarray, ...]]:

@@ -9,8 +9,9 @@ also become the Nyström landmarks, and fitting the machine to them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import pickle
+import zlib
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -85,23 +86,32 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     """Fit a model to the `text` of the rows of `docs` that `labels` marks as `toxic` (1) or not (0), by `doc_id`.
 
     Null ids and null labels are left out, and an id with both labels is toxic. Equal texts count once. Other columns
-    are ignored. The sample is picked by hashes, so it is the same on every run.
+    are ignored. The sample is picked by hashes, so it is the same on every run, and one task fits it.
     """
     verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     present = verdicts.join(docs.select("doc_id"), "doc_id", "semi")
-    draw = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(settings.seed)))
-    chosen = present.withColumn("turn", F.row_number().over(draw)).where(F.col("turn") <= settings.max_texts)
-    texts = docs.select("doc_id", _readable(F.col("text")).alias("text")).join(lookup_side(chosen), "doc_id")
-    in_turn = Window.partitionBy("toxic").orderBy("turn", "text")
+    in_turn = present.withColumn("turn", F.xxhash64("doc_id", F.lit(settings.seed)))
+    toxic, clean = (in_turn.where(kind).orderBy("turn").limit(settings.max_texts) for kind in ("toxic", "NOT toxic"))
+    so_far = Window.partitionBy("toxic").orderBy("turn", "text")
     sample = (
-        texts.groupBy("text")
+        docs.select("doc_id", _readable(F.col("text")).alias("text"))
+        .join(lookup_side(toxic.union(clean)), "doc_id")
+        .groupBy("text")
         .agg(F.max("toxic").alias("toxic"), F.min("turn").alias("turn"))
-        .withColumn("characters", F.sum(F.length("text")).over(in_turn))
+        .coalesce(1)
+        .withColumn("characters", F.sum(F.length("text")).over(so_far))
         .where(F.col("characters") <= settings.max_characters)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("characters", "ascending")])
     )
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
+
+    def fit_sample(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("toxic", "ascending"), ("characters", "ascending")])
+        model = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), settings)
+        return pa.table({"model": [zlib.compress(pickle.dumps(asdict(model)))]})
+
+    fitted = sample.groupBy().applyInArrow(fit_sample, "model binary").collect()
+    fields = pickle.loads(zlib.decompress(fitted[0].model)) if fitted else {}
+    margin = fields.pop("margin", None)
+    return ToxicityModel(margin and KernelFunction(**margin), **fields)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
