@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.expressions import let
+from stallbook.llm.expressions import let, let_large
 from stallbook.llm.staging import stage
 from stallbook.llm.words import offsets_of, text_batches
 
@@ -117,7 +117,7 @@ class BytePairCodec:
                 words, lambda word: let(F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(255)]), fold)
             )
 
-        return let(rank_map.cast("array<map<long, long>>"), encode_all)
+        return let_large(rank_map.cast("array<map<long, long>>"), words, encode_all)
 
     def _merges(self) -> Iterator[tuple[int, int, int]]:
         """Every two tokens that spell a later one, and its rank."""
@@ -132,7 +132,8 @@ def concatenate(indexes: Column, pieces: list[bytes]) -> Column:
     """The binary `pieces` at the given indexes, end to end."""
     # Only strings can be joined in linear time. A cast between the two types leaves the bytes as they are.
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(indexes, lambda index: table[index]), "").cast("binary")
+    joined = let_large(table, indexes, lambda entries: F.array_join(F.transform(indexes, lambda at: entries[at]), ""))
+    return joined.cast("binary")
 
 
 def _token_of(part: Column) -> Column:

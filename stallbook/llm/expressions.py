@@ -7,7 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default of spark.sql.debug.maxToStringFields.
+_PRINTED_ARGUMENTS = 25
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `use` refers to it. Catalyst shares no work inside lambdas."""
     return F.transform(F.array(value), use)[0]
+
+
+def let_large(literal: Column, row_value: Column, use: Callable[[Column], Column]) -> Column:
+    """`let` for a literal of megabytes. `row_value` is any array column of the row.
+
+    Spark prints a literal in full in every description of a plan, and keeps those for a thousand queries. Of a long
+    list of arguments it prints only the first two dozen, so the literal goes behind as many that are always null.
+    """
+    never = F.when(F.size(row_value) < -1, F.array())
+    return let(F.coalesce(*[never] * _PRINTED_ARGUMENTS, literal), use)

@@ -53,7 +53,9 @@ def test_repeated_rows_and_null_ids_keep_their_rows_and_nothing_is_shuffled(spar
     rows = spark.sql("VALUES (1L, 'same'), (1L, 'same'), (NULL, 'other') AS docs(doc_id, text)")
     encoded = codec.encode(rows)
     assert encoded.collect() == [(1, expected_ids("same")), (1, expected_ids("same")), (None, expected_ids("other"))]
-    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert len(plan) < 100_000
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
