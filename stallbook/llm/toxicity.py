@@ -27,7 +27,7 @@ from stallbook.llm.words import Words, offsets_of, reduce_runs, text_batches
 _WINDOW = 24
 _SPELLED_OUT = 3
 _STEMS = (3, 4, 5, 7)
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’¡¿…"
 
 # Well-attested insults are also shown to the machine with one of these characters slipped in. Their first and last

@@ -21,6 +21,12 @@ _SPLIT_BYTES = 1 << 20
 
 def text_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches of about `batch_bytes` of non-null `text`. No row is ever split."""
+    yield from _regrouped(batches, batch_bytes)
+    # A worker outlives its task, and Arrow would hold on to the memory while other stages need it.
+    pa.default_memory_pool().release_unused()
+
+
+def _regrouped(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
     held, room = [], batch_bytes
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, dtype=np.int64)
@@ -49,7 +55,7 @@ class Words:
     def of(cls, texts: pa.Array) -> Words:
         """Split non-null texts at ASCII white space."""
         pieces, lengths = [texts.slice(0, 0)], [np.zeros(0, np.int64)]
-        for batch in text_batches([pa.record_batch({"text": texts})], _SPLIT_BYTES):
+        for batch in _regrouped([pa.record_batch({"text": texts})], _SPLIT_BYTES):
             lists = pc.ascii_split_whitespace(batch["text"])
             is_word = pc.binary_length(lists.values).to_numpy() > 0
             pieces.append(lists.values.filter(is_word))
