@@ -139,15 +139,25 @@ def _sketches(texts: DataFrame, rule: NearCopyRule) -> DataFrame:
 
 
 def _bucket_members(representatives: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """The members of every bucket that has several. A bucket's number leaves its band as the remainder."""
+    """The members of every bucket that has several. A bucket's number leaves its band as the remainder.
+
+    Near copies meet in many bands. Of the unsplit buckets with the same members, only the first has pairs to compare.
+    """
     band_bytes = 2 * rule.band_rows
     load = f"least(greatest(1 / {rule.chunk_rows}, n_shingles / {rule.chunk_shingles}), 1) AS load"
     band_hash = f"xxhash64(substring(signature, band * {band_bytes} + 1, {band_bytes}))"
     banded = representatives.selectExpr("*", f"explode(sequence(0, {rule.bands - 1})) AS band").selectExpr(
-        f"{band_hash} div {2 * rule.bands} * {rule.bands} + band AS bucket", "id", load
+        f"{band_hash} div {2 * rule.bands} * {rule.bands} + band AS bucket", "id", "digest", load
+    )
+    members = F.struct(F.count("*").alias("rows"), F.min("id"), F.try_sum(F.hash("digest"))).alias("members")
+    buckets = (
+        banded.groupBy("bucket")
+        .agg(members, F.ceil(F.sum("load")).alias("chunks"))
+        .where("members.rows > 1")
+        .groupBy("members", "chunks", F.expr("if(chunks > 1, bucket, NULL)"))
+        .agg(F.expr(f"min_by(bucket, pmod(bucket, {rule.bands})) AS bucket"))
     )
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("rows"), F.ceil(F.sum("load")).alias("chunks"))
-    return banded.join(lookup_side(sizes.where("rows > 1").drop("rows")), "bucket")
+    return banded.drop("digest").join(lookup_side(buckets.select("bucket", "chunks")), "bucket")
 
 
 def _confirmed_links(tiles: DataFrame, representatives: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
