@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from stallbook import cli
-from stallbook.jobs import dashboard, gold_customers
+from stallbook.jobs import dashboard, gold_customers, member_history
 from stallbook.plans.catalogue import DATASETS
 from stallbook.sources import schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.streaming.metrics import INVOICE_MONTHS
-from tests.samples import RUN_DATE, day, document, master_lists, record, write_awkward_shop
+from tests.samples import RUN_DATE, day, document, master_lists, record, write_awkward_shop, write_table
 from tests.support import Tables, assert_rows, values_of
 
 
@@ -65,6 +65,19 @@ def test_daily_json_files_are_loaded_and_a_missing_date_fails(run, warehouse, tm
     assert values_of(warehouse.read(schemas.ORDERS), "order_id") == ["a"]
 
 
+def test_documents_are_analysed_and_a_replaced_history_is_listed_as_unused(run, warehouse, tmp_path, capsys):
+    pages = [document(1, 1, [record("a")], **master_lists())]
+    write_table(tmp_path / "bronze_documents.parquet", "bronze_documents", pages)
+    assert run(f"analyse --input {tmp_path} --start {day(1)} --end {day(2)} --run-date {RUN_DATE}") == 0
+    assert values_of(warehouse.read(schemas.REVENUE_ANALYSIS), "total_revenue") == [10]
+
+    assert run(f"dimension-history --input {tmp_path}") == 0
+    replaced = warehouse.folders(member_history.DIMENSION_HISTORY)
+    assert run(f"dimension-history --input {tmp_path} --since {day(1)}") == 0
+    assert run("unused") == 0
+    assert capsys.readouterr().out.split() == sorted(replaced.values())
+
+
 def test_stored_tables_can_be_listed_and_queried(spark, run, warehouse, shop, capsys):
     data = InputFolder(spark, str(shop))
     gold_customers.store_kpis(warehouse, data.orders, data.sellers, RUN_DATE)
