@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.blocks import BLOCK_BYTES, Block, WordBlocks
+from stallbook.llm.staging import stage
 from stallbook.llm.tally import Mentions, tally, totals_of
 from stallbook.llm.words import offsets_of, reduce_runs, window_hashes
 
@@ -195,7 +196,7 @@ def _learn_weights(counted: WordBlocks, order: int, kept_tokens: int, vocabulary
 
     cells = counted.map(held_out_cells, "bucket long, cell long, tokens long, " + " double, ".join(sums) + " double")
     summed = cells.groupBy("bucket", "cell").agg(*(F.sum(name).alias(name) for name in ("tokens", *sums)))
-    learned = dict(summed.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>").collect())
+    learned = dict(stage(summed.groupBy("bucket").applyInArrow(fit, "bucket long, weights array<double>")).collect())
 
     weights = np.zeros(((order + 1) * _COUNT_LEVELS, order + 1))
     for bucket, row in enumerate(weights):
