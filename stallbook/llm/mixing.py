@@ -10,9 +10,10 @@ Documents duel in small groups, and each group's undecided one moves up a reduct
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.expressions import let
@@ -62,6 +63,21 @@ def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int
     return once_each.select("row", F.explode(F.sequence(F.lit(1), "all_copies"))).select("row.*")
 
 
+def weights_in_turn(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
+    """Each distinct `source` with a `weight` of the repeating `cycle`, handed out by code point and with null last.
+
+    Sources may be as many as hosts, so they are numbered in sorted slices, each from its own starting point.
+    """
+    order = F.asc_nulls_last("source")
+    sources = docs.select("source").distinct()
+    sliced = stage(sources.repartitionByRange(order).withColumn("slice", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
+    start_per_slice = F.broadcast(sliced.groupBy("slice").count().select("slice", earlier.alias("start")))
+    turn = F.col("start") + F.row_number().over(Window.partitionBy("slice").orderBy(order)) - 1
+    weight = F.get(F.lit(list(cycle)), (turn % len(cycle)).cast("int"))
+    return sliced.join(start_per_slice, "slice").select("source", weight.alias("weight"))
+
+
 def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Add the `target` of each row with a `source_size` and a non-negative `weight`.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import bpe, embedding_dedup, language_model, minhash, mixing, neighbours, pii, substrings, toxicity
@@ -138,9 +138,9 @@ def load_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
 
 def source_weights(docs: DataFrame) -> DataFrame:
     """`SOURCE_WEIGHTS` handed out in turn to the distinct sources, by name and with null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SOURCE_WEIGHTS)
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(SOURCE_WEIGHTS))[turn])
+    return mixing.weights_in_turn(docs, SOURCE_WEIGHTS)
 
 
 def _is_held_out(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+    """One of so many folds, picked by the id. A document without an id is never held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from stallbook.llm import queries
-from stallbook.llm.mixing import mix, plan_mix
+from stallbook.llm.mixing import mix, plan_mix, weights_in_turn
 from stallbook.runtime import local_frame
 from tests.llm.support import by_id, documents, words_of
 from tests.support import values_of
@@ -72,6 +72,13 @@ def test_the_mix_repeats_whole_rows_as_planned_even_repeated_ones(spark):
     assert Counter(values_of(mixed, "source")) == {"rare": 10, "common": 15}
 
 
+def test_weights_go_round_the_sources_across_tasks_by_code_point(spark, many_tasks):
+    names = [*sorted(["", "Z", "é", "\uffee", "😀", *(f"host{n}" for n in range(200))]), None]
+    docs = documents(spark, ["w"] * 2 * len(names), None, names[::-1] * 2)
+    assert dict(weights_in_turn(docs, (5, 2, 1)).collect()) == {name: (5, 2, 1)[n % 3] for n, name in enumerate(names)}
+    assert weights_in_turn(docs.limit(0), (5, 2, 1)).collect() == []
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words(spark, texts):
     planned = plan_mix(documents(spark, texts), weights(spark, ("web", 1.0)))
