@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.errors import StallbookError
 from stallbook.functions.dates import require_ordered
-from stallbook.jobs import bronze, chains, dashboard, gold_customers, gold_daily, member_history, setup, silver
+from stallbook.jobs import (
+    bronze,
+    chains,
+    daily_sums,
+    dashboard,
+    gold_customers,
+    gold_daily,
+    member_history,
+    setup,
+    silver,
+)
 from stallbook.operators.dashboard import Selection
 from stallbook.plans.catalogue import DATASETS
 from stallbook.session import cluster_session, local_session
@@ -172,14 +182,14 @@ def _quarantine(args: Namespace) -> None:
 def _gold_day(args: Namespace) -> None:
     """Replace one date in the five daily Gold tables."""
     tables = map(args.warehouse.read, (schemas.ORDERS, schemas.SELLERS, schemas.PRODUCTS))
-    gold_daily.run_day(args.warehouse, *tables, args.date)
+    gold_daily.run_day(args.warehouse, *tables, args.date, daily_sums.refresh(args.warehouse))
 
 
 @_command("--warehouse", "--start", "--end")
 def _gold_range(args: Namespace) -> None:
     """Replace a range of dates in the five daily Gold tables."""
     tables = map(args.warehouse.read, (schemas.ORDERS, schemas.SELLERS, schemas.PRODUCTS))
-    gold_daily.run_range(args.warehouse, *tables, args.start, args.end)
+    gold_daily.run_range(args.warehouse, *tables, args.start, args.end, daily_sums.refresh(args.warehouse))
 
 
 @_command("--warehouse", "--run-date")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.errors import NoData
 from stallbook.functions.dates import dates_between
+from stallbook.jobs import daily_sums
 from stallbook.operators import drops, order_statistics, reconciliation, revenue
 from stallbook.operators.frames import probably_among
 from stallbook.runtime import concurrently, distinct_values, materialize
@@ -28,25 +29,39 @@ class DailyReport:
     quantity_test: Row
 
 
-def run_day(warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, products: DataFrame, day: date) -> DailyReport:
-    """Replace one date in the five daily tables, and report on it."""
-    daily_sums = run_range(warehouse, orders, sellers, products, day, day)
+def run_day(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    day: date,
+    stored_sums: DataFrame | None = None,
+) -> DailyReport:
+    """Replace one date in the five daily tables as `run_range` does, and report on it."""
+    sums = run_range(warehouse, orders, sellers, products, day, day, stored_sums)
     anomalies, quantity_test = concurrently(
         warehouse.spark,
         warehouse.read(schemas.ANOMALY_RESULTS, [day]).where("is_anomaly").count,
-        lambda: order_statistics.compare_quantity_halves(daily_sums).first(),
+        lambda: order_statistics.compare_quantity_halves(sums).first(),
     )
     log.info("%s: %d revenue drop(s); high against low quantities: %s", day, anomalies, quantity_test.asDict())
     return DailyReport(anomalies, quantity_test)
 
 
 def run_range(
-    warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, products: DataFrame, start: date, end: date
+    warehouse: Warehouse,
+    orders: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    start: date,
+    end: date,
+    stored_sums: DataFrame | None = None,
 ) -> DataFrame:
     """Replace every date of a range in the five daily tables, and return the history's daily quantity sums.
 
     A date's baselines and regression use all orders up to it, as if the job had run that evening. However long
-    the range is, each table is one query and one write.
+    the range is, each table is one query and one write. Where `orders` is the warehouse's own table, pass
+    `daily_sums.refresh` of it as `stored_sums`, and the regression won't scan the history.
     """
     dates = dates_between(start, end)
     if orders.isEmpty():
@@ -56,22 +71,25 @@ def run_range(
     history = orders.where(F.col("order_date") <= end)
 
     def store_regressions() -> DataFrame:
-        sums = materialize(order_statistics.quantity_sums(history, ["order_date"]))
+        if stored_sums is None:
+            sums = materialize(order_statistics.quantity_sums(history, ["order_date"]))
+        else:
+            sums = stored_sums.where(F.col("order_date") <= end)
         lines = order_statistics.fit_lines_to_date(sums, including=(start, end)).where(F.col("analysis_date") >= start)
         warehouse.replace(schemas.REGRESSION_RESULTS, order_statistics.line_terms(lines), dates, unique=True)
         return sums
 
-    daily_sums, _ = concurrently(
+    sums_to_date, _ = concurrently(
         warehouse.spark, store_regressions, lambda: _store_sales(warehouse, history, sellers, products, start, end)
     )
-    return daily_sums
+    return sums_to_date
 
 
 def run_evening(warehouse: Warehouse, day: date) -> None:
     """Replace one date in the five daily tables from Silver as it stands. The regression takes later orders too."""
     orders, sellers, products = map(warehouse.read, (schemas.ORDERS, schemas.SELLERS, schemas.PRODUCTS))
     warehouse.prepare(*schemas.DAILY_GOLD_TABLES)
-    line = order_statistics.fit_latest_line(order_statistics.quantity_sums(orders, ["order_date"]))
+    line = order_statistics.fit_latest_line(daily_sums.refresh(warehouse))
     terms = order_statistics.line_terms(line.withColumn("analysis_date", F.lit(day)))
     concurrently(
         warehouse.spark,

@@ -92,11 +92,15 @@ class Warehouse:
                 raise ConstraintViolation(f"{table} is declared differently in {path}")
         return created
 
-    def folders(self, table: Table) -> dict[str, str]:
-        """The folder that holds each partition now. Other programs should read these, not the whole table's."""
+    def editions(self, table: Table) -> dict[str, str]:
+        """The edition that holds each partition now. It changes whenever the partition is written."""
         if not self.exists(table):
             raise NoData(f"{self.root} has no table {table}")
-        return {name: self._folder(table, edition, name) for name, edition in self._marker(table)[1].items()}
+        return self._marker(table)[1]
+
+    def folders(self, table: Table) -> dict[str, str]:
+        """The folder that holds each partition now. Other programs should read these, not the whole table's."""
+        return {name: self._folder(table, edition, name) for name, edition in self.editions(table).items()}
 
     def unused_folders(self, table: Table) -> list[str]:
         """What replaced and failed writes have left. It can be removed once no running job reads or writes it."""
