@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallbook.errors import NoData
 from stallbook.operators import dashboard
 from stallbook.operators.ordering import number_rows
+from stallbook.runtime import concurrently
 from stallbook.sources import schemas
 from stallbook.sources.schemas import Table
 from stallbook.sources.warehouse import Warehouse
@@ -104,15 +105,16 @@ def refresh(
 
     selected = selection.apply(orders, products)
 
-    def named(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("selection", F.lit(name))
+    def store(table: Table, rows: DataFrame) -> None:
+        warehouse.replace(table, rows.withColumn("selection", F.lit(name)), [name], unique=True)
 
-    warehouse.replace_each(
-        {
-            BREAKDOWNS: lambda: named(dashboard.breakdowns(selected, products)),
-            LATEST_TRANSACTIONS: lambda: named(dashboard.latest_transactions(selected, products)),
-            ANOMALIES: lambda: named(dashboard.anomalies_of_buyers(customer_anomalies, selected)),
-        },
-        [name],
-        unique=True,
-    )
+    def store_sales() -> None:
+        store(BREAKDOWNS, dashboard.breakdowns(selected, products))
+        # The daily counts tell which few dates hold the latest transactions, so no other date is read in full width.
+        recent = dashboard.on_last_dates(selected, warehouse.read(BREAKDOWNS, [name]))
+        store(LATEST_TRANSACTIONS, dashboard.latest_transactions(recent, products))
+
+    def store_anomalies() -> None:
+        store(ANOMALIES, dashboard.anomalies_of_buyers(customer_anomalies, selected))
+
+    concurrently(warehouse.spark, store_sales, store_anomalies)

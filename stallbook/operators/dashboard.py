@@ -15,7 +15,7 @@ from stallbook.functions.status import status_group
 from stallbook.operators.frames import attach, evaluate_once, probably_among, union_all, with_percentage
 from stallbook.operators.ordering import number_rows
 from stallbook.operators.revenue import with_category
-from stallbook.runtime import local_frame, materialize
+from stallbook.runtime import fetch, local_frame, materialize
 
 # What the dashboard calls a missing category, and the columns of an order.
 NO_CATEGORY_LABEL = "Autres"
@@ -73,6 +73,16 @@ def latest_transactions(orders: DataFrame, products: DataFrame, limit: int = LAT
     return transactions(latest, probably_among(products, latest, "product_id"), "position")
 
 
+def on_last_dates(orders: DataFrame, totals: DataFrame, limit: int = LATEST_TRANSACTIONS) -> DataFrame:
+    """The orders of the fewest last dates that hold `limit` of them, going by their `breakdowns` in `totals`."""
+    held = 0
+    for day, count in sorted(fetch(totals.where("dataset = 'daily'").selectExpr("date(item)", "orders")), reverse=True):
+        held += count
+        if held >= limit:
+            return orders.where(F.col("order_date") >= day)
+    return orders
+
+
 def top_sellers(orders: DataFrame, limit: int = TOP_SELLERS) -> DataFrame:
     """The sellers with the most revenue. The table shows their mean order value rounded half to even."""
     return _best_sellers(orders.groupBy("seller_id").agg(*_sales()), limit).withColumn(
