@@ -67,7 +67,10 @@ def _extensions(block: Block, window: int) -> tuple[np.ndarray, Mentions]:
         hits = hits[occurrences > 1]
     leftmost = np.maximum(hits - (window - _anchor_words(window)), 0)
     starts = np.flatnonzero(_covered(leftmost, hits + 1, len(words.codes)) & words.starts_window(window))
-    fingerprints = np.stack([window_hashes(words.hashes(seed), window)[starts] for seed in (1, 2)])
+    # Only the words inside these windows are fingerprinted. Leaving the others out keeps each window in one piece.
+    inside = _covered(starts, starts + window, len(words.codes))
+    places = np.searchsorted(np.flatnonzero(inside), starts)
+    fingerprints = np.stack([window_hashes(half, window)[places] for half in words.wide_hashes(inside)])
     return starts, (fingerprints, np.ones((1, len(starts)), bool))
 
 
@@ -89,9 +92,9 @@ def _cut(block: Block, window: int) -> dict:
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Whether each of `size` positions lies in one of the half-open intervals."""
-    depth = np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))
-    return depth[:size] > 0
+    """Whether each of `size` positions lies in one of the half-open intervals, whose starts and ends both ascend."""
+    disjoint = np.maximum.accumulate(np.column_stack([starts, ends]).ravel())
+    return np.repeat(np.arange(len(disjoint) + 1) % 2 == 1, np.diff(disjoint, prepend=0, append=size))
 
 
 def _spans(marked: np.ndarray, words: Words) -> pa.ListArray:

@@ -119,9 +119,14 @@ def _reply(received: pa.Table, totals: np.ndarray, sizes: list[int], entries: in
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and the place of each given key among them."""
-    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
+    order = np.argsort(keys[0])
     ordered = keys.take(order, axis=1)
     is_new = _differs_from_previous(ordered)
+    # Sorting by all parts takes several times as long, and is needed only if different keys share their first.
+    if len(keys) > 1 and (is_new != _differs_from_previous(ordered[:1])).any():
+        order = np.lexsort(keys[::-1])
+        ordered = keys.take(order, axis=1)
+        is_new = _differs_from_previous(ordered)
     slots = np.empty_like(order)
     slots[order] = np.cumsum(is_new) - 1
     return ordered.compress(is_new, axis=1), slots

@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 _ROW_BYTES = 64
 # Splitting takes several times the room of its text, so it is done a little at a time.
 _SPLIT_BYTES = 1 << 20
+# So many windows are hashed together that all passes over them stay in the processor's cache.
+_WINDOWS_AT_ONCE = 8192
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -63,11 +65,19 @@ class Words:
         coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
         return cls(coded.dictionary, coded.indices.to_numpy(), np.concatenate(lengths))
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
+    def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, in order."""
-        distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashed = np.fromiter((xxhash.xxh3_64_intdigest(word, seed) for word in distinct), np.uint64, len(distinct))
-        return hashed[self.codes]
+        distinct = _as_bytes(self.vocabulary)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
+
+    def wide_hashes(self, chosen: np.ndarray) -> np.ndarray:
+        """A 128-bit hash of every word in the mask `chosen`, in order, as two rows of halves."""
+        codes = self.codes[chosen]
+        used = np.flatnonzero(np.bincount(codes))
+        digests = b"".join(map(xxhash.xxh3_128_digest, _as_bytes(self.vocabulary.take(used))))
+        halves = np.zeros((2, len(self.vocabulary)), np.uint64)
+        halves[:, used] = np.frombuffer(digests, np.uint64).reshape(len(used), 2).T
+        return halves.take(codes, axis=1)
 
     def positions(self) -> np.ndarray:
         """How many words precede each word in its text."""
@@ -75,17 +85,22 @@ class Words:
 
     def starts_window(self, width: int) -> np.ndarray:
         """Whether each word is the first of `width` consecutive words of one text."""
-        return self.positions() + width <= np.repeat(self.lengths, self.lengths)
+        too_late = np.minimum(self.lengths, width - 1)
+        runs = np.column_stack([self.lengths - too_late, too_late]).ravel()
+        return np.repeat(np.tile([True, False], len(self.lengths)), runs)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of `width` consecutive hashes, built by doubling the run's length."""
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        hashes = _scramble(_scramble(hashes[:-step]) + hashes[step:])
-        span += step
-    return hashes
+    pieces = [hashes[:0]]
+    for start in range(0, len(hashes), _WINDOWS_AT_ONCE):
+        piece, span = hashes[start : start + _WINDOWS_AT_ONCE + width - 1], 1
+        while span < width:
+            step = min(span, width - span)
+            piece = _scramble(_scramble(piece[:-step]) + piece[step:])
+            span += step
+        pieces.append(piece)
+    return np.concatenate(pieces)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -101,6 +116,10 @@ def reduce_runs(operation: np.ufunc, values: np.ndarray, lengths: np.ndarray, em
     return result
 
 
+def _as_bytes(words: pa.Array) -> np.ndarray:
+    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     mixed = values * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(32)

@@ -34,6 +34,14 @@ def test_entered_keys_get_their_totals_and_probes_alone_get_zeros(spark, fan_out
     assert sum(row.entries for row in replies.collect()) == len(entered)
 
 
+def test_wide_keys_that_share_their_first_part_stay_apart(spark):
+    keys = np.array([[7, 7, 3, 7, 7], [2, 1, 2, 2, 9]], np.uint64)
+    blocks = WordBlocks.of(documents(spark, ["word"]).select("text"))
+    replies = tally(blocks, lambda _: (keys, np.ones((1, 5), bool)))
+    found = blocks.join(replies).map(lambda block: {"seen": totals_of(keys, block["reply"])[0]}, "seen long")
+    assert [row.seen for row in found.collect()] == [2, 1, 1, 2, 1]
+
+
 @pytest.mark.parametrize("rows", [[[]], [[0, 255]], [[1, 70_000], [3, 4]], [[2**64 - 1, 0]]])
 def test_packing_is_lossless(rows):
     assert unpack(pack(np.array(rows, np.uint64))).tolist() == rows
