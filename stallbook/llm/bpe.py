@@ -69,7 +69,8 @@ class BytePairCodec:
         """The `doc_id` and token `ids` of every row's whole `text`. There are no special tokens.
 
         A null or empty text has no ids. Of equal pairs the leftmost merges first. Repeated rows are each encoded,
-        `doc_id` is only carried along, and other columns are ignored.
+        `doc_id` is only carried along, and other columns are ignored. What is a letter or a number follows the Unicode
+        version of the `regex` package, so a tokenizer with older tables may split the newest characters differently.
         """
 
         def assemble(encoded: Column) -> Column:
@@ -103,6 +104,7 @@ class BytePairCodec:
             maps.setdefault((left * stride + right) % slots, {})[left] = rank
         rank_map = _literal([maps.get(slot, {}) for slot in range(slots)], "array<map<string, long>>")
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<long>")
+        reach = max(map(len, self._ranks))
 
         def encode_all(ranks: Column) -> Column:
             def rank_of(left: Column, right: Column) -> Column:
@@ -111,7 +113,7 @@ class BytePairCodec:
 
             def fold(ids: Column) -> Column:
                 is_short = F.size(ids) <= _LONG_WORD_BYTES
-                return F.when(is_short, _fold_by_pair(ids, rank_of)).otherwise(_fold_by_rank(ids, rank_of))
+                return F.when(is_short, _fold_by_pair(ids, rank_of)).otherwise(_fold_by_region(ids, rank_of, reach))
 
             return F.transform(
                 words, lambda word: let(F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(255)]), fold)
@@ -169,43 +171,28 @@ def _fold_by_pair(ids: Column, rank_of: _RankOf) -> Column:
     return F.aggregate(ids, F.zip_with(placed, F.flatten(F.array(ids, edge, edge)), ranked), step, tokens)
 
 
-def _fold_by_rank(ids: Column, rank_of: _RankOf) -> Column:
-    """Merge the best pair wherever it stands in each step, so that a very long word needs few steps.
+def _fold_by_region(ids: Column, rank_of: _RankOf, reach: int) -> Column:
+    """Merge the best pair of every region in each step, so that the steps don't grow with the length of a word.
 
-    The result is the same, because a trained merge only ever creates pairs that rank after it.
+    The result is the same. No token has more than `reach` bytes, so a better pair that is further away can't take a
+    token from this one; and a trained merge only ever creates pairs that rank after it.
     """
 
-    def state(tokens: Column, done: bool) -> Column:
-        return F.struct(tokens.alias("tokens"), F.lit(done).alias("done"))
+    def state(tokens: Column, done: Column) -> Column:
+        return F.struct(tokens.alias("tokens"), done.alias("done"))
 
-    def merges_at(is_best: Column) -> Column:
-        # In a run of one token the best pairs overlap. Every other pair of the first run merges, and only the first
-        # pair of later runs; their turn comes in the next steps.
-        def alternate(first: Column, length: Column) -> Column:
-            return F.transform(
-                is_best,
-                lambda best, at: best & F.when(at < first + length, (at - first) % 2 == 0).otherwise(~is_best[at - 1]),
-            )
-
-        def run_length(first: Column) -> Column:
-            return F.array_position(F.slice(is_best, first + 1, F.size(is_best)), False) - 1
-
-        start = F.array_position(is_best, True).cast("int") - 1
-        return let(start, lambda first: let(run_length(first), lambda length: alternate(first, length)))
-
-    def merge(tokens: Column, ranks: Column, best: Column) -> Column:
+    def merge(tokens: Column, ranks: Column) -> Column:
         def apply(merging: Column) -> Column:
-            renamed = F.zip_with(tokens, merging, lambda token, merges: F.when(merges, best).otherwise(token))
-            return F.filter(renamed, lambda _, at: ~F.get(merging, at - 1).eqNullSafe(True))
+            renamed = F.transform(tokens, lambda token, at: F.when(merging[at], ranks[at]).otherwise(token))
+            shorter = F.filter(renamed, lambda _, at: ~F.get(merging, at - 1).eqNullSafe(True))
+            return state(shorter, ~F.array_max(merging))
 
-        shorter = let(let(F.transform(ranks, lambda rank: rank == best), merges_at), apply)
-        return F.when(best == _NO_TOKEN, state(tokens, True)).otherwise(state(shorter, False))
+        return let(let(_best_within(ranks, reach), lambda is_best: _without_overlaps(is_best, ranks)), apply)
 
     def step(so_far: Column, _: Column) -> Column:
         tokens = so_far["tokens"]
         pair_ranks = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), rank_of)
-        merged = let(pair_ranks, lambda ranks: let(F.array_min(ranks), lambda best: merge(tokens, ranks, best)))
-        return F.when(so_far["done"], so_far).otherwise(merged)
+        return F.when(so_far["done"], so_far).otherwise(let(pair_ranks, lambda ranks: merge(tokens, ranks)))
 
     # A fold can't stop early, and copies its state even in an idle step. So steps come in bursts of doubling length.
     def burst(so_far: Column, power: Column) -> Column:
@@ -213,7 +200,39 @@ def _fold_by_rank(ids: Column, rank_of: _RankOf) -> Column:
         return F.when(so_far["done"], so_far).otherwise(F.aggregate(steps, so_far, step))
 
     powers = F.sequence(F.lit(0), F.log2(F.size(ids)).cast("int"))
-    return F.aggregate(powers, state(ids, False), burst, lambda final: final["tokens"].cast("array<int>"))
+    return F.aggregate(powers, state(ids, F.lit(False)), burst, lambda final: final["tokens"].cast("array<int>"))
+
+
+def _best_within(ranks: Column, reach: int) -> Column:
+    """Mark the pairs that can merge, and that none outranks in their region of `reach` pairs or the two beside it."""
+
+    def best_around(start: Column) -> Column:
+        nearby = F.slice(ranks, F.greatest(start - reach, F.lit(1)), 3 * reach)
+        return F.least(F.array_min(nearby), F.lit(_NO_TOKEN - 1))
+
+    bests = F.transform(F.sequence(F.lit(1), F.size(ranks), F.lit(reach)), best_around)
+    return let(bests, lambda best: F.transform(ranks, lambda rank, at: rank == best[(at / reach).cast("int")]))
+
+
+def _without_overlaps(is_best: Column, ranks: Column) -> Column:
+    """The best pairs that merge now. In a run of one token they overlap, and the leftmost goes first.
+
+    Every other pair of the first run merges, and only the first pair of later runs; their turn comes in the next steps.
+    """
+
+    def from_openers(opens_run: Column) -> Column:
+        def alternate(first: Column, last: Column) -> Column:
+            return F.transform(
+                opens_run, lambda opens, at: F.when(at.between(first, last), (at - first) % 2 == 0).otherwise(opens)
+            )
+
+        def run_end(first: Column) -> Column:
+            return first + F.array_position(F.slice(is_best, first + 1, F.size(is_best)), False) - 2
+
+        start = F.greatest(F.array_position(opens_run, True).cast("int") - 1, F.lit(0))
+        return let(start, lambda first: let(run_end(first), lambda last: alternate(first, last)))
+
+    return let(F.transform(is_best, lambda best, at: best & ~F.get(ranks, at - 1).eqNullSafe(ranks[at])), from_openers)
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import string
 import struct
 
 import pytest
@@ -49,6 +50,20 @@ def test_odd_texts_and_very_long_words_match_tiktoken_and_come_back(spark, codec
         assert found[doc_id].decoded == (text or "").encode()
 
 
+def test_long_words_of_many_different_pairs_match_tiktoken(spark, codec, expected_ids):
+    rng = random.Random(2)
+    long_tokens = ("telecommunications", "responsibilities", "internationalization", "конечно", "那么", "a", "aaa")
+    texts = [
+        "".join(rng.choices(string.ascii_lowercase, k=30_000)),
+        "".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(5_000)),
+        *("".join(rng.choices(long_tokens, k=400)) for _ in range(8)),
+        *("".join(rng.choice(("a", "o", "m", "ha")) * rng.randrange(1, 150) for _ in range(40)) for _ in range(8)),
+        "\x01" * 3_000,
+    ]
+    found = by_id(codec.encode(documents(spark, texts)))
+    assert [found[doc_id].ids for doc_id in range(len(texts))] == list(map(expected_ids, texts))
+
+
 def test_repeated_rows_and_null_ids_keep_their_rows_and_nothing_is_shuffled(spark, codec, expected_ids):
     rows = spark.sql("VALUES (1L, 'same'), (1L, 'same'), (NULL, 'other') AS docs(doc_id, text)")
     encoded = codec.encode(rows)
