@@ -60,6 +60,20 @@ def test_numbers_count_as_the_text_that_was_sent(spark, warehouse, tmp_path, str
     assert values_of(stored, "order_id", "total_amount") == sorted([*STORED, ("cents", Decimal("2.67"))])
 
 
+def test_numbers_are_found_after_any_spelling_of_a_name_and_never_inside_a_string(spark):
+    records = [
+        '{"order_id" \n:\t1.50\r\n}',
+        r'{"order_i\u0064":-0.10}',
+        r'{"order_id":": 1.50, "}',
+        r'{"order_id":"{\"a\": 1.50}"}',
+        r'{"x\\":2.50,"y":[1.50,{"z":": 2.0}"}],"order_id":1E+2}',
+        r'{"order_id":123456789012345678901234567890}',
+    ]
+    sent = [json.loads(record, parse_float=str, parse_int=str)["order_id"] for record in records]
+    flattened = flatten_orders(frame(spark, "bronze_documents", [{"doc_id": 1, "dt": day(1), "body": body(*records)}]))
+    assert values_of(flattened, "position", "order_id") == list(enumerate(sent))
+
+
 def test_a_very_long_document_is_read(spark):
     text = body(order_text('"' + r"\n" * 200_000 + '"'), *(order_text(n) for n in range(20_000)), order_text("1.0"))
     flattened = flatten_orders(frame(spark, "bronze_documents", [{"doc_id": 1, "dt": day(1), "body": text}]))
