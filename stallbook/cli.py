@@ -28,7 +28,6 @@ from stallbook.operators.dashboard import Selection
 from stallbook.plans.catalogue import DATASETS
 from stallbook.session import cluster_session, local_session
 from stallbook.sources import schemas
-from stallbook.sources.documents import read_document_files
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming import alerts, metrics, orders
@@ -138,7 +137,7 @@ def _load(args: Namespace) -> None:
     """Load one date from Bronze into Silver."""
     warehouse, day, options = args.warehouse, args.date, (args.run_date, args.strict)
     if args.documents:
-        silver.load_day(warehouse, read_document_files(args.spark, args.documents, day, day), day, *options)
+        silver.require_loaded(silver.load_files(warehouse, args.documents, day, day, *options))
     else:
         silver.require_loaded(silver.load_landed(warehouse, warehouse.bronze_root, day, day, *options))
 

@@ -30,7 +30,7 @@ from stallbook.operators.cleaning import (
 from stallbook.operators.frames import union_all
 from stallbook.runtime import concurrently, distinct_values, fetch, local_frame, materialize
 from stallbook.sources import landing
-from stallbook.sources.documents import parsed_once, read_document_files, records
+from stallbook.sources.documents import parsed_files, parsed_once, records
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import DIMENSIONS, ORDERS, QUARANTINED_ORDERS, RECORD_FIELDS, SILVER_TABLES, Table
 from stallbook.sources.warehouse import Warehouse
@@ -84,16 +84,15 @@ def load_documents(
     """
     wanted = dates_between(start, end)
     with parsed_once(documents.where(F.col("dt").between(start, end))) as lists:
-        feed = {entity: records(lists, entity) for entity in RECORD_FIELDS}
-        return _load(warehouse, feed, wanted, distinct_values(lists, "dt"), run_date, strict)
+        return _load_lists(warehouse, lists, wanted, run_date, strict)
 
 
 def load_files(
     warehouse: Warehouse, root: str, start: date, end: date, run_date: date, strict: bool = False
 ) -> LoadReport:
     """`load_documents` for a folder of `dt=<date>/data.json` files. A date whose file is unreadable is refused."""
-    documents = read_document_files(warehouse.spark, root, start, end)
-    return load_documents(warehouse, documents, start, end, run_date, strict)
+    with parsed_files(warehouse.spark, root, start, end) as lists:
+        return _load_lists(warehouse, lists, dates_between(start, end), run_date, strict)
 
 
 def load_landed(
@@ -174,6 +173,11 @@ def quarantine_orders(warehouse: Warehouse, feed: Entities, run_date: date) -> i
     return rejected
 
 
+def _load_lists(warehouse: Warehouse, lists: DataFrame, wanted: list[date], run_date: date, strict: bool) -> LoadReport:
+    feed = {entity: records(lists, entity) for entity in RECORD_FIELDS}
+    return _load(warehouse, feed, wanted, distinct_values(lists, "dt"), run_date, strict)
+
+
 def _load(
     warehouse: Warehouse, feed: Entities, wanted: list[date], delivered: list[date], run_date: date, strict: bool
 ) -> LoadReport:

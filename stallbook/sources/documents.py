@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import dates_between
 from stallbook.functions.parsing import parse_double
-from stallbook.operators.frames import evaluate_once
+from stallbook.operators.frames import attach, evaluate_once
 from stallbook.runtime import local_frame, shared_folder
 from stallbook.sources import files
+from stallbook.sources.pages import read_pages
 from stallbook.sources.schemas import RECORD_FIELDS, record_schema
 
 _STRICT_JSON = {
@@ -32,16 +33,6 @@ _UP_TO_A_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]*+)
 _NUMBER_VALUE = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,}\]])"
 
 
-def read_document_files(spark: SparkSession, root: str, start: date, end: date) -> DataFrame:
-    """The documents stored as `<root>/dt=<date>/*.json`, one per file, with the file's name as `doc_id`."""
-    folders = [f"{root}/dt={day}" for day in dates_between(start, end)]
-    landed = [folder for folder in folders if files.exists(spark, folder)]
-    if not landed:
-        return local_frame(spark, [], "doc_id string, dt date, body string")
-    reader = spark.read.schema("value string, dt date").options(basePath=root, pathGlobFilter="*.json")
-    return reader.text(landed, wholetext=True).selectExpr("_metadata.file_name AS doc_id", "dt", "value AS body")
-
-
 def parse_documents(documents: DataFrame, entities: Collection[str] = tuple(RECORD_FIELDS)) -> DataFrame:
     """Add `readable`, the document's own `date` and its four lists, which are null unless it is readable.
 
@@ -71,6 +62,20 @@ def parsed_once(documents: DataFrame, entities: Collection[str] = tuple(RECORD_F
         yield spark.read.schema(parsed.schema).parquet(f"{folder}/documents")
 
 
+@contextmanager
+def parsed_files(spark: SparkSession, root: str, start: date, end: date) -> Iterator[DataFrame]:
+    """`parsed_once` for the files `<root>/dt=<date>/*.json`, page by page. A file is readable whole or not at all."""
+    folders = [f"{root}/dt={day}" for day in dates_between(start, end)]
+    landed = [folder for folder in folders if files.matching(spark, folder, "*.json")]
+    if not landed:
+        yield parse_documents(local_frame(spark, [], "doc_id bigint, dt date, body string")).drop("body")
+        return
+    with read_pages(spark, root, landed) as pages, parsed_once(pages) as parsed:
+        verdicts = parsed.groupBy("dt", "file").agg(F.bool_and("readable").alias("readable"))
+        content = (f"if(readable, {field}, NULL) AS {field}" for field in ("date", *RECORD_FIELDS))
+        yield attach(parsed.drop("readable"), verdicts, ["dt", "file"]).selectExpr("doc_id", "dt", "readable", *content)
+
+
 def records(parsed: DataFrame, entity: str) -> DataFrame:
     """One list's elements as raw records of the batch `dt`. `seq` orders them by document, then position."""
     elements = parsed.select("doc_id", "dt", F.posexplode(entity).alias("position", "record"))
