@@ -48,7 +48,7 @@ _PROFILE_COLUMNS = (
 
 def customer_metrics(orders: DataFrame, customers: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """`customer_id` and the named metrics of every customer, checkpointed. Only those metrics are computed."""
-    totals = materialize(_order_totals(orders, without_contact_details(customers), metrics, by=()))
+    totals = materialize(_order_totals(orders, without_contact_details(customers), metrics))
     return _listed_customers(totals, metrics, by=()).select("customer_id", *metrics)
 
 
@@ -80,19 +80,35 @@ def flag_high_value(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def customer_profiles(orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
     """The customers' own columns, all metrics, `country` and the high-value flag, checkpointed."""
-    return _profiles(orders, with_seller_country(orders, sellers), customers, by=())
+    located = customers.join(customer_countries(orders, sellers).drop("n_orders"), "customer_id", "left")
+    return _profiles(_order_totals(orders, located, _PROFILE_COLUMNS), customers.columns, by=())
 
 
 def profiles_as_of(orders: DataFrame, customers: DataFrame, sellers: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """`customer_profiles` as they stood on each `run_date`, in the same scans as a single profile."""
+    """`customer_profiles` as they stood on each `run_date`. More runs add neither scans nor shuffled rows.
 
-    def for_each_run(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("run_date", _each_date(run_dates))
+    No order is copied per run. A customer's one row holds each metric as an array with a value per run, and is unfolded
+    after the joins. Pairs of customer and product are nearly as many as orders, so they carry only their first date.
+    """
+    # Without a run there are no rows, but the columns still need their types.
+    known = [f"order_date <= DATE'{day}'" for day in run_dates] or ["false"]
+    counts = F.array(*(F.expr(f"count_if({counted})") for counted in known))
 
-    known, located = (
-        for_each_run(rows).where("order_date <= run_date") for rows in (orders, with_seller_country(orders, sellers))
+    per_run = [_order_aggregates(counted) for counted in known]
+    bought = orders.groupBy("customer_id").agg(
+        *(F.array(*(run[name] for run in per_run)).alias(name) for name in per_run[0] if name != "unique_products")
     )
-    return _profiles(known, located, for_each_run(customers), by=["run_date"])
+    first_bought = orders.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("order_date"))
+    products = first_bought.dropna(subset="product_id").groupBy("customer_id").agg(counts.alias("unique_products"))
+    per_country = with_seller_country(orders, sellers).groupBy("customer_id", "country").agg(counts.alias("n"))
+    best = (f"min(if(n[{run}] > 0, struct(-n[{run}] AS rarity, country), NULL)).country" for run in range(len(known)))
+    countries = per_country.groupBy("customer_id").agg(F.array(*map(F.expr, best)).alias("country"))
+
+    history = bought.join(products, "customer_id", "left").join(countries, "customer_id", "left")
+    everyone = customers.withColumn("listed", F.lit(True)).join(history, "customer_id", "full")
+    runs = everyone.select("*", F.posexplode(_dates(run_dates)).alias("_run", "run_date"))
+    totals = runs.withColumns({name: F.get(name, "_run") for name in (*per_run[0], "country")}).drop("_run")
+    return _profiles(totals.fillna(0, subset=list(per_run[0])), [*customers.columns, "run_date"], by=["run_date"])
 
 
 def without_contact_details(customers: DataFrame) -> DataFrame:
@@ -108,7 +124,7 @@ def value_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     month = month_start("order_date")
     closes = [last for _, last in fetch(orders.groupBy(month).agg(F.max("order_date")))]
-    closings = customers.select("customer_id", _each_date(closes).alias("day"), F.lit(True).alias("is_close"))
+    closings = customers.select("customer_id", F.explode(_dates(closes)).alias("day"), F.lit(True).alias("is_close"))
     purchases = orders.groupBy("customer_id", month.alias("month")).agg(
         F.max("order_date").alias("day"), total("total_amount").alias("spend"), F.count("*").alias("orders")
     )
@@ -125,30 +141,34 @@ def value_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return flag_high_value(materialize(timeline.where("is_close").drop("is_close")), ["year_month"])
 
 
-def _profiles(orders: DataFrame, located_orders: DataFrame, customers: DataFrame, by: Sequence[str]) -> DataFrame:
-    key = [*by, "customer_id"]
-    countries = most_frequent_country(located_orders, key).drop("n_orders")
-    totals = materialize(_order_totals(orders, customers.join(countries, key, "left"), _PROFILE_COLUMNS, by))
-    profiles = _listed_customers(totals, _PROFILE_COLUMNS, by).select(*customers.columns, *_PROFILE_COLUMNS)
+def _profiles(totals: DataFrame, own_columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    profiles = _listed_customers(materialize(totals), _PROFILE_COLUMNS, by).select(*own_columns, *_PROFILE_COLUMNS)
     return flag_high_value(profiles, by)
 
 
-def _order_totals(orders: DataFrame, customers: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+def _order_totals(orders: DataFrame, customers: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per customer who is `listed` or has orders. The others' orders still decide the latest date."""
-    aggregates = {
-        "total_spend": total("total_amount"),
-        "purchase_frequency": F.count("*"),
-        "avg_order_value": unrounded_mean(total("total_amount"), F.count("*")),
-        "unique_products": F.count_distinct("product_id"),
-        "total_quantity": F.sum("quantity"),
-        "avg_quantity_per_order": F.sum("quantity") / F.count("*"),
-    }
+    aggregates = _order_aggregates()
     wanted = [name for name in aggregates if name in metrics]
-    key = [*by, "customer_id"]
-    bought = orders.groupBy(*key).agg(
-        F.max("order_date").alias("last_order"), *(aggregates[name].alias(name) for name in wanted)
+    bought = orders.groupBy("customer_id").agg(*(aggregates[name].alias(name) for name in ("last_order", *wanted)))
+    return customers.withColumn("listed", F.lit(True)).join(bought, "customer_id", "full").fillna(0, subset=wanted)
+
+
+def _order_aggregates(counted: str = "true") -> dict[str, Column]:
+    """A customer's `last_order` and metrics, over the orders that meet the SQL condition."""
+    day, amount, product, quantity = (
+        f"if({counted}, {name}, NULL)" for name in ("order_date", "total_amount", "product_id", "quantity")
     )
-    return customers.withColumn("listed", F.lit(True)).join(bought, key, "full").fillna(0, subset=wanted)
+    n_orders = F.expr(f"count_if({counted})")
+    return {
+        "last_order": F.max(F.expr(day)),
+        "total_spend": total(amount),
+        "purchase_frequency": n_orders,
+        "avg_order_value": unrounded_mean(total(amount), n_orders),
+        "unique_products": F.count_distinct(F.expr(product)),
+        "total_quantity": F.sum(F.expr(quantity)),
+        "avg_quantity_per_order": F.try_divide(F.sum(F.expr(quantity)), n_orders),
+    }
 
 
 def _listed_customers(totals: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -161,5 +181,5 @@ def _listed_customers(totals: DataFrame, metrics: Sequence[str], by: Sequence[st
     )
 
 
-def _each_date(dates: Sequence[date]) -> Column:
-    return F.explode(F.array(*map(F.lit, dates)).cast("array<date>"))
+def _dates(dates: Sequence[date]) -> Column:
+    return F.array(*map(F.lit, dates)).cast("array<date>")

@@ -13,9 +13,9 @@ from tests.support import Tables, sample_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = local_session(
-        8, {"spark.checkpoint.dir": str(scratch / "shared"), "spark.sql.warehouse.dir": str(scratch / "catalog")}
-    )
+    folders = {"spark.checkpoint.dir": str(scratch / "shared"), "spark.sql.warehouse.dir": str(scratch / "catalog")}
+    # `work_of` looks up every stage of an action, and beyond this number Spark forgets even the newest skipped ones.
+    session = local_session(8, {**folders, "spark.ui.retainedStages": "1000000"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -93,3 +93,26 @@ def test_model_cards_never_show_an_older_runs_value(spark):
     metrics = local_frame(spark, stored, MODEL_METRICS.schema)
     coefficients = local_frame(spark, [(day(0),), (day(1),), (day(1),)], "run_date date")
     assert dashboard.model_cards(metrics, coefficients).collect() == [(day(2), 0.912, None, None, 2)]
+
+
+def test_profiles_as_of_a_date_are_those_of_the_orders_up_to_it(spark):
+    sales = [
+        order(1, 1, "30", customer_id="moved", seller_id="nl"),
+        order(2, 3, "10", customer_id="moved", seller_id="it", quantity=4),
+        order(3, 5, "0.10", customer_id="moved", seller_id="nl", product_id="q"),
+        order(4, 5, "5", customer_id="late", seller_id="it", product_id=None),
+        order(5, 2, "999", customer_id="unlisted"),
+        order(6, 9, "7", customer_id="future", seller_id="nl"),
+    ]
+    orders = frame(spark, "silver_orders", sales)
+    names = ("moved", "late", "late", "future", "idle", None)
+    listed = frame(spark, "silver_customers", [{"customer_id": name, "signup_date": day(0)} for name in names])
+    sellers = frame(spark, "silver_sellers", [{"seller_id": name, "country": name} for name in ("nl", "it")])
+    run_dates = [day(on) for on in (4, 0, 2, 6)]
+    history = customers.profiles_as_of(orders, listed, sellers, run_dates)
+    for on in run_dates:
+        expected = customers.customer_profiles(orders.where(f"order_date <= '{on}'"), listed, sellers)
+        stood = history.where(f"run_date = '{on}'").drop("run_date")
+        assert stood.dtypes == expected.dtypes
+        assert values_of(stood, *stood.columns) == values_of(expected, *expected.columns)
+    assert customers.profiles_as_of(orders, listed, sellers, []).isEmpty()
