@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import dates_between
@@ -46,23 +49,33 @@ def analyse_documents(
     """Load each date of a range in turn, and store its daily Gold tables from Silver as that load left it.
 
     Returns each date's outcome: 'analysed', 'missing' or 'refused'. An analysed date is marked as done and never
-    loaded again, so a run that resumes after a stop revises no Gold rows.
+    loaded again, so a run that resumes after a stop revises no Gold rows. The next date's load runs beside an analysis,
+    but changes Silver only once that analysis is marked as done.
     """
     spark, progress = warehouse.spark, f"{warehouse.root}/_analysed"
     done, landed = files.list_names(spark, progress), distinct_values(documents, "dt")
-    outcomes = {}
-    for day in dates_between(start, end):
-        if str(day) in done:
-            outcomes[day] = "analysed"
-        elif day not in landed:
-            outcomes[day] = "missing"
-        elif silver.load_documents(warehouse, documents, day, day, run_date).refused:
-            outcomes[day] = "refused"
-        else:
-            gold_daily.run_evening(warehouse, day)
-            files.create_text(spark, f"{progress}/{day}", "")
-            outcomes[day] = "analysed"
-        log.info("%s: %s", day, outcomes[day])
+
+    def analyse(day: date) -> None:
+        gold_daily.run_evening(warehouse, day)
+        files.create_text(spark, f"{progress}/{day}", "")
+        log.info("%s: analysed", day)
+
+    outcomes, loader = {}, warehouse
+    with ThreadPoolExecutor(1) as pool:
+        for day in dates_between(start, end):
+            if str(day) in done:
+                outcomes[day] = "analysed"
+            elif day not in landed:
+                outcomes[day] = "missing"
+            elif silver.load_documents(loader, documents, day, day, run_date).refused:
+                outcomes[day] = "refused"
+            else:
+                loader = replace(warehouse, after=pool.submit(inheritable_thread_target(spark)(analyse), day))
+                outcomes[day] = "analysed"
+                continue
+            log.info("%s: %s", day, outcomes[day])
+    if loader.after is not None:
+        loader.after.result()
     return outcomes
 
 

@@ -83,7 +83,8 @@ def load_documents(
     are dropped; with `strict`, they stop the load before it writes.
     """
     wanted = dates_between(start, end)
-    with parsed_once(documents.where(F.col("dt").between(start, end))) as lists:
+    # A date's documents may lie in very few of the table's splits, whose tasks would parse and clean them alone.
+    with parsed_once(documents.where(F.col("dt").between(start, end)).hint("rebalance", "doc_id")) as lists:
         return _load_lists(warehouse, lists, wanted, run_date, strict)
 
 
@@ -150,7 +151,7 @@ def upsert_orders(warehouse: Warehouse, batches: DataFrame, cleared: Sequence[da
     affected = {*distinct_values(moves, "day"), *cleared}
     swept_away = on_dates("order_date", cleared) & F.expr("batch_date < order_date")
     added = changes.where(on_dates("order_date", affected) & ~swept_away)
-    warehouse.merge(ORDERS, added, affected, outdated=changes, cleared=cleared)
+    warehouse.merge(ORDERS, added, affected, outdated=changes.where("stored IS NOT NULL"), cleared=cleared)
     return changes
 
 

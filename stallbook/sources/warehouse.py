@@ -14,6 +14,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.errors import ConstraintViolation, NoData
-from stallbook.runtime import concurrently, fetch, local_frame, scratch_path
+from stallbook.runtime import MAX_SUMMARY_ROWS, concurrently, fetch, local_frame, scratch_path
 from stallbook.sources import files
 from stallbook.sources.schemas import Table
 
@@ -41,10 +42,11 @@ _marker_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. With `after`, a write becomes current only once that action has succeeded."""
 
     spark: SparkSession
     root: str
+    after: Future | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -157,13 +159,15 @@ class Warehouse:
     ) -> None:
         """Add checkpointed `rows` to the given partitions, in place of the stored rows that have a key of `outdated`.
 
-        `outdated` defaults to `rows` and must cover their keys. The partitions in `cleared` lose all their stored
-        rows. Each partition is written once.
+        `outdated` defaults to `rows` and must cover those of their keys that are stored. The partitions in `cleared`
+        lose all their stored rows. Each partition is written once, and is not shuffled by key to lose a few rows.
         """
         affected = _names(partitions) | _names(cleared)
         if not affected:
             return
         keys = (rows if outdated is None else outdated).select(*table.key)
+        if keys.count() <= MAX_SUMMARY_ROWS:
+            keys = F.broadcast(keys)
         kept = self.read(table, affected - _names(cleared)).join(keys, list(table.key), "left_anti")
         added = conform(rows, table)
         edition, _ = concurrently(
@@ -185,6 +189,8 @@ class Warehouse:
         if replaced is not None and not filled <= replaced:
             stray = min(filled - replaced)
             raise ConstraintViolation(f"{table}: there are rows for {stray}, which is not being replaced")
+        if self.after is not None:
+            self.after.result()
         with _marker_lock:
             number, current = self._marker(table)
             kept = {} if replaced is None else {name: held for name, held in current.items() if name not in replaced}
