daily_analysis_chain: stop rereading the whole history for every date

Symptom: Every date scanned all stored orders twice, for re-sent ids and for revenue baselines, and then read the dates with a match again.
Evidence: At ten times sf0.1, six dates read 60.1 million rows from a Silver table of 3.4 million orders (Spark event log, local run).
Fix: One pass over the stored ids finds the dates that the range's loads can change. Each load reads only those, once, and the baselines of all other dates are taken once for every evening.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2454 -> 2394 s, shuffle 6.57 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 5.63 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 6854 -> 6296 s, shuffle 41.28 -> 39.76 GB, spill 0.00 -> 0.00 GB, read 69.04 -> 33.66 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 2124 -> 2388 s, shuffle 6.45 -> 6.19 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 5.53 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import dates_between
 from stallbook.jobs import bronze, gold_customers, gold_daily, silver
+from stallbook.operators.frames import union_all
 from stallbook.operators.kpis import kpis_by_month
-from stallbook.operators.reconciliation import latest_versions
-from stallbook.runtime import distinct_values
+from stallbook.operators.reconciliation import dates_in_reach, latest_versions
+from stallbook.runtime import distinct_values, materialize
 from stallbook.sources import files
+from stallbook.sources.documents import records
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import CUSTOMERS, KPI_MONTHLY, ORDERS, SELLERS
 from stallbook.sources.warehouse import Warehouse
@@ -54,23 +59,26 @@ def analyse_documents(
     """
     spark, progress = warehouse.spark, f"{warehouse.root}/_analysed"
     done, landed = files.list_names(spark, progress), distinct_values(documents, "dt")
+    pending = [day for day in landed if start <= day <= end and str(day) not in done]
 
     def analyse(day: date) -> None:
-        gold_daily.run_evening(warehouse, day)
+        run_evening(warehouse, day)
         files.create_text(spark, f"{progress}/{day}", "")
         log.info("%s: analysed", day)
 
-    outcomes, loader = {}, warehouse
-    with ThreadPoolExecutor(1) as pool:
+    outcomes = {}
+    with ExitStack() as kept, ThreadPoolExecutor(1) as pool:
+        parsed = {day: kept.enter_context(silver.parsed_between(documents, day, day)) for day in pending}
+        loader, run_evening = _set_history_aside(warehouse, parsed)
         for day in dates_between(start, end):
             if str(day) in done:
                 outcomes[day] = "analysed"
             elif day not in landed:
                 outcomes[day] = "missing"
-            elif silver.load_documents(loader, documents, day, day, run_date).refused:
+            elif silver.load_documents(loader, parsed[day], day, day, run_date).refused:
                 outcomes[day] = "refused"
             else:
-                loader = replace(warehouse, after=pool.submit(inheritable_thread_target(spark)(analyse), day))
+                loader = replace(loader, after=pool.submit(inheritable_thread_target(spark)(analyse), day))
                 outcomes[day] = "analysed"
                 continue
             log.info("%s: %s", day, outcomes[day])
@@ -88,3 +96,23 @@ def apply_corrections(warehouse: Warehouse, feed: Entities, run_date: date) -> N
     batches = silver.accepted_orders(feed, run_date)
     gold_daily.refresh_revenue_drops(warehouse, warehouse.read(ORDERS), latest_versions(batches))
     silver.upsert_orders(warehouse, batches)
+
+
+def _set_history_aside(
+    warehouse: Warehouse, parsed: dict[date, DataFrame]
+) -> tuple[Warehouse, Callable[[Warehouse, date], None]]:
+    """The warehouse to load these dates' documents into, and the analysis to run after each load.
+
+    A stored date that none of their records can reach stays as it is throughout. So no load looks for its orders
+    there, and what the baselines need of it is taken once for all evenings.
+    """
+    if len(parsed) < 2 or not warehouse.exists(ORDERS):
+        return warehouse, gold_daily.run_evening
+    sent = materialize(records(union_all(list(parsed.values())), "orders").select("order_id", "seller_id", "dt"))
+    stored = set(map(date.fromisoformat, warehouse.editions(ORDERS)))
+    unchanging = stored - parsed.keys() - dates_in_reach(sent, warehouse.read(ORDERS))
+    run_evening, first = gold_daily.run_evening, min(parsed)
+    if past := {day for day in unchanging if day < first}:
+        # A load clears its date, so whoever sells on it is named in that date's records.
+        run_evening = partial(run_evening, settled=gold_daily.SettledSales.of(warehouse, past, sellers=sent))
+    return warehouse.skipping(ORDERS, unchanging), run_evening

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,6 +29,20 @@ class DailyReport:
     quantity_test: Row
 
 
+@dataclass(frozen=True)
+class SettledSales:
+    """Past `dates` of Silver that won't change for some evenings, and the `sale_days` that baselines need of them."""
+
+    dates: set[date]
+    sale_days: DataFrame
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, dates: set[date], sellers: DataFrame) -> SettledSales:
+        """For evenings after all of `dates`. `sellers` must include all who sell on those evenings."""
+        orders, day_after = warehouse.read(schemas.ORDERS, dates), max(dates) + timedelta(1)
+        return cls(dates, materialize(drops.baseline_days(orders, sellers, day_after, revenue.seller_days)))
+
+
 def run_day(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -85,16 +99,21 @@ def run_range(
     return sums_to_date
 
 
-def run_evening(warehouse: Warehouse, day: date) -> None:
-    """Replace one date in the five daily tables from Silver as it stands. The regression takes later orders too."""
-    orders, sellers, products = map(warehouse.read, (schemas.ORDERS, schemas.SELLERS, schemas.PRODUCTS))
+def run_evening(warehouse: Warehouse, day: date, settled: SettledSales | None = None) -> None:
+    """Replace one date in the five daily tables from Silver as it stands. The regression takes later orders too.
+
+    The dates that are `settled` are not read again for the baselines.
+    """
+    settled_dates, summarised = (settled.dates, settled.sale_days) if settled else ((), None)
+    orders = warehouse.skipping(schemas.ORDERS, settled_dates).read_rest(schemas.ORDERS)
+    sellers, products = map(warehouse.read, (schemas.SELLERS, schemas.PRODUCTS))
     warehouse.prepare(*schemas.DAILY_GOLD_TABLES)
     line = order_statistics.fit_latest_line(daily_sums.refresh(warehouse))
     terms = order_statistics.line_terms(line.withColumn("analysis_date", F.lit(day)))
     concurrently(
         warehouse.spark,
         lambda: warehouse.replace(schemas.REGRESSION_RESULTS, terms, [day], unique=True),
-        lambda: _store_sales(warehouse, orders, sellers, products, day, day),
+        lambda: _store_sales(warehouse, orders, sellers, products, day, day, summarised),
     )
 
 
@@ -125,14 +144,23 @@ def refresh_revenue_drops(warehouse: Warehouse, stored_orders: DataFrame, change
 
 
 def _store_sales(
-    warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, products: DataFrame, start: date, end: date
+    warehouse: Warehouse,
+    orders: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    start: date,
+    end: date,
+    summarised: DataFrame | None = None,
 ) -> None:
-    """Replace a range in all daily tables but the regression's. Of earlier dates only baselines are fetched."""
+    """Replace a range in all daily tables but the regression's. Of earlier dates only baselines are fetched.
+
+    `summarised` holds the sale days of earlier dates that `orders` leaves out.
+    """
     current = orders.where(F.col("order_date").between(start, end))
     sale_days = materialize(revenue.seller_days(current))
 
     def revenue_drops() -> DataFrame:
-        before = drops.baseline_days(orders, sale_days.select("seller_id").distinct(), start, revenue.seller_days)
+        before = drops.baseline_days(orders, sale_days, start, revenue.seller_days, summarised=summarised)
         judged = drops.judge_sale_days(sale_days.unionByName(before))
         return drops.with_anomaly_ids(judged.where(F.col("order_date") >= start))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -83,11 +84,19 @@ def load_documents(
     are dropped; with `strict`, they stop the load before it writes.
     """
     wanted = dates_between(start, end)
-    # A date's documents may lie in very few of the table's splits, whose tasks would parse and clean them alone.
-    with parsed_once(documents.where(F.col("dt").between(start, end)).hint("rebalance", "doc_id")) as lists:
+    with parsed_between(documents, start, end) as lists:
         return _load_lists(warehouse, lists, wanted, run_date, strict)
 
 
+def parsed_between(documents: DataFrame, start: date, end: date) -> AbstractContextManager[DataFrame]:
+    """`parsed_once` for the documents of a date range. Those that have been through it are taken as they are."""
+    wanted = documents.where(F.col("dt").between(start, end))
+    if "body" not in wanted.columns:
+        return nullcontext(wanted)
+    # A date's documents may lie in very few of the table's splits, whose tasks would parse and clean them alone.
+    return parsed_once(wanted.hint("rebalance", "doc_id"))
+
+
 def load_files(
     warehouse: Warehouse, root: str, start: date, end: date, run_date: date, strict: bool = False
 ) -> LoadReport:
@@ -145,7 +154,7 @@ def upsert_orders(warehouse: Warehouse, batches: DataFrame, cleared: Sequence[da
     the orders that were stored, or that came in a batch before its own.
     """
     warehouse.prepare(ORDERS)
-    stored = warehouse.read(ORDERS).where(~on_dates("order_date", cleared))
+    stored = warehouse.skipping(ORDERS, cleared).read_rest(ORDERS)
     changes = reconciliation.compare_with_stored(reconciliation.latest_versions(batches), stored)
     moves = changes.where("action != 'unchanged'").selectExpr("explode(array(order_date, stored.order_date)) AS day")
     affected = {*distinct_values(moves, "day"), *cleared}

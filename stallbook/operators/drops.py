@@ -62,23 +62,29 @@ def baseline_days(
     start: date,
     summarise: Callable[[DataFrame], DataFrame] = lambda sale_days: sale_days,
     rule: DropRule = DropRule(),
+    summarised: DataFrame | None = None,
 ) -> DataFrame:
-    """The last sale days before `start` that the baselines of the distinct `sellers` need.
+    """The last sale days before `start` that the baselines of `sellers` need.
 
     `summarise` turns rows of `history` into sale days. Recent weeks serve most sellers, and older rows pass the scan
-    only for the others, so little is shuffled however long the history is.
+    only for the others, so little is shuffled however long the history is. `summarised` adds the sale days of dates
+    that `history` leaves out.
     """
+    sellers = sellers.select("seller_id")
     day, recently = F.col("order_date"), F.date_sub(F.lit(start), _RECENT_DAYS_PER_SALE_DAY * rule.days)
 
     def sale_days_of(wanted: DataFrame, dates: Column) -> DataFrame:
-        return summarise(probably_among(history.where(dates), wanted, "seller_id"))
+        found = summarise(probably_among(history.where(dates), wanted, "seller_id"))
+        if summarised is None:
+            return found
+        return found.unionByName(probably_among(summarised.where(dates), wanted, "seller_id"))
 
     recent = materialize(sale_days_of(sellers, (day >= recently) & (day < start)))
-    served = recent.groupBy("seller_id").count().where(F.col("count") >= rule.days)
-    older = sale_days_of(sellers.join(served, "seller_id", "left_anti"), day < recently)
+    tallies = recent.unionByName(sellers, allowMissingColumns=True).groupBy("seller_id").agg(F.count(day).alias("days"))
+    older = sale_days_of(tallies.where(F.col("days") < rule.days), day < recently)
     age = F.row_number().over(Window.partitionBy("seller_id").orderBy(day.desc()))
     latest = recent.unionByName(older).withColumn("_age", age).where(F.col("_age") <= rule.days)
-    return latest.drop("_age").join(sellers, "seller_id", "left_semi")
+    return latest.drop("_age").join(sellers.distinct(), "seller_id", "left_semi")
 
 
 def judge_sale_days(sale_days: DataFrame, rule: DropRule = DropRule()) -> DataFrame:

@@ -15,6 +15,8 @@ from stallbook.runtime import fetch, local_frame, materialize
 
 # A Bloom filter has at most so many words of 64 bits. That bounds its broadcast, and serves some 50 million keys.
 BLOOM_WORDS = 1 << 22
+# With so many keys in a word, about 3% of the other rows pass.
+_KEYS_PER_WORD = 8
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -54,13 +56,15 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
         return materialize(summary)
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+def probably_among(rows: DataFrame, keys: DataFrame, column: str, n_keys: int | None = None) -> DataFrame:
     """The rows whose `column` has a value of `keys`, and by chance a few others. `rows` is not shuffled.
 
     The keys become a Bloom filter: each sets four bits of one word. More keys only let more other rows through.
+    Given `n_keys`, the filter is packed: its broadcast is several times smaller, and it is less selective.
     """
+    words = BLOOM_WORDS if n_keys is None else min(n_keys // _KEYS_PER_WORD + 1, BLOOM_WORDS)
     digest = f"xxhash64({column})"
-    word = f"shiftright({digest}, 24) & {BLOOM_WORDS - 1}"
+    word = f"pmod(shiftright({digest}, 24), {words})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * i}) & 63))" for i in range(4))
     bloom = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return rows.join(F.broadcast(bloom), F.expr(f"({word}) = _word AND (({bits}) & ~_bits) = 0"), "left_semi")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, on_dates, year_month
 from stallbook.functions.money import TOTAL, total
+from stallbook.functions.parsing import parse_date
 from stallbook.functions.status import is_cancelled, is_completed
 from stallbook.operators.cleaning import loadable_orders
 from stallbook.operators.frames import first_match, probably_among, union_all
-from stallbook.runtime import distinct_values, materialize
+from stallbook.runtime import distinct_values, fetch, materialize
 from stallbook.sources.inputs import Entities
 from stallbook.sources.schemas import DIMENSIONS, ORDERS
 
@@ -26,18 +27,27 @@ def latest_versions(batches: DataFrame) -> DataFrame:
 def compare_with_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each change its `stored` version, as a struct, and `action`: 'inserted', 'updated' or 'unchanged'.
 
-    Of the whole history only the ids are read, and tested against a Bloom filter where they lie. Whole rows are
-    read from the dates that hold a match, and only the matches are shuffled. The result is checkpointed.
+    The stored orders are read once, and tested against a Bloom filter where they lie. Only the matches are
+    shuffled. The result is checkpointed.
     """
     changes = materialize(changes)
-    holding = distinct_values(probably_among(stored, changes, "order_id"), "order_date")
     values = f"struct({', '.join(ORDERS.names[1:])})"
-    matches = probably_among(stored.where(on_dates("order_date", holding)), changes, "order_id")
-    versions = matches.selectExpr("order_id", f"{values} AS stored")
+    versions = probably_among(stored, changes, "order_id").selectExpr("order_id", f"{values} AS stored")
     actions = {"inserted": "stored IS NULL", "unchanged": f"stored = {values}", "updated": "true"}
     return materialize(changes.join(versions, "order_id", "left").withColumn("action", first_match(actions)))
 
 
+def dates_in_reach(raw_orders: DataFrame, stored: DataFrame) -> set[date]:
+    """The dates that could gain or lose an order through these records: their own, and those that hold their ids.
+
+    The matches of the Bloom filter are confirmed by a join, or chance alone would name every date of a large history.
+    """
+    sent = dict(fetch(raw_orders.groupBy(parse_date(F.col("dt"))).count()))
+    ids = materialize(raw_orders.select("order_id").distinct())
+    resent = probably_among(stored, ids, "order_id", sum(sent.values())).join(ids, "order_id", "left_semi")
+    return {*sent, *distinct_values(resent, "order_date")} - {None}
+
+
 def compare_replay(feed: Entities, stored: DataFrame, run_date: date) -> DataFrame:
     """For each stored date that was sent again: how the batch's orders of that date differ from the stored ones.
 

@@ -15,7 +15,7 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     after: Future | None = None
+    skipped: frozenset[tuple[Table, str]] = frozenset()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -116,6 +117,14 @@ class Warehouse:
         wanted = stored if partitions is None else _names(partitions) & stored.keys()
         return self._scan(table, sorted(stored[name] for name in wanted))
 
+    def skipping(self, table: Table, partitions: Partitions) -> Warehouse:
+        """The same warehouse, for which `read_rest` leaves out these partitions too."""
+        return replace(self, skipped=self.skipped | {(table, name) for name in _names(partitions)})
+
+    def read_rest(self, table: Table) -> DataFrame:
+        """The rows of the partitions that this warehouse is not `skipping`."""
+        return self.read(table, [name for name in self.editions(table) if (table, name) not in self.skipped])
+
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None, unique: bool = False) -> int:
         """Make `rows` the content of the given partitions, or of the whole table, and return their number.
 
