history_backfill: go over the landed records once

Symptom: A load parsed the landed orders twice and each master list three times, and checkpointed and shuffled the accepted orders by id twice.
Evidence: At ten times sf0.1 the job read 21,770,161 rows, with 42 exchanges and 29 sorts in its plans.
Fix: Cleaning also counts the records it removes, and its checkpoints now serve the load report, the dimensions and the lookup of stored orders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1096 -> 1010 s, shuffle 5.73 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 4.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4447 -> 4183 s, shuffle 40.56 -> 37.65 GB, spill 0.00 -> 0.00 GB, read 45.16 -> 28.20 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 1071 -> 1053 s, shuffle 5.61 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 4.66 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -151,11 +151,11 @@ def upsert_orders(warehouse: Warehouse, batches: DataFrame, cleared: Sequence[da
     """Merge the latest version of each order by id, and return these versions with their `action`.
 
     An order whose date changes leaves its old date. Nothing is deleted, except that a date in `cleared` loses
-    the orders that were stored, or that came in a batch before its own.
+    the orders that were stored, or that came in a batch before its own. `batches` is read twice, so checkpoint it.
     """
     warehouse.prepare(ORDERS)
     stored = warehouse.skipping(ORDERS, cleared).read_rest(ORDERS)
-    changes = reconciliation.compare_with_stored(reconciliation.latest_versions(batches), stored)
+    changes = reconciliation.compare_with_stored(reconciliation.latest_versions(batches), stored, ids=batches)
     moves = changes.where("action != 'unchanged'").selectExpr("explode(array(order_date, stored.order_date)) AS day")
     affected = {*distinct_values(moves, "day"), *cleared}
     swept_away = on_dates("order_date", cleared) & F.expr("batch_date < order_date")
@@ -192,24 +192,26 @@ def _load(
     warehouse: Warehouse, feed: Entities, wanted: list[date], delivered: list[date], run_date: date, strict: bool
 ) -> LoadReport:
     warehouse.prepare(*SILVER_TABLES)
-    members = _checkpointed(warehouse.spark, known_members(feed))
+    # Of several dates' lists only the last loaded one's become the dimensions, so the others aren't cleaned whole.
+    same_lists = len(delivered) == 1 or "batch_date" not in feed["sellers"].columns
+    members = _checkpointed(warehouse.spark, known_members(feed, whole=same_lists, counted=True))
     if strict:
         _enforce_guards(feed["orders"], members, run_date)
-    orders = materialize(mark_unknown_members(clean_orders(feed["orders"], run_date), members))
-    loadable = orders.where("unknown IS NULL").drop("unknown")
-    loaded = distinct_values(loadable, "batch_date")
+    orders = materialize(mark_unknown_members(clean_orders(feed["orders"], run_date, counted=True), members))
+    loadable = orders.where("order_id IS NOT NULL AND unknown IS NULL").drop("unknown", "n_records")
+    counts = _count_records({"orders": orders, **members})
+    loaded = sorted(row.batch_date for row in counts if row.entity == "orders" and row.n_known)
 
     def replace_dimension(table: Table) -> None:
-        sent = feed[table.name]
-        if "batch_date" in sent.columns:
-            sent = sent.where(F.col("batch_date") == loaded[-1])
-        warehouse.replace(table, clean_members(sent, table), unique=True)
+        if same_lists:
+            cleaned = members[table.name].dropna(subset=table.key)
+        else:
+            cleaned = clean_members(feed[table.name].where(F.col("batch_date") == loaded[-1]), table)
+        warehouse.replace(table, cleaned, unique=True)
 
-    steps = [partial(_count_records, feed, {"orders": orders, **members})]
     if loaded:
-        steps.append(partial(upsert_orders, warehouse, loadable, cleared=loaded))
-        steps += [partial(replace_dimension, table) for table in DIMENSIONS]
-    counts, *_ = concurrently(warehouse.spark, *steps)
+        merge_orders = partial(upsert_orders, warehouse, loadable, cleared=loaded)
+        concurrently(warehouse.spark, merge_orders, *(partial(replace_dimension, table) for table in DIMENSIONS))
 
     report = LoadReport(
         loaded=loaded,
@@ -240,20 +242,20 @@ def _enforce_guards(raw_orders: DataFrame, dimensions: Entities, run_date: date)
         raise LoadRefused(f"the batch of {stopped.batch_date} fails the guard {stopped.verdict}")
 
 
-def _count_records(raw: Entities, cleaned: Entities) -> list[Row]:
-    def tagged(entity: str, rows: DataFrame, is_clean: bool) -> DataFrame:
-        is_order = is_clean and entity == "orders"
+def _count_records(counted: Entities) -> list[Row]:
+    def tagged(table: Table) -> DataFrame:
+        rows = counted[table.name]
         return rows.selectExpr(
             "batch_date" if "batch_date" in rows.columns else "date(NULL) AS batch_date",
-            f"'{entity}' AS entity",
-            f"{is_clean} AS is_clean",
-            f"{'unknown IS NULL' if is_order else is_clean} AS is_known",
-            f"{'total_amount' if is_order else 'NULL'} AS amount",
+            f"'{table.name}' AS entity",
+            "n_records",
+            f"{table.key[0]} IS NOT NULL AS is_clean",
+            f"{table.key[0]} IS NOT NULL AND {'unknown IS NULL' if table == ORDERS else 'true'} AS is_known",
+            f"{'total_amount' if table == ORDERS else 'NULL'} AS amount",
         )
 
-    stages = ((raw, False), (cleaned, True))
-    everything = union_all([tagged(*entity, is_clean) for frames, is_clean in stages for entity in frames.items()])
-    counts = ("count_if(NOT is_clean) AS n_read", "count_if(is_clean) AS n_clean", "count_if(is_known) AS n_known")
+    everything = union_all([tagged(table) for table in SILVER_TABLES])
+    counts = ("sum(n_records) AS n_read", "count_if(is_clean) AS n_clean", "count_if(is_known) AS n_known")
     amount = total("if(is_known, amount, NULL)").alias("amount")
     return fetch(everything.groupBy("batch_date", "entity").agg(*map(F.expr, counts), amount))
 

@@ -2,6 +2,9 @@
 
 The order of these steps is part of the result. A flawed record never hides a sound later one, while a sound
 record that names an unknown seller does. Raw frames carry `seq`, a unique and sortable order of sending.
+
+A result that is `counted` accounts for every raw record, which spares reading them again to count them. Each row
+says in `n_records` how many it stands for, and one more row per batch, with a null id, stands for the flawed ones.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.parsing import is_below_zero, parse_count, parse_date, parse_money, strip_padding
@@ -47,9 +50,11 @@ def type_orders(raw: DataFrame, run_date: date | None, waived: Collection[str] =
     return typed.select("seq", *BATCH_COLUMNS, flaw.alias("flaw"))
 
 
-def clean_orders(raw: DataFrame, run_date: date | None, waived: Collection[str] = ()) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, run_date: date | None, waived: Collection[str] = (), counted: bool = False
+) -> DataFrame:
     """The first sound record of each order in each batch."""
-    return keep_first(type_orders(raw, run_date, waived).where("flaw IS NULL"), BATCH_KEY, BATCH_COLUMNS)
+    return _first_sound(type_orders(raw, run_date, waived), BATCH_KEY, BATCH_COLUMNS, counted)
 
 
 def type_members(raw: DataFrame, dimension: Table) -> DataFrame:
@@ -66,11 +71,13 @@ def type_members(raw: DataFrame, dimension: Table) -> DataFrame:
     return raw.withColumns(columns).withColumn("flaw", first_match(rules)).drop("_negative")
 
 
-def clean_members(raw: DataFrame, dimension: Table, columns: Sequence[str] | None = None) -> DataFrame:
+def clean_members(
+    raw: DataFrame, dimension: Table, columns: Sequence[str] | None = None, counted: bool = False
+) -> DataFrame:
     """The first sound record of each member. Lists that come with a `batch_date` are cleaned per batch."""
     batch = _batch_scope(raw)
-    sound = type_members(raw, dimension).where("flaw IS NULL")
-    return keep_first(sound, [*batch, *dimension.key], [*batch, *(columns or dimension.names)])
+    typed = type_members(raw, dimension)
+    return _first_sound(typed, [*batch, *dimension.key], [*batch, *(columns or dimension.names)], counted)
 
 
 def clean_dimensions(feed: Entities) -> Entities:
@@ -78,9 +85,9 @@ def clean_dimensions(feed: Entities) -> Entities:
     return {dimension.name: clean_members(feed[dimension.name], dimension) for dimension in DIMENSIONS}
 
 
-def known_members(feed: Entities) -> Entities:
-    """Only the ids of those lists, which is all that a check of references has to read and shuffle."""
-    return {dimension.name: clean_members(feed[dimension.name], dimension, dimension.key) for dimension in DIMENSIONS}
+def known_members(feed: Entities, whole: bool = False, counted: bool = False) -> Entities:
+    """Those lists for a check of references. Unless they are wanted `whole`, only their ids are read and shuffled."""
+    return {d.name: clean_members(feed[d.name], d, d.names if whole else d.key, counted) for d in DIMENSIONS}
 
 
 def mark_unknown_members(orders: DataFrame, dimensions: Entities) -> DataFrame:
@@ -104,13 +111,22 @@ def loadable_orders(feed: Entities, run_date: date) -> DataFrame:
     return marked.where("unknown IS NULL").drop("unknown")
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """`columns` of the row with the smallest `seq` per key.
+def keep_first(rows: DataFrame, key: Sequence[str], columns: Sequence[str], **totals: Column) -> DataFrame:
+    """`columns` of the row with the smallest `seq` per key, and the aggregates in `totals` over all its rows.
 
     As an aggregate, this thins out the copies of a hot key in every task before they are shuffled. The key is taken
     from the chosen row too, so a later join shuffles the result afresh; Spark splits a skewed join only then.
     """
-    return rows.groupBy(*key).agg(F.min_by(F.struct(*columns), "seq").alias("_first")).select("_first.*")
+    first = F.min_by(F.struct(*columns), "seq").alias("_first")
+    groups = rows.groupBy(*key).agg(first, *(total.alias(name) for name, total in totals.items()))
+    return groups.select("_first.*", *totals)
+
+
+def _first_sound(typed: DataFrame, key: Sequence[str], columns: Sequence[str], counted: bool) -> DataFrame:
+    if not counted:
+        return keep_first(typed.where("flaw IS NULL"), key, columns)
+    sound_ids = {name: F.expr(f"if(flaw IS NULL, {name}, NULL)") for name in key if name != "batch_date"}
+    return keep_first(typed.withColumns(sound_ids), key, columns, n_records=F.count("*"))
 
 
 def _batch_scope(members: DataFrame) -> list[str]:

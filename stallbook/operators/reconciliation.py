@@ -19,20 +19,22 @@ from stallbook.sources.schemas import DIMENSIONS, ORDERS
 
 
 def latest_versions(batches: DataFrame) -> DataFrame:
-    """Each order as the latest batch that holds it has it."""
-    latest = F.max_by(F.struct(*batches.columns), "batch_date")
-    return batches.groupBy("order_id").agg(latest.alias("_latest")).select("_latest.*")
+    """Each order as the latest batch that holds it has it. A join by id needn't shuffle the result again."""
+    latest = F.max_by(F.struct(*batches.drop("order_id").columns), "batch_date").alias("_latest")
+    return batches.groupBy("order_id").agg(latest).select("order_id", "_latest.*").select(*batches.columns)
 
 
-def compare_with_stored(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def compare_with_stored(changes: DataFrame, stored: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Add to each change its `stored` version, as a struct, and `action`: 'inserted', 'updated' or 'unchanged'.
 
     The stored orders are read once, and tested against a Bloom filter where they lie. Only the matches are
-    shuffled. The result is checkpointed.
+    shuffled. The filter is built from `ids`, checkpointed rows that hold every id of the changes, or else from a
+    checkpoint of the changes themselves. The result is checkpointed.
     """
-    changes = materialize(changes)
+    if ids is None:
+        ids = changes = materialize(changes)
     values = f"struct({', '.join(ORDERS.names[1:])})"
-    versions = probably_among(stored, changes, "order_id").selectExpr("order_id", f"{values} AS stored")
+    versions = probably_among(stored, ids, "order_id").selectExpr("order_id", f"{values} AS stored")
     actions = {"inserted": "stored IS NULL", "unchanged": f"stored = {values}", "updated": "true"}
     return materialize(changes.join(versions, "order_id", "left").withColumn("action", first_match(actions)))
 

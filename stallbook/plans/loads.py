@@ -13,7 +13,7 @@ from stallbook.jobs import bronze, chains, member_history, setup, silver
 from stallbook.operators.cleaning import loadable_orders
 from stallbook.operators.frames import date_bounds, union_all
 from stallbook.plans import RUN_DATE
-from stallbook.runtime import distinct_values
+from stallbook.runtime import distinct_values, materialize
 from stallbook.sources import landing, schemas
 from stallbook.sources.inputs import InputFolder
 from stallbook.sources.warehouse import Warehouse
@@ -77,7 +77,8 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str, run_date: date = RU
     """The stored orders after merging the feed by order id, each with the `action` that the merge took."""
     data = InputFolder(spark, data_dir)
     warehouse = _with_stored_orders(data)
-    actions = silver.upsert_orders(warehouse, loadable_orders(data.feed, run_date)).select("order_id", "action")
+    batches = materialize(loadable_orders(data.feed, run_date))
+    actions = silver.upsert_orders(warehouse, batches).select("order_id", "action")
     return warehouse.read(schemas.ORDERS).join(actions, "order_id", "left").fillna("kept", subset="action")
 
 
