@@ -15,7 +15,7 @@ from stallbook.jobs.charts import ChartFolder
 from stallbook.models.evaluation import Holdout
 from stallbook.models.linear import LinearModel
 from stallbook.operators import kpis
-from stallbook.operators.customers import customer_profiles, profiles_as_of, without_contact_details
+from stallbook.operators.customers import country_purchases, customer_profiles, profiles_as_of, without_contact_details
 from stallbook.operators.invoices import invoice_customers
 from stallbook.operators.outliers import customer_outliers
 from stallbook.runtime import concurrently, materialize
@@ -66,14 +66,15 @@ def run(
 ) -> ChartFolder:
     """Rebuild the five customer tables, write the chart data under `output_root`, and return its folder.
 
-    The KPI and anomaly tables are replaced whole, the model tables only for `run_date`. The profiles are built
-    once, and every step starts as soon as its input is ready.
+    The KPI and anomaly tables are replaced whole, the model tables only for `run_date`. The orders meet their
+    sellers once, the profiles are built once, and every later step starts as soon as its input is ready.
     """
     if orders.isEmpty():
         raise NoData("Silver has no orders")
     spark = warehouse.spark
     warehouse.prepare(*schemas.CUSTOMER_GOLD_TABLES)
     charts = ChartFolder.new(f"{output_root}/run_date={run_date}")
+    purchases = materialize(country_purchases(orders, sellers))
 
     def run_models(profiles: DataFrame) -> None:
         spend, high_value = _fit_models(profiles)
@@ -84,7 +85,7 @@ def run(
         )
 
     def analyse_customers() -> None:
-        profiles = customer_profiles(orders, without_contact_details(customers), sellers)
+        profiles = customer_profiles(orders, without_contact_details(customers), sellers, purchases)
         concurrently(
             spark,
             lambda: run_models(profiles),
@@ -92,17 +93,19 @@ def run(
             lambda: charts.write_exploration(profiles),
         )
 
-    concurrently(spark, analyse_customers, lambda: store_kpis(warehouse, orders, sellers, run_date))
+    concurrently(spark, analyse_customers, lambda: store_kpis(warehouse, orders, sellers, run_date, purchases))
     log.info("finished the customer analysis of %s; its chart data is in %s", run_date, charts.path)
     return charts
 
 
-def store_kpis(warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, run_date: date) -> None:
-    """Replace the country and month KPI tables whole."""
+def store_kpis(
+    warehouse: Warehouse, orders: DataFrame, sellers: DataFrame, run_date: date, purchases: DataFrame | None = None
+) -> None:
+    """Replace the country and month KPI tables whole. Pass the orders' `country_purchases` if they are at hand."""
     warehouse.prepare(schemas.KPI_COUNTRY, schemas.KPI_MONTHLY)
     warehouse.replace_each(
         {
-            schemas.KPI_COUNTRY: lambda: kpis.kpis_by_seller_country(orders, sellers, run_date),
+            schemas.KPI_COUNTRY: lambda: kpis.kpis_by_seller_country(orders, sellers, run_date, purchases),
             schemas.KPI_MONTHLY: lambda: kpis.kpis_by_month(orders, run_date),
         }
     )

@@ -52,16 +52,31 @@ def customer_metrics(orders: DataFrame, customers: DataFrame, metrics: Sequence[
     return _listed_customers(totals, metrics, by=()).select("customer_id", *metrics)
 
 
-def most_frequent_country(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's most frequent non-null `country`, the smallest of a tie, and its count as `n_orders`."""
-    counts = rows.where("country IS NOT NULL").groupBy(*key, "country").count()
+def most_frequent_country(rows: DataFrame, key: Sequence[str], counted: bool = False) -> DataFrame:
+    """Each key's most frequent non-null `country`, the smallest of a tie, and its count as `n_orders`.
+
+    Rows that are `counted` already come one per key and country, with their `count`.
+    """
+    located = rows.where("country IS NOT NULL")
+    counts = located if counted else located.groupBy(*key, "country").count()
     best = counts.groupBy(*key).agg(F.expr("min(struct(-count AS rarity, country)) AS best"))
     return best.selectExpr(*key, "best.country", "-best.rarity AS n_orders")
 
 
-def customer_countries(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+def customer_countries(orders: DataFrame, sellers: DataFrame, purchases: DataFrame | None = None) -> DataFrame:
     """Customers have no country of their own, so each gets that of the sellers they order from most often."""
-    return most_frequent_country(with_seller_country(orders, sellers), ["customer_id"])
+    if purchases is None:
+        return most_frequent_country(with_seller_country(orders, sellers), ["customer_id"])
+    return most_frequent_country(purchases, ["customer_id"], counted=True)
+
+
+def country_purchases(orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The `count` and `revenue` of each customer's orders from the sellers of each `country`.
+
+    Operators that take a checkpoint of this as `purchases` don't join the orders to their sellers again.
+    """
+    pairs = with_seller_country(orders, sellers).groupBy("customer_id", "country")
+    return pairs.agg(F.count("*").alias("count"), total("total_amount").alias("revenue"))
 
 
 def with_seller_country(orders: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -78,9 +93,11 @@ def flag_high_value(profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_median.selectExpr(*profiles.columns, "int(total_spend > median) AS high_value_customer")
 
 
-def customer_profiles(orders: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+def customer_profiles(
+    orders: DataFrame, customers: DataFrame, sellers: DataFrame, purchases: DataFrame | None = None
+) -> DataFrame:
     """The customers' own columns, all metrics, `country` and the high-value flag, checkpointed."""
-    located = customers.join(customer_countries(orders, sellers).drop("n_orders"), "customer_id", "left")
+    located = customers.join(customer_countries(orders, sellers, purchases).drop("n_orders"), "customer_id", "left")
     return _profiles(_order_totals(orders, located, _PROFILE_COLUMNS), customers.columns, by=())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_start, year_month
 from stallbook.functions.money import exact_mean, total
-from stallbook.operators.customers import with_seller_country
+from stallbook.operators.customers import country_purchases
 from stallbook.operators.frames import on_every_date
 from stallbook.runtime import materialize
 
@@ -18,18 +18,21 @@ from stallbook.runtime import materialize
 SKETCH_BITS = 14
 
 
-def kpis_by_seller_country(orders: DataFrame, sellers: DataFrame, run_date: date) -> DataFrame:
+def kpis_by_seller_country(
+    orders: DataFrame, sellers: DataFrame, run_date: date, purchases: DataFrame | None = None
+) -> DataFrame:
     """Customers, revenue and mean order value by the seller's country.
 
     A customer counts in every country they order from, so recency and high-value share have no meaning here.
     The stored table keeps both columns at 0; `kpis_by_customer_country` fills them.
     """
-    located = with_seller_country(orders, sellers)
-    revenue = total("total_amount")
-    return located.groupBy("country").agg(
-        F.count_distinct("customer_id").alias("n_customers"),
+    if purchases is None:
+        purchases = country_purchases(orders, sellers)
+    revenue = total("revenue")
+    return purchases.groupBy("country").agg(
+        F.count("customer_id").alias("n_customers"),
         revenue.alias("total_revenue"),
-        exact_mean(revenue, F.count("*")).cast("decimal(14,2)").alias("avg_order_value"),
+        exact_mean(revenue, F.sum("count")).cast("decimal(14,2)").alias("avg_order_value"),
         F.lit(0).cast("decimal(10,2)").alias("avg_recency_days"),
         F.lit(0).cast("decimal(5,2)").alias("pct_high_value"),
         F.lit(run_date).alias("run_date"),
